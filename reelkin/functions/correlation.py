@@ -3,6 +3,8 @@
 ``F.corr`` fails on a constant side under ANSI mode, and its last digits depend on row order. Sums
 of star ratings are exact, so equal correlations come out equal and ties break the same way under
 any partitioning.
+
+``moments`` yields the columns that the other functions here read.
 """
 
 from pyspark.sql import Column
@@ -10,51 +12,52 @@ from pyspark.sql import functions as F
 
 DECIMALS = 9
 
-
-def _terms(x: Column, y: Column) -> dict[str, Column]:
-    return {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "yy": y * y, "xy": x * y}
-
-
-def moments(x: Column, y: Column) -> Column:
-    """Aggregate observations into a struct of their number ``n``, sums and extremes."""
-    return F.struct(
-        *(F.sum(term).alias(name) for name, term in _terms(x, y).items()),
-        F.min(x).alias("min_x"),
-        F.max(x).alias("max_x"),
-        F.min(y).alias("min_y"),
-        F.max(y).alias("max_y"),
-    )
-
-
-def add_observation(sums: Column, x: Column, y: Column) -> Column:
-    """``moments`` with one more observation, or unchanged if either of its values is null."""
-    present = x.isNotNull() & y.isNotNull()
-    x, y = F.when(present, x), F.when(present, y)
-    return F.struct(
-        *(
-            (sums[name] + F.when(present, term).otherwise(0)).alias(name)
-            for name, term in _terms(x, y).items()
-        ),
-        F.least(sums.min_x, x).alias("min_x"),
-        F.greatest(sums.max_x, x).alias("max_x"),
-        F.least(sums.min_y, y).alias("min_y"),
-        F.greatest(sums.max_y, y).alias("max_y"),
-    )
-
-
-def _variance_product(sums: Column) -> Column:
-    return (sums.n * sums.xx - sums.x * sums.x) * (sums.n * sums.yy - sums.y * sums.y)
-
-
-def is_defined(sums: Column) -> Column:
-    """Whether ``moments`` have a correlation, which needs both sides to vary.
+_SUMMED = {
+    "sum_x": "{x}",
+    "sum_y": "{y}",
+    "sum_xx": "{x} * {x}",
+    "sum_yy": "{y} * {y}",
+    "sum_xy": "{x} * {y}",
+}
+_COVARIANCE = "n * sum_xy - sum_x * sum_y"
+_VARIANCES = "(n * sum_xx - sum_x * sum_x) * (n * sum_yy - sum_y * sum_y)"
+
+
+def moments(x: str, y: str) -> list[Column]:
+    """Aggregates of two columns without nulls: the number of rows ``n``, sums and extremes."""
+    aggregates = {
+        "n": "count(*)",
+        **{name: f"sum({term.format(x=x, y=y)})" for name, term in _SUMMED.items()},
+        "min_x": f"min({x})",
+        "max_x": f"max({x})",
+        "min_y": f"min({y})",
+        "max_y": f"max({y})",
+    }
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+
+
+def add_observation(x: str, y: str) -> dict[str, Column]:
+    """The ``moments`` after one more observation; unchanged where ``y`` is null."""
+    updates = {
+        "n": "n + 1",
+        **{name: f"{name} + {term.format(x=x, y=y)}" for name, term in _SUMMED.items()},
+        "min_x": f"least(min_x, {x})",
+        "max_x": f"greatest(max_x, {x})",
+        "min_y": f"least(min_y, {y})",
+        "max_y": f"greatest(max_y, {y})",
+    }
+    return {name: F.expr(f"if({y} IS NULL, {name}, {update})") for name, update in updates.items()}
+
+
+def is_defined() -> Column:
+    """Whether the ``moments`` have a correlation, which needs both sides to vary.
 
     The extremes decide that: the variance of a constant such as 3.3 need not come out as 0.
     """
-    return (sums.min_x < sums.max_x) & (sums.min_y < sums.max_y) & (_variance_product(sums) > 0)
+    return F.expr(f"min_x < max_x AND min_y < max_y AND {_VARIANCES} > 0")
 
 
-def pearson(sums: Column) -> Column:
-    """The correlation of ``moments`` for which it is defined, from -1 to 1, to nine decimals."""
-    ratio = F.try_divide(sums.n * sums.xy - sums.x * sums.y, F.sqrt(_variance_product(sums)))
-    return F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)), DECIMALS)
+def pearson() -> Column:
+    """The correlation where it ``is_defined``, from -1 to 1, to nine decimals."""
+    ratio = f"try_divide({_COVARIANCE}, sqrt({_VARIANCES}))"
+    return F.expr(f"round(greatest(-1, least(1, {ratio})), {DECIMALS})")

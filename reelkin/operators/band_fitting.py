@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin import settings
-from reelkin.operators.bands import MAX_BANDS, collect_bands, nearest_band
+from reelkin.operators.bands import BAND_SCHEMA, MAX_BANDS, collect_bands, nearest_band
 from reelkin.operators.kmeans import DEFAULT_K, MAX_ITERATIONS
 from reelkin.operators.ranking import number_rows
 from reelkin.operators.ratings import counts
 from reelkin.small_tables import from_columns
 from reelkin.workspace import materialize
 
-_SCHEMA = "band_id long, center double, n_edges long"
+_SCHEMA = f"{BAND_SCHEMA}, n_edges long"
 
 
 def fit_distance_bands(

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.distance import squared_diff
-from reelkin.operators.bands import BAND, collect_bands
+from reelkin.operators.bands import BAND, BAND_SCHEMA, collect_bands
 from reelkin.operators.item_pairs import PAIR_KEY, pair_diffs
 from reelkin.operators.joins import spread
 from reelkin.operators.ranking import first_per_group
+from reelkin.small_tables import as_literal
 from reelkin.workspace import materialize
 
 _BEST_FIRST = ["score", "center"]
@@ -48,10 +49,6 @@ def band_scores(
     Pass ``used_bands`` if the non-empty bands are known, to save a pass over the chain.
     """
     bands = collect_bands((banded if used_bands is None else used_bands).select(*BAND).distinct())
-    every_band = F.arrays_zip(
-        F.lit([band.band_id for band in bands]).cast("array<long>").alias("band_id"),
-        F.lit([band.center for band in bands]).cast("array<double>").alias("center"),
-    )
     gaps = (
         band_matches(answers, banded)
         .groupBy("sheet_id", "band_id")
@@ -60,7 +57,7 @@ def band_scores(
     score = F.pow(F.col("center") - F.sqrt(F.zeroifnull("total")), 4)
     return (
         spread(sheets.select("sheet_id"), "sheet_id")
-        .select("sheet_id", F.inline(every_band))
+        .select("sheet_id", F.inline(as_literal(bands, BAND_SCHEMA)))
         .join(gaps, ["sheet_id", "band_id"], "left")
         .select(
             "sheet_id", *BAND, F.zeroifnull("n_matched").alias("n_matched"), score.alias("score")

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.distance import abs_distance, squared_diff
 from reelkin.operators.ranking import rank_all
-from reelkin.small_tables import collect_at_most, from_rows
+from reelkin.small_tables import as_literal, collect_at_most, from_rows
 from reelkin.workspace import materialize
 
 MAX_BANDS = 1_024
 
 BAND = ["band_id", "center"]
+BAND_SCHEMA = "band_id long, center double"
 
 
 def collect_bands(bands: DataFrame) -> list[Row]:
@@ -26,7 +27,7 @@ def sorted_bands(bands: DataFrame) -> DataFrame:
     rows = collect_bands(bands)
     centers = [band.center for band in rows]
     ranked = [(*band, centers.index(band.center)) for band in rows]
-    return from_rows(bands.sparkSession, ranked, "band_id long, center double, band_rank int")
+    return from_rows(bands.sparkSession, ranked, f"{BAND_SCHEMA}, band_rank int")
 
 
 def nearest_band(distance: Column, centers: Sequence[float]) -> Column:
@@ -47,14 +48,9 @@ def nearest_band(distance: Column, centers: Sequence[float]) -> Column:
 def assign_bands(chain: DataFrame, bands: DataFrame) -> DataFrame:
     """Give each edge the ``band_id`` and ``center`` nearest its distance (ties: larger center)."""
     rows = collect_bands(bands)
-    ids, centers = [band.band_id for band in rows], [band.center for band in rows]
-    position = nearest_band(F.col("distance"), centers)
-    banded = chain.withColumns(
-        {
-            "band_id": F.get(F.lit(ids).cast("array<long>"), position),
-            "center": F.get(F.lit(centers).cast("array<double>"), position),
-        }
-    )
+    position = nearest_band(F.col("distance"), [band.center for band in rows])
+    nearest = chain.withColumn("band", F.get(as_literal(rows, BAND_SCHEMA), position))
+    banded = nearest.select(*chain.columns, "band.*")
     return banded if rows else banded.limit(0)
 
 

@@ -7,32 +7,32 @@ centers, without zero-filled vectors and without a shuffled row per person and c
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from reelkin.operators.joins import fits_broadcast, spread
-from reelkin.small_tables import collect_at_most
+from reelkin.small_tables import as_literal, collect_at_most
 from reelkin.workspace import materialize
 
 MAX_CENTERS = 1_024
 
-# Squared distances that differ by less than this share of their terms differ by rounding alone.
-TOLERANCE = 1e-14
+# Squared distances are rounded to multiples of this, about 1e-11, so that distances which are equal
+# but for the order of summation still tie.
+RESOLUTION = 2.0**-36
 
 
 @dataclass(frozen=True)
 class Centers:
     """A table of centers, arranged for measuring distances.
 
-    ``labels`` is a literal array with one struct per center, in ascending order: the table's
-    columns other than ``item_id`` and ``weight``, and the squared length ``center_norm``.
-    ``weights`` has one row per item, with its weight in each of those centers.
+    ``labels`` holds, in ascending order, each center's values of the columns other than ``item_id``
+    and ``weight``, and ``norms`` its squared length. ``weights`` has one row per item, with an
+    array of its weights in those centers.
     """
 
-    labels: Column
+    labels: list[Row]
+    norms: list[float]
     weights: DataFrame
-    size: int
     is_broadcast: bool
 
     @classmethod
@@ -41,72 +41,63 @@ class Centers:
         if isinstance(table, Centers):
             return table
         names = [column for column in table.columns if column not in ("item_id", "weight")]
-        summary = table.groupBy(*names).agg(
-            F.sum(F.col("weight") * F.col("weight")).alias("center_norm"),
-            F.count("*").alias("n_weights"),
-        )
-        rows = sorted(collect_at_most(summary, MAX_CENTERS, "centers"))
-
-        def literal(name: str) -> Column:
-            values = F.lit([row[name] for row in rows])
-            return values.cast(ArrayType(summary.schema[name].dataType)).alias(name)
-
-        slot = F.array_position(F.arrays_zip(*map(literal, names)), F.struct(*names)) - 1
-        by_slot = _array_of("max(if(slot = {}, weight, null))", len(rows))
-        weights = table.withColumn("slot", slot).groupBy("item_id").agg(by_slot.alias("weights"))
-        is_broadcast = fits_broadcast(table, sum(row.n_weights for row in rows))
-        return cls(
-            labels=F.arrays_zip(*map(literal, [*names, "center_norm"])),
-            weights=F.broadcast(weights) if is_broadcast else materialize(weights),
-            size=len(rows),
-            is_broadcast=is_broadcast,
+        summary = table.groupBy(F.struct(*names).alias("label")).agg(
+            F.expr("sum(weight * weight) AS norm"), F.count("*").alias("n_weights")
         )
+        centers = sorted(collect_at_most(summary, MAX_CENTERS, "centers"))
+        labels = [center.label for center in centers]
 
-    def measure(self, ratings: DataFrame, person: str = "user_id") -> DataFrame:
-        """Per person, ``n_items``, their squared length ``norm``, and ``to_centers``.
+        known = as_literal(labels, summary.schema["label"].dataType)
+        slots = table.withColumn("slot", F.array_position(known, F.struct(*names)) - 1)
+        by_slot = _doubles([f"max(if(slot = {n}, weight, NULL))" for n in range(len(labels))])
+        weights = slots.groupBy("item_id").agg(by_slot.alias("weights"))
+        is_broadcast = fits_broadcast(table, sum(center.n_weights for center in centers))
+        weights = F.broadcast(weights) if is_broadcast else materialize(weights)
+        return cls(labels, [center.norm for center in centers], weights, is_broadcast)
+
+    def cluster_ids(self) -> Column:
+        """The centers' ``cluster_id`` values as an array."""
+        return F.lit([label.cluster_id for label in self.labels]).cast("array<long>")
 
-        That array holds each center's labels and the ``squared`` distance to it.
-        """
+    def measure(self, ratings: DataFrame, person: str = "user_id") -> DataFrame:
+        """Per person: ``n_items``, squared length ``norm``, and ``squared`` distances in order."""
         if self.is_broadcast:
             ratings = spread(ratings, person)
-        sums = (
+        norm = "coalesce(sum(rating * rating), 0)"
+
+        def squared(slot: int) -> str:
+            dot = f"coalesce(sum(rating * weights[{slot}]), 0)"
+            exact = f"{norm} - 2 * {dot} + double('{self.norms[slot]}')"
+            return f"greatest(0, rint(({exact}) / {RESOLUTION}) * {RESOLUTION})"
+
+        distances = _doubles([squared(slot) for slot in range(len(self.labels))])
+        measured = (
             ratings.join(self.weights, "item_id", "left")
             .groupBy(person)
             .agg(
                 F.count("rating").alias("n_items"),
-                F.zeroifnull(F.sum(F.col("rating") * F.col("rating"))).alias("norm"),
-                _array_of("sum(rating * weights[{}])", self.size).alias("dots"),
+                F.expr(norm).alias("norm"),
+                distances.alias("squared"),
             )
         )
-
-        def with_distance(center: Column, dot: Column) -> Column:
-            squared = F.col("norm") - 2 * F.coalesce(dot, F.lit(0.0)) + center.center_norm
-            is_apart = squared > TOLERANCE * F.col("norm")
-            return center.withField("squared", F.when(is_apart, squared).otherwise(0.0))
-
-        to_centers = F.zip_with(self.labels, "dots", with_distance)
-        measured = sums.select(person, "n_items", "norm", to_centers.alias("to_centers"))
-        return measured if self.size else measured.limit(0)
-
-
-def _array_of(template: str, size: int) -> Column:
-    entries = ", ".join(template.format(slot) for slot in range(size))
-    return F.expr(f"cast(array({entries}) as array<double>)")
+        return measured if self.labels else measured.limit(0)
 
 
-def nearest_center(to_centers: Column, norm: Column) -> Column:
-    """The nearest entry of ``to_centers``; of equally near ones, the last."""
+def _doubles(expressions: list[str]) -> Column:
+    return F.expr(f"array({', '.join(expressions)})").cast("array<double>")
 
-    def nearer(best: Column, other: Column) -> Column:
-        slack = TOLERANCE * (norm + best.squared)
-        return F.when(other.squared <= best.squared + slack, other).otherwise(best)
 
-    return F.aggregate(to_centers, F.get(to_centers, 0), nearer)
+def nearest_cluster(squared: Column, cluster_ids: Column) -> Column:
+    """The entry of ``cluster_ids`` with the least ``squared`` distance; of equal ones, the last."""
+    from_end = F.array_position(F.reverse(squared), F.array_min(squared)).cast("int")
+    return F.element_at(cluster_ids, -from_end)
 
 
 def center_distances(ratings: DataFrame, centers: DataFrame | Centers) -> DataFrame:
     """The Euclidean ``distance`` from every user to every center."""
-    rows = Centers.of(centers).measure(ratings).select("user_id", F.inline("to_centers"))
+    centers = Centers.of(centers)
+    to_centers = F.arrays_zip(centers.cluster_ids().alias("cluster_id"), "squared")
+    rows = centers.measure(ratings).select("user_id", F.inline(to_centers))
     return rows.select("user_id", "cluster_id", F.sqrt("squared").alias("distance"))
 
 
@@ -114,10 +105,12 @@ def assign_users(
     ratings: DataFrame, centers: DataFrame | Centers, person: str = "user_id"
 ) -> DataFrame:
     """Each person's ``n_items``, nearest ``cluster_id`` (ties: highest) and ``distance`` to it."""
-    nearest = nearest_center(F.col("to_centers"), F.col("norm"))
-    placed = Centers.of(centers).measure(ratings, person).withColumn("nearest", nearest)
-    return placed.select(
-        person, "n_items", "nearest.cluster_id", F.sqrt("nearest.squared").alias("distance")
+    centers, squared = Centers.of(centers), F.col("squared")
+    return centers.measure(ratings, person).select(
+        person,
+        "n_items",
+        nearest_cluster(squared, centers.cluster_ids()).alias("cluster_id"),
+        F.sqrt(F.array_min(squared)).alias("distance"),
     )
 
 

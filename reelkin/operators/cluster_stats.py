@@ -1,12 +1,14 @@
 """What the user clusters contain, and how good they are."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.centers import Centers, nearest_center
+from reelkin.operators.centers import Centers, nearest_cluster
 from reelkin.operators.ratings import counts
+from reelkin.small_tables import as_literal
 from reelkin.workspace import materialize
 
 
@@ -63,18 +65,29 @@ def compare_clusterings(ratings: DataFrame, centers: DataFrame) -> DataFrame:
     """
     by = ["model_id", "cluster_id"]
     ratings = materialize(ratings)
+    fitted = Centers.of(centers.select(*by, "item_id", "weight"))
     members = materialize(
-        _measure_by_model(ratings, centers.select(*by, "item_id", "weight"))
-        .withColumn("nearest", nearest_center(F.col("to_centers"), F.col("norm")))
-        .select("user_id", "model_id", "nearest.cluster_id", "nearest.squared", "norm")
+        _measure_by_model(ratings, fitted).select(
+            "user_id",
+            "model_id",
+            nearest_cluster(F.col("squared"), F.col("cluster_ids")).alias("cluster_id"),
+            F.array_min("squared").alias("cost"),
+            "norm",
+        )
     )
     mean_norms = members.groupBy(*by).agg(F.avg("norm").alias("mean_norm"))
-    means = materialize(cluster_means(ratings, members, by).drop("n_raters").join(mean_norms, by))
-    scored = _measure_by_model(ratings, means).join(members, ["user_id", "model_id"])
+    means = cluster_means(ratings, members, by).drop("n_raters").join(mean_norms, by)
+    means = Centers.of(materialize(means))
+    to_members = replace(means, norms=[label.mean_norm for label in means.labels])
+    scored = (
+        _measure_by_model(ratings, to_members)
+        .join(members, ["user_id", "model_id"])
+        .join(materialize(cluster_sizes(members, by)), by)
+    )
     return scored.groupBy(*by).agg(
         F.count("*").alias("n_users"),
-        F.sum("squared").alias("cost"),
-        F.avg(_silhouette_score(F.col("to_centers"), F.col("cluster_id"))).alias("silhouette"),
+        F.sum("cost").alias("cost"),
+        F.avg(_silhouette_score()).alias("silhouette"),
     )
 
 
@@ -84,22 +97,28 @@ def silhouette(ratings: DataFrame, centers: DataFrame) -> DataFrame:
     return scores.select("cluster_id", "n_users", "silhouette")
 
 
-def _measure_by_model(ratings: DataFrame, centers: DataFrame) -> DataFrame:
-    """``Centers.measure`` with one row per user and model, listing only that model's centers."""
-    centers = Centers.of(centers)
-    models = F.array_distinct(centers.labels.model_id)
-    of_model = F.filter("to_centers", lambda center: center.model_id == F.col("model_id"))
-    measured = centers.measure(ratings).withColumn("model_id", F.explode(models))
-    return measured.withColumn("to_centers", of_model)
-
+def _measure_by_model(ratings: DataFrame, centers: Centers) -> DataFrame:
+    """One row per user and model, with ``squared`` distances to that model's ``cluster_ids``."""
+    models = [label.model_id for label in centers.labels]
+    spans = [(model, models.index(model) + 1, models.count(model)) for model in sorted(set(models))]
+    return (
+        centers.measure(ratings)
+        .select("*", F.inline(as_literal(spans, "model_id int, first int, size int")))
+        .select(
+            "user_id",
+            "model_id",
+            "norm",
+            F.slice("squared", "first", "size").alias("squared"),
+            F.slice(centers.cluster_ids(), "first", "size").alias("cluster_ids"),
+        )
+    )
 
-def _silhouette_score(to_means: Column, cluster_id: Column) -> Column:
-    def mean_squared_distance(cluster: Column) -> Column:
-        return cluster.squared + F.greatest(cluster.mean_norm - cluster.center_norm, F.lit(0.0))
 
-    own = F.get(F.filter(to_means, lambda cluster: cluster.cluster_id == cluster_id), 0)
-    others = F.filter(to_means, lambda cluster: cluster.cluster_id != cluster_id)
-    within = mean_squared_distance(own) * F.try_divide(own.n_users, own.n_users - 1)
-    between = F.array_min(F.transform(others, mean_squared_distance))
+def _silhouette_score() -> Column:
+    """A user's score from their mean ``squared`` distances to the members of each cluster."""
+    own = F.expr("squared[array_position(cluster_ids, cluster_id) - 1]")
+    within = own * F.expr("try_divide(n_users, n_users - 1)")
+    nearest, second = (F.get(F.sort_array("squared"), n) for n in range(2))
+    between = F.when(own == nearest, second).otherwise(nearest)
     score = F.try_divide(between - within, F.greatest(within, between))
-    return F.when(F.size(to_means) > 1, F.coalesce(score, F.lit(0.0)))
+    return F.when(F.size("squared") > 1, F.zeroifnull(score))

@@ -37,7 +37,8 @@ def top_items(
     tile_rows = settings.SCORE_TILE_ROWS.get(queries.sparkSession)
     n_groups, n_blocks = (max(1, math.ceil(side.count() / tile_rows)) for side in (queries, items))
     block = hash_bucket(n_blocks, "item_id").alias("block")
-    skipped = excluded.groupBy(key, block).agg(F.collect_list("item_id").alias("skipped"))
+    by_block = excluded.select(key, "item_id", block).repartition(key, "block")
+    skipped = by_block.groupBy(key, "block").agg(F.collect_list("item_id").alias("skipped"))
     query_tiles = queries.select(
         key,
         "factors",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.band_scoring import band_scores, best_band
-from reelkin.operators.bands import distinct_sources, rank_band_items
+from reelkin.operators.bands import BAND, distinct_sources, rank_band_items
 from reelkin.operators.guests import unseen_items
 from reelkin.operators.item_graph import similar_items
 from reelkin.operators.item_pairs import PAIR_KEY
@@ -16,8 +16,8 @@ from reelkin.workspace import materialize
 
 def band_recommendations(best: DataFrame, sources: DataFrame) -> DataFrame:
     """Each sheet's row of ``best`` with every ``item_id`` among that band's ``sources``."""
-    items = sources.select("band_id", "item_id")
-    return fan_out_join(spread(best, "sheet_id"), items, ["band_id"], "sheet_id", "item_id")
+    sheets = spread(best, "band_id", "sheet_id")
+    return fan_out_join(sheets, sources, BAND, "sheet_id", "item_id").drop("distance")
 
 
 def band_shortlists(

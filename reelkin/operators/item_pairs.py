@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.correlation import is_defined, moments, pearson
 from reelkin.functions.distance import squared_diff
 from reelkin.functions.hashing import every_bucket, hash_bucket
-from reelkin.operators.joins import hot_keys, spread, tiled_join
+from reelkin.operators.joins import slice_counts, spread, tiled_join
 from reelkin.operators.ratings import (
     RATING_KEY,
     distinct_users,
@@ -35,7 +35,8 @@ def co_rated_pairs(ratings: DataFrame, person: str = "user_id") -> DataFrame:
     with itself. Most histories are a single slice and a single tile.
     """
     n_slices, own, other = F.coalesce("n_slices", F.lit(1)), F.col("own"), F.col("other")
-    sliced = ratings.join(hot_keys(ratings, [person], "n_slices"), person, "left").select(
+    long_histories = slice_counts(ratings, [person], "item_id", "n_slices")
+    sliced = ratings.join(long_histories, person, "left").select(
         person,
         "item_id",
         "rating",
@@ -99,13 +100,12 @@ def anchor_distances(ratings: DataFrame, anchor: int | None) -> DataFrame:
 
 def item_correlations(ratings: DataFrame) -> DataFrame:
     """The Pearson ``similarity`` of each item pair for which it is defined, and its ``support``."""
-    sums = F.col("sums")
     return (
         co_rated_pairs(ratings)
         .groupBy(*PAIR_KEY)
-        .agg(moments(F.col("src_rating"), F.col("dst_rating")).alias("sums"))
-        .where(is_defined(sums))
-        .select(*PAIR_KEY, sums.n.alias("support"), pearson(sums).alias("similarity"))
+        .agg(*moments("src_rating", "dst_rating"))
+        .where(is_defined())
+        .select(*PAIR_KEY, F.col("n").alias("support"), pearson().alias("similarity"))
     )
 
 

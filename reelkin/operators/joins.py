@@ -19,6 +19,8 @@ from reelkin.workspace import materialize
 # ten-thousandth of the rows, and takes the ordinary way through the join.
 MAX_HOT_KEYS = 10_000
 
+_PROBES_PER_TILE = 16
+
 
 def spread(table: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all cores, ahead of a step that multiplies the rows.
@@ -33,13 +35,22 @@ def fits_broadcast(table: DataFrame, n_rows: int) -> bool:
     return n_rows <= settings.BROADCAST_ROWS.get(table.sparkSession)
 
 
-def hot_keys(table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """The keys that overflow one tile, with the number of slices that each needs as ``name``."""
+def most_frequent(table: DataFrame, keys: Sequence[str], above: float = 0) -> DataFrame:
+    """The most frequent keys that have over ``above`` rows, with ``n_rows``, for broadcasting."""
+    frequent = table.groupBy(*keys).agg(F.count("*").alias("n_rows")).where(f"n_rows > {above}")
+    return F.broadcast(frequent.orderBy(F.desc("n_rows"), *keys).limit(MAX_HOT_KEYS))
+
+
+def slice_counts(table: DataFrame, keys: Sequence[str], row_id: str, name: str) -> DataFrame:
+    """The keys that overflow one tile, with the number of slices that each needs as ``name``.
+
+    Any number of slices gives the same result, so a key's size is only estimated.
+    """
     tile_rows = settings.JOIN_TILE_ROWS.get(table.sparkSession)
-    slices = table.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias(name))
-    return F.broadcast(
-        slices.where(F.col(name) > 1).orderBy(F.desc(name), *keys).limit(MAX_HOT_KEYS)
-    )
+    stride = max(1, tile_rows // _PROBES_PER_TILE)
+    probes = table.where(hash_bucket(stride, *keys, row_id) == 0)
+    hot = most_frequent(probes, keys, above=tile_rows / stride)
+    return hot.select(*keys, F.expr(f"ceil(n_rows * {stride} / {tile_rows}) AS {name}"))
 
 
 def tiled_join(
@@ -51,7 +62,8 @@ def tiled_join(
     grid's columns by ``right_id``, so every match lies in exactly one tile.
     """
     on = list(on)
-    heights, widths = hot_keys(left, on, "_height"), hot_keys(right, on, "_width")
+    heights = slice_counts(left, on, left_id, "_height")
+    widths = slice_counts(right, on, right_id, "_width")
     height, width = F.coalesce("_height", F.lit(1)), F.coalesce("_width", F.lit(1))
     tile = [*on, "_row", "_column"]
 
@@ -81,7 +93,8 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
     Copies of one row cannot be told apart by a salt, so their few matches are broadcast to them.
     """
     on = list(on)
-    hot = hot_keys(rows, on, "_slices").select(*(F.col(key).alias(f"_{key}") for key in on))
+    hot = most_frequent(rows, on, above=settings.JOIN_TILE_ROWS.get(rows.sparkSession))
+    hot = hot.select(*(F.col(key).alias(f"_{key}") for key in on))
     is_hot = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in on]
     hot_matches = F.broadcast(table.join(hot, is_hot, "left_semi"))
     in_place = rows.join(hot, is_hot, "left_semi").join(hot_matches, on, "left")

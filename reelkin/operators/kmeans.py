@@ -19,7 +19,7 @@ from reelkin import settings
 from reelkin.concurrency import run_together
 from reelkin.functions.hashing import hash_bucket
 from reelkin.functions.stars import MAX_STARS
-from reelkin.operators.centers import MAX_CENTERS, TOLERANCE, assign_users
+from reelkin.operators.centers import MAX_CENTERS, RESOLUTION, assign_users
 from reelkin.operators.cluster_stats import cluster_means, cluster_sizes, total_cost
 from reelkin.operators.ranking import Numbered
 from reelkin.operators.ratings import distinct_users
@@ -174,10 +174,8 @@ def _member_totals(vectors: DataFrame, matrix: np.ndarray) -> tuple[np.ndarray,
             starts = np.cumsum(lengths) - lengths
             norms = np.add.reduceat(stars * stars, starts)
             dots = np.stack([np.add.reduceat(row[indices] * stars, starts) for row in centers])
-            squared = norms - 2 * dots + center_norms
-            least = squared.min(axis=0)
-            is_nearest = squared <= least + TOLERANCE * (norms + least)
-            slots = k - 1 - is_nearest[::-1].argmax(axis=0)
+            squared = np.rint((norms - 2 * dots + center_norms) / RESOLUTION)
+            slots = k - 1 - squared[::-1].argmin(axis=0)
             np.add.at(totals, np.repeat(slots, lengths) * width + indices, stars)
             np.add.at(totals, slots * width + n_dims, 1.0)
         cells = np.flatnonzero(totals)

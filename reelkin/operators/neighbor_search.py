@@ -6,19 +6,18 @@ similarity exceeds 1, a hit within the tolerance of 1 ends the search. Everyone
 search, so the tolerance holds for every user.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.functions.correlation import is_defined, moments, pearson
-from reelkin.operators.neighbors import best_neighbor, pearson_similarity
+from reelkin.functions.correlation import moments
+from reelkin.operators.joins import most_frequent
+from reelkin.operators.neighbors import best_neighbor, defined_similarities, pearson_similarity
 from reelkin.operators.ranking import top_k
-from reelkin.operators.ratings import counts, item_audiences
 from reelkin.workspace import materialize
 
 # How hard the first attempt tries. These shift work to or from the exact search, nothing more.
 _ANCHORS_PER_USER = 2
-_HOLDERS_PER_PREFERENCE = 2
-_TRIALS_PER_USER = 3
+_TRIALS_PER_USER = 2
 
 _PREFERENCE = ["anchor_id", "item_id", "prefers_anchor"]
 
@@ -48,43 +47,42 @@ def _as_guests(table: DataFrame) -> DataFrame:
 
 def _preferences(ratings: DataFrame) -> DataFrame:
     """How each user orders their most popular items against each of their other items."""
-    popular = ratings.join(materialize(item_audiences(ratings)), "item_id")
-    anchors = top_k(popular, ["user_id"], [F.desc("n_raters"), "item_id"], _ANCHORS_PER_USER)
-    anchors = anchors.join(counts(ratings, ["user_id"], "n_items"), "user_id").select(
-        "user_id", "n_items", F.col("item_id").alias("anchor_id"), F.col("rating").alias("anchor")
+    user = Window.partitionBy("user_id")
+    rated = ratings.join(most_frequent(ratings, ["item_id"]), "item_id", "left").withColumn(
+        "is_anchor",
+        F.row_number().over(user.orderBy(F.desc("n_rows"), "item_id")) <= _ANCHORS_PER_USER,
     )
-    prefers_anchor = (F.col("anchor") > F.col("rating")).alias("prefers_anchor")
+    anchor = F.struct(F.col("item_id").alias("anchor_id"), F.col("rating").alias("anchor_rating"))
+    per_user = {
+        "n_items": F.count("*").over(user),
+        "anchors": F.collect_list(F.when(F.col("is_anchor"), anchor)).over(user),
+    }
+    prefers_anchor = F.expr("anchor_rating > rating AS prefers_anchor")
     return (
-        ratings.join(anchors, "user_id")
-        .where(F.col("anchor") != F.col("rating"))
+        rated.withColumns(per_user)
+        .select("*", F.inline("anchors"))
+        .where("anchor_rating != rating")
         .select("user_id", "n_items", "anchor_id", "item_id", prefers_anchor)
     )
 
 
 def _trial_pairs(preferences: DataFrame) -> DataFrame:
+    """Each user with a few others who hold one of their preferences and rated little else."""
     shortest_first = ["n_items", "user_id"]
-    holders = materialize(top_k(preferences, _PREFERENCE, shortest_first, _HOLDERS_PER_PREFERENCE))
+    # Two holders, so that the first of them has someone to try as well.
+    holders = materialize(top_k(preferences, _PREFERENCE, shortest_first, 2))
     pairs = (
         _as_guests(preferences.drop("n_items"))
-        .join(holders, _PREFERENCE)
+        .join(holders.hint("merge"), _PREFERENCE)
         .where(F.col("guest_id") != F.col("user_id"))
-        .select("guest_id", *shortest_first)
-        .distinct()
-    )
-    return top_k(pairs, ["guest_id"], shortest_first, _TRIALS_PER_USER).select(
-        "guest_id", "user_id"
     )
+    trials = top_k(pairs, ["guest_id"], shortest_first, _TRIALS_PER_USER)
+    return trials.select("guest_id", "user_id").distinct()
 
 
 def _similarities(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     """``pearson_similarity`` for the given pairs alone."""
     answers = _as_guests(ratings).withColumnRenamed("rating", "guest_rating")
-    sums = F.col("sums")
-    return (
-        pairs.join(ratings, "user_id")
-        .join(answers, ["guest_id", "item_id"])
-        .groupBy("guest_id", "user_id")
-        .agg(moments(F.col("guest_rating"), F.col("rating")).alias("sums"))
-        .where(is_defined(sums))
-        .select("guest_id", "user_id", sums.n.alias("overlap"), pearson(sums).alias("similarity"))
-    )
+    common = pairs.join(ratings, "user_id").join(answers, ["guest_id", "item_id"])
+    sums = common.groupBy("guest_id", "user_id").agg(*moments("guest_rating", "rating"))
+    return defined_similarities(sums)

@@ -6,13 +6,12 @@ user must agree to be compared.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.correlation import add_observation, is_defined, moments, pearson
-from reelkin.operators.joins import fan_out_join, spread
-from reelkin.operators.ranking import first_per_group, rank_all, top_k
-from reelkin.operators.ratings import item_audiences
+from reelkin.operators.joins import fan_out_join, most_frequent, spread
+from reelkin.operators.ranking import rank_all, top_k
 from reelkin.workspace import materialize
 
 
@@ -55,31 +54,42 @@ def pearson_similarity(
 
     Set ``exclude_self`` when the guests are stored users under their own ids.
     """
-    answers, ratings = materialize(answers), materialize(ratings)
-    popular = answers.join(materialize(item_audiences(ratings)), "item_id")
-    hubs = first_per_group(popular, ["guest_id"], [F.desc("n_raters"), "item_id"]).select(
-        "guest_id", F.col("item_id").alias("hub_id"), F.col("rating").alias("guest_hub_rating")
-    )
-    others = answers.join(hubs, "guest_id").where(F.col("item_id") != F.col("hub_id"))
+    ratings = materialize(ratings)
+    others = materialize(_answers_beside_hubs(answers, ratings))
     hub_ratings = ratings.select(
         "user_id", F.col("item_id").alias("hub_id"), F.col("rating").alias("user_hub_rating")
-    )
-
-    pairs = (
+    ).join(others.select("hub_id").distinct(), "hub_id", "left_semi")
+    sums = (
         spread(co_ratings(others, ratings, within), "user_id", "hub_id")
+        .join(spread(hub_ratings, "user_id", "hub_id").hint("merge"), ["user_id", "hub_id"], "left")
         .groupBy("guest_id", "user_id", *within, "hub_id")
         .agg(
+            *moments("guest_rating", "user_rating"),
             F.max("guest_hub_rating").alias("guest_hub_rating"),
-            moments(F.col("guest_rating"), F.col("user_rating")).alias("sums"),
+            F.max("user_hub_rating").alias("user_hub_rating"),
         )
-        .join(spread(hub_ratings, "user_id", "hub_id").hint("merge"), ["user_id", "hub_id"], "left")
+        .withColumns(add_observation("guest_hub_rating", "user_hub_rating"))
     )
     if exclude_self:
-        pairs = pairs.where(F.col("guest_id") != F.col("user_id"))
-    sums = add_observation(F.col("sums"), F.col("guest_hub_rating"), F.col("user_hub_rating"))
-    return pairs.where(is_defined(sums) & (sums.n >= min_overlap)).select(
-        "guest_id", "user_id", *within, sums.n.alias("overlap"), pearson(sums).alias("similarity")
-    )
+        sums = sums.where(F.col("guest_id") != F.col("user_id"))
+    return defined_similarities(sums.where(F.col("n") >= min_overlap), within)
+
+
+def defined_similarities(sums: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn the ``moments`` of guests and users into similarities, dropping undefined ones."""
+    figures = F.col("n").alias("overlap"), pearson().alias("similarity")
+    return sums.where(is_defined()).select("guest_id", "user_id", *keep, *figures)
+
+
+def _answers_beside_hubs(answers: DataFrame, ratings: DataFrame) -> DataFrame:
+    """All answers but each guest's hub, which they carry as ``hub_id`` and ``guest_hub_rating``."""
+    popular = answers.join(most_frequent(ratings, ["item_id"]), "item_id", "left")
+    hub_first = Window.partitionBy("guest_id").orderBy(F.desc("n_rows"), "item_id")
+    hub = {
+        "hub_id": F.first("item_id").over(hub_first),
+        "guest_hub_rating": F.first("rating").over(hub_first),
+    }
+    return popular.withColumns(hub).where("item_id != hub_id").drop("n_rows")
 
 
 def _most_similar_first() -> list[Column]:

@@ -3,8 +3,9 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
@@ -26,3 +27,13 @@ def from_columns(spark: SparkSession, columns: Sequence[Sequence], schema: str)
 def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of the given rows."""
     return from_columns(spark, list(zip(*rows)), schema)
+
+
+def as_literal(rows: Sequence[Sequence], schema: StructType | str) -> Column:
+    """The given rows as a constant array of structs, which every task has without a join."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    columns = (
+        F.lit([row[n] for row in rows]).cast(ArrayType(field.dataType)).alias(field.name)
+        for n, field in enumerate(fields)
+    )
+    return F.arrays_zip(*columns)
