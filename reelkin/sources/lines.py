@@ -43,3 +43,8 @@ def quarantine(malformed: DataFrame, path: str, strict: bool = False) -> None:
         raise MalformedLineError(
             f"Line {first.line_id} of the delivery is malformed ({first.reason}); see {path}."
         )
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that a load or a stream has set aside in ``path``, with their ``reason``."""
+    return StoredTable(spark, path, QUARANTINE_SCHEMA).read()

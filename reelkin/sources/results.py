@@ -28,7 +28,7 @@ def write_results(
     if partition_by:
         # Few files per value, while a large value is still split among tasks.
         table = table.hint("rebalance", *partition_by)
-    table.write.save(path, file_format, partitionBy=list(partition_by), **options)
+    table.write.options(**options).save(path, file_format, partitionBy=list(partition_by))
     logger.info("Wrote %s", path)
     if file_format == "parquet" and not partition_by:
         return scan(spark, table.schema, path)
