@@ -29,11 +29,9 @@ def band_matches(answers: DataFrame, banded: DataFrame) -> DataFrame:
 
     Edges and answers that cannot match are dropped before any pair of answers is formed.
     """
-    answered = answers.select("item_id").distinct()
-    edges = banded.where(F.col("src") > F.col("dst"))
-    for end in PAIR_KEY:
-        edges = edges.join(answered.withColumnRenamed("item_id", end), end, "left_semi")
-    edges = materialize(edges)
+    lowest, highest = map(F.lit, answers.agg(F.min("item_id"), F.max("item_id")).first())
+    src, dst = F.col("src"), F.col("dst")
+    edges = materialize(banded.where((highest >= src) & (src > dst) & (dst >= lowest)))
     ends = edges.select(F.explode(F.array(*PAIR_KEY)).alias("item_id")).distinct()
     pairs = sheet_pair_distances(answers.join(ends, "item_id", "left_semi"))
     matches = pairs.withColumnRenamed("distance", "sheet_distance").join(edges, PAIR_KEY)

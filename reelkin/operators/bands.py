@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reelkin.functions.distance import abs_distance, squared_diff
 from reelkin.operators.ranking import rank_all
 from reelkin.small_tables import as_literal, collect_at_most, from_rows
-from reelkin.workspace import materialize
 
 MAX_BANDS = 1_024
 
@@ -90,4 +89,4 @@ def distinct_sources(banded: DataFrame) -> DataFrame:
 
 def rank_band_items(sources: DataFrame) -> DataFrame:
     """``rank`` the ``distinct_sources`` of each band by distance (ties: lowest item)."""
-    return rank_all(materialize(sources), ["band_id"], ["distance", "item_id"])
+    return rank_all(sources, ["band_id"], ["distance", "item_id"])

@@ -6,24 +6,18 @@ A predicted rating is the dot product of two factor vectors laid out as
     item  (level, 1,    taste ...)
 
 Most users rate a handful of movies, too few to learn much from. The item's level and the user's
-bias are damped means, which carry the prediction in that case. MLlib's ALS fits the tastes to what
-they leave unexplained.
+bias are damped means, which carry the prediction in that case. The tastes are fitted to what they
+leave unexplained.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.recommendation import ALS
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin import settings
-from reelkin.functions.hashing import every_bucket, hash_bucket
-from reelkin.functions.vectors import dot, outer
-from reelkin.operators.ranking import number_rows
+from reelkin.functions.vectors import dot
+from reelkin.operators.als import JoinSolver, MllibSolver, ridge_solutions
 from reelkin.settings import DEFAULT_SEED
 from reelkin.workspace import materialize
 
@@ -49,7 +43,7 @@ class FactorModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped ``prediction`` to each row; null for an unknown user or item."""
         users = self.users.withColumnRenamed("factors", "user_factors")
-        known = pairs.join(self.items, "item_id", "left").join(users, "user_id", "left")
+        known = pairs.join(users, "user_id", "left").join(self.items, "item_id", "left")
         prediction = dot(F.col("user_factors"), F.col("factors"))
         return known.select(*pairs.columns, prediction.alias("prediction"))
 
@@ -60,37 +54,26 @@ class FactorModel:
 
 
 class FactorTrainer:
-    """Ratings prepared for ALS, on which any number of models can be fitted.
-
-    ALS takes 32-bit ids, so users and items are renumbered. It also keeps all ratings of an item in
-    one task, so an item with more than ``settings.TASK_ROWS`` raters is fitted as several copies,
-    each on a share of the raters, whose tastes are then averaged.
-    """
+    """Ratings with levels and biases taken out, on which any number of models can be fitted."""
 
     def __init__(self, ratings: DataFrame):
         ratings = materialize(ratings)
-        task_rows = settings.TASK_ROWS.get(ratings.sparkSession)
-        self._n_ratings, mean = ratings.agg(F.count("*"), F.zeroifnull(F.avg("rating"))).first()
-
-        items = ratings.groupBy("item_id").agg(
-            (mean + _damped_mean(F.col("rating") - mean)).alias("level"),
-            F.ceil(F.count("*") / task_rows).alias("n_copies"),
+        n_ratings, mean = ratings.agg(F.count("*"), F.zeroifnull(F.avg("rating"))).first()
+        level = mean + _damped_mean(F.col("rating") - mean)
+        self._items = materialize(
+            ratings.groupBy("item_id").agg(level.alias("level"), F.count("*").alias("n_raters"))
         )
-        copies = items.withColumn("copy", every_bucket(F.col("n_copies")))
-        self._copies = number_rows(copies, ["item_id", "copy"], "item_no").table
-        first_copies = self._copies.where(F.col("copy") == 0)
-        deviations = ratings.join(first_copies, "item_id").select(
-            "user_id",
-            (F.col("item_no") + hash_bucket(F.col("n_copies"), "user_id")).alias("item_no"),
-            (F.col("rating") - F.col("level")).alias("deviation"),
+        leveled, deviation = ratings.join(self._items, "item_id"), F.expr("rating - level")
+        self._users = materialize(
+            leveled.groupBy("user_id").agg(_damped_mean(deviation).alias("bias"))
         )
-        users = deviations.groupBy("user_id").agg(_damped_mean(F.col("deviation")).alias("bias"))
-        self._users = number_rows(users, ["user_id"], "user_no").table
-        self._residuals = materialize(
-            deviations.join(self._users, "user_id").select(
-                "user_no", "item_no", (F.col("deviation") - F.col("bias")).alias("residual")
-            )
+        targets = leveled.join(self._users, "user_id").select(
+            "user_id", "item_id", (deviation - F.col("bias")).alias("target")
         )
+        if 0 < n_ratings <= settings.ALS_RATINGS.get(ratings.sparkSession):
+            self._solver = MllibSolver(targets, self._users, self._items, n_ratings)
+        else:
+            self._solver = JoinSolver(targets, self._items)
 
     def fit(
         self,
@@ -100,45 +83,19 @@ class FactorTrainer:
         seed: int = DEFAULT_SEED,
     ) -> FactorModel:
         """Fit factors of length ``rank``, of which two hold the levels and biases."""
-        if rank <= _BASELINE_FACTORS or regularization <= 0:
-            raise ValueError(f"rank must exceed {_BASELINE_FACTORS}, and regularization 0.")
-        n_tastes = rank - _BASELINE_FACTORS
-        user_tastes, copy_tastes = self._fit_tastes(n_tastes, regularization, max_iter, seed)
-        taste = F.col("features").cast("array<double>")
-        users = self._users.join(user_tastes, F.col("user_no") == F.col("id")).select(
-            "user_id", F.concat(F.array(F.lit(1.0), "bias"), taste).alias("factors")
+        if rank <= _BASELINE_FACTORS:
+            raise ValueError(f"rank must be at least {_BASELINE_FACTORS + 1}.")
+        if regularization <= 0 or max_iter <= 0:
+            raise ValueError("regularization and max_iter must be positive.")
+        users, items = self._solver.solve(rank - _BASELINE_FACTORS, regularization, max_iter, seed)
+        users = users.join(self._users, "user_id").selectExpr(
+            "user_id", "concat(array(1, bias), taste) AS factors"
         )
-        mean_taste = (F.avg(taste[n]) for n in range(n_tastes))
-        items = (
-            self._copies.join(copy_tastes, F.col("item_no") == F.col("id"))
-            .groupBy("item_id")
-            .agg(F.array(F.max("level"), F.lit(1.0), *mean_taste).alias("factors"))
+        items = items.join(self._items, "item_id").selectExpr(
+            "item_id", "concat(array(level, 1), taste) AS factors"
         )
         return FactorModel(materialize(users), materialize(items), rank, regularization)
 
-    def _fit_tastes(
-        self, n_tastes: int, regularization: float, max_iter: int, seed: int
-    ) -> tuple[DataFrame, DataFrame]:
-        spark = self._residuals.sparkSession
-        if not self._n_ratings:
-            nothing = spark.range(0).withColumn("features", F.array().cast("array<float>"))
-            return nothing, nothing
-        n_blocks = min(
-            settings.parallelism(spark), 1 + 4 * self._n_ratings // settings.TASK_ROWS.get(spark)
-        )
-        model = ALS(
-            rank=n_tastes,
-            regParam=regularization,
-            maxIter=max_iter,
-            seed=seed,
-            userCol="user_no",
-            itemCol="item_no",
-            ratingCol="residual",
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-        ).fit(self._residuals)
-        return model.userFactors, model.itemFactors
-
 
 def _damped_mean(values: Column) -> Column:
     return F.sum(values) / (F.count("*") + DAMPING)
@@ -150,28 +107,14 @@ def fit_factors(ratings: DataFrame, **options) -> FactorModel:
 
 
 def fold_in(model: FactorModel, ratings: DataFrame, person: str = "guest_id") -> DataFrame:
-    """Fit ``factors`` for people outside the model to their ratings of its items.
-
-    Each person is one small ridge regression. Spark sums its normal equations, so their size does
-    not depend on how much the person rated.
-    """
-    n_unknowns, regularization = model.rank - 1, model.regularization
-
-    @F.pandas_udf("array<double>")
-    def solve(equations: pd.Series) -> pd.Series:
-        systems = np.stack(equations).reshape(-1, n_unknowns, n_unknowns + 1)
-        gram, target = systems[:, :, :-1], systems[:, :, -1:]
-        n_ratings = gram[:, 0, :1]  # The first input is the constant 1.
-        diagonal = np.arange(n_unknowns)
-        gram[:, diagonal, diagonal] += np.where(diagonal == 0, DAMPING, regularization * n_ratings)
-        return pd.Series(list(np.linalg.solve(gram, target)[:, :, 0]))
-
-    inputs = F.slice("factors", 2, n_unknowns)
-    deviation = F.col("rating") - F.col("factors")[0]
-    terms = array_to_vector(outer(inputs, F.array_append(inputs, deviation)))
-    people = (
-        ratings.join(model.items, "item_id")
-        .groupBy(person)
-        .agg(vector_to_array(Summarizer.sum(terms)).alias("equations"))
+    """Fit ``factors`` for people outside the model to their ratings of its items."""
+    per_taste = F.col("n_rows") * float(model.regularization)
+    penalties = F.array_prepend(F.array_repeat(per_taste, model.rank - _BASELINE_FACTORS), DAMPING)
+    solved = ridge_solutions(
+        ratings.join(model.items, "item_id"),
+        person,
+        inputs=F.slice("factors", 2, model.rank - 1),
+        target=F.col("rating") - F.col("factors")[0],
+        penalties=penalties,
     )
-    return people.select(person, F.array_prepend(solve("equations"), 1.0).alias("factors"))
+    return solved.select(person, F.array_prepend("solution", 1.0).alias("factors"))

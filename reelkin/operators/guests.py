@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.stars import is_answer, is_seen
-from reelkin.operators.ratings import observed_ratings
+from reelkin.operators.ratings import highest_ratings, observed_ratings
+
+
+def usable_answers(raw_answers: DataFrame) -> DataFrame:
+    """The answers that are either "not seen" or within the star scale."""
+    return raw_answers.where(is_answer(F.col("rating")))
 
 
 def counted_answers(raw_answers: DataFrame) -> DataFrame:
     """Reduce raw answers to the highest usable one of each guest and item."""
-    usable = raw_answers.where(is_answer(F.col("rating")))
-    return usable.groupBy("guest_id", "item_id").agg(F.max("rating").alias("rating"))
+    return highest_ratings(usable_answers(raw_answers), "guest_id")
 
 
 def distinct_guests(raw_answers: DataFrame) -> DataFrame:
@@ -21,8 +25,7 @@ def distinct_guests(raw_answers: DataFrame) -> DataFrame:
 def positional_ratings(sheets: DataFrame) -> DataFrame:
     """The usable entries of each sheet as ``sheet_id, item_id, rating``: entry i rates item i."""
     entries = sheets.select("sheet_id", F.posexplode("stars").alias("item_id", "rating"))
-    usable = entries.where(is_answer(F.col("rating")))
-    return usable.withColumn("item_id", F.col("item_id").cast("long"))
+    return usable_answers(entries).withColumn("item_id", F.col("item_id").cast("long"))
 
 
 def combined_answers(raw_answers: DataFrame, sheets: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.band_scoring import band_scores, best_band
 from reelkin.operators.bands import BAND, distinct_sources, rank_band_items
-from reelkin.operators.guests import unseen_items
 from reelkin.operators.item_graph import similar_items
 from reelkin.operators.item_pairs import PAIR_KEY
 from reelkin.operators.joins import fan_out_join, spread, tiled_join
 from reelkin.operators.ranking import top_k
 from reelkin.operators.ratings import RATING_KEY, counts, observed_ratings
+from reelkin.operators.shortlists import first_unseen
 from reelkin.workspace import materialize
 
 
@@ -23,19 +23,11 @@ def band_recommendations(best: DataFrame, sources: DataFrame) -> DataFrame:
 def band_shortlists(
     best: DataFrame, sources: DataFrame, answers: DataFrame, top_n: int = 10
 ) -> DataFrame:
-    """The first items of each sheet's best band, by distance, that its guest has not seen.
-
-    A guest who has seen n items finds theirs among the band's first ``n + top_n`` places.
-    """
-    places = rank_band_items(sources).select(
-        "band_id", F.col("rank").alias("place"), "item_id", "distance"
-    )
+    """The first items of each sheet's best band, by distance, that its guest has not seen."""
     n_seen = counts(observed_ratings(answers), ["sheet_id"], "n_seen")
-    place = F.explode(F.sequence(F.lit(1).cast("long"), F.zeroifnull("n_seen") + top_n))
-    wanted = best.join(n_seen, "sheet_id", "left").withColumn("place", place)
-    offered = wanted.join(materialize(places), ["band_id", "place"])
-    ranked = top_k(unseen_items(offered, answers, "sheet_id"), ["sheet_id"], ["place"], top_n)
-    return ranked.select("sheet_id", "rank", "item_id", "band_id", "distance")
+    sheets = best.join(n_seen, "sheet_id", "left").fillna(0, ["n_seen"])
+    first = first_unseen(rank_band_items(sources), sheets, answers, "sheet_id", "band_id", top_n)
+    return first.select("sheet_id", "rank", "item_id", "band_id", "distance")
 
 
 def recommend_item_based(

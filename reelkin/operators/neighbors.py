@@ -98,7 +98,7 @@ def _most_similar_first() -> list[Column]:
 
 def rank_neighbors(similarities: DataFrame) -> DataFrame:
     """``rank`` all of a guest's neighbors by similarity, then larger overlap, then lower id."""
-    return rank_all(materialize(similarities), ["guest_id"], _most_similar_first())
+    return rank_all(similarities, ["guest_id"], _most_similar_first())
 
 
 def top_neighbors(similarities: DataFrame, k: int) -> DataFrame:

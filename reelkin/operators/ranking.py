@@ -1,5 +1,6 @@
 """Numbering and ranking rows without sending a whole table or group to one task."""
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -34,36 +35,46 @@ def first_per_group(table: DataFrame, by: Sequence[str], order: Order) -> DataFr
     return top_k(table, by, order, 1).drop("rank")
 
 
+def _run_shifts(table: DataFrame, run: Sequence[str], serial: str) -> tuple[pa.Table, int]:
+    """What to add to each run's consecutive ``serial`` numbers so that the runs follow one another.
+
+    Also gives the number of rows. Only one row per run is collected.
+    """
+    runs = table.groupBy(*run).agg(F.count("*").alias("length"), F.min(serial).alias("first"))
+    runs = runs.toArrow().sort_by([(column, "ascending") for column in run])
+    lengths = runs["length"].to_numpy()
+    shifts = np.cumsum(lengths) - lengths - runs["first"].to_numpy()
+    return runs.select(run).append_column("_shift", pa.array(shifts)), int(lengths.sum())
+
+
 def number_runs(table: DataFrame, run: Sequence[str], name: str) -> Numbered:
-    """Number rows that already lie in ordered runs, such as file splits, without a shuffle.
+    """Number rows that already lie in ordered runs, such as file splits, without sorting them.
 
     A run is a stretch of one partition with equal ``run`` columns, which also order the runs.
-    Only the length of each run is collected.
     """
     table = materialize(table.withColumn(name, F.monotonically_increasing_id()))
-    runs = table.groupBy(*run).agg(F.count("*").alias("length"), F.min(name).alias("first"))
-    runs = runs.toArrow().sort_by([(column, "ascending") for column in run])
-    lengths = runs["length"].to_numpy()
-    shift = np.cumsum(lengths) - lengths - runs["first"].to_numpy()
-    shifts = table.sparkSession.createDataFrame(
-        runs.select(run).append_column("_shift", pa.array(shift))
-    )
-    numbered = table.join(shifts, list(run)).withColumn(name, F.col(name) + F.col("_shift"))
-    return Numbered(numbered.select(*table.columns), int(lengths.sum()))
+    shifts, size = _run_shifts(table, run, name)
+    shifted = table.join(table.sparkSession.createDataFrame(shifts), list(run))
+    numbered = shifted.withColumn(name, F.col(name) + F.col("_shift"))
+    return Numbered(numbered.select(*table.columns), size)
 
 
 def number_rows(table: DataFrame, order: Order, name: str) -> Numbered:
     """Number the rows by a total ``order``, sorting one range of values in each task."""
+    place = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
     ranges = table.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered, size = number_runs(
-        ranges.withColumn("_range", F.spark_partition_id()), ["_range"], name
-    )
-    return Numbered(numbered.drop("_range"), size)
+    ranges = materialize(ranges.withColumns(place))
+    shifts, size = _run_shifts(ranges, ["_range"], name)
+    # A constant instead of a join, which would hide the table's size from the optimizer.
+    by_range = dict(zip(*shifts.to_pydict().values()))
+    listed = [by_range.get(n, 0) for n in range(max(by_range, default=0) + 1)]
+    shift = F.from_json(F.lit(json.dumps(listed)), "array<long>")[F.col("_range")]
+    return Numbered(ranges.withColumn(name, F.col(name) + shift).drop("_range"), size)
 
 
 def rank_all(table: DataFrame, by: Sequence[str], order: Order, name: str = "rank") -> DataFrame:
     """Rank every row of each group from 1 by a total ``order``. A group may span many tasks."""
-    numbered = number_rows(table, [*by, *order], name).table
+    numbered = number_rows(materialize(table), [*by, *order], name).table
     starts = numbered.groupBy(*by).agg(F.min(name).alias("_start"))
     ranked = numbered.join(materialize(starts), list(by))
     return ranked.select(*table.columns, (F.col(name) - F.col("_start") + 1).alias(name))

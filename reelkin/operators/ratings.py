@@ -25,9 +25,14 @@ def usable_rows(log: DataFrame) -> DataFrame:
     return log.where(is_rating(F.col("rating")))
 
 
+def highest_ratings(rows: DataFrame, person: str = "user_id") -> DataFrame:
+    """One row per person and item, with the highest of their ratings."""
+    return rows.groupBy(person, "item_id").agg(F.max("rating").alias("rating"))
+
+
 def counted_ratings(log: DataFrame) -> DataFrame:
     """Reduce a rating log to the highest usable rating of each user and item."""
-    return usable_rows(log).groupBy(*RATING_KEY).agg(F.max("rating").alias("rating"))
+    return highest_ratings(usable_rows(log))
 
 
 def dated_ratings(log: DataFrame) -> DataFrame:

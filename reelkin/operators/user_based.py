@@ -16,6 +16,7 @@ from reelkin.operators.neighbors import (
     top_neighbors,
 )
 from reelkin.operators.ranking import rank_all, top_k
+from reelkin.operators.shortlists import first_unseen
 from reelkin.workspace import materialize
 
 
@@ -96,22 +97,11 @@ def weighted_recommendations(
     return best.select("guest_id", "rank", "item_id", "score", "n_neighbors")
 
 
-def cluster_favorites(ratings: DataFrame, assignments: DataFrame, top_n: int = 10) -> DataFrame:
-    """For each user, the unrated items that gathered the most stars in their cluster.
-
-    Each cluster's items are ranked once. A user who rated n items finds theirs among the first
-    ``n + top_n`` places, so users are never paired with their cluster's whole list.
-    """
-    ratings, assignments = materialize(ratings), materialize(assignments)
-    totals = cluster_item_totals(ratings, assignments).withColumnRenamed("total", "score")
-    charts = materialize(rank_all(totals, ["cluster_id"], [F.desc("score"), "item_id"], "place"))
-    rated = with_clusters(ratings, assignments).join(charts, ["cluster_id", "item_id"])
-    users = spread(rated, "user_id").groupBy("user_id", "cluster_id")
-    taken = F.col("taken")
-    free = F.array_except(F.sequence(F.lit(1).cast("long"), F.size(taken) + top_n), taken)
-    picks = users.agg(F.collect_list("place").alias("taken")).select(
-        "user_id", "cluster_id", F.posexplode(F.slice(free, 1, top_n)).alias("position", "place")
-    )
-    return picks.join(charts, ["cluster_id", "place"]).select(
-        "user_id", (F.col("position") + 1).alias("rank"), "item_id", "cluster_id", "score"
-    )
+def cluster_favorites(ratings: DataFrame, centers: DataFrame, top_n: int = 10) -> DataFrame:
+    """For each user, the unrated items that gathered the most stars in their cluster."""
+    ratings = materialize(ratings)
+    users = materialize(assign_users(ratings, centers).withColumnRenamed("n_items", "n_seen"))
+    totals = cluster_item_totals(ratings, users).withColumnRenamed("total", "score")
+    ranked = rank_all(totals.drop("n_raters"), ["cluster_id"], [F.desc("score"), "item_id"])
+    favorites = first_unseen(ranked, users, ratings, "user_id", "cluster_id", top_n)
+    return favorites.select("user_id", "rank", "item_id", "cluster_id", "score")

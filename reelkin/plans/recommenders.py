@@ -8,7 +8,6 @@ from reelkin.operators.band_fitting import fit_distance_bands
 from reelkin.operators.band_scoring import band_scores, best_band
 from reelkin.operators.bands import assign_bands, band_costs, distinct_sources
 from reelkin.operators.catalog import with_titles
-from reelkin.operators.centers import assign_users
 from reelkin.operators.chain import chain_edges
 from reelkin.operators.guests import counted_answers, positional_ratings
 from reelkin.operators.item_pairs import item_distances
@@ -161,9 +160,7 @@ def cluster_favorite_recommendations(
 ) -> DataFrame:
     """Recommend to every stored user the favorites of their cluster that they have not rated."""
     inputs = Inputs(spark, data_dir)
-    ratings = materialize(inputs.ratings())
-    assignments = assign_users(ratings, inputs.table("preset_centers"))
-    return user_based.cluster_favorites(ratings, assignments, top_n)
+    return user_based.cluster_favorites(inputs.ratings(), inputs.table("preset_centers"), top_n)
 
 
 def similar_item_recommendations(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:

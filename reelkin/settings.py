@@ -29,6 +29,9 @@ BROADCAST_ROWS = Setting("spark.reelkin.broadcastRows", 500_000)
 # Most numbers that k-means keeps in memory between iterations; larger models stay in tables.
 MODEL_CELLS = Setting("spark.reelkin.modelCells", 5_000_000)
 
+# Most ratings given to MLlib's ALS, whose ids have 32 bits; more are factorized by joins.
+ALS_RATINGS = Setting("spark.reelkin.alsRatings", 2_000_000_000)
+
 # Rows on each side of one tile of a many-to-many join. Keys with more rows get several tiles.
 JOIN_TILE_ROWS = Setting("spark.reelkin.joinTileRows", 256)
 

@@ -33,7 +33,7 @@ def load_cluster_model(spark: SparkSession, path: str) -> ClusterModel:
 
 def save_bands(costs: DataFrame, path: str) -> DataFrame:
     """Write ``band_costs`` by ascending center, with the distance measure and the total cost."""
-    saved = write_results(costs.repartition(1).sortWithinPartitions("center"), f"{path}/centers")
+    saved = write_results(costs.orderBy("center"), f"{path}/centers")
     k, cost = saved.agg(F.count("*"), F.zeroifnull(F.sum("cost"))).first()
     write_report(costs.sparkSession, f"{path}/summary", k=k, cost=cost, measure=MEASURE)
     return saved

@@ -25,9 +25,6 @@ def write_results(
     spark = table.sparkSession
     file_format = file_format or format_of(path)
     options = FORMAT_OPTIONS[file_format]
-    if partition_by:
-        # Few files per value, while a large value is still split among tasks.
-        table = table.hint("rebalance", *partition_by)
     table.write.options(**options).save(path, file_format, partitionBy=list(partition_by))
     logger.info("Wrote %s", path)
     if file_format == "parquet" and not partition_by:

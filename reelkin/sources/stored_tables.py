@@ -20,17 +20,19 @@ from reelkin import filesystem
 from reelkin.small_tables import from_rows
 from reelkin.workspace import scan
 
-# After this many upserts the table is written whole again, which keeps reading it cheap.
-UPSERTS_PER_SNAPSHOT = 8
+# This many writes are combined into one, this many of those again, and so on. A table of n versions
+# is thus read from about log n folders, and a row is rewritten about log n times.
+WRITES_PER_MERGE = 8
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_MARKER = re.compile(rf"(.*/v(\d+)-(\d+)-({_SNAPSHOT}|{_CHANGES}))/_SUCCESS")
+_MARKER = re.compile(r"(.*/v(\d+)-attempt(\d+)-since(\d+))/_SUCCESS")
 
 
 class _Write(NamedTuple):
+    """A folder with the changes of the versions from ``since`` to ``version``."""
+
     version: int
     attempt: int
-    kind: str
+    since: int
     path: str
 
 
@@ -48,65 +50,71 @@ class StoredTable:
 
     def next_version(self) -> int:
         """The version after the last complete one; 0 if nothing has been written."""
-        writes = self._current_writes()
-        return writes[-1].version + 1 if writes else 0
+        return max((write.version + 1 for write in self._complete_writes()), default=0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given version."""
-        writes = self._current_writes(before)
-        if not writes:
-            return from_rows(self.spark, [], self.schema)
-        if len(writes) == 1 or not self.key:
-            return scan(self.spark, self.schema, *(write.path for write in writes))
-        snapshot, *changes = writes
-        return self._overlay(scan(self.spark, self.schema, snapshot.path), self._newest(changes))
+        return self._combine(self._current_writes(before))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
-        return self._write(rows, _SNAPSHOT, self.next_version() if version is None else version)
+        return self._write(rows, self.next_version() if version is None else version, since=0)
 
-    def add(self, rows: DataFrame, version: int | None = None) -> None:
-        """Upsert or append ``rows``. Apart from an occasional snapshot, only they are written."""
+    def add(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Upsert or append ``rows`` without rewriting the table, and return them as stored."""
         version = self.next_version() if version is None else version
-        n_writes = len(self._current_writes(version))
-        if n_writes == 0:
-            self._write(rows, _SNAPSHOT, version)
-        elif self.key and n_writes > UPSERTS_PER_SNAPSHOT:
-            self._write(rows, _CHANGES, version)
-            self._write(self.read(before=version + 1), _SNAPSHOT, version)
-        else:
-            self._write(rows, _CHANGES, version)
-
-    def _write(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
-        prefix = f"v{version:08d}"
-        attempt = len(self._glob(f"{prefix}-*"))
-        folder = f"{self.path}/{prefix}-{attempt}-{kind}"
-        writer = rows.select(*StructType.fromDDL(self.schema).names).write
+        stored = self._write(rows, version, since=version)
+        span = 1
+        while (version + 1) % (span * WRITES_PER_MERGE) == 0:
+            span *= WRITES_PER_MERGE
+        if span > 1:
+            recent = [w for w in self._current_writes(version + 1) if w.version > version - span]
+            self._write(self._combine(recent), version, recent[0].since)
+        return stored
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders that neither the last version nor the one before needs, for a retention job."""
+        needed = {*self._current_writes(), *self._current_writes(self.next_version() - 1)}
+        return [write.path for write in self._complete_writes() if write not in needed]
+
+    def _write(self, rows: DataFrame, version: int, since: int) -> DataFrame:
+        prefix = f"v{version:08d}-attempt"
+        earlier = (path.rpartition(prefix)[2].partition("-")[0] for path in self._glob(f"{prefix}*"))
+        attempt = max(map(int, earlier), default=0) + 1
+        folder = f"{self.path}/{prefix}{attempt}-since{since}"
+        fields = StructType.fromDDL(self.schema)
+        writer = rows.select(*fields.names).to(fields).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         return scan(self.spark, self.schema, folder)
 
     def _glob(self, pattern: str) -> list[str]:
         return filesystem.glob(self.spark, f"{filesystem.escape_glob(self.path)}/{pattern}")
 
-    def _current_writes(self, before: int | None = None) -> list[_Write]:
-        """The last complete attempt at each version, from the last snapshot on."""
+    def _complete_writes(self) -> list[_Write]:
         markers = filter(None, map(_MARKER.fullmatch, self._glob("v*/_SUCCESS")))
-        complete = sorted(_Write(int(m[2]), int(m[3]), m[4], m[1]) for m in markers)
-        by_version = {w.version: w for w in complete if before is None or w.version < before}
-        writes = list(by_version.values())
-        start = max((n for n, write in enumerate(writes) if write.kind == _SNAPSHOT), default=0)
-        return writes[start:]
-
-    def _newest(self, writes: Sequence[_Write]) -> DataFrame:
-        """For each key, its rows from the last of the writes that has any."""
-        parts = [
+        return sorted(_Write(int(m[2]), int(m[3]), int(m[4]), m[1]) for m in markers)
+
+    def _current_writes(self, before: int | None = None) -> list[_Write]:
+        """The latest writes that together cover each version once, oldest first."""
+        writes = []
+        for write in reversed(self._complete_writes()):
+            if before is None or write.version < before:
+                writes.insert(0, write)
+                before = write.since
+        return writes
+
+    def _combine(self, writes: Sequence[_Write]) -> DataFrame:
+        if not writes:
+            return from_rows(self.spark, [], self.schema)
+        if len(writes) == 1 or not self.key:
+            return scan(self.spark, self.schema, *(write.path for write in writes))
+        # The oldest write is usually by far the largest, so it is only filtered, not ranked.
+        oldest, *later = (
             scan(self.spark, self.schema, write.path).withColumn("_version", F.lit(write.version))
             for write in writes
-        ]
+        )
+        changes = reduce(DataFrame.unionByName, later)
+        untouched = oldest.join(changes, list(self.key), "left_anti")
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-        rows = reduce(DataFrame.unionByName, parts).withColumn("_age", age)
-        return rows.where(F.col("_age") == 1).drop("_version", "_age")
-
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = base.join(changes, list(self.key), "left_anti")
-        return changes.unionByName(untouched)
+        newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+        return newest.unionByName(untouched).drop("_version")

@@ -18,7 +18,7 @@ SCHEMAS = {
 }
 
 # Options under which a table survives being written and read again. For CSV that means standard
-# quoting, and white space and line breaks left as they are.
+# quoting, null told apart from the empty string, and white space and line breaks left as they are.
 FORMAT_OPTIONS = {
     "parquet": {},
     "orc": {},
@@ -27,6 +27,7 @@ FORMAT_OPTIONS = {
         "mode": "FAILFAST",
         "header": True,
         "escape": '"',
+        "nullValue": r"\N",
         "multiLine": True,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,

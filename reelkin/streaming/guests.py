@@ -4,15 +4,14 @@ Each function keeps its table and its checkpoint in ``folder``; see ``feed`` for
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelkin.functions.stars import is_answer
 from reelkin.operators.band_scoring import band_scores, best_band
 from reelkin.operators.bands import BAND
 from reelkin.operators.catalog import with_titles
-from reelkin.operators.guests import counted_answers, distinct_guests, positional_ratings
+from reelkin.operators.guests import distinct_guests, positional_ratings, usable_answers
 from reelkin.operators.user_based import ClusteredUsers
 from reelkin.sources.stored_tables import StoredTable
+from reelkin.streaming.histories import Histories
 from reelkin.streaming.live_tables import LiveTable, feed
 from reelkin.workspace import materialize
 
@@ -31,15 +30,15 @@ def keep_guest_recommendations(
     """
     schema = "guest_id long, item_id long, user_id long, similarity double, title string"
     table = StoredTable(raw_answers.sparkSession, f"{folder}/recommendations", schema, ["guest_id"])
-    answered = F.collect_set(F.struct("item_id", "rating")).alias("answered")
-    histories = raw_answers.where(is_answer(F.col("rating"))).groupBy("guest_id").agg(answered)
+    histories = Histories(raw_answers.sparkSession, folder, "guest_id")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        answers = materialize(counted_answers(batch.select("guest_id", F.inline("answered"))))
+        answers = materialize(histories.extend(batch, batch_id))
         offered = with_titles(users.recommend(answers), catalog)
         table.add(distinct_guests(answers).join(offered, "guest_id", "left"), batch_id)
 
-    query = feed(histories, store, f"{folder}/checkpoints/recommendations", interval)
+    checkpoint = f"{folder}/checkpoints/recommendations"
+    query = feed(usable_answers(raw_answers), store, checkpoint, interval)
     return LiveTable(lambda: table.read().dropna(subset="item_id"), [query])
 
 

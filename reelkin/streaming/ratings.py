@@ -12,6 +12,7 @@ from reelkin.sources.lines import QUARANTINE_SCHEMA
 from reelkin.sources.rating_files import RatingFormat, malformed_rating_lines, parse_rating_lines
 from reelkin.sources.rating_store import DistanceStore
 from reelkin.sources.stored_tables import StoredTable
+from reelkin.streaming.histories import Histories
 from reelkin.streaming.live_tables import LiveTable, feed
 
 SECONDS_PER_DAY = 86_400
@@ -61,21 +62,16 @@ def keep_item_activity(log: DataFrame, folder: str, interval: str | None = None)
 def keep_user_clusters(
     log: DataFrame, centers: DataFrame, folder: str, interval: str | None = None
 ) -> LiveTable:
-    """Keep each user's nearest center, from their whole history.
-
-    A user's distinct ratings are streaming state, so a batch measures only the users that it names.
-    """
+    """Keep each user's nearest center. A batch measures only the users whom it names."""
     schema = "user_id long, n_items long, cluster_id long, distance double"
     table = StoredTable(log.sparkSession, f"{folder}/user_clusters", schema, ["user_id"])
+    histories = Histories(log.sparkSession, folder, "user_id")
     arranged = Centers.of(centers)
-    rated = F.collect_set(F.struct("item_id", "rating")).alias("rated")
-    histories = usable_rows(log).groupBy("user_id").agg(rated)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        ratings = counted_ratings(batch.select("user_id", F.inline("rated")))
-        table.add(assign_users(ratings, arranged), batch_id)
+        table.add(assign_users(histories.extend(batch, batch_id), arranged), batch_id)
 
-    query = feed(histories, store, f"{folder}/checkpoints/user_clusters", interval)
+    query = feed(usable_rows(log), store, f"{folder}/checkpoints/user_clusters", interval)
     return LiveTable(table.read, [query])
 
 

@@ -12,6 +12,7 @@ TIGHT_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     settings.BROADCAST_ROWS.key: "0",
     settings.MODEL_CELLS.key: "0",
+    settings.ALS_RATINGS.key: "0",
     settings.JOIN_TILE_ROWS.key: "4",
     settings.SCORE_TILE_ROWS.key: "16",
     settings.TASK_ROWS.key: "40",

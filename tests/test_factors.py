@@ -8,7 +8,7 @@ import pytest
 from reelkin.operators.factor_scoring import closest_items, top_items
 from reelkin.operators.factors import DAMPING, fit_factors
 from reelkin.plans import evaluation, factors
-from reelkin.settings import TASK_ROWS
+from reelkin.settings import ALS_RATINGS, TASK_ROWS
 from reelkin.small_tables import from_rows
 from reelkin.sources.models import load_factor_model
 from tests import brute_force
@@ -47,9 +47,13 @@ def two_camps():
     ]
 
 
-@pytest.mark.parametrize("task_rows", [TASK_ROWS.default, 50], ids=["whole items", "split items"])
-def test_loaded_factors_fit_the_ratings(spark, small_dir, configure, task_rows):
-    configure({TASK_ROWS.key: str(task_rows)})
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {TASK_ROWS.key: "50"}, {ALS_RATINGS.key: "0"}],
+    ids=["whole items", "split items", "by joins"],
+)
+def test_loaded_factors_fit_the_ratings(spark, small_dir, configure, limits):
+    configure(limits)
     rows = rows_of(factors.fit_rating_factors(spark, small_dir))
 
     fitted = {(side, key): np.array(values) for side, key, values in rows}

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from reelkin.plans import ingest, ingest_sql, item_graph
 from reelkin.small_tables import from_rows
+from reelkin.sources import stored_tables
 from reelkin.sources.rating_store import DistanceStore, rating_table
-from reelkin.sources.stored_tables import UPSERTS_PER_SNAPSHOT, StoredTable
+from reelkin.sources.stored_tables import WRITES_PER_MERGE, StoredTable
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.datasets import RATINGS, read_rows, write_tables
@@ -24,7 +25,7 @@ def table(spark, tmp_path):
 def test_upserts_equal_updating_a_dictionary(spark, table):
     chance, expected, history = random.Random(0), {}, []
     assert table.read().isEmpty()
-    for version in range(UPSERTS_PER_SNAPSHOT + 3):
+    for version in range(WRITES_PER_MERGE + 2):
         history.append(dict(expected))
         changes = dict.fromkeys(chance.sample(range(30), version % 5), version)
         table.add(from_rows(spark, changes.items(), SCHEMA))
@@ -32,7 +33,20 @@ def test_upserts_equal_updating_a_dictionary(spark, table):
 
     assert_same_rows(table.read(), expected.items())
     assert_same_rows(table.read(before=5), history[5].items())
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    in_use = {path.split("/")[-2] for path in table.read().inputFiles()}
+    obsolete = {path.split("/")[-1] for path in table.obsolete_folders()}
+    assert (len(in_use), len(obsolete - in_use)) == (3, WRITES_PER_MERGE)
+
+
+@pytest.mark.parametrize("key", [["id"], []], ids=["upsert", "append"])
+def test_merged_writes_are_merged_again(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(stored_tables, "WRITES_PER_MERGE", 2)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, key)
+    rows = [(version % 5, version) for version in range(7)]
+    for row in rows:
+        table.add(from_rows(spark, [row], SCHEMA))
+    assert_same_rows(table.read(), dict(rows).items() if key else rows)
+    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 3
 
 
 def test_an_upsert_replaces_all_rows_of_a_key(spark, table):
