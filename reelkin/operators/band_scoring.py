@@ -9,57 +9,62 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.distance import squared_diff
+from reelkin.functions.stars import is_answer
 from reelkin.operators.bands import BAND, BAND_SCHEMA, collect_bands
-from reelkin.operators.item_pairs import PAIR_KEY, pair_diffs
-from reelkin.operators.joins import spread
+from reelkin.operators.guests import positional_ratings
+from reelkin.operators.item_pairs import pair_diffs
+from reelkin.operators.joins import fan_out_join, spread
 from reelkin.operators.ranking import first_per_group
 from reelkin.small_tables import as_literal
-from reelkin.workspace import materialize
 
 _BEST_FIRST = ["score", "center"]
 
 
-def sheet_pair_distances(answers: DataFrame) -> DataFrame:
+def sheet_pair_distances(sheets: DataFrame) -> DataFrame:
     """The ``distance`` within each sheet of every two items ``src > dst`` that it rates."""
-    return pair_diffs(answers, "sheet_id").withColumnRenamed("sq_diff", "distance")
+    diffs = pair_diffs(positional_ratings(sheets), "sheet_id")
+    return diffs.withColumnRenamed("sq_diff", "distance")
 
 
-def band_matches(answers: DataFrame, banded: DataFrame) -> DataFrame:
+def band_matches(sheets: DataFrame, banded: DataFrame) -> DataFrame:
     """Each sheet's matching edges ``src > dst``, with ``sheet_distance`` and ``squared_gap``.
 
-    Edges and answers that cannot match are dropped before any pair of answers is formed.
+    A sheet's own pairs are never formed. Each of its entries meets the edges that leave that item,
+    and looks up their other end in the sheet.
     """
-    lowest, highest = map(F.lit, answers.agg(F.min("item_id"), F.max("item_id")).first())
-    src, dst = F.col("src"), F.col("dst")
-    edges = materialize(banded.where((highest >= src) & (src > dst) & (dst >= lowest)))
-    ends = edges.select(F.explode(F.array(*PAIR_KEY)).alias("item_id")).distinct()
-    pairs = sheet_pair_distances(answers.join(ends, "item_id", "left_semi"))
-    matches = pairs.withColumnRenamed("distance", "sheet_distance").join(edges, PAIR_KEY)
-    squared_gap = squared_diff(F.col("distance"), F.col("sheet_distance")).alias("squared_gap")
-    return matches.select("sheet_id", *banded.columns, "sheet_distance", squared_gap)
+    longest = sheets.agg(F.max(F.size("stars"))).first()[0] or 0
+    edges = banded.where(f"{longest} > src AND src > dst AND dst >= 0")
+    entries = (
+        spread(sheets, "sheet_id")
+        .select("sheet_id", "stars", F.posexplode("stars").alias("src", "src_rating"))
+        .withColumn("src", F.col("src").cast("long"))
+    )
+    src_rating, dst_rating = F.col("src_rating"), F.get("stars", F.col("dst").cast("int"))
+    met = fan_out_join(entries.where(is_answer(src_rating)), edges, ["src"], "sheet_id", "dst")
+    sheet_distance = squared_diff(src_rating, dst_rating)
+    return met.where(is_answer(dst_rating)).select(
+        "sheet_id",
+        *banded.columns,
+        sheet_distance.alias("sheet_distance"),
+        squared_diff(F.col("distance"), sheet_distance).alias("squared_gap"),
+    )
 
 
 def band_scores(
-    sheets: DataFrame, answers: DataFrame, banded: DataFrame, used_bands: DataFrame | None = None
+    sheets: DataFrame, banded: DataFrame, used_bands: DataFrame | None = None
 ) -> DataFrame:
     """The ``n_matched`` edges and the ``score`` of every sheet in every non-empty band.
 
     Pass ``used_bands`` if the non-empty bands are known, to save a pass over the chain.
     """
     bands = collect_bands((banded if used_bands is None else used_bands).select(*BAND).distinct())
-    gaps = (
-        band_matches(answers, banded)
-        .groupBy("sheet_id", "band_id")
-        .agg(F.count("*").alias("n_matched"), F.sum("squared_gap").alias("total"))
-    )
-    score = F.pow(F.col("center") - F.sqrt(F.zeroifnull("total")), 4)
+    every_band = sheets.select("sheet_id", F.inline(as_literal(bands, BAND_SCHEMA)))
+    gaps = band_matches(sheets, banded).select("sheet_id", *BAND, "squared_gap")
+    score = F.pow(F.col("center") - F.sqrt(F.zeroifnull(F.sum("squared_gap"))), 4)
     return (
-        spread(sheets.select("sheet_id"), "sheet_id")
-        .select("sheet_id", F.inline(as_literal(bands, BAND_SCHEMA)))
-        .join(gaps, ["sheet_id", "band_id"], "left")
-        .select(
-            "sheet_id", *BAND, F.zeroifnull("n_matched").alias("n_matched"), score.alias("score")
-        )
+        gaps.unionByName(every_band, allowMissingColumns=True)
+        .groupBy("sheet_id", *BAND)
+        .agg(F.count("squared_gap").alias("n_matched"), score.alias("score"))
     )
 
 

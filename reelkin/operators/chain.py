@@ -13,19 +13,21 @@ so on. So an item uses exactly its edges up to the highest pair by which it is e
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelkin import settings
 from reelkin.operators.item_graph import both_directions, edges_of_item, nearest_items, seed_edge
 from reelkin.operators.item_pairs import PAIR_KEY
+from reelkin.small_tables import from_rows
 from reelkin.workspace import materialize
 
 _EDGE = [*PAIR_KEY, "distance"]
 _PAIR_ORDER = ["distance", "dst", "src"]
+_PAIR_RANK = f"struct({', '.join(_PAIR_ORDER)})"
 _STEPS_PER_PLAN = 10
 
 
@@ -34,20 +36,18 @@ def chain_edges(pairs: DataFrame, start: int | None = None) -> DataFrame:
 
     One more row, marked ``is_seed``, repeats the edge into the start from its highest neighbor.
     """
-    pairs, start = _prepare(pairs, start)
-    followed = both_directions(_flag_followed(pairs, start).where("src_reached").select(*_EDGE))
-    seed = seed_edge(pairs, start).select(*_EDGE)
-    return (
-        followed.withColumn("is_seed", F.lit(False))
-        .unionByName(seed.withColumn("is_seed", F.lit(True)))
-        .select(*PAIR_KEY, "is_seed", "distance")
+    flagged, seed = _follow(pairs, start)
+    followed = both_directions(flagged.where("src_reached"))
+    seeds = [(seed.src, seed.dst, True, seed.distance)] if seed else []
+    return followed.select(*PAIR_KEY, F.lit(False).alias("is_seed"), "distance").unionByName(
+        from_rows(pairs.sparkSession, seeds, "src long, dst long, is_seed boolean, distance double")
     )
 
 
 def edges_outside_chain(pairs: DataFrame, start: int | None = None) -> DataFrame:
     """The directed edges that the chain from ``start`` leaves unused."""
-    flagged = _flag_followed(*_prepare(pairs, start))
-    return both_directions(flagged.where(~F.col("src_reached")).select(*_EDGE))
+    flagged, _ = _follow(pairs, start)
+    return both_directions(flagged.where("NOT src_reached").select(*_EDGE))
 
 
 def likeness_walks(edges: DataFrame, max_steps: int, starts: DataFrame | None = None) -> DataFrame:
@@ -80,53 +80,47 @@ def likeness_walks(edges: DataFrame, max_steps: int, starts: DataFrame | None =
     return steps.select("start_id", (F.col("position") + 1).alias("step"), "edge.*")
 
 
-def _prepare(pairs: DataFrame, start: int | None) -> tuple[DataFrame, int | None]:
+def _follow(pairs: DataFrame, start: int | None) -> tuple[DataFrame, Row | None]:
+    """All pairs, with ``src_reached`` true for those in the chain, and its seed if it has one."""
     pairs = materialize(pairs)
-    return pairs, pairs.agg(F.min("dst")).first()[0] if start is None else start
+    seed = seed_edge(pairs, start).first()
+    return _flag(pairs, _limits(pairs, seed.dst if seed else None), ["src"]), seed
 
 
-def _pair_rank() -> Column:
-    return F.struct(*_PAIR_ORDER)
-
-
-def _flag_followed(pairs: DataFrame, start: int | None) -> DataFrame:
-    return _flag(pairs, _limits(pairs, start), "src")
+def _flag(pairs: DataFrame, limits: DataFrame, ends: Sequence[str] = PAIR_KEY) -> DataFrame:
+    """Mark, as ``<end>_reached``, the pairs that lie within the limit of that end's item."""
+    for end in ends:
+        pairs = pairs.join(limits.toDF(end, f"{end}_limit"), end, "left")
+    flags = (f"coalesce({_PAIR_RANK} <= {end}_limit, false) AS {end}_reached" for end in ends)
+    return pairs.selectExpr(*_EDGE, *flags)
 
 
-def _flag(pairs: DataFrame, limits: DataFrame, end: str) -> DataFrame:
-    """Mark, as ``<end>_reached``, the pairs that lie within the limit of that end's item."""
-    reached = F.coalesce(_pair_rank() <= F.col("limit"), F.lit(False))
-    limited = pairs.join(limits.withColumnRenamed("item_id", end), end, "left")
-    return limited.select(*pairs.columns, reached.alias(f"{end}_reached"))
+def _raise_limits(followed: DataFrame, limits: DataFrame | None = None) -> DataFrame:
+    """The ``limit`` of each ``item_id`` once these pairs are known to be in the chain."""
+    known = followed.selectExpr("explode(array(src, dst)) AS item_id", f"{_PAIR_RANK} AS limit")
+    if limits is not None:
+        known = known.unionByName(limits)
+    return materialize(known.groupBy("item_id").agg(F.max("limit").alias("limit")))
 
 
 def _limits(pairs: DataFrame, start: int | None) -> DataFrame:
     """The ``limit`` of each item that the chain visits.
 
-    Limits start from the pairs at the start item and only rise. A pair within the limits of both
-    its items has nothing more to tell, so every pass works on fewer pairs. A pass follows paths of
-    any length within each range of the order, so long paths cost about one pass per range.
+    Limits only rise, and a pair within the limits of both its items has nothing more to tell. In a
+    rating graph the paths of one and two steps settle nearly all pairs. The rest take passes that
+    follow paths of any length within each range of the order: at worst about one pass per range.
     """
+    limits = _raise_limits(edges_of_item(pairs, start, either_end=True))
+    limits = _raise_limits(_flag(pairs, limits).where("src_reached != dst_reached"), limits)
 
-    def entrances(followed: DataFrame) -> DataFrame:
-        return followed.select(
-            F.explode(F.array(*PAIR_KEY)).alias("item_id"), _pair_rank().alias("limit")
-        )
-
-    def highest(candidates: DataFrame) -> DataFrame:
-        return materialize(candidates.groupBy("item_id").agg(F.max("limit").alias("limit")))
-
-    task_rows = settings.TASK_ROWS.get(pairs.sparkSession)
-    limits = highest(entrances(edges_of_item(pairs, start, either_end=True)))
     open_pairs, n_open = pairs, None
     while True:
-        flagged = _flag(_flag(open_pairs.select(*_EDGE), limits, "src"), limits, "dst")
-        open_pairs = materialize(flagged.where(~(F.col("src_reached") & F.col("dst_reached"))))
+        open_pairs = materialize(_flag(open_pairs, limits).where("NOT (src_reached AND dst_reached)"))
         n_before, n_open = n_open, open_pairs.count()
         if n_open in (0, n_before):
             return limits
-        n_ranges = math.ceil(n_open / task_rows)
-        limits = highest(limits.unionByName(entrances(_descend(open_pairs, n_ranges))))
+        n_ranges = math.ceil(n_open / settings.TASK_ROWS.get(pairs.sparkSession))
+        limits = _raise_limits(_descend(open_pairs, n_ranges), limits)
         if n_ranges == 1:
             return limits
 

@@ -17,6 +17,12 @@ def cluster_sizes(assignments: DataFrame, by: Sequence[str] = ("cluster_id",)) -
     return counts(assignments, by, "n_users")
 
 
+def largest_cluster(assignments: DataFrame) -> int | None:
+    """The cluster with the most members (ties: lowest id), or ``None`` without users."""
+    top = cluster_sizes(assignments).orderBy(F.desc("n_users"), "cluster_id").first()
+    return top.cluster_id if top else None
+
+
 def cluster_item_totals(
     ratings: DataFrame, assignments: DataFrame, by: Sequence[str] = ("cluster_id",)
 ) -> DataFrame:

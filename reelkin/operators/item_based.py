@@ -20,25 +20,25 @@ def band_recommendations(best: DataFrame, sources: DataFrame) -> DataFrame:
     return fan_out_join(sheets, sources, BAND, "sheet_id", "item_id").drop("distance")
 
 
-def band_shortlists(
-    best: DataFrame, sources: DataFrame, answers: DataFrame, top_n: int = 10
-) -> DataFrame:
-    """The first items of each sheet's best band, by distance, that its guest has not seen."""
-    n_seen = counts(observed_ratings(answers), ["sheet_id"], "n_seen")
-    sheets = best.join(n_seen, "sheet_id", "left").fillna(0, ["n_seen"])
-    first = first_unseen(rank_band_items(sources), sheets, answers, "sheet_id", "band_id", top_n)
-    return first.select("sheet_id", "rank", "item_id", "band_id", "distance")
-
-
 def recommend_item_based(
-    sheets: DataFrame, answers: DataFrame, banded: DataFrame, require_match: bool = False
+    sheets: DataFrame, banded: DataFrame, require_match: bool = False
 ) -> DataFrame:
     """Recommend to each sheet all source items of the band that fits it best, seen or not."""
     sources = materialize(distinct_sources(banded))
-    best = best_band(band_scores(sheets, answers, banded, sources), require_match)
+    best = best_band(band_scores(sheets, banded, sources), require_match)
     return band_recommendations(best, sources)
 
 
+def band_shortlists(sheets: DataFrame, banded: DataFrame, top_n: int = 10) -> DataFrame:
+    """The first items of each sheet's best band, by distance, that its guest has not seen."""
+    sources, answers = materialize(distinct_sources(banded)), positional_ratings(sheets)
+    n_seen = counts(observed_ratings(answers), ["sheet_id"], "n_seen")
+    best = best_band(band_scores(sheets, banded, sources))
+    best = best.join(n_seen, "sheet_id", "left").fillna(0, ["n_seen"])
+    first = first_unseen(rank_band_items(sources), best, answers, "sheet_id", "band_id", top_n)
+    return first.select("sheet_id", "rank", "item_id", "band_id", "distance")
+
+
 def similar_item_recommendations(
     ratings: DataFrame, pairs: DataFrame, n_similar: int = 10, top_n: int = 10
 ) -> DataFrame:

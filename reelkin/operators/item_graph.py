@@ -90,7 +90,9 @@ def anchor_edges(pairs: DataFrame, anchor: int | None) -> DataFrame:
     return first_per_group(touching, ["src"], SHORTEST_FIRST)
 
 
-def seed_edge(pairs: DataFrame, anchor: int | None) -> DataFrame:
-    """The edge into the anchor from its highest-numbered neighbor."""
-    touching = both_directions(edges_of_item(pairs, anchor, either_end=True))
-    return touching.where(F.col("dst") == F.lit(anchor)).orderBy(F.desc("src")).limit(1)
+def seed_edge(pairs: DataFrame, anchor: int | None = None) -> DataFrame:
+    """The edge from its highest neighbor into the anchor, by default the smallest linked item."""
+    if anchor is not None:
+        touching = both_directions(edges_of_item(pairs, anchor, either_end=True))
+        pairs = touching.where(F.col("dst") == anchor)
+    return pairs.orderBy("dst", F.desc("src")).limit(1)

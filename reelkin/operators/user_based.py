@@ -30,7 +30,7 @@ class ClusteredUsers:
         self, ratings: DataFrame, centers: DataFrame, assignments: DataFrame | None = None
     ):
         self.centers = Centers.of(centers)
-        self.ratings = self._tag(ratings, "user_id", assignments)
+        self.ratings = materialize(self._tag(ratings, "user_id", assignments))
 
     def similarities(self, answers: DataFrame, **options) -> DataFrame:
         """``pearson_similarity``, with its options, of each guest to the users of their cluster."""
@@ -53,7 +53,7 @@ class ClusteredUsers:
             # Both sides of the join then come from one shuffle by person.
             assignments = assign_users(ratings, self.centers, person).hint("merge")
             ratings = spread(ratings, person)
-        return materialize(with_clusters(ratings, assignments, person))
+        return with_clusters(ratings, assignments, person)
 
 
 def neighbor_recommendations(

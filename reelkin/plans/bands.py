@@ -47,19 +47,18 @@ def band_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the item distances within each new user's own sheet."""
-    return band_scoring.sheet_pair_distances(Inputs(spark, data_dir).sheet_answers())
+    return band_scoring.sheet_pair_distances(Inputs(spark, data_dir).table("guest_sheets"))
 
 
 def sheet_band_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the chain edges behind each sheet's band scores, with the gap that each one adds."""
     inputs = Inputs(spark, data_dir)
-    return band_scoring.band_matches(inputs.sheet_answers(), inputs.banded_chain()).drop("center")
+    matches = band_scoring.band_matches(inputs.table("guest_sheets"), inputs.banded_chain())
+    return matches.drop("center")
 
 
 def band_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every non-empty preset band against every sheet, and mark each sheet's best."""
     inputs = Inputs(spark, data_dir)
-    scores = band_scoring.band_scores(
-        inputs.table("guest_sheets"), inputs.sheet_answers(), inputs.banded_chain()
-    )
+    scores = band_scoring.band_scores(inputs.table("guest_sheets"), inputs.banded_chain())
     return band_scoring.mark_best_band(scores).drop("center")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators import centers, cluster_stats, kmeans
 from reelkin.operators.catalog import with_titles
-from reelkin.operators.ranking import top_k
+from reelkin.operators.ranking import rank_all, top_k
 from reelkin.operators.ratings import counted_ratings, ratings_of_users
 from reelkin.plans.inputs import Inputs
 from reelkin.sources.models import load_cluster_model, save_cluster_model
@@ -97,6 +97,14 @@ def assign_users(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return write_results(assignments.drop("n_items"), path, partition_by=["cluster_id"])
 
 
+def cluster_members(spark: SparkSession, data_dir: str, cluster_id: int | None = None) -> DataFrame:
+    """Rank the members of one preset cluster, by default the largest, from its center outwards."""
+    inputs = Inputs(spark, data_dir)
+    users = materialize(centers.assign_users(inputs.ratings(), inputs.table("preset_centers")))
+    chosen = cluster_stats.largest_cluster(users) if cluster_id is None else cluster_id
+    return rank_all(centers.cluster_members(users, [chosen]), ["cluster_id"], ["distance", "user_id"])
+
+
 def clustering_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each preset cluster's size and sum of squared errors, and their total."""
     inputs = Inputs(spark, data_dir)

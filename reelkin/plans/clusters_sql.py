@@ -21,6 +21,20 @@ USER_ASSIGNMENTS = statement(
     RATED, MEMBERS, select="SELECT user_id, cluster_id, sqrt(squared) AS distance FROM members"
 )
 
+LARGEST_CLUSTER_MEMBERS = statement(
+    RATED,
+    MEMBERS,
+    select="""
+        SELECT
+            user_id, n_items, cluster_id,
+            sqrt(squared) AS distance, row_number() OVER (ORDER BY squared, user_id) AS rank
+        FROM members
+        WHERE cluster_id = (
+            SELECT cluster_id FROM members GROUP BY cluster_id
+            ORDER BY count(*) DESC, cluster_id LIMIT 1
+        )""",
+)
+
 CLUSTERING_COST = statement(
     RATED,
     MEMBERS,

@@ -1,8 +1,9 @@
-"""Jobs that check and load deliveries, and maintain the stored rating table."""
+"""Jobs that check and load deliveries, and maintain and export the stored ratings."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators import ratings
+from reelkin.operators.catalog import with_titles
 from reelkin.operators.guests import combined_answers
 from reelkin.plans.inputs import Inputs
 from reelkin.sources import rating_files
@@ -104,6 +105,15 @@ def merge_rating_delivery(
     return ratings.merge_ratings(stored, changes)
 
 
+def export_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "csv"
+) -> DataFrame:
+    """Write the ratings of listed movies, with titles, for other tools; return them as read back."""
+    inputs = Inputs(spark, data_dir)
+    titled = with_titles(inputs.ratings(), inputs.table("movies"))
+    return write_results(titled, f"{output_folder(spark, output_dir)}/ratings", file_format)
+
+
 def guest_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring new users' answers by title and by position into one validated table."""
     inputs = Inputs(spark, data_dir)

@@ -89,6 +89,8 @@ MERGED_RATINGS = statement(
         FROM rated s FULL JOIN delivered d USING (user_id, item_id)""",
 )
 
+TITLED_RATINGS = statement(RATED, select="SELECT * FROM rated JOIN movies USING (item_id)")
+
 GUEST_ANSWERS = statement(
     ANSWERS,
     ENTRIES,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators.bands import assign_bands
 from reelkin.operators.chain import chain_edges
-from reelkin.operators.guests import counted_answers, distinct_guests, positional_ratings
+from reelkin.operators.guests import counted_answers, distinct_guests
 from reelkin.operators.item_pairs import item_distances
 from reelkin.operators.ratings import counted_ratings
 from reelkin.sources.tables import SCHEMAS, read_table, stream_table
@@ -43,10 +43,6 @@ class Inputs:
         """Those guests' highest usable answer on each item."""
         return counted_answers(self.table("guest_ratings"))
 
-    def sheet_answers(self) -> DataFrame:
-        """The usable entries of the guests' sheets."""
-        return positional_ratings(self.table("guest_sheets"))
-
     def titles(self) -> DataFrame:
         """The catalog without genres."""
         return self.table("movies").select("item_id", "title")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators import chain, components, item_graph, item_pairs
 from reelkin.operators.item_graph import both_directions
-from reelkin.operators.ratings import counted_ratings
+from reelkin.operators.ratings import counted_ratings, counts
 from reelkin.plans.inputs import Inputs
 from reelkin.sources.rating_files import TEXT, read_ratings
 from reelkin.sources.rating_store import DistanceStore
@@ -117,3 +117,14 @@ def likeness_walks(spark: SparkSession, data_dir: str, max_steps: int = 10) -> D
 def edges_outside_chain(spark: SparkSession, data_dir: str, start: int | None = None) -> DataFrame:
     """List the edges that the chain leaves unused, which item-based recommendations never see."""
     return chain.edges_outside_chain(Inputs(spark, data_dir).item_pairs(), start)
+
+
+def chain_coverage(spark: SparkSession, data_dir: str, start: int | None = None) -> DataFrame:
+    """Count each item's edges and those that the chain follows; with none, no band offers it."""
+    pairs = materialize(Inputs(spark, data_dir).item_pairs())
+    degrees = counts(both_directions(pairs), ["src"], "degree")
+    unused = counts(chain.edges_outside_chain(pairs, start), ["src"], "n_unused")
+    n_followed = F.col("degree") - F.zeroifnull("n_unused")
+    return degrees.join(unused, "src", "left").select(
+        F.col("src").alias("item_id"), "degree", n_followed.alias("n_followed")
+    )

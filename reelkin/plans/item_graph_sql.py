@@ -105,6 +105,14 @@ EDGES_OUTSIDE_CHAIN = statement(
     CHAIN, select="SELECT src, dst, distance FROM edges ANTI JOIN chain USING (src, dst)"
 )
 
+CHAIN_COVERAGE = statement(
+    CHAIN,
+    select="""
+        SELECT src AS item_id, count(*) AS degree, count(is_seed) AS n_followed
+        FROM edges LEFT JOIN (SELECT * FROM chain WHERE NOT is_seed) USING (src, dst)
+        GROUP BY src""",
+)
+
 LIKENESS_WALKS = statement(
     EDGES,
     """shortest AS (

@@ -1,15 +1,17 @@
 """Jobs that recommend movies: the two whole recommenders, and those that need no training."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.concurrency import run_together
 from reelkin.operators import item_based, user_based
 from reelkin.operators.band_fitting import fit_distance_bands
-from reelkin.operators.band_scoring import band_scores, best_band
-from reelkin.operators.bands import assign_bands, band_costs, distinct_sources
+from reelkin.operators.bands import assign_bands, band_costs
 from reelkin.operators.catalog import with_titles
 from reelkin.operators.chain import chain_edges
-from reelkin.operators.guests import counted_answers, positional_ratings
+from reelkin.operators.guests import counted_answers
 from reelkin.operators.item_pairs import item_distances
 from reelkin.operators.kmeans import DEFAULT_K, MAX_ITERATIONS, fit_user_clusters
 from reelkin.operators.neighbors import best_neighbor, pearson_similarity
@@ -41,18 +43,29 @@ def run_user_based(
     Ratings and catalog may be text files or tables of lines. ``output_dir`` receives
     ``quarantine``, ``model``, ``assignments`` and ``recommendations``.
     """
-    quarantine = f"{output_dir}/quarantine"
-    log = read_ratings(spark, ratings_path, layout, f"{quarantine}/ratings", strict)
-    catalog = materialize(read_catalog(spark, catalog_path, f"{quarantine}/catalog", strict))
-    answers = counted_answers(read_table(spark, answers_path, SCHEMAS["guest_ratings"]))
-    ratings = materialize(counted_ratings(log))
 
+    def load_ratings() -> DataFrame:
+        log = read_ratings(spark, ratings_path, layout, f"{output_dir}/quarantine/ratings", strict)
+        return materialize(counted_ratings(log))
+
+    def load_catalog() -> DataFrame:
+        quarantine = f"{output_dir}/quarantine/catalog"
+        return materialize(read_catalog(spark, catalog_path, quarantine, strict))
+
+    answers = counted_answers(read_table(spark, answers_path, SCHEMAS["guest_ratings"]))
+    ratings, catalog = run_together(spark, [load_ratings, load_catalog])
     model, assignments = fit_user_clusters(ratings, k, max_iter, seed)
-    save_cluster_model(model, f"{output_dir}/model")
-    write_results(assignments, f"{output_dir}/assignments", partition_by=["cluster_id"])
 
-    offered = user_based.recommend_user_based(ratings, answers, catalog, model.centers, assignments)
-    return write_results(offered, f"{output_dir}/recommendations")
+    def save_clusters() -> None:
+        save_cluster_model(model, f"{output_dir}/model")
+        write_results(assignments, f"{output_dir}/assignments", partition_by=["cluster_id"])
+
+    def recommend() -> DataFrame:
+        rows = user_based.recommend_user_based(ratings, answers, catalog, model.centers, assignments)
+        return write_results(rows, f"{output_dir}/recommendations")
+
+    recommendations, _ = run_together(spark, [recommend, save_clusters])
+    return recommendations
 
 
 def run_item_based(
@@ -76,12 +89,15 @@ def run_item_based(
     chain = chain_edges(item_distances(materialize(counted_ratings(log))))
     banded = assign_bands(chain, fit_distance_bands(chain, k, max_iter))
     banded = write_results(banded, f"{output_dir}/chain")
-    save_bands(band_costs(banded), f"{output_dir}/bands")
 
-    offered = item_based.recommend_item_based(sheets, positional_ratings(sheets), banded)
-    return write_results(
-        offered.select("sheet_id", "item_id", "center", "score"), f"{output_dir}/recommendations"
-    )
+    def recommend() -> DataFrame:
+        offered = item_based.recommend_item_based(sheets, banded)
+        rows = offered.select("sheet_id", "item_id", "center", "score")
+        return write_results(rows, f"{output_dir}/recommendations")
+
+    save = partial(save_bands, band_costs(banded), f"{output_dir}/bands")
+    recommendations, _ = run_together(spark, [recommend, save])
+    return recommendations
 
 
 def user_based_recommender(
@@ -118,7 +134,7 @@ def recommend_with_preset_bands(
     """Serve and write item-based recommendations from the preset bands, without training."""
     inputs = Inputs(spark, data_dir)
     offered = item_based.recommend_item_based(
-        inputs.table("guest_sheets"), inputs.sheet_answers(), inputs.banded_chain(), require_match
+        inputs.table("guest_sheets"), inputs.banded_chain(), require_match
     )
     return write_results(
         offered.select("sheet_id", "item_id", "band_id", "score"),
@@ -129,10 +145,7 @@ def recommend_with_preset_bands(
 def band_shortlists(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """Recommend to each sheet the first few unseen items of its best preset band."""
     inputs = Inputs(spark, data_dir)
-    answers, banded = inputs.sheet_answers(), inputs.banded_chain()
-    sources = materialize(distinct_sources(banded))
-    best = best_band(band_scores(inputs.table("guest_sheets"), answers, banded, sources))
-    return item_based.band_shortlists(best, sources, answers, top_n)
+    return item_based.band_shortlists(inputs.table("guest_sheets"), inputs.banded_chain(), top_n)
 
 
 def neighbor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

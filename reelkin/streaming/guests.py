@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from reelkin.operators.band_scoring import band_scores, best_band
 from reelkin.operators.bands import BAND
 from reelkin.operators.catalog import with_titles
-from reelkin.operators.guests import distinct_guests, positional_ratings, usable_answers
+from reelkin.operators.guests import distinct_guests, usable_answers
 from reelkin.operators.user_based import ClusteredUsers
 from reelkin.sources.stored_tables import StoredTable
 from reelkin.streaming.histories import Histories
@@ -51,9 +51,7 @@ def keep_sheet_bands(
     used_bands = materialize(banded.select(*BAND).distinct())
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        scores = band_scores(batch, positional_ratings(batch), banded, used_bands)
-        table.add(best_band(scores), batch_id)
+        table.add(best_band(band_scores(batch, banded, used_bands)), batch_id)
 
     query = feed(sheets, store, f"{folder}/checkpoints/sheet_bands", interval)
     return LiveTable(table.read, [query])

@@ -40,6 +40,7 @@ CASES = [
     (ingest.preview_ratings_csv, ingest_sql.FIRST_CSV_RATINGS),
     (ingest.build_rating_table, ingest_sql.RATING_TABLE),
     (ingest.merge_rating_delivery, ingest_sql.MERGED_RATINGS),
+    (ingest.export_ratings, ingest_sql.TITLED_RATINGS),
     (ingest.guest_intake, ingest_sql.GUEST_ANSWERS),
     (explore.rating_summary, explore_sql.RATING_SUMMARY),
     (explore.item_index, explore_sql.ITEM_INDEX),
@@ -53,6 +54,7 @@ CASES = [
     (explore.guest_vectors, explore_sql.GUEST_VECTORS),
     (clusters.center_distances, clusters_sql.CENTER_DISTANCES),
     (clusters.assign_users, clusters_sql.USER_ASSIGNMENTS),
+    (clusters.cluster_members, clusters_sql.LARGEST_CLUSTER_MEMBERS),
     (clusters.clustering_cost, clusters_sql.CLUSTERING_COST),
     (clusters.predict_guest_clusters, clusters_sql.GUEST_CLUSTER_SIZES),
     (clusters.cluster_top_titles, clusters_sql.CLUSTER_TOP_TITLES),
@@ -74,6 +76,7 @@ CASES = [
     (item_graph.likeness_chain, item_graph_sql.LIKENESS_CHAIN),
     (item_graph.likeness_walks, item_graph_sql.LIKENESS_WALKS),
     (item_graph.edges_outside_chain, item_graph_sql.EDGES_OUTSIDE_CHAIN),
+    (item_graph.chain_coverage, item_graph_sql.CHAIN_COVERAGE),
     (bands.assign_bands, bands_sql.BANDED_EDGES),
     (bands.band_summary, bands_sql.BAND_SUMMARY),
     (bands.band_items, bands_sql.BAND_ITEMS),

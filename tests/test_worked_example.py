@@ -7,7 +7,7 @@ from reelkin.operators import band_scoring, bands, chain, item_graph, item_pairs
 from reelkin.operators.catalog import unseen_movies
 from reelkin.operators.centers import assign_users, predict_clusters
 from reelkin.operators.cluster_stats import total_cost
-from reelkin.operators.guests import distinct_guests, positional_ratings
+from reelkin.operators.guests import distinct_guests
 from reelkin.operators.item_based import band_shortlists, recommend_item_based
 from reelkin.operators.user_based import recommend_user_based
 from reelkin.small_tables import from_rows
@@ -123,19 +123,17 @@ def test_the_seed_counts_twice_in_its_band(banded):
 
 
 def test_band_scores_and_shortlists(sheets, banded):
-    answers = positional_ratings(sheets)
-    scores = band_scoring.band_scores(sheets, answers, banded)
+    scores = band_scoring.band_scores(sheets, banded)
     matched = [(101, 0, 3.0, 1, 16.0), (101, 1, 10.5, 1, 5.0625), (101, 2, 23.0, 1, 130_321.0)]
     unmatched = [(103, n, center, 0, center**4) for n, center in enumerate([3.0, 10.5, 23.0])]
     assert_same_rows(scores, matched + unmatched)
 
-    best = band_scoring.best_band(scores)
-    shortlists = band_shortlists(best, bands.distinct_sources(banded), answers, top_n=2)
+    shortlists = band_shortlists(sheets, banded, top_n=2)
     assert_same_rows(
         shortlists.select("sheet_id", "rank", "item_id"), [(101, 1, 3), (103, 1, 2), (103, 2, 3)]
     )
 
 
 def test_a_sheet_without_a_match_can_be_left_out(sheets, banded):
-    offered = recommend_item_based(sheets, positional_ratings(sheets), banded, require_match=True)
+    offered = recommend_item_based(sheets, banded, require_match=True)
     assert_same_rows(offered.select("sheet_id", "item_id"), [(101, 1), (101, 2), (101, 3)])
