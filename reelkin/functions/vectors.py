@@ -14,6 +14,11 @@ def dot(a: Column, b: Column) -> Column:
     return array_sum(F.zip_with(a, b, lambda x, y: x * y))
 
 
+def short_dot(a: str, b: str, size: int) -> Column:
+    """``dot`` for two columns of a known ``size``, spelled out so that Spark can compile it."""
+    return F.expr(" + ".join(f"{a}[{n}] * {b}[{n}]" for n in range(size)))
+
+
 def outer(a: Column, b: Column) -> Column:
     """The outer product of two arrays, row after row."""
     return F.flatten(F.transform(a, lambda x: F.transform(b, lambda y: x * y)))

@@ -1,11 +1,20 @@
-"""Alternating least squares: vectors whose dot products approximate ``user_id, item_id, target``.
+"""Alternating least squares: vectors whose dot products approximate ``user_id, item_id, rating``.
 
-Both solvers minimize the same squared error, and penalize each vector's squared length in
-proportion to its number of ratings. Both return ``user_id, taste`` and ``item_id, taste``.
+The squared error is minimized with a penalty on each vector's squared length, in proportion to its
+number of ratings. The size of the data decides how:
+
+* With few enough items, an iteration is one pass without a shuffle. Each task fits its own users to
+  the items' vectors and adds up what they contribute to the items' equations.
+* With more, MLlib does the work. It takes 32-bit ids and keeps an item's ratings in one task.
+* Beyond that, an iteration is one join and one aggregate per side.
 """
 
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.stat import Summarizer
@@ -13,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin import settings
-from reelkin.functions.hashing import every_bucket, hash_bucket, hash_fraction
+from reelkin.functions.hashing import hash_fraction
 from reelkin.functions.vectors import outer
-from reelkin.operators.ranking import number_rows
+from reelkin.operators.passes import Block, UserVectors
+from reelkin.operators.ranking import Numbered, number_rows
 from reelkin.workspace import materialize
 
 # MLlib cuts the ratings into a square grid of blocks, and each task buffers every cell of it.
@@ -23,6 +33,152 @@ _MAX_BLOCKS = 512
 _BLOCK_ROWS = 50_000
 
 
+class Problem(NamedTuple):
+    """The length of the vectors and the weight of the penalty."""
+
+    size: int
+    regularization: float
+
+
+class Solution(NamedTuple):
+    """The vectors, as ``user_id, taste`` and ``item_id, taste``."""
+
+    users: DataFrame
+    items: DataFrame
+
+
+def solve(
+    ratings: DataFrame, index: Numbered, problems: Sequence[Problem], max_iter: int, seed: int
+) -> list[Solution]:
+    """Solve several problems on the same ratings, whose ``item_index`` is given."""
+    spark, users = ratings.sparkSession, UserVectors(ratings, index)
+    if users.has_room_for(sum(len(_equation_terms(problem.size)) for problem in problems)):
+        return _solve_by_passes(users, problems, max_iter, seed)
+
+    ratings = materialize(ratings)
+    n_ratings, most_raters = index.table.agg(F.sum("n_raters"), F.max("n_raters")).first()
+    suits_mllib = (
+        index.size > 0
+        and n_ratings <= settings.ALS_RATINGS.get(spark)
+        and most_raters <= settings.TASK_ROWS.get(spark)
+    )
+    if not suits_mllib:
+        return [_solve_by_joins(ratings, index, problem, max_iter, seed) for problem in problems]
+    n_blocks = min(settings.parallelism(spark), _MAX_BLOCKS, 1 + n_ratings // _BLOCK_ROWS)
+    estimator = ALS(maxIter=max_iter, seed=seed, numUserBlocks=n_blocks, numItemBlocks=n_blocks)
+    return _solve_by_mllib(ratings, index, problems, estimator)
+
+
+def _solve_by_passes(
+    users: UserVectors, problems: Sequence[Problem], max_iter: int, seed: int
+) -> list[Solution]:
+    n_items = users.index.size
+    shapes = [(len(_equation_terms(size)), n_items) for size, _ in problems]
+    items = [np.random.default_rng(abs(seed)).random((size, n_items)) - 0.5 for size, _ in problems]
+    penalties = [problem.regularization for problem in problems]
+    for _ in range(max_iter):
+        equations = users.add_up(_item_equations, list(zip(items, penalties)), shapes)
+        items = [_solve_equations(sums, *problem) for sums, problem in zip(equations, problems)]
+    return [_as_tables(users, *model) for model in zip(items, penalties)]
+
+
+def _as_tables(users: UserVectors, items: np.ndarray, regularization: float) -> Solution:
+    """The items' vectors, and the users' vectors that fit them."""
+    shared = users.ratings.sparkSession.sparkContext.broadcast(items)
+
+    def fit_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tastes = _as_lists(_user_vectors(Block.of(batch), shared.value, regularization))
+            yield pa.record_batch({"user_id": batch["user_id"], "taste": tastes})
+
+    return Solution(
+        users.table.mapInArrow(fit_users, "user_id long, taste array<double>"),
+        users.by_item(np.arange(users.index.size), [_as_lists(items)], "taste array<double>"),
+    )
+
+
+def _equation_terms(size: int) -> list[tuple[int, int]]:
+    """The products that a ridge regression sums, of rows ``(size inputs ..., target, 1)``."""
+    return [(a, b) for a in range(size) for b in range(a, size + 1)] + [(size + 1, size + 1)]
+
+
+def _equations(
+    owners: np.ndarray, n_owners: int, inputs: np.ndarray, targets: np.ndarray
+) -> np.ndarray:
+    """The sums of the ``_equation_terms`` over each owner's ratings; one column per owner."""
+    row = [*inputs, targets, np.ones(len(targets))]
+    terms = _equation_terms(len(inputs))
+    return np.stack([np.bincount(owners, row[a] * row[b], n_owners) for a, b in terms])
+
+
+def _solve_equations(sums: np.ndarray, size: int, regularization: float) -> np.ndarray:
+    """The vectors that solve ``_equations``; one column per owner."""
+    a, b = np.transpose(_equation_terms(size))
+    products = np.zeros((sums.shape[1], size + 2, size + 2))
+    products[:, a, b] = products[:, b, a] = sums.T
+    penalties = regularization * products[:, -1:, -1:] * np.eye(size)
+    matrices, targets = products[:, :size, :size] + penalties, products[:, :size, size:-1]
+    return np.ascontiguousarray(np.linalg.solve(matrices, targets)[:, :, 0].T)
+
+
+def _user_vectors(block: Block, items: np.ndarray, regularization: float) -> np.ndarray:
+    sums = _equations(block.users, block.n_users, items.take(block.items, axis=1), block.stars)
+    return _solve_equations(sums, len(items), regularization)
+
+
+def _item_equations(block: Block, items: np.ndarray, regularization: float) -> np.ndarray:
+    users = _user_vectors(block, items, regularization)
+    return _equations(block.items, items.shape[1], users.take(block.users, axis=1), block.stars)
+
+
+def _as_lists(vectors: np.ndarray) -> pa.Array:
+    """One list for each column."""
+    offsets = np.arange(0, vectors.size + 1, len(vectors), dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, vectors.T.ravel())
+
+
+def _solve_by_mllib(
+    ratings: DataFrame, index: Numbered, problems: Sequence[Problem], estimator: ALS
+) -> list[Solution]:
+    users = number_rows(ratings.select("user_id").distinct(), ["user_id"], "id").table
+    items = index.table.selectExpr("item_id", "item_idx AS id")
+    renumbered = materialize(
+        ratings.join(users.withColumnRenamed("id", "user"), "user_id")
+        .join(items.withColumnRenamed("id", "item"), "item_id")
+        .select("user", "item", "rating")
+    )
+    models = (
+        estimator.fit(renumbered, {estimator.rank: size, estimator.regParam: regularization})
+        for size, regularization in problems
+    )
+    taste = "cast(features AS array<double>) AS taste"
+    return [
+        Solution(
+            users.join(model.userFactors, "id").selectExpr("user_id", taste),
+            items.join(model.itemFactors, "id").selectExpr("item_id", taste),
+        )
+        for model in models
+    ]
+
+
+def _solve_by_joins(
+    ratings: DataFrame, index: Numbered, problem: Problem, max_iter: int, seed: int
+) -> Solution:
+    penalties = F.array_repeat(F.col("n_rows") * problem.regularization, problem.size)
+
+    def refit(key: str, other_key: str, other_side: DataFrame) -> DataFrame:
+        rows = ratings.join(other_side, other_key)
+        solved = ridge_solutions(rows, key, F.col("taste"), F.col("rating"), penalties)
+        return materialize(solved.withColumnRenamed("solution", "taste"))
+
+    start = (hash_fraction(F.lit(seed), "item_id", F.lit(n)) - 0.5 for n in range(problem.size))
+    items = index.table.select("item_id", F.array(*start).alias("taste"))
+    for _ in range(max_iter):
+        users = refit("user_id", "item_id", items)
+        items = refit("item_id", "user_id", users)
+    return Solution(users, items)
+
+
 def ridge_solutions(
     rows: DataFrame, key: str, inputs: Column, target: Column, penalties: Column
 ) -> DataFrame:
@@ -33,7 +189,7 @@ def ridge_solutions(
     """
 
     @F.pandas_udf("array<double>")
-    def solve(equations: pd.Series, diagonals: pd.Series) -> pd.Series:
+    def solution(equations: pd.Series, diagonals: pd.Series) -> pd.Series:
         ridge = np.stack(diagonals)
         size = ridge.shape[1]
         systems = np.stack(equations).reshape(-1, size, size + 1)
@@ -44,77 +200,4 @@ def ridge_solutions(
     sums = rows.groupBy(key).agg(
         vector_to_array(Summarizer.sum(terms)).alias("equations"), F.count("*").alias("n_rows")
     )
-    return sums.select(key, solve("equations", penalties).alias("solution"))
-
-
-class JoinSolver:
-    """ALS as one join and one aggregate per side and iteration, for tables of any size."""
-
-    def __init__(self, targets: DataFrame, items: DataFrame):
-        self._targets, self._items = materialize(targets), items
-
-    def solve(
-        self, size: int, regularization: float, max_iter: int, seed: int
-    ) -> tuple[DataFrame, DataFrame]:
-        """The users' and the items' vectors of length ``size``."""
-        penalties = F.array_repeat(F.col("n_rows") * float(regularization), size)
-
-        def refit(key: str, other_key: str, other_side: DataFrame) -> DataFrame:
-            rows = self._targets.join(other_side, other_key)
-            solved = ridge_solutions(rows, key, F.col("taste"), F.col("target"), penalties)
-            return materialize(solved.withColumnRenamed("solution", "taste"))
-
-        start = (hash_fraction(F.lit(seed), "item_id", F.lit(n)) - 0.5 for n in range(size))
-        items = self._items.select("item_id", F.array(*start).alias("taste"))
-        for _ in range(max_iter):
-            users = refit("user_id", "item_id", items)
-            items = refit("item_id", "user_id", users)
-        return users, items
-
-
-class MllibSolver:
-    """MLlib's ALS, which is faster but limited in size.
-
-    It takes 32-bit ids, so users and items are renumbered. It also keeps all ratings of an item in
-    one task, so an item with more than ``settings.TASK_ROWS`` as its ``n_raters`` is fitted as
-    several copies, each on a share of the raters, whose vectors are then averaged.
-    """
-
-    def __init__(self, targets: DataFrame, users: DataFrame, items: DataFrame, n_ratings: int):
-        spark = targets.sparkSession
-        task_rows = settings.TASK_ROWS.get(spark)
-        n_copies = F.ceil(F.col("n_raters") / task_rows)
-        copies = items.select("item_id", "n_raters", every_bucket(n_copies).alias("copy"))
-        self._copies = number_rows(copies, ["item_id", "copy"], "item_no").table
-        self._users = number_rows(users.select("user_id"), ["user_id"], "user_no").table
-        own_copy = F.col("item_no") + hash_bucket(n_copies, "user_id")
-        self._targets = materialize(
-            targets.join(self._users, "user_id")
-            .join(self._copies.where("copy = 0"), "item_id")
-            .select("user_no", own_copy.alias("item_no"), "target")
-        )
-        self._n_blocks = min(settings.parallelism(spark), _MAX_BLOCKS, 1 + n_ratings // _BLOCK_ROWS)
-
-    def solve(
-        self, size: int, regularization: float, max_iter: int, seed: int
-    ) -> tuple[DataFrame, DataFrame]:
-        """The users' and the items' vectors of length ``size``."""
-        model = ALS(
-            rank=size,
-            regParam=regularization,
-            maxIter=max_iter,
-            seed=seed,
-            userCol="user_no",
-            itemCol="item_no",
-            ratingCol="target",
-            numUserBlocks=self._n_blocks,
-            numItemBlocks=self._n_blocks,
-        ).fit(self._targets)
-        taste = F.col("features").cast("array<double>")
-        users = self._users.join(model.userFactors, F.col("user_no") == F.col("id"))
-        copies = self._copies.join(model.itemFactors, F.col("item_no") == F.col("id"))
-        mean_taste = F.array(*(F.avg(taste[n]) for n in range(size)))
-        return (
-            users.select("user_id", taste.alias("taste")),
-            copies.groupBy("item_id").agg(mean_taste.alias("taste")),
-        )
+    return sums.select(key, solution("equations", penalties).alias("solution"))

@@ -27,7 +27,7 @@ from reelkin.workspace import materialize
 
 _EDGE = [*PAIR_KEY, "distance"]
 _PAIR_ORDER = ["distance", "dst", "src"]
-_PAIR_RANK = f"struct({', '.join(_PAIR_ORDER)})"
+_OTHER_END = {"src": "dst", "dst": "src"}
 _STEPS_PER_PLAN = 10
 
 
@@ -89,22 +89,25 @@ def _follow(pairs: DataFrame, start: int | None) -> tuple[DataFrame, Row | None]
 
 def _flag(pairs: DataFrame, limits: DataFrame, ends: Sequence[str] = PAIR_KEY) -> DataFrame:
     """Mark, as ``<end>_reached``, the pairs that lie within the limit of that end's item."""
+    flags = []
     for end in ends:
-        pairs = pairs.join(limits.toDF(end, f"{end}_limit"), end, "left")
-    flags = (f"coalesce({_PAIR_RANK} <= {end}_limit, false) AS {end}_reached" for end in ends)
+        pairs = pairs.join(limits.toDF(end, f"{end}_distance", f"{end}_neighbor"), end, "left")
+        is_tied_below = f"distance = {end}_distance AND {_OTHER_END[end]} <= {end}_neighbor"
+        flags.append(f"(distance < {end}_distance OR {is_tied_below}) IS TRUE AS {end}_reached")
     return pairs.selectExpr(*_EDGE, *flags)
 
 
 def _raise_limits(followed: DataFrame, limits: DataFrame | None = None) -> DataFrame:
-    """The ``limit`` of each ``item_id`` once these pairs are known to be in the chain."""
-    known = followed.selectExpr("explode(array(src, dst)) AS item_id", f"{_PAIR_RANK} AS limit")
+    """Each item's limit, as ``src, distance, dst``, once these pairs are known to be followed."""
+    known = both_directions(followed.select(*_EDGE))
     if limits is not None:
         known = known.unionByName(limits)
-    return materialize(known.groupBy("item_id").agg(F.max("limit").alias("limit")))
+    highest = known.groupBy("src").agg(F.expr("max(struct(distance, dst)) AS edge"))
+    return materialize(highest.select("src", "edge.*"))
 
 
 def _limits(pairs: DataFrame, start: int | None) -> DataFrame:
-    """The ``limit`` of each item that the chain visits.
+    """The limit of each item that the chain visits.
 
     Limits only rise, and a pair within the limits of both its items has nothing more to tell. In a
     rating graph the paths of one and two steps settle nearly all pairs. The rest take passes that
@@ -115,7 +118,8 @@ def _limits(pairs: DataFrame, start: int | None) -> DataFrame:
 
     open_pairs, n_open = pairs, None
     while True:
-        open_pairs = materialize(_flag(open_pairs, limits).where("NOT (src_reached AND dst_reached)"))
+        flagged = _flag(open_pairs, limits)
+        open_pairs = materialize(flagged.where("NOT (src_reached AND dst_reached)"))
         n_before, n_open = n_open, open_pairs.count()
         if n_open in (0, n_before):
             return limits

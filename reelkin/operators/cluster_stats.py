@@ -1,14 +1,11 @@
-"""What the user clusters contain, and how good they are."""
+"""What the user clusters contain, and their sums of squared errors."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.centers import Centers, nearest_cluster
 from reelkin.operators.ratings import counts
-from reelkin.small_tables import as_literal
 from reelkin.workspace import materialize
 
 
@@ -59,72 +56,3 @@ def clustering_cost(assignments: DataFrame, centers: DataFrame) -> DataFrame:
     clusters = centers.select("cluster_id").distinct()
     costs = materialize(clusters.join(costs, "cluster_id", "left").fillna(0))
     return costs.withColumn("total_cost", costs.agg(F.sum("cost")).scalar())
-
-
-def compare_clusterings(ratings: DataFrame, centers: DataFrame) -> DataFrame:
-    """Score several sets of centers, told apart by ``model_id``, in the same three passes.
-
-    Gives each non-empty cluster's ``n_users``, ``cost`` and mean ``silhouette`` under squared
-    Euclidean distance; the latter is null where a model has no other cluster. No pairs of users
-    are formed: the mean squared distance to a cluster's members follows from their mean vector and
-    their mean squared length.
-    """
-    by = ["model_id", "cluster_id"]
-    ratings = materialize(ratings)
-    fitted = Centers.of(centers.select(*by, "item_id", "weight"))
-    members = materialize(
-        _measure_by_model(ratings, fitted).select(
-            "user_id",
-            "model_id",
-            nearest_cluster(F.col("squared"), F.col("cluster_ids")).alias("cluster_id"),
-            F.array_min("squared").alias("cost"),
-            "norm",
-        )
-    )
-    mean_norms = members.groupBy(*by).agg(F.avg("norm").alias("mean_norm"))
-    means = cluster_means(ratings, members, by).drop("n_raters").join(mean_norms, by)
-    means = Centers.of(materialize(means))
-    to_members = replace(means, norms=[label.mean_norm for label in means.labels])
-    scored = (
-        _measure_by_model(ratings, to_members)
-        .join(members, ["user_id", "model_id"])
-        .join(materialize(cluster_sizes(members, by)), by)
-    )
-    return scored.groupBy(*by).agg(
-        F.count("*").alias("n_users"),
-        F.sum("cost").alias("cost"),
-        F.avg(_silhouette_score()).alias("silhouette"),
-    )
-
-
-def silhouette(ratings: DataFrame, centers: DataFrame) -> DataFrame:
-    """Each non-empty cluster's ``n_users`` and mean ``silhouette``."""
-    scores = compare_clusterings(ratings, centers.withColumn("model_id", F.lit(0)))
-    return scores.select("cluster_id", "n_users", "silhouette")
-
-
-def _measure_by_model(ratings: DataFrame, centers: Centers) -> DataFrame:
-    """One row per user and model, with ``squared`` distances to that model's ``cluster_ids``."""
-    models = [label.model_id for label in centers.labels]
-    spans = [(model, models.index(model) + 1, models.count(model)) for model in sorted(set(models))]
-    return (
-        centers.measure(ratings)
-        .select("*", F.inline(as_literal(spans, "model_id int, first int, size int")))
-        .select(
-            "user_id",
-            "model_id",
-            "norm",
-            F.slice("squared", "first", "size").alias("squared"),
-            F.slice(centers.cluster_ids(), "first", "size").alias("cluster_ids"),
-        )
-    )
-
-
-def _silhouette_score() -> Column:
-    """A user's score from their mean ``squared`` distances to the members of each cluster."""
-    own = F.expr("squared[array_position(cluster_ids, cluster_id) - 1]")
-    within = own * F.expr("try_divide(n_users, n_users - 1)")
-    nearest, second = (F.get(F.sort_array("squared"), n) for n in range(2))
-    between = F.when(own == nearest, second).otherwise(nearest)
-    score = F.try_divide(between - within, F.greatest(within, between))
-    return F.when(F.size("squared") > 1, F.zeroifnull(score))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial, reduce
-from itertools import product
+from itertools import chain, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from reelkin.functions.hashing import hash_bucket, hash_fraction
 from reelkin.functions.stars import clip_to_scale
 from reelkin.operators.centers import assign_users
 from reelkin.operators.cluster_stats import cluster_item_totals
-from reelkin.operators.factors import FactorModel, FactorTrainer
+from reelkin.operators.factors import FactorModel, fit_factor_grid
 from reelkin.operators.neighbors import best_neighbor, pearson_similarity
 from reelkin.operators.ratings import RATING_KEY, observed_ratings
 from reelkin.operators.user_based import neighbor_recommendations
@@ -73,20 +73,20 @@ def cross_validate_factors(
     """
     spark, ratings = ratings.sparkSession, materialize(ratings)
     fold_of = hash_bucket(n_folds, F.lit(seed), *RATING_KEY)
-    folds = range(n_folds)
-    trainers = run_together(
-        spark, [partial(FactorTrainer, ratings.where(fold_of != fold)) for fold in folds]
-    )
+    grid = list(product(ranks, regularizations))
 
-    def test(fold: int, rank: int, regularization: float) -> DataFrame:
-        model = trainers[fold].fit(rank, regularization, seed=seed)
-        labels = {"rank": F.lit(rank), "regularization": F.lit(float(regularization))}
-        return factor_predictions(model, ratings.where(fold_of == fold)).withColumns(labels)
+    def test(fold: int) -> list[DataFrame]:
+        return [
+            factor_predictions(model, ratings.where(fold_of == fold)).withColumns(
+                {"rank": F.lit(model.rank), "regularization": F.lit(model.regularization)}
+            )
+            for model in fit_factor_grid(ratings.where(fold_of != fold), grid, seed=seed)
+        ]
 
-    trials = [partial(test, *trial) for trial in product(folds, ranks, regularizations)]
+    folds = run_together(spark, [partial(test, fold) for fold in range(n_folds)])
     setting, prediction = ["rank", "regularization"], F.col("prediction")
     errors = materialize(
-        reduce(DataFrame.unionByName, run_together(spark, trials))
+        reduce(DataFrame.unionByName, chain.from_iterable(folds))
         .groupBy(*setting)
         .agg(
             F.count(prediction).alias("n_tested"),
@@ -134,8 +134,7 @@ def mean_predictor_errors(train: DataFrame, test: DataFrame, centers: DataFrame)
 
 def neighbor_hits(visible: DataFrame, hidden: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per guest with hidden movies, how many of them their best neighbor's items recover."""
-    ratings = materialize(ratings)
-    key = ["guest_id", "item_id"]
+    visible, key = materialize(visible), ["guest_id", "item_id"]
     neighbors = best_neighbor(pearson_similarity(visible, ratings)).select("guest_id", "user_id")
     neighbors = materialize(neighbors)
     offered = neighbor_recommendations(neighbors, ratings, visible)

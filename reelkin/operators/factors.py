@@ -10,16 +10,17 @@ bias are damped means, which carry the prediction in that case. The tastes are f
 leave unexplained.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin import settings
-from reelkin.functions.vectors import dot
-from reelkin.operators.als import JoinSolver, MllibSolver, ridge_solutions
+from reelkin.functions.vectors import short_dot
+from reelkin.operators import als
+from reelkin.operators.vectors import item_index
 from reelkin.settings import DEFAULT_SEED
-from reelkin.workspace import materialize
+from reelkin.workspace import materialize, materialize_all
 
 DEFAULT_RANK = 10
 DEFAULT_REGULARIZATION = 0.15
@@ -44,7 +45,7 @@ class FactorModel:
         """Add the unclipped ``prediction`` to each row; null for an unknown user or item."""
         users = self.users.withColumnRenamed("factors", "user_factors")
         known = pairs.join(users, "user_id", "left").join(self.items, "item_id", "left")
-        prediction = dot(F.col("user_factors"), F.col("factors"))
+        prediction = short_dot("user_factors", "factors", self.rank)
         return known.select(*pairs.columns, prediction.alias("prediction"))
 
     def item_tastes(self) -> DataFrame:
@@ -53,64 +54,69 @@ class FactorModel:
         return self.items.withColumn("factors", tastes)
 
 
-class FactorTrainer:
-    """Ratings with levels and biases taken out, on which any number of models can be fitted."""
+def fit_factors(
+    ratings: DataFrame,
+    rank: int = DEFAULT_RANK,
+    regularization: float = DEFAULT_REGULARIZATION,
+    max_iter: int = DEFAULT_ITERATIONS,
+    seed: int = DEFAULT_SEED,
+) -> FactorModel:
+    """Fit factors of length ``rank``, of which two hold the levels and biases."""
+    [model] = fit_factor_grid(ratings, [(rank, regularization)], max_iter, seed)
+    users, items = materialize_all(model.users, model.items)
+    return replace(model, users=users, items=items)
+
+
+def fit_factor_grid(
+    ratings: DataFrame,
+    grid: Sequence[tuple[int, float]],
+    max_iter: int = DEFAULT_ITERATIONS,
+    seed: int = DEFAULT_SEED,
+) -> list[FactorModel]:
+    """One model for each rank and regularization of ``grid``, from shared passes over the ratings.
+
+    The models are meant to be tried once, so their factors are not written.
+    """
+    if min(rank for rank, _ in grid) <= _BASELINE_FACTORS:
+        raise ValueError(f"rank must be at least {_BASELINE_FACTORS + 1}.")
+    if min(regularization for _, regularization in grid) <= 0 or max_iter <= 0:
+        raise ValueError("regularization and max_iter must be positive.")
+    ratings = materialize(ratings)
+    index = item_index(ratings)
+    levels = _levels(index.table)
+    leveled = ratings.join(levels, "item_id")
+    bias = F.sum(F.expr("rating - level")) / (F.count("*") + DAMPING)
+    biases = materialize(leveled.groupBy("user_id").agg(bias.alias("bias")))
+    unexplained = leveled.join(biases, "user_id").selectExpr(
+        "user_id", "item_id", "rating - level - bias AS rating"
+    )
 
-    def __init__(self, ratings: DataFrame):
-        ratings = materialize(ratings)
-        n_ratings, mean = ratings.agg(F.count("*"), F.zeroifnull(F.avg("rating"))).first()
-        level = mean + _damped_mean(F.col("rating") - mean)
-        self._items = materialize(
-            ratings.groupBy("item_id").agg(level.alias("level"), F.count("*").alias("n_raters"))
-        )
-        leveled, deviation = ratings.join(self._items, "item_id"), F.expr("rating - level")
-        self._users = materialize(
-            leveled.groupBy("user_id").agg(_damped_mean(deviation).alias("bias"))
-        )
-        targets = leveled.join(self._users, "user_id").select(
-            "user_id", "item_id", (deviation - F.col("bias")).alias("target")
+    def with_baseline(tastes: als.Solution, rank: int, regularization: float) -> FactorModel:
+        users, items = tastes.users.join(biases, "user_id"), tastes.items.join(levels, "item_id")
+        return FactorModel(
+            users.selectExpr("user_id", "concat(array(1, bias), taste) AS factors"),
+            items.selectExpr("item_id", "concat(array(level, 1), taste) AS factors"),
+            rank,
+            float(regularization),
         )
-        if 0 < n_ratings <= settings.ALS_RATINGS.get(ratings.sparkSession):
-            self._solver = MllibSolver(targets, self._users, self._items, n_ratings)
-        else:
-            self._solver = JoinSolver(targets, self._items)
-
-    def fit(
-        self,
-        rank: int = DEFAULT_RANK,
-        regularization: float = DEFAULT_REGULARIZATION,
-        max_iter: int = DEFAULT_ITERATIONS,
-        seed: int = DEFAULT_SEED,
-    ) -> FactorModel:
-        """Fit factors of length ``rank``, of which two hold the levels and biases."""
-        if rank <= _BASELINE_FACTORS:
-            raise ValueError(f"rank must be at least {_BASELINE_FACTORS + 1}.")
-        if regularization <= 0 or max_iter <= 0:
-            raise ValueError("regularization and max_iter must be positive.")
-        users, items = self._solver.solve(rank - _BASELINE_FACTORS, regularization, max_iter, seed)
-        users = users.join(self._users, "user_id").selectExpr(
-            "user_id", "concat(array(1, bias), taste) AS factors"
-        )
-        items = items.join(self._items, "item_id").selectExpr(
-            "item_id", "concat(array(level, 1), taste) AS factors"
-        )
-        return FactorModel(materialize(users), materialize(items), rank, regularization)
-
 
-def _damped_mean(values: Column) -> Column:
-    return F.sum(values) / (F.count("*") + DAMPING)
+    problems = [als.Problem(rank - _BASELINE_FACTORS, float(penalty)) for rank, penalty in grid]
+    solutions = als.solve(unexplained, index, problems, max_iter, seed)
+    return [with_baseline(tastes, *setting) for tastes, setting in zip(solutions, grid)]
 
 
-def fit_factors(ratings: DataFrame, **options) -> FactorModel:
-    """Factorize the ratings, with the options of ``FactorTrainer.fit``."""
-    return FactorTrainer(ratings).fit(**options)
+def _levels(items: DataFrame) -> DataFrame:
+    """Each item's ``level``: its ``mean_rating``, damped towards the mean of all ratings."""
+    n_raters, total = F.col("n_raters"), F.expr("n_raters * mean_rating")
+    mean = items.agg(F.zeroifnull(F.sum(total) / F.sum(n_raters))).first()[0]
+    return items.select("item_id", ((total + DAMPING * mean) / (n_raters + DAMPING)).alias("level"))
 
 
 def fold_in(model: FactorModel, ratings: DataFrame, person: str = "guest_id") -> DataFrame:
     """Fit ``factors`` for people outside the model to their ratings of its items."""
     per_taste = F.col("n_rows") * float(model.regularization)
     penalties = F.array_prepend(F.array_repeat(per_taste, model.rank - _BASELINE_FACTORS), DAMPING)
-    solved = ridge_solutions(
+    solved = als.ridge_solutions(
         ratings.join(model.items, "item_id"),
         person,
         inputs=F.slice("factors", 2, model.rank - 1),

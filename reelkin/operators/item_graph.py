@@ -18,9 +18,9 @@ def _details(edges: DataFrame) -> list[str]:
 
 def both_directions(pairs: DataFrame) -> DataFrame:
     """Each pair as two edges, in one pass over it."""
-    forward = F.struct("src", "dst")
-    backward = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return pairs.select(F.inline(F.array(forward, backward)), *_details(pairs))
+    twice = pairs.selectExpr("*", "explode(array(false, true)) AS _mirrored")
+    ends = "if(_mirrored, dst, src) AS src", "if(_mirrored, src, dst) AS dst"
+    return twice.selectExpr(*ends, *_details(pairs))
 
 
 def canonical_pairs(edges: DataFrame) -> DataFrame:

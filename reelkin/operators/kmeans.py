@@ -1,38 +1,35 @@
 """K-means on the users' rating vectors.
 
-MLlib fits from a free start. It cannot take a given one, so refining centers has Lloyd iterations
-of its own. Both hold the centers as a dense matrix and broadcast it. Where that matrix would exceed
-``settings.MODEL_CELLS``, the centers stay in a table and each iteration is a join.
+MLlib fits from a free start. It takes no given start, fits one model at a time and needs the
+centers in memory, so the other cases run the iterations of ``lloyd``.
 """
 
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin import settings
 from reelkin.concurrency import run_together
 from reelkin.functions.hashing import hash_bucket
 from reelkin.functions.stars import MAX_STARS
-from reelkin.operators.centers import MAX_CENTERS, RESOLUTION, assign_users
-from reelkin.operators.cluster_stats import cluster_means, cluster_sizes, total_cost
-from reelkin.operators.ranking import Numbered
+from reelkin.operators.centers import CENTER_COLUMNS, MAX_CENTERS, Centers, assign_users
+from reelkin.operators.cluster_stats import cluster_means, total_cost
+from reelkin.operators.lloyd import Clustering, center_matrix, refine_in_memory, refine_in_tables
+from reelkin.operators.passes import UserVectors
 from reelkin.operators.ratings import distinct_users
-from reelkin.operators.vectors import item_positions, ml_vectors, sparse_vectors
+from reelkin.operators.vectors import ml_vectors, sparse_vectors
 from reelkin.settings import DEFAULT_SEED
-from reelkin.small_tables import collect_at_most, from_columns
 from reelkin.workspace import materialize
 
 DEFAULT_K = 10
 MAX_ITERATIONS = 40
 MEASURE = "euclidean"
 
-CENTER_COLUMNS = ["cluster_id", "item_id", "weight"]
+# When numbers of clusters are compared, a fit ends once an iteration saves this share of its cost.
+DEFAULT_MIN_GAIN = 1e-5
 
 
 @dataclass(frozen=True)
@@ -50,19 +47,48 @@ def fit_user_clusters(
     ratings: DataFrame, k: int = DEFAULT_K, max_iter: int = MAX_ITERATIONS, seed: int = DEFAULT_SEED
 ) -> tuple[ClusterModel, DataFrame]:
     """Fit at most ``k`` centers; return the model and the users' assignments under it."""
-    ratings = materialize(ratings)
-    index = item_positions(ratings)
-    centers = materialize(_fit_each(ratings, index, [k], max_iter, seed)[k])
-    assignments = materialize(assign_users(ratings, centers).drop("n_items"))
-    return ClusterModel(centers, index.table, k, total_cost(assignments)), assignments
+    _check(k, max_iter)
+    users = UserVectors.of(materialize(ratings))
+    if k > 1 and users.has_room_for(k):
+        fit = _fit_by_mllib(sparse_vectors(users.ratings, users.index), k, max_iter, seed)
+        centers = materialize(_center_table(fit.centers, users, cluster_id=np.arange(k)))
+    else:
+        centers = _fit_in_tables(users.ratings, k, max_iter, seed)
+    assignments = materialize(assign_users(users.ratings, centers).drop("n_items"))
+    return ClusterModel(centers, users.index.table, k, total_cost(assignments)), assignments
 
 
 def fit_cluster_counts(
-    ratings: DataFrame, ks: Sequence[int], max_iter: int = MAX_ITERATIONS, seed: int = DEFAULT_SEED
-) -> dict[int, DataFrame]:
-    """Fitted centers for each number of clusters, from one shared set of vectors."""
-    ratings = materialize(ratings)
-    return _fit_each(ratings, item_positions(ratings), ks, max_iter, seed)
+    users: UserVectors,
+    max_k: int,
+    max_iter: int = MAX_ITERATIONS,
+    seed: int = DEFAULT_SEED,
+    min_gain: float = DEFAULT_MIN_GAIN,
+) -> DataFrame:
+    """Fitted centers for every number of clusters ``k`` from 1 to ``max_k``.
+
+    The largest model is fitted first. Each smaller one starts from its most populous clusters, and
+    they all share their passes over the users.
+    """
+    _check(max_k, max_iter)
+    ks = range(1, max_k + 1)
+    if max_k == 1 or not users.has_room_for(sum(ks)):
+        ratings = materialize(users.ratings)
+        jobs = [partial(_fit_in_tables, ratings, k, max_iter, seed) for k in ks]
+        fits = zip(ks, run_together(ratings.sparkSession, jobs))
+        return reduce(DataFrame.union, (fit.selectExpr(f"{k} AS k", "*") for k, fit in fits))
+
+    largest = _fit_by_mllib(users.table, max_k, max_iter, seed)
+    by_size = largest.centers[np.argsort(-largest.sizes, kind="stable")]
+    smaller = refine_in_memory(users, [by_size[:k] for k in ks[:-1]], max_iter, min_gain)
+    models = [fit.centers for fit in [*smaller, largest]]
+    centers = _center_table(
+        np.concatenate(models),
+        users,
+        k=np.repeat(ks, [len(model) for model in models]),
+        cluster_id=np.concatenate([np.arange(len(model)) for model in models]),
+    )
+    return centers.withColumn("k", F.col("k").cast("int"))
 
 
 def refine_centers(
@@ -74,116 +100,41 @@ def refine_centers(
     """
     if max_iter < 1:
         raise ValueError("max_iter must be at least 1.")
-    ratings, start = materialize(ratings), start.select(*CENTER_COLUMNS)
-    clusters = collect_at_most(start.select("cluster_id").distinct(), MAX_CENTERS, "centers")
-    cluster_ids = np.array(sorted(row.cluster_id for row in clusters), dtype=np.int64)
-    index = item_positions(ratings.select("item_id").union(start.select("item_id")))
-    if _fits_memory(index, len(cluster_ids)):
-        refined = _refine_in_memory(ratings, start, index, cluster_ids, max_iter)
+    start = start.select(*CENTER_COLUMNS)
+    users, arranged = UserVectors.of(ratings, start), Centers.of(start)
+    if users.has_room_for(len(arranged.labels)):
+        [fit] = refine_in_memory(users, [center_matrix(arranged, users)], max_iter)
+        cluster_ids = np.array([label.cluster_id for label in arranged.labels])
+        refined = _center_table(fit.centers, users, cluster_id=cluster_ids, n_users=fit.sizes)
     else:
-        refined = _refine_in_tables(ratings, start, max_iter)
-    return refined.where(F.col("weight") != 0).select(*CENTER_COLUMNS, "n_users")
-
-
-def _fits_memory(index: Numbered, k: int) -> bool:
-    return 0 < k * index.size <= settings.MODEL_CELLS.get(index.table.sparkSession)
-
-
-def _fit_each(
-    ratings: DataFrame, index: Numbered, ks: Sequence[int], max_iter: int, seed: int
-) -> dict[int, DataFrame]:
-    if min(ks) < 1:
-        raise ValueError("k must be at least 1.")
-    for_mllib = [k for k in ks if k > 1 and _fits_memory(index, k)]
-    vectors = ml_vectors(sparse_vectors(ratings, index)) if for_mllib else None
-
-    def fit(k: int) -> DataFrame:
-        if k in for_mllib:
-            model = KMeans(k=k, maxIter=max_iter, seed=seed, distanceMeasure=MEASURE).fit(vectors)
-            # MLlib multiplies by 1 / n, which can lift a mean of fives a hair above five.
-            return _center_table(np.minimum(model.clusterCenters(), MAX_STARS), np.arange(k), index)
-        group = hash_bucket(k, F.lit(seed), "user_id")
-        start = cluster_means(ratings, distinct_users(ratings).withColumn("cluster_id", group))
-        start = materialize(start.select(*CENTER_COLUMNS))
-        return start if k == 1 else _refine_in_tables(ratings, start, max_iter).drop("n_users")
-
-    return dict(zip(ks, run_together(ratings.sparkSession, [partial(fit, k) for k in ks])))
-
-
-def _center_table(matrix: np.ndarray, cluster_ids: np.ndarray, index: Numbered) -> DataFrame:
-    """The non-zero weights of a matrix with one row per center, by ``item_id``."""
-    slots, positions = np.nonzero(matrix)
-    cells = from_columns(
-        index.table.sparkSession,
-        [cluster_ids[slots], positions, matrix[slots, positions]],
-        "cluster_id long, item_idx long, weight double",
-    )
-    return cells.join(index.table, "item_idx").select(*CENTER_COLUMNS)
+        refined = refine_in_tables(materialize(ratings), start, max_iter).where("weight != 0")
+    return refined.select(*CENTER_COLUMNS, "n_users")
 
 
-def _refine_in_tables(ratings: DataFrame, centers: DataFrame, max_iter: int) -> DataFrame:
-    previous = None
-    for _ in range(max_iter):
-        placed = assign_users(ratings, centers.select(*CENTER_COLUMNS))
-        assignments = materialize(placed.select("user_id", "cluster_id"))
-        if previous is not None and assignments.subtract(previous).isEmpty():
-            break
-        moved = cluster_means(ratings, assignments).drop("n_raters")
-        idle = centers.join(cluster_sizes(assignments), "cluster_id", "left_anti")
-        centers = materialize(moved.unionByName(idle.withColumn("n_users", F.lit(0))))
-        previous = assignments
-    return centers
+def _check(k: int, max_iter: int) -> None:
+    if not 1 <= k <= MAX_CENTERS or max_iter < 1:
+        raise ValueError(f"k must be from 1 to {MAX_CENTERS}, and max_iter at least 1.")
 
 
-def _refine_in_memory(
-    ratings: DataFrame, start: DataFrame, index: Numbered, cluster_ids: np.ndarray, max_iter: int
-) -> DataFrame:
-    vectors = materialize(sparse_vectors(ratings, index).select("indices", "stars"))
-    cells = start.join(index.table, "item_id").toArrow()
-    matrix = np.zeros((len(cluster_ids), index.size))
-    slots = np.searchsorted(cluster_ids, cells["cluster_id"].to_numpy())
-    matrix[slots, cells["item_idx"].to_numpy()] = cells["weight"].to_numpy()
-
-    for _ in range(max_iter):
-        totals, sizes = _member_totals(vectors, matrix)
-        previous, matrix = matrix, np.divide(totals, sizes, out=matrix.copy(), where=sizes > 0)
-        if np.array_equal(matrix, previous):
-            break
-
-    n_users = from_columns(
-        ratings.sparkSession,
-        [cluster_ids, sizes.ravel().astype(np.int64)],
-        "cluster_id long, n_users long",
-    )
-    return _center_table(matrix, cluster_ids, index).join(n_users, "cluster_id")
-
-
-def _member_totals(vectors: DataFrame, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sum, and count, the vectors nearest to each center. Each task sends one set of sums."""
-    k, n_dims = matrix.shape
-    width = n_dims + 1  # The extra column counts the members.
-    shared = vectors.sparkSession.sparkContext.broadcast(matrix)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centers = shared.value
-        center_norms = (centers * centers).sum(axis=1, keepdims=True)
-        totals = np.zeros(k * width)
-        for batch in batches:
-            lengths = batch["indices"].value_lengths().to_numpy()
-            indices, stars = (column.flatten().to_numpy() for column in batch.columns)
-            starts = np.cumsum(lengths) - lengths
-            norms = np.add.reduceat(stars * stars, starts)
-            dots = np.stack([np.add.reduceat(row[indices] * stars, starts) for row in centers])
-            squared = np.rint((norms - 2 * dots + center_norms) / RESOLUTION)
-            slots = k - 1 - squared[::-1].argmin(axis=0)
-            np.add.at(totals, np.repeat(slots, lengths) * width + indices, stars)
-            np.add.at(totals, slots * width + n_dims, 1.0)
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "total": totals[cells]})
-
-    partials = vectors.mapInArrow(add_up, "cell long, total double")
-    sums = partials.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-    shared.unpersist()
-    totals = np.zeros((k, width))
-    totals.flat[sums["cell"].to_numpy()] = sums["total"].to_numpy()
-    return totals[:, :n_dims], totals[:, n_dims:]
+def _fit_by_mllib(vectors: DataFrame, k: int, max_iter: int, seed: int) -> Clustering:
+    estimator = KMeans(k=k, maxIter=max_iter, seed=seed, distanceMeasure=MEASURE)
+    model = estimator.fit(ml_vectors(vectors))
+    # MLlib multiplies by 1 / n, which can lift a mean of fives a hair above five.
+    centers = np.minimum(model.clusterCenters(), MAX_STARS)
+    return Clustering(centers, np.array(model.summary.clusterSizes[: len(centers)]))
+
+
+def _fit_in_tables(ratings: DataFrame, k: int, max_iter: int, seed: int) -> DataFrame:
+    """Centers refined from the means of ``k`` random groups of users."""
+    group = hash_bucket(k, F.lit(seed), "user_id")
+    start = cluster_means(ratings, distinct_users(ratings).withColumn("cluster_id", group))
+    start = materialize(start.select(*CENTER_COLUMNS))
+    return start if k == 1 else refine_in_tables(ratings, start, max_iter).select(*CENTER_COLUMNS)
+
+
+def _center_table(matrix: np.ndarray, users: UserVectors, **labels: np.ndarray) -> DataFrame:
+    """A matrix's non-zero weights by ``item_id``, under the whole-numbered labels of its rows."""
+    rows, positions = np.nonzero(matrix)
+    columns = [matrix[rows, positions], *(label[rows] for label in labels.values())]
+    schema = ", ".join(["weight double", *(f"{name} long" for name in labels)])
+    return users.by_item(positions, columns, schema).select(*labels, "item_id", "weight")

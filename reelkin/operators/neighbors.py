@@ -6,7 +6,7 @@ user must agree to be compared.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.correlation import add_observation, is_defined, moments, pearson
@@ -48,30 +48,29 @@ def pearson_similarity(
 ) -> DataFrame:
     """The ``overlap`` and Pearson ``similarity`` of each guest and user for whom it is defined.
 
-    That takes two common items, so a pair is sure to meet on some item other than the guest's most
-    popular one, their *hub*. Hubs are left out of the join and added afterwards to the pairs that
-    it found. A movie that nearly everyone rated thus never pairs everyone with everyone.
+    That takes two common items, so a pair is sure to meet on some item other than the user's
+    *hub*, the one of their items that most guests answered. Hubs are left out of the join and
+    looked up for the pairs that it finds. A movie that nearly everyone rated thus never pairs
+    everyone with everyone.
 
-    Set ``exclude_self`` when the guests are stored users under their own ids.
+    While the answers can be broadcast, pairs are formed and summed in their user's partition and
+    never shuffled. Set ``exclude_self`` when the guests are stored users under their own ids.
     """
-    ratings = materialize(ratings)
-    others = materialize(_answers_beside_hubs(answers, ratings))
-    hub_ratings = ratings.select(
-        "user_id", F.col("item_id").alias("hub_id"), F.col("rating").alias("user_hub_rating")
-    ).join(others.select("hub_id").distinct(), "hub_id", "left_semi")
+    answers = materialize(answers)
+    hub_answers = answers.selectExpr("guest_id", "item_id AS hub_id", "rating AS guest_hub_rating")
     sums = (
-        spread(co_ratings(others, ratings, within), "user_id", "hub_id")
-        .join(spread(hub_ratings, "user_id", "hub_id").hint("merge"), ["user_id", "hub_id"], "left")
+        co_ratings(answers, _ratings_beside_hubs(ratings, answers, within), within)
+        .join(hub_answers, ["guest_id", "hub_id"], "left")
         .groupBy("guest_id", "user_id", *within, "hub_id")
         .agg(
-            *moments("guest_rating", "user_rating"),
-            F.max("guest_hub_rating").alias("guest_hub_rating"),
-            F.max("user_hub_rating").alias("user_hub_rating"),
+            *moments("user_rating", "guest_rating"),
+            F.expr("max(user_hub_rating) AS user_hub_rating"),
+            F.expr("max(guest_hub_rating) AS guest_hub_rating"),
         )
-        .withColumns(add_observation("guest_hub_rating", "user_hub_rating"))
+        .withColumns(add_observation("user_hub_rating", "guest_hub_rating"))
     )
     if exclude_self:
-        sums = sums.where(F.col("guest_id") != F.col("user_id"))
+        sums = sums.where("guest_id != user_id")
     return defined_similarities(sums.where(F.col("n") >= min_overlap), within)
 
 
@@ -81,15 +80,19 @@ def defined_similarities(sums: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     return sums.where(is_defined()).select("guest_id", "user_id", *keep, *figures)
 
 
-def _answers_beside_hubs(answers: DataFrame, ratings: DataFrame) -> DataFrame:
-    """All answers but each guest's hub, which they carry as ``hub_id`` and ``guest_hub_rating``."""
-    popular = answers.join(most_frequent(ratings, ["item_id"]), "item_id", "left")
-    hub_first = Window.partitionBy("guest_id").orderBy(F.desc("n_rows"), "item_id")
-    hub = {
-        "hub_id": F.first("item_id").over(hub_first),
-        "guest_hub_rating": F.first("rating").over(hub_first),
-    }
-    return popular.withColumns(hub).where("item_id != hub_id").drop("n_rows")
+def _ratings_beside_hubs(
+    ratings: DataFrame, answers: DataFrame, within: Sequence[str]
+) -> DataFrame:
+    """Each user's ratings of answered items but the hub, which they carry as two more columns."""
+    item = [*within, "item_id"]
+    answered = spread(ratings.join(answers, item, "left_semi"), "user_id")
+    hub_first = "OVER (PARTITION BY user_id ORDER BY n_rows DESC, item_id ROWS UNBOUNDED PRECEDING)"
+    hub = f"first(item_id) {hub_first} AS hub_id", f"first(rating) {hub_first} AS user_hub_rating"
+    return (
+        answered.join(most_frequent(answers, item), item, "left")
+        .selectExpr(*ratings.columns, *hub)
+        .where("item_id != hub_id")
+    )
 
 
 def _most_similar_first() -> list[Column]:

@@ -26,8 +26,9 @@ def usable_rows(log: DataFrame) -> DataFrame:
 
 
 def highest_ratings(rows: DataFrame, person: str = "user_id") -> DataFrame:
-    """One row per person and item, with the highest of their ratings."""
-    return rows.groupBy(person, "item_id").agg(F.max("rating").alias("rating"))
+    """One row per person and item, with the highest of their ratings. Both ids must be given."""
+    identified = rows.where(f"{person} IS NOT NULL AND item_id IS NOT NULL")
+    return identified.groupBy(person, "item_id").agg(F.max("rating").alias("rating"))
 
 
 def counted_ratings(log: DataFrame) -> DataFrame:

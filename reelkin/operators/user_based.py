@@ -16,51 +16,69 @@ from reelkin.operators.neighbors import (
     top_neighbors,
 )
 from reelkin.operators.ranking import rank_all, top_k
+from reelkin.operators.ratings import distinct_users
 from reelkin.operators.shortlists import first_unseen
+from reelkin.operators.vectors import complete_matrix
 from reelkin.workspace import materialize
 
 
 class ClusteredUsers:
-    """Stored ratings tagged with their user's cluster, ready to be searched for any guests.
+    """Stored users with their clusters, ready to be searched for any guests.
 
-    Pass the users' ``assignments`` to the centers if they are known already.
+    Pass the users' ``assignments`` to the centers if they are known already. For ``repeated_use``
+    the users are placed once and for all, instead of within each search.
     """
 
     def __init__(
-        self, ratings: DataFrame, centers: DataFrame, assignments: DataFrame | None = None
+        self,
+        ratings: DataFrame,
+        centers: DataFrame,
+        assignments: DataFrame | None = None,
+        repeated_use: bool = False,
     ):
-        self.centers = Centers.of(centers)
-        self.ratings = materialize(self._tag(ratings, "user_id", assignments))
+        self._centers = Centers.of(centers)
+        self._ratings, self._tagged = ratings, self._tag(ratings, "user_id", assignments)
+        if repeated_use:
+            self._tagged = materialize(self._tagged)
+            self._ratings = self._tagged.drop("cluster_id")
 
     def similarities(self, answers: DataFrame, **options) -> DataFrame:
         """``pearson_similarity``, with its options, of each guest to the users of their cluster."""
         answers = self._tag(answers, "guest_id")
-        return pearson_similarity(answers, self.ratings, ["cluster_id"], **options)
+        return pearson_similarity(answers, self._tagged, ["cluster_id"], **options)
 
     def co_rated_means(self, answers: DataFrame) -> DataFrame:
         """``co_rated_means`` of each guest and the users of their cluster."""
-        return co_rated_means(self._tag(answers, "guest_id"), self.ratings, ["cluster_id"])
+        return co_rated_means(self._tag(answers, "guest_id"), self._tagged, ["cluster_id"])
 
-    def recommend(self, answers: DataFrame) -> DataFrame:
-        """What each guest's best neighbor in their cluster rated and the guest has not seen."""
+    def recommend(self, answers: DataFrame, include_unrated: bool = False) -> DataFrame:
+        """``neighbor_recommendations`` from each guest's best neighbor in their cluster."""
         neighbors = best_neighbor(self.similarities(answers))
-        return neighbor_recommendations(neighbors, self.ratings.drop("cluster_id"), answers)
+        return neighbor_recommendations(neighbors, self._ratings, answers, include_unrated)
 
     def _tag(
         self, ratings: DataFrame, person: str, assignments: DataFrame | None = None
     ) -> DataFrame:
         if assignments is None:
             # Both sides of the join then come from one shuffle by person.
-            assignments = assign_users(ratings, self.centers, person).hint("merge")
-            ratings = spread(ratings, person)
-        return with_clusters(ratings, assignments, person)
+            assignments = assign_users(ratings, self._centers, person).hint("merge")
+        return with_clusters(spread(ratings, person), assignments, person)
 
 
 def neighbor_recommendations(
-    neighbors: DataFrame, ratings: DataFrame, answers: DataFrame
+    neighbors: DataFrame, ratings: DataFrame, answers: DataFrame, include_unrated: bool = False
 ) -> DataFrame:
-    """Each row of ``neighbors`` with the user's ratings of items that the guest has not seen."""
-    offered = fan_out_join(ratings, neighbors, ["user_id"], "item_id", "guest_id")
+    """Each row of ``neighbors`` with the user's ratings of items that the guest has not seen.
+
+    With ``include_unrated``, the items that only others rated are offered too, with a rating of 0.
+    """
+    neighbors = materialize(neighbors)
+    # Spark applies this filter before it reduces a log, so only the neighbors' rows are shuffled.
+    histories = ratings.join(neighbors, "user_id", "left_semi")
+    if include_unrated:
+        items = ratings.select("item_id").distinct()
+        histories = complete_matrix(distinct_users(neighbors), histories, items)
+    offered = fan_out_join(histories, neighbors, ["user_id"], "item_id", "guest_id")
     return unseen_items(offered, answers)
 
 
@@ -70,9 +88,10 @@ def recommend_user_based(
     catalog: DataFrame,
     centers: DataFrame,
     assignments: DataFrame | None = None,
+    include_unrated: bool = False,
 ) -> DataFrame:
     """Recommend to each guest the unseen movies of the most similar user in their cluster."""
-    offered = ClusteredUsers(ratings, centers, assignments).recommend(answers)
+    offered = ClusteredUsers(ratings, centers, assignments).recommend(answers, include_unrated)
     columns = ["guest_id", "item_id", "cluster_id", "user_id", "similarity", "overlap", "rating"]
     return with_titles(offered.select(*columns), catalog)
 
@@ -81,8 +100,7 @@ def weighted_recommendations(
     ratings: DataFrame, answers: DataFrame, n_neighbors: int = 20, top_n: int = 10
 ) -> DataFrame:
     """Each guest's best unseen items by the similarity-weighted mean of like-minded users."""
-    ratings = materialize(ratings)
-    similarity = F.col("similarity")
+    answers, similarity = materialize(answers), F.col("similarity")
     like_minded = pearson_similarity(answers, ratings).where(similarity > 0)
     neighbors = top_neighbors(like_minded, n_neighbors).select("guest_id", "user_id", "similarity")
     # Whole-numbered weights make both sums exact, so equal scores are equal in any row order.

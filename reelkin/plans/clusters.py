@@ -1,12 +1,11 @@
 """Jobs that cluster the users and describe the clusters."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.operators import centers, cluster_stats, kmeans
+from reelkin.operators import centers, cluster_stats, kmeans, silhouettes
 from reelkin.operators.catalog import with_titles
+from reelkin.operators.passes import UserVectors
 from reelkin.operators.ranking import rank_all, top_k
 from reelkin.operators.ratings import counted_ratings, ratings_of_users
 from reelkin.plans.inputs import Inputs
@@ -61,14 +60,10 @@ def choose_cluster_count(
 
     ``total_cost`` is the cost of a single cluster, against which the others are to be read.
     """
-    ratings = materialize(Inputs(spark, data_dir).ratings())
-    fits = kmeans.fit_cluster_counts(ratings, range(1, max_k + 1))
-    labeled = (fit.select(F.lit(k).alias("k"), *kmeans.CENTER_COLUMNS) for k, fit in fits.items())
-    written = write_results(
-        reduce(DataFrame.union, labeled).hint("rebalance"),
-        f"{output_folder(spark, output_dir)}/centers",
-    )
-    clusters = cluster_stats.compare_clusterings(ratings, written.withColumnRenamed("k", "model_id"))
+    users = UserVectors.of(Inputs(spark, data_dir).ratings())
+    path = f"{output_folder(spark, output_dir)}/centers"
+    written = write_results(kmeans.fit_cluster_counts(users, max_k), path)
+    clusters = silhouettes.compare_clusterings(users, written.withColumnRenamed("k", "model_id"))
     scores = materialize(
         clusters.groupBy(F.col("model_id").alias("k")).agg(
             F.sum("n_users").alias("n_users"),
@@ -115,7 +110,7 @@ def clustering_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how well each preset cluster is separated from the others."""
     inputs = Inputs(spark, data_dir)
-    return cluster_stats.silhouette(inputs.ratings(), inputs.table("preset_centers"))
+    return silhouettes.silhouette(inputs.ratings(), inputs.table("preset_centers"))
 
 
 def predict_guest_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,9 +51,13 @@ class Inputs:
         """The distances between the items of ``ratings``."""
         return item_distances(self.ratings())
 
+    def bare_pairs(self) -> DataFrame:
+        """``item_pairs`` without their support, for jobs that write them out to read them again."""
+        return self.item_pairs().drop("support")
+
     def chain(self) -> DataFrame:
         """The likeness chain through those items."""
-        return chain_edges(self.item_pairs())
+        return chain_edges(self.bare_pairs())
 
     def banded_chain(self) -> DataFrame:
         """That chain with each edge in its nearest preset band."""

@@ -105,7 +105,7 @@ def likeness_chain(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, start: int | None = None
 ) -> DataFrame:
     """Find and write every edge of the greedy likeness chain through the item graph."""
-    edges = chain.chain_edges(Inputs(spark, data_dir).item_pairs(), start)
+    edges = chain.chain_edges(Inputs(spark, data_dir).bare_pairs(), start)
     return write_results(edges, f"{output_folder(spark, output_dir)}/chain")
 
 
@@ -116,12 +116,12 @@ def likeness_walks(spark: SparkSession, data_dir: str, max_steps: int = 10) -> D
 
 def edges_outside_chain(spark: SparkSession, data_dir: str, start: int | None = None) -> DataFrame:
     """List the edges that the chain leaves unused, which item-based recommendations never see."""
-    return chain.edges_outside_chain(Inputs(spark, data_dir).item_pairs(), start)
+    return chain.edges_outside_chain(Inputs(spark, data_dir).bare_pairs(), start)
 
 
 def chain_coverage(spark: SparkSession, data_dir: str, start: int | None = None) -> DataFrame:
     """Count each item's edges and those that the chain follows; with none, no band offers it."""
-    pairs = materialize(Inputs(spark, data_dir).item_pairs())
+    pairs = materialize(Inputs(spark, data_dir).bare_pairs())
     degrees = counts(both_directions(pairs), ["src"], "degree")
     unused = counts(chain.edges_outside_chain(pairs, start), ["src"], "n_unused")
     n_followed = F.col("degree") - F.zeroifnull("n_unused")

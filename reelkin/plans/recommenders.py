@@ -151,7 +151,7 @@ def band_shortlists(spark: SparkSession, data_dir: str, top_n: int = 10) -> Data
 def neighbor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend what each guest's most similar user rated, searching all users."""
     inputs = Inputs(spark, data_dir)
-    ratings, answers = materialize(inputs.ratings()), materialize(inputs.answers())
+    ratings, answers = inputs.ratings(), materialize(inputs.answers())
     neighbors = best_neighbor(pearson_similarity(answers, ratings))
     offered = user_based.neighbor_recommendations(neighbors, ratings, answers)
     columns = ["guest_id", "item_id", "user_id", "similarity", "overlap", "rating"]
@@ -193,7 +193,7 @@ def item_based_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show to how many guests the user-based recommender offers each movie, beside its raters."""
     inputs = Inputs(spark, data_dir)
-    ratings = materialize(inputs.ratings())
+    ratings = inputs.ratings()
     users = user_based.ClusteredUsers(ratings, inputs.table("preset_centers"))
     exposure = counts(users.recommend(inputs.answers()), ["item_id"], "n_guests")
     return (

@@ -26,7 +26,7 @@ class Setting:
 # Most rows of a narrow table that are broadcast; larger tables are shuffled.
 BROADCAST_ROWS = Setting("spark.reelkin.broadcastRows", 500_000)
 
-# Most numbers that k-means keeps in memory between iterations; larger models stay in tables.
+# Most numbers that a fit keeps in memory between iterations; larger models stay in tables.
 MODEL_CELLS = Setting("spark.reelkin.modelCells", 5_000_000)
 
 # Most ratings given to MLlib's ALS, whose ids have 32 bits; more are factorized by joins.

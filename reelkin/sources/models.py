@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.factors import FactorModel
 from reelkin.operators.kmeans import MEASURE, ClusterModel
-from reelkin.sources.results import write_report, write_results
+from reelkin.sources.results import write_report, write_results, write_tables
 from reelkin.sources.tables import SCHEMAS, read_table
 from reelkin.workspace import scan
 
@@ -16,8 +16,7 @@ def _summary(spark: SparkSession, path: str, schema: str) -> Row:
 
 def save_cluster_model(model: ClusterModel, path: str) -> None:
     """Write centers, item positions, k, distance measure and training cost to a new folder."""
-    write_results(model.centers, f"{path}/centers")
-    write_results(model.item_positions, f"{path}/item_positions")
+    write_tables(path, centers=model.centers, item_positions=model.item_positions)
     spark = model.centers.sparkSession
     write_report(spark, f"{path}/summary", k=model.k, cost=model.cost, measure=model.measure)
 
@@ -46,8 +45,7 @@ def load_bands(spark: SparkSession, path: str) -> DataFrame:
 
 def save_factor_model(model: FactorModel, path: str) -> None:
     """Write both sides' factors, the rank and the regularization to a new folder."""
-    write_results(model.users, f"{path}/user_factors")
-    write_results(model.items, f"{path}/item_factors")
+    write_tables(path, user_factors=model.users, item_factors=model.items)
     spark = model.users.sparkSession
     write_report(spark, f"{path}/summary", rank=model.rank, regularization=model.regularization)
 

@@ -2,10 +2,12 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.concurrency import run_together
 from reelkin.sources.tables import FORMAT_OPTIONS, format_of
 from reelkin.workspace import scan
 
@@ -32,6 +34,12 @@ def write_results(
     return spark.read.load(path, file_format, table.schema, **options).select(*table.columns)
 
 
+def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
+    """``write_results`` for independent tables, side by side, each to the subfolder of its name."""
+    writes = [partial(write_results, table, f"{folder}/{name}") for name, table in tables.items()]
+    return run_together(next(iter(tables.values())).sparkSession, writes)
+
+
 def write_report(spark: SparkSession, path: str, **figures: float | str | None) -> None:
     """Log a job's key figures and write them to a new folder as one line of JSON."""
     logger.info("%s: %s", path, figures)

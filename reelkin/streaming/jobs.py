@@ -50,7 +50,7 @@ def stream_guest_recommendations(
 ) -> DataFrame:
     """Refresh each guest's user-based recommendations as their answers arrive."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    users = ClusteredUsers(inputs.ratings(), inputs.table("preset_centers"))
+    users = ClusteredUsers(inputs.ratings(), inputs.table("preset_centers"), repeated_use=True)
     answers = inputs.stream("guest_ratings")
     return guests.keep_guest_recommendations(answers, users, inputs.titles(), folder).wait()
 

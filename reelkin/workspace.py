@@ -11,10 +11,12 @@ import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelkin.concurrency import run_together
 from reelkin.filesystem import TemporaryFolder
 
 _application_scratch: dict[tuple[str, str], TemporaryFolder] = {}
@@ -76,3 +78,8 @@ def materialize(table: DataFrame, read_as: StructType | None = None) -> DataFram
     path = f"{_scratch_folder(spark).path}/{uuid.uuid4().hex}"
     table.write.parquet(path)
     return scan(spark, read_as or table.schema, path)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` independent tables side by side."""
+    return run_together(tables[0].sparkSession, [partial(materialize, table) for table in tables])

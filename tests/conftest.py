@@ -26,9 +26,7 @@ def spark():
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.crossJoin.enabled": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.evaluation import ClusteringEvaluator
 
-from reelkin.operators import centers, cluster_stats, kmeans, vectors
+from reelkin.operators import centers, kmeans, silhouettes, vectors
 from reelkin.plans import clusters
 from reelkin.plans.inputs import Inputs
 from reelkin.small_tables import from_rows
@@ -116,7 +116,7 @@ def test_silhouette_agrees_with_mllib(spark, small_dir):
     features = vectors.ml_vectors(vectors.sparse_vectors(ratings, vectors.item_positions(ratings)))
     assigned = features.join(centers.assign_users(ratings, presets), "user_id")
 
-    _, sizes, scores = zip(*rows_of(cluster_stats.silhouette(ratings, presets)))
+    _, sizes, scores = zip(*rows_of(silhouettes.silhouette(ratings, presets)))
     expected = ClusteringEvaluator(predictionCol="cluster_id").evaluate(assigned)
     assert np.average(scores, weights=sizes) == pytest.approx(expected)
 

@@ -8,7 +8,7 @@ import pytest
 from reelkin.operators.factor_scoring import closest_items, top_items
 from reelkin.operators.factors import DAMPING, fit_factors
 from reelkin.plans import evaluation, factors
-from reelkin.settings import ALS_RATINGS, TASK_ROWS
+from reelkin.settings import ALS_RATINGS, MODEL_CELLS, TASK_ROWS
 from reelkin.small_tables import from_rows
 from reelkin.sources.models import load_factor_model
 from tests import brute_force
@@ -49,8 +49,14 @@ def two_camps():
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {TASK_ROWS.key: "50"}, {ALS_RATINGS.key: "0"}],
-    ids=["whole items", "split items", "by joins"],
+    [
+        {},
+        {MODEL_CELLS.key: "100000"},
+        {MODEL_CELLS.key: "0"},
+        {MODEL_CELLS.key: "0", TASK_ROWS.key: "50"},
+        {MODEL_CELLS.key: "0", ALS_RATINGS.key: "0"},
+    ],
+    ids=["few items", "many tasks", "many items", "many items, one hot", "many items and ratings"],
 )
 def test_loaded_factors_fit_the_ratings(spark, small_dir, configure, limits):
     configure(limits)
