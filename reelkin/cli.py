@@ -98,8 +98,13 @@ def _parser() -> argparse.ArgumentParser:
     user_based.add_argument("--catalog", dest="catalog_path", required=True)
     user_based.add_argument("--answers", dest="answers_path", required=True)
     user_based.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    user_based.add_argument(
+        "--include-unrated", action="store_true", help="also offer what the neighbor did not rate"
+    )
     item_based = command("item-based", recommenders.run_item_based)
     item_based.add_argument("--sheets", dest="sheets_path", required=True)
+    item_based.add_argument("--require-match", action="store_true", help="skip unmatched bands")
+    item_based.add_argument("--exclude-seen", action="store_true", help="skip movies already seen")
     for recommender in (user_based, item_based):
         recommender.add_argument("--ratings", dest="ratings_path", required=True)
         recommender.add_argument("--k", type=int, default=DEFAULT_K)

@@ -13,7 +13,8 @@ so on. So an item uses exactly its edges up to the highest pair by which it is e
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from itertools import permutations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
@@ -22,12 +23,14 @@ from pyspark.sql import functions as F
 from reelkin import settings
 from reelkin.operators.item_graph import both_directions, edges_of_item, nearest_items, seed_edge
 from reelkin.operators.item_pairs import PAIR_KEY
+from reelkin.operators.joins import fits_broadcast
 from reelkin.small_tables import from_rows
 from reelkin.workspace import materialize
 
+_CHAIN_SCHEMA = "src long, dst long, is_seed boolean, distance double"
 _EDGE = [*PAIR_KEY, "distance"]
 _PAIR_ORDER = ["distance", "dst", "src"]
-_OTHER_END = {"src": "dst", "dst": "src"}
+_IS_FOLLOWED = "(src_reached OR dst_reached)"
 _STEPS_PER_PLAN = 10
 
 
@@ -36,18 +39,23 @@ def chain_edges(pairs: DataFrame, start: int | None = None) -> DataFrame:
 
     One more row, marked ``is_seed``, repeats the edge into the start from its highest neighbor.
     """
-    flagged, seed = _follow(pairs, start)
-    followed = both_directions(flagged.where("src_reached"))
+    pairs = materialize(pairs)
+    seed = seed_edge(pairs, start).first()
+    unused, at_most = _unused_pairs(pairs, seed)
+    if fits_broadcast(unused, at_most):
+        followed = pairs.join(F.broadcast(unused), PAIR_KEY, "left_anti")
+    else:
+        followed = materialize(pairs.join(unused, PAIR_KEY, "left_anti"))
+    edges = both_directions(followed).selectExpr(*PAIR_KEY, "false AS is_seed", "distance")
     seeds = [(seed.src, seed.dst, True, seed.distance)] if seed else []
-    return followed.select(*PAIR_KEY, F.lit(False).alias("is_seed"), "distance").unionByName(
-        from_rows(pairs.sparkSession, seeds, "src long, dst long, is_seed boolean, distance double")
-    )
+    return edges.unionByName(from_rows(pairs.sparkSession, seeds, _CHAIN_SCHEMA))
 
 
 def edges_outside_chain(pairs: DataFrame, start: int | None = None) -> DataFrame:
     """The directed edges that the chain from ``start`` leaves unused."""
-    flagged, _ = _follow(pairs, start)
-    return both_directions(flagged.where("NOT src_reached").select(*_EDGE))
+    pairs = materialize(pairs)
+    unused, _ = _unused_pairs(pairs, seed_edge(pairs, start).first())
+    return both_directions(unused)
 
 
 def likeness_walks(edges: DataFrame, max_steps: int, starts: DataFrame | None = None) -> DataFrame:
@@ -80,19 +88,35 @@ def likeness_walks(edges: DataFrame, max_steps: int, starts: DataFrame | None =
     return steps.select("start_id", (F.col("position") + 1).alias("step"), "edge.*")
 
 
-def _follow(pairs: DataFrame, start: int | None) -> tuple[DataFrame, Row | None]:
-    """All pairs, with ``src_reached`` true for those in the chain, and its seed if it has one."""
-    pairs = materialize(pairs)
-    seed = seed_edge(pairs, start).first()
-    return _flag(pairs, _limits(pairs, seed.dst if seed else None), ["src"]), seed
+def _unused_pairs(pairs: DataFrame, seed: Row | None) -> tuple[DataFrame, int]:
+    """The pairs outside the chain that ``seed`` leads into, and a bound on their number.
+
+    Limits only rise, and a pair within the limits of both its items has nothing more to tell. In a
+    rating graph the paths of one and two steps settle nearly all pairs. The rest take passes that
+    follow paths of any length within each range of the order: at worst about one pass per range.
+    """
+    limits = _raise_limits(edges_of_item(pairs, seed.dst if seed else None, either_end=True))
+    limits = _raise_limits(_flag(pairs, limits).where("src_reached != dst_reached"), limits)
+    flagged = _flag(pairs, limits)
+    while True:
+        flagged = materialize(flagged.where("NOT (src_reached AND dst_reached)"))
+        n_open, can_advance = _outlook(flagged)
+        if not can_advance:
+            break
+        n_ranges = math.ceil(n_open / settings.TASK_ROWS.get(pairs.sparkSession))
+        limits = _raise_limits(_descend(flagged, n_ranges), limits)
+        flagged = _flag(flagged, limits)
+        if n_ranges == 1:
+            break
+    return flagged.where(f"NOT {_IS_FOLLOWED}").select(*_EDGE), n_open
 
 
-def _flag(pairs: DataFrame, limits: DataFrame, ends: Sequence[str] = PAIR_KEY) -> DataFrame:
+def _flag(pairs: DataFrame, limits: DataFrame) -> DataFrame:
     """Mark, as ``<end>_reached``, the pairs that lie within the limit of that end's item."""
     flags = []
-    for end in ends:
+    for end, other_end in permutations(PAIR_KEY):
         pairs = pairs.join(limits.toDF(end, f"{end}_distance", f"{end}_neighbor"), end, "left")
-        is_tied_below = f"distance = {end}_distance AND {_OTHER_END[end]} <= {end}_neighbor"
+        is_tied_below = f"distance = {end}_distance AND {other_end} <= {end}_neighbor"
         flags.append(f"(distance < {end}_distance OR {is_tied_below}) IS TRUE AS {end}_reached")
     return pairs.selectExpr(*_EDGE, *flags)
 
@@ -106,27 +130,13 @@ def _raise_limits(followed: DataFrame, limits: DataFrame | None = None) -> DataF
     return materialize(highest.select("src", "edge.*"))
 
 
-def _limits(pairs: DataFrame, start: int | None) -> DataFrame:
-    """The limit of each item that the chain visits.
-
-    Limits only rise, and a pair within the limits of both its items has nothing more to tell. In a
-    rating graph the paths of one and two steps settle nearly all pairs. The rest take passes that
-    follow paths of any length within each range of the order: at worst about one pass per range.
-    """
-    limits = _raise_limits(edges_of_item(pairs, start, either_end=True))
-    limits = _raise_limits(_flag(pairs, limits).where("src_reached != dst_reached"), limits)
-
-    open_pairs, n_open = pairs, None
-    while True:
-        flagged = _flag(open_pairs, limits)
-        open_pairs = materialize(flagged.where("NOT (src_reached AND dst_reached)"))
-        n_before, n_open = n_open, open_pairs.count()
-        if n_open in (0, n_before):
-            return limits
-        n_ranges = math.ceil(n_open / settings.TASK_ROWS.get(pairs.sparkSession))
-        limits = _raise_limits(_descend(open_pairs, n_ranges), limits)
-        if n_ranges == 1:
-            return limits
+def _outlook(flagged: DataFrame) -> tuple[int, bool]:
+    """The number of pairs, and whether any item has an unreached edge below a followed one."""
+    highest_followed = f"max(struct(distance, dst)) FILTER (WHERE {_IS_FOLLOWED})"
+    lowest_unreached = f"min(struct(distance, dst)) FILTER (WHERE NOT {_IS_FOLLOWED})"
+    has_gap = F.expr(f"{lowest_unreached} < {highest_followed} AS has_gap")
+    items = both_directions(flagged).groupBy("src").agg(F.count("*").alias("n_edges"), has_gap)
+    return items.selectExpr("zeroifnull(sum(n_edges)) DIV 2", "count_if(has_gap) > 0").first()
 
 
 def _descend(flagged: DataFrame, n_ranges: int) -> DataFrame:

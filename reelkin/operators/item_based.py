@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.band_scoring import band_scores, best_band
 from reelkin.operators.bands import BAND, distinct_sources, rank_band_items
-from reelkin.operators.guests import positional_ratings
+from reelkin.operators.guests import positional_ratings, unseen_items
 from reelkin.operators.item_graph import similar_items
 from reelkin.operators.item_pairs import PAIR_KEY
 from reelkin.operators.joins import fan_out_join, spread, tiled_join
@@ -22,12 +22,18 @@ def band_recommendations(best: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def recommend_item_based(
-    sheets: DataFrame, banded: DataFrame, require_match: bool = False
+    sheets: DataFrame, banded: DataFrame, require_match: bool = False, exclude_seen: bool = False
 ) -> DataFrame:
-    """Recommend to each sheet all source items of the band that fits it best, seen or not."""
+    """Recommend to each sheet all source items of the band that fits it best.
+
+    That includes the items that it rated above 0, unless ``exclude_seen``.
+    """
     sources = materialize(distinct_sources(banded))
     best = best_band(band_scores(sheets, banded, sources), require_match)
-    return band_recommendations(best, sources)
+    offered = band_recommendations(best, sources)
+    if exclude_seen:
+        offered = unseen_items(offered, positional_ratings(sheets), "sheet_id")
+    return offered
 
 
 def band_shortlists(sheets: DataFrame, banded: DataFrame, top_n: int = 10) -> DataFrame:

@@ -31,32 +31,33 @@ _NEGLIGIBLE = 1e-12
 def co_rated_pairs(ratings: DataFrame, person: str = "user_id") -> DataFrame:
     """Each person's items ``src > dst`` with ``src_rating`` and ``dst_rating``.
 
-    A long history is dealt into slices, and there is a tile for every two slices and for each slice
-    with itself. Most histories are a single slice and a single tile.
+    A long history is dealt into slices of about ``settings.JOIN_TILE_ROWS`` ratings, and there is a
+    tile for every two slices and for each slice with itself. Only a tile is ever gathered, never a
+    whole long history. Most histories are a single slice and a single tile.
     """
-    n_slices, own, other = F.coalesce("n_slices", F.lit(1)), F.col("own"), F.col("other")
+    n_slices = F.expr("coalesce(n_slices, 1)")
     long_histories = slice_counts(ratings, [person], "item_id", "n_slices")
     sliced = ratings.join(long_histories, person, "left").select(
-        person,
-        "item_id",
-        "rating",
-        hash_bucket(n_slices, "item_id").alias("own"),
-        every_bucket(n_slices).alias("other"),
+        "*", hash_bucket(n_slices, "item_id").alias("own"), every_bucket(n_slices).alias("other")
     )
-    tile = [person, "low", "high"]
-    corners = {"low": F.least(own, other), "high": F.greatest(own, other)}
-    tiled = spread(sliced.withColumns(corners).drop("other"), *tile)
-
-    def end(name: str) -> DataFrame:
-        names = {"item_id": name, "rating": f"{name}_rating", "own": f"{name}_slice"}
-        return tiled.withColumnsRenamed(names)
-
-    belongs_here = (F.col("low") == F.col("high")) | (F.col("src_slice") != F.col("dst_slice"))
+    tile, corners = [person, "low", "high"], ["least(own, other) low", "greatest(own, other) high"]
+    placed = sliced.selectExpr(person, *corners, "own <= other AS is_low", "item_id", "rating")
+    entries = "collect_list(struct(item_id, rating)) FILTER (WHERE {}) AS {}"
+    sides = F.expr(entries.format("is_low", "lows")), F.expr(entries.format("NOT is_low", "highs"))
+    tiles = spread(placed, *tile).groupBy(*tile).agg(*sides)
     return (
-        end("src")
-        .join(end("dst").hint("merge"), tile)
-        .where((F.col("src") > F.col("dst")) & belongs_here)
-        .select(person, *PAIR_KEY, "src_rating", "dst_rating")
+        tiles.selectExpr(*tile, "lows", "if(low = high, lows, highs) AS partners")
+        .selectExpr(*tile, "lows", "partners.item_id AS ids", "partners.rating AS stars")
+        .selectExpr(*tile, "ids", "stars", "posexplode(lows) AS (place, entry)")
+        # Within one slice, an entry meets only those before it.
+        .selectExpr("*", "posexplode(if(low = high, slice(ids, 1, place), ids)) AS (n, other)")
+        .selectExpr(
+            person,
+            "greatest(entry.item_id, other) AS src",
+            "least(entry.item_id, other) AS dst",
+            "if(entry.item_id > other, entry.rating, stars[n]) AS src_rating",
+            "if(entry.item_id > other, stars[n], entry.rating) AS dst_rating",
+        )
     )
 
 

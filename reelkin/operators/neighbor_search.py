@@ -1,23 +1,29 @@
 """A nearly best neighbor for every stored user, without comparing all pairs of users.
 
-Two users who prefer the same one of two movies, and share nothing else, correlate perfectly. So
-each user is first tried against a few short-history users who hold one of their preferences. As no
-similarity exceeds 1, a hit within the tolerance of 1 ends the search. Everyone else gets the exact
-search, so the tolerance holds for every user.
+No similarity exceeds 1, so a user's search is over at the first hit within the tolerance of 1.
+
+Two users who prefer the same one of two movies, and share nothing else, correlate perfectly. Each
+user is therefore first tried against two short-history users who hold one of their preferences,
+which settles nearly all. The others are compared with ever larger shares of all users until they
+have such a hit or have met everyone. The tolerance thus holds for every user.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin import settings
 from reelkin.functions.correlation import moments
-from reelkin.operators.joins import most_frequent
+from reelkin.functions.hashing import hash_bucket, hash_fraction
 from reelkin.operators.neighbors import best_neighbor, defined_similarities, pearson_similarity
-from reelkin.operators.ranking import top_k
+from reelkin.operators.ratings import counts, item_audiences
 from reelkin.workspace import materialize
 
-# How hard the first attempt tries. These shift work to or from the exact search, nothing more.
+# These shift work between the steps of the search; they do not weaken its guarantee.
 _ANCHORS_PER_USER = 2
-_TRIALS_PER_USER = 2
+_MIN_SHARE_GROWTH = 8
 
 _PREFERENCE = ["anchor_id", "item_id", "prefers_anchor"]
 
@@ -25,19 +31,18 @@ _PREFERENCE = ["anchor_id", "item_id", "prefers_anchor"]
 def near_best_neighbors(ratings: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Per user, a ``neighbor_id`` whose ``similarity`` is within ``tolerance`` of the best one."""
     ratings = materialize(ratings)
-    preferences = materialize(_preferences(ratings))
-    trials = _similarities(_trial_pairs(preferences), ratings)
+    audiences = materialize(item_audiences(ratings))
+    preferences = materialize(_preferences(ratings, audiences))
+    trials = _similarities(materialize(_trial_pairs(preferences)), ratings)
     settled = materialize(best_neighbor(trials, min_similarity=1 - tolerance))
 
     # Users without a preference rate everything alike, and correlate with nobody.
     open_users = _as_guests(preferences).select("guest_id").subtract(settled.select("guest_id"))
-    answers = _as_guests(ratings).join(open_users, "guest_id", "left_semi")
-    searched = best_neighbor(pearson_similarity(answers, ratings, exclude_self=True))
-    return settled.unionByName(searched).select(
-        F.col("guest_id").alias("user_id"),
-        F.col("user_id").alias("neighbor_id"),
-        "similarity",
-        "overlap",
+    answers = _as_guests(ratings).join(materialize(open_users), "guest_id", "left_semi")
+    found = _search_in_shares(answers, ratings, audiences, good_enough=1 - tolerance)
+    searched = best_neighbor(reduce(DataFrame.unionByName, found, settled.limit(0)))
+    return settled.unionByName(searched).selectExpr(
+        "guest_id AS user_id", "user_id AS neighbor_id", "similarity", "overlap"
     )
 
 
@@ -45,39 +50,39 @@ def _as_guests(table: DataFrame) -> DataFrame:
     return table.withColumnRenamed("user_id", "guest_id")
 
 
-def _preferences(ratings: DataFrame) -> DataFrame:
+def _preferences(ratings: DataFrame, audiences: DataFrame) -> DataFrame:
     """How each user orders their most popular items against each of their other items."""
-    user = Window.partitionBy("user_id")
-    rated = ratings.join(most_frequent(ratings, ["item_id"]), "item_id", "left").withColumn(
-        "is_anchor",
-        F.row_number().over(user.orderBy(F.desc("n_rows"), "item_id")) <= _ANCHORS_PER_USER,
+    history = """OVER (
+        PARTITION BY user_id ORDER BY n_raters DESC, item_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+    )"""
+    anchors = (
+        f"nth_value(item_id, {n}) {history}, nth_value(rating, {n}) {history}"
+        for n in range(1, _ANCHORS_PER_USER + 1)
     )
-    anchor = F.struct(F.col("item_id").alias("anchor_id"), F.col("rating").alias("anchor_rating"))
-    per_user = {
-        "n_items": F.count("*").over(user),
-        "anchors": F.collect_list(F.when(F.col("is_anchor"), anchor)).over(user),
-    }
-    prefers_anchor = F.expr("anchor_rating > rating AS prefers_anchor")
+    listed = ", ".join(f"struct({anchor})" for anchor in anchors)
     return (
-        rated.withColumns(per_user)
-        .select("*", F.inline("anchors"))
+        ratings.join(audiences, "item_id")
+        .selectExpr("*", f"count(*) {history} AS n_items", f"array({listed}) AS anchors")
+        .selectExpr("*", "inline(anchors) AS (anchor_id, anchor_rating)")
         .where("anchor_rating != rating")
-        .select("user_id", "n_items", "anchor_id", "item_id", prefers_anchor)
+        .withColumn("prefers_anchor", F.expr("anchor_rating > rating"))
+        .select("user_id", "n_items", *_PREFERENCE)
     )
 
 
 def _trial_pairs(preferences: DataFrame) -> DataFrame:
-    """Each user with a few others who hold one of their preferences and rated little else."""
-    shortest_first = ["n_items", "user_id"]
-    # Two holders, so that the first of them has someone to try as well.
-    holders = materialize(top_k(preferences, _PREFERENCE, shortest_first, 2))
-    pairs = (
-        _as_guests(preferences.drop("n_items"))
-        .join(holders.hint("merge"), _PREFERENCE)
-        .where(F.col("guest_id") != F.col("user_id"))
+    """Each user with others who hold one of their preferences and rated little else.
+
+    One comes from each half of the users, so that the best holder has someone to try as well.
+    """
+    candidates = preferences.withColumns(
+        {"half": hash_bucket(2, "user_id"), "length": F.col("n_items") + hash_fraction("user_id")}
     )
-    trials = top_k(pairs, ["guest_id"], shortest_first, _TRIALS_PER_USER)
-    return trials.select("guest_id", "user_id").distinct()
+    shortest = F.min_by("user_id", "length").alias("user_id"), F.min("length").alias("length")
+    holders = materialize(candidates.groupBy(*_PREFERENCE, "half").agg(*shortest))
+    pairs = _as_guests(preferences).join(holders, _PREFERENCE).where("guest_id != user_id")
+    return pairs.groupBy("guest_id", "half").agg(*shortest).select("guest_id", "user_id")
 
 
 def _similarities(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -86,3 +91,33 @@ def _similarities(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     common = pairs.join(ratings, "user_id").join(answers, ["guest_id", "item_id"])
     sums = common.groupBy("guest_id", "user_id").agg(*moments("guest_rating", "rating"))
     return defined_similarities(sums)
+
+
+def _search_in_shares(
+    answers: DataFrame, ratings: DataFrame, audiences: DataFrame, good_enough: float
+) -> Iterator[DataFrame]:
+    """The guests' best neighbors in one share of the users after another, while they need any.
+
+    A share is sized to cost about as much as one more pass over the ratings, so the fewer guests
+    are left, the larger it gets.
+    """
+    budget = max(ratings.count(), settings.TASK_ROWS.get(ratings.sparkSession))
+    place, end = hash_fraction("user_id"), 0.0
+    while end < 1:
+        answers = materialize(answers)
+        n_meetings = _count_meetings(answers, audiences)
+        if n_meetings is None:
+            return
+        start, end = end, max(end * _MIN_SHARE_GROWTH, end + budget / max(n_meetings, 1))
+        share = ratings.where((place >= start) & (place < end))
+        best = materialize(best_neighbor(pearson_similarity(answers, share, exclude_self=True)))
+        yield best
+        content = best.where(F.col("similarity") >= good_enough)
+        answers = answers.join(content, "guest_id", "left_anti")
+
+
+def _count_meetings(answers: DataFrame, audiences: DataFrame) -> int | None:
+    """About how many rows comparing the guests with all users forms; ``None`` without guests."""
+    items = counts(answers, ["item_id"], "n_guests").join(audiences, "item_id")
+    # The busiest item is its raters' hub, on which nobody is paired.
+    return items.selectExpr("sum(n_guests * n_raters) - max(n_guests * n_raters)").first()[0]

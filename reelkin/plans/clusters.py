@@ -97,7 +97,8 @@ def cluster_members(spark: SparkSession, data_dir: str, cluster_id: int | None =
     inputs = Inputs(spark, data_dir)
     users = materialize(centers.assign_users(inputs.ratings(), inputs.table("preset_centers")))
     chosen = cluster_stats.largest_cluster(users) if cluster_id is None else cluster_id
-    return rank_all(centers.cluster_members(users, [chosen]), ["cluster_id"], ["distance", "user_id"])
+    members = centers.cluster_members(users, [chosen])
+    return rank_all(members, ["cluster_id"], ["distance", "user_id"])
 
 
 def clustering_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +148,7 @@ def cluster_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     after = counted_ratings(before.unionByName(delivered))
 
     def clusters(ratings: DataFrame, name: str) -> DataFrame:
-        return centers.assign_users(ratings, preset).select("user_id", F.col("cluster_id").alias(name))
+        return centers.assign_users(ratings, preset).selectExpr("user_id", f"cluster_id AS {name}")
 
     both = clusters(before, "old_cluster_id").join(
         clusters(after, "new_cluster_id"), "user_id", "right"

@@ -194,7 +194,8 @@ BANDED = f"""{CHAIN},
 
 SHEET_PAIRS = f"""{ENTRIES},
     sheet_pairs AS (
-        SELECT a.sheet_id, a.item_id AS src, b.item_id AS dst, pow(a.rating - b.rating, 2) AS distance
+        SELECT
+            a.sheet_id, a.item_id AS src, b.item_id AS dst, pow(a.rating - b.rating, 2) AS distance
         FROM entries a JOIN entries b ON a.sheet_id = b.sheet_id AND a.item_id > b.item_id
     )"""
 SCORES = f"""{BANDED}, {SHEET_PAIRS},

@@ -69,7 +69,8 @@ CATALOG_COVERAGE = statement(
     select="""
         SELECT item_id, 'not_in_catalog' AS problem, n_raters, NULL AS title
         FROM items ANTI JOIN movies USING (item_id)
-        UNION ALL SELECT item_id, 'unrated', 0, title FROM movies ANTI JOIN items USING (item_id)""",
+        UNION ALL
+        SELECT item_id, 'unrated', 0, title FROM movies ANTI JOIN items USING (item_id)""",
 )
 
 UNSEEN_TITLES = statement(

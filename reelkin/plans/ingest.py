@@ -108,7 +108,7 @@ def merge_rating_delivery(
 def export_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "csv"
 ) -> DataFrame:
-    """Write the ratings of listed movies, with titles, for other tools; return them as read back."""
+    """Export the ratings of listed movies, with titles, and return them as read back."""
     inputs = Inputs(spark, data_dir)
     titled = with_titles(inputs.ratings(), inputs.table("movies"))
     return write_results(titled, f"{output_folder(spark, output_dir)}/ratings", file_format)

@@ -67,7 +67,8 @@ RATING_TABLE = """
         SELECT *, max(rating) OVER (PARTITION BY user_id, item_id) AS best
         FROM ratings WHERE rating BETWEEN 0.5 AND 5
     )
-    SELECT user_id, item_id, best AS rating, max(ts) FILTER (rating = best) AS ts, count(*) AS n_rows
+    SELECT
+        user_id, item_id, best AS rating, max(ts) FILTER (rating = best) AS ts, count(*) AS n_rows
     FROM usable GROUP BY user_id, item_id, best
 """
 

@@ -21,7 +21,7 @@ from reelkin.settings import DEFAULT_SEED
 from reelkin.sources.catalog_files import read_catalog
 from reelkin.sources.models import save_bands, save_cluster_model
 from reelkin.sources.rating_files import CSV, TEXT, RatingFormat, read_ratings
-from reelkin.sources.results import write_results
+from reelkin.sources.results import require_unwritten, write_results
 from reelkin.sources.tables import SCHEMAS, read_table
 from reelkin.workspace import materialize, output_folder
 
@@ -37,12 +37,15 @@ def run_user_based(
     max_iter: int = MAX_ITERATIONS,
     seed: int = DEFAULT_SEED,
     strict: bool = False,
+    include_unrated: bool = False,
 ) -> DataFrame:
     """From files: cluster the users, and recommend to each guest what their best neighbor rated.
 
     Ratings and catalog may be text files or tables of lines. ``output_dir`` receives
-    ``quarantine``, ``model``, ``assignments`` and ``recommendations``.
+    ``quarantine``, ``model``, ``assignments`` and ``recommendations``. With ``include_unrated``, a
+    guest who has a neighbor is offered every unseen movie, at 0 where the neighbor did not rate it.
     """
+    require_unwritten(spark, output_dir, "model", "assignments", "recommendations")
 
     def load_ratings() -> DataFrame:
         log = read_ratings(spark, ratings_path, layout, f"{output_dir}/quarantine/ratings", strict)
@@ -61,7 +64,9 @@ def run_user_based(
         write_results(assignments, f"{output_dir}/assignments", partition_by=["cluster_id"])
 
     def recommend() -> DataFrame:
-        rows = user_based.recommend_user_based(ratings, answers, catalog, model.centers, assignments)
+        rows = user_based.recommend_user_based(
+            ratings, answers, catalog, model.centers, assignments, include_unrated
+        )
         return write_results(rows, f"{output_dir}/recommendations")
 
     recommendations, _ = run_together(spark, [recommend, save_clusters])
@@ -77,21 +82,25 @@ def run_item_based(
     k: int = DEFAULT_K,
     max_iter: int = MAX_ITERATIONS,
     strict: bool = False,
+    require_match: bool = False,
+    exclude_seen: bool = False,
 ) -> DataFrame:
     """From files: band the likeness chain, and recommend to each sheet the items of its best band.
 
     Ratings may be text files or a table of lines. ``output_dir`` receives ``quarantine``,
-    ``chain``, ``bands`` and ``recommendations``.
+    ``chain``, ``bands`` and ``recommendations``. ``require_match`` passes over bands that share no
+    pair with the sheet, and ``exclude_seen`` over movies that the guest has seen.
     """
+    require_unwritten(spark, output_dir, "chain", "bands", "recommendations")
     log = read_ratings(spark, ratings_path, layout, f"{output_dir}/quarantine/ratings", strict)
     sheets = read_table(spark, sheets_path, SCHEMAS["guest_sheets"])
 
-    chain = chain_edges(item_distances(materialize(counted_ratings(log))))
+    chain = chain_edges(item_distances(materialize(counted_ratings(log))).drop("support"))
     banded = assign_bands(chain, fit_distance_bands(chain, k, max_iter))
     banded = write_results(banded, f"{output_dir}/chain")
 
     def recommend() -> DataFrame:
-        offered = item_based.recommend_item_based(sheets, banded)
+        offered = item_based.recommend_item_based(sheets, banded, require_match, exclude_seen)
         rows = offered.select("sheet_id", "item_id", "center", "score")
         return write_results(rows, f"{output_dir}/recommendations")
 

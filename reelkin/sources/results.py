@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin import filesystem
 from reelkin.concurrency import run_together
 from reelkin.sources.tables import FORMAT_OPTIONS, format_of
 from reelkin.workspace import scan
@@ -14,6 +15,13 @@ from reelkin.workspace import scan
 logger = logging.getLogger(__name__)
 
 
+def require_unwritten(spark: SparkSession, folder: str, *names: str) -> None:
+    """Fail now, rather than after hours of work, if any of these results is already there."""
+    for name in names:
+        if filesystem.glob(spark, filesystem.escape_glob(f"{folder}/{name}")):
+            raise FileExistsError(f"{folder}/{name} exists, and results are never overwritten.")
+
+
 def write_results(
     table: DataFrame,
     path: str,

@@ -79,8 +79,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, version: int, since: int) -> DataFrame:
         prefix = f"v{version:08d}-attempt"
-        earlier = (path.rpartition(prefix)[2].partition("-")[0] for path in self._glob(f"{prefix}*"))
-        attempt = max(map(int, earlier), default=0) + 1
+        earlier = (path.rpartition(prefix)[2] for path in self._glob(f"{prefix}*"))
+        attempt = max((int(rest.partition("-")[0]) for rest in earlier), default=0) + 1
         folder = f"{self.path}/{prefix}{attempt}-since{since}"
         fields = StructType.fromDDL(self.schema)
         writer = rows.select(*fields.names).to(fields).write

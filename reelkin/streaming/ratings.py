@@ -14,6 +14,7 @@ from reelkin.sources.rating_store import DistanceStore
 from reelkin.sources.stored_tables import StoredTable
 from reelkin.streaming.histories import Histories
 from reelkin.streaming.live_tables import LiveTable, feed
+from reelkin.workspace import materialize
 
 SECONDS_PER_DAY = 86_400
 
@@ -43,20 +44,39 @@ def keep_rating_table(
 
 
 def keep_item_activity(log: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
-    """Keep each item's number and mean of ratings per UTC day. A resent row counts once."""
-    schema = "item_id long, day_start long, n_ratings long, mean_rating double"
+    """Keep each item's number and mean of ratings per UTC day. A resent row counts once.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
+    the shuffle, and a row is new as long as its first batch is also its last.
+    """
+    schema = "item_id long, day_start long, n_ratings long, stars double, mean_rating double"
     key = ["item_id", "day_start"]
     table = StoredTable(log.sparkSession, f"{folder}/item_activity", schema, key)
-    days = (
+    new_rows = (
         usable_rows(log)
         .dropna(subset="ts")
-        .dropDuplicates()
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*RATING_KEY, "rating", "ts")
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
         .withColumn("day_start", F.col("ts") - F.pmod("ts", SECONDS_PER_DAY))
-        .groupBy(*key)
-        .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+        .selectExpr(*key, "1L AS n_ratings", "rating AS stars")
     )
-    query = feed(days, table.add, f"{folder}/checkpoints/item_activity", interval)
-    return LiveTable(table.read, [query])
+
+    def totals(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(column).alias(column) for column in ("n_ratings", "stars"))
+        return rows.groupBy(*key).agg(*sums).selectExpr("*", "stars / n_ratings AS mean_rating")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        days = totals(batch)
+        if batch_id > 0:
+            days = materialize(days)
+            earlier = table.read(before=batch_id).join(days, key, "left_semi")
+            days = totals(days.unionByName(earlier))
+        table.add(days, batch_id)
+
+    query = feed(new_rows, store, f"{folder}/checkpoints/item_activity", interval)
+    return LiveTable(lambda: table.read().drop("stars"), [query])
 
 
 def keep_user_clusters(

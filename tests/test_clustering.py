@@ -9,6 +9,7 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from reelkin.operators import centers, kmeans, silhouettes, vectors
 from reelkin.plans import clusters
 from reelkin.plans.inputs import Inputs
+from reelkin.settings import MODEL_CELLS
 from reelkin.small_tables import from_rows
 from reelkin.sources.models import load_cluster_model
 from reelkin.sources.tables import SCHEMAS
@@ -78,15 +79,21 @@ def test_a_saved_model_is_complete(spark, odd_dir, tmp_path):
     assert_same_rows(model.item_positions, [(item, n) for n, item in enumerate(items)])
 
 
-def test_cluster_counts_are_scored_by_their_written_centers(spark, odd_dir, tmp_path):
-    scores = clusters.choose_cluster_count(spark, odd_dir, str(tmp_path))
+@pytest.mark.parametrize(
+    "max_k, limits", [(10, {}), (3, {MODEL_CELLS.key: "0"})], ids=["in memory", "in tables"]
+)
+def test_cluster_counts_are_scored_by_their_written_centers(
+    spark, odd_dir, tmp_path, configure, max_k, limits
+):
+    configure(limits)
+    scores = clusters.choose_cluster_count(spark, odd_dir, str(tmp_path), max_k)
 
     users, _ = users_and_presets(odd_dir)
     together = dict.fromkeys(users, 0)
     total_cost = brute_force.cost(users, together, brute_force.means(users, together))
     written = rows_of(spark.read.parquet(f"{tmp_path}/centers"))
     expected = []
-    for k in range(2, 11):
+    for k in range(2, max_k + 1):
         fitted = brute_force.nested(row[1:] for row in written if row[0] == k)
         assigned = brute_force.assign(users, fitted)
         by_cluster = brute_force.silhouettes(users, assigned)

@@ -28,8 +28,14 @@ CASES = [
     (recommenders.recommend_with_preset_bands, recommenders_sql.PRESET_BAND_RECOMMENDATIONS),
     (recommenders.band_shortlists, recommenders_sql.BAND_SHORTLISTS),
     (recommenders.neighbor_recommendations, recommenders_sql.NEIGHBOR_RECOMMENDATIONS),
-    (recommenders.weighted_neighbor_recommendations, recommenders_sql.WEIGHTED_NEIGHBOR_RECOMMENDATIONS),
-    (recommenders.cluster_favorite_recommendations, recommenders_sql.CLUSTER_FAVORITE_RECOMMENDATIONS),
+    (
+        recommenders.weighted_neighbor_recommendations,
+        recommenders_sql.WEIGHTED_NEIGHBOR_RECOMMENDATIONS,
+    ),
+    (
+        recommenders.cluster_favorite_recommendations,
+        recommenders_sql.CLUSTER_FAVORITE_RECOMMENDATIONS,
+    ),
     (recommenders.similar_item_recommendations, recommenders_sql.SIMILAR_ITEM_RECOMMENDATIONS),
     (recommenders.item_based_predictions, recommenders_sql.ITEM_BASED_PREDICTIONS),
     (recommenders.recommendation_exposure, recommenders_sql.RECOMMENDATION_EXPOSURE),

@@ -7,10 +7,11 @@ import pytest
 from reelkin.operators.neighbors import best_neighbor, pearson_similarity
 from reelkin.operators.user_based import neighbor_recommendations
 from reelkin.plans.neighbors import approx_user_neighbors
+from reelkin.settings import TASK_ROWS
 from reelkin.small_tables import from_rows
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
-from tests.datasets import ANSWERS, RATINGS, read_rows
+from tests.datasets import ANSWERS, RATINGS, read_rows, write_tables
 
 
 def tables(spark, guests, users):
@@ -78,5 +79,12 @@ def test_every_odd_user_gets_a_nearly_best_neighbor(spark, odd_dir, tight_limits
     assert_nearly_best(spark, odd_dir)
 
 
+def test_users_without_a_close_match_meet_everyone(spark, tmp_path, configure):
+    configure({TASK_ROWS.key: "1"})
+    chance = random.Random(6)
+    ratings = [(user, item, chance.randint(1, 5), 0) for user in range(40) for item in range(6)]
+    assert_nearly_best(spark, write_tables(tmp_path, ratings=ratings))
+
+
 def test_no_ratings_no_neighbors(spark, unrated_dir):
     assert approx_user_neighbors(spark, unrated_dir).isEmpty()

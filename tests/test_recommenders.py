@@ -73,3 +73,13 @@ def test_a_strict_run_stops_before_training(spark, odd_dir, tmp_path):
     with pytest.raises(MalformedLineError):
         recommenders.run_item_based(spark, *paths, str(tmp_path), strict=True)
     assert [path.name for path in tmp_path.iterdir()] == ["quarantine"]
+
+
+@pytest.mark.parametrize(
+    "job", [recommenders.user_based_recommender, recommenders.item_based_recommender]
+)
+def test_earlier_results_stop_a_run_before_any_work(spark, odd_dir, tmp_path, job):
+    (tmp_path / "recommendations").mkdir()
+    with pytest.raises(FileExistsError):
+        job(spark, odd_dir, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["recommendations"]

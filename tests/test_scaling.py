@@ -99,6 +99,12 @@ def test_plans_have_no_nested_loops_and_no_python(spark, odd_dir, plan_of, job):
     assert not re.search("CartesianProduct|NestedLoop|Python|Arrow", plan_of(job(spark, odd_dir)))
 
 
+def test_pairs_of_guests_and_users_are_never_shuffled(spark, small_dir, plan_of):
+    plan = plan_of(neighbors.pearson_similarity(spark, small_dir))
+    assert "hashpartitioning(user_id" in plan
+    assert not re.search(r"hashpartitioning\([^)]*(guest_id|hub_id)", plan)
+
+
 def test_selections_reach_the_scan(spark, small_dir, plan_of):
     ratings = Inputs(spark, small_dir).ratings()
     assert "EqualTo(item_id,5)" in plan_of(ratings_of_item(ratings, 5))

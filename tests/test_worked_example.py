@@ -95,6 +95,12 @@ def test_a_neighbor_with_nothing_new_recommends_nothing(ratings, answers, catalo
     assert_same_rows(unseen, [(101, 3, "D"), (102, 3, "D")])
 
 
+def test_movies_that_the_neighbor_did_not_rate_can_be_included(ratings, answers, catalog, centers):
+    offered = recommend_user_based(ratings, answers, catalog, centers, include_unrated=True)
+    expected = [(101, 1, "D", 2.0), (102, 2, "D", 0.0)]
+    assert_same_rows(offered.select("guest_id", "user_id", "title", "rating"), expected)
+
+
 def test_item_distances(ratings, pairs):
     well_supported = [(1, 0, 5.0, 3), (2, 1, 13.0, 3), (3, 1, 8.0, 3)]
     assert_same_rows(pairs, [*well_supported, (2, 0, 20.0, 2), (3, 0, 25.0, 2), (3, 2, 1.0, 2)])
@@ -118,7 +124,11 @@ def test_another_start_leaves_edges_unused(pairs):
 def test_the_seed_counts_twice_in_its_band(banded):
     assert_same_rows(
         bands.band_costs(banded),
-        [(0, 3.0, 4, 1.0, 5.0, 16.0), (1, 10.5, 4, 8.0, 13.0, 25.0), (2, 23.0, 5, 20.0, 25.0, 30.0)],
+        [
+            (0, 3.0, 4, 1.0, 5.0, 16.0),
+            (1, 10.5, 4, 8.0, 13.0, 25.0),
+            (2, 23.0, 5, 20.0, 25.0, 30.0),
+        ],
     )
 
 
@@ -137,3 +147,9 @@ def test_band_scores_and_shortlists(sheets, banded):
 def test_a_sheet_without_a_match_can_be_left_out(sheets, banded):
     offered = recommend_item_based(sheets, banded, require_match=True)
     assert_same_rows(offered.select("sheet_id", "item_id"), [(101, 1), (101, 2), (101, 3)])
+
+
+def test_seen_items_can_be_left_out_of_the_best_band(sheets, banded):
+    offered = recommend_item_based(sheets, banded, exclude_seen=True)
+    expected = [(101, 3), (103, 1), (103, 2), (103, 3)]
+    assert_same_rows(offered.select("sheet_id", "item_id"), expected)
