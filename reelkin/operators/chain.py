@@ -27,7 +27,8 @@ from reelkin.operators.joins import fits_broadcast
 from reelkin.small_tables import from_rows
 from reelkin.workspace import materialize
 
-_CHAIN_SCHEMA = "src long, dst long, is_seed boolean, distance double"
+CHAIN_SCHEMA = "src long, dst long, is_seed boolean, distance double"
+
 _EDGE = [*PAIR_KEY, "distance"]
 _PAIR_ORDER = ["distance", "dst", "src"]
 _IS_FOLLOWED = "(src_reached OR dst_reached)"
@@ -48,7 +49,7 @@ def chain_edges(pairs: DataFrame, start: int | None = None) -> DataFrame:
         followed = materialize(pairs.join(unused, PAIR_KEY, "left_anti"))
     edges = both_directions(followed).selectExpr(*PAIR_KEY, "false AS is_seed", "distance")
     seeds = [(seed.src, seed.dst, True, seed.distance)] if seed else []
-    return edges.unionByName(from_rows(pairs.sparkSession, seeds, _CHAIN_SCHEMA))
+    return edges.unionByName(from_rows(pairs.sparkSession, seeds, CHAIN_SCHEMA))
 
 
 def edges_outside_chain(pairs: DataFrame, start: int | None = None) -> DataFrame:
@@ -96,16 +97,15 @@ def _unused_pairs(pairs: DataFrame, seed: Row | None) -> tuple[DataFrame, int]:
     follow paths of any length within each range of the order: at worst about one pass per range.
     """
     limits = _raise_limits(edges_of_item(pairs, seed.dst if seed else None, either_end=True))
-    limits = _raise_limits(_flag(pairs, limits).where("src_reached != dst_reached"), limits)
     flagged = _flag(pairs, limits)
     while True:
-        flagged = materialize(flagged.where("NOT (src_reached AND dst_reached)"))
+        limits = _raise_limits(flagged.where("src_reached != dst_reached"), limits)
+        flagged = materialize(_flag(pairs, limits).where("NOT (src_reached AND dst_reached)"))
         n_open, can_advance = _outlook(flagged)
         if not can_advance:
             break
         n_ranges = math.ceil(n_open / settings.TASK_ROWS.get(pairs.sparkSession))
-        limits = _raise_limits(_descend(flagged, n_ranges), limits)
-        flagged = _flag(flagged, limits)
+        pairs = flagged = materialize(_descend(flagged, n_ranges))
         if n_ranges == 1:
             break
     return flagged.where(f"NOT {_IS_FOLLOWED}").select(*_EDGE), n_open
@@ -140,21 +140,22 @@ def _outlook(flagged: DataFrame) -> tuple[int, bool]:
 
 
 def _descend(flagged: DataFrame, n_ranges: int) -> DataFrame:
-    """The pairs that raise a limit, found by going down each range of the order in its own task."""
-
-    def raising_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entered = set()
-        for batch in batches:
-            names = ("src", "dst", "src_reached", "dst_reached")
-            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in names)
-            raising = []
-            for row, (src, dst, src_reached, dst_reached) in enumerate(zip(*columns)):
-                from_src, from_dst = src_reached or src in entered, dst_reached or dst in entered
-                if from_src != from_dst:
-                    entered.add(dst if from_src else src)
-                    raising.append(row)
-            yield batch.take(pa.array(raising, pa.int64()))
-
+    """Complete the flags within each range of the order, by going down it in a task of its own."""
     descending = [F.desc(column) for column in _PAIR_ORDER]
     ranges = flagged.repartitionByRange(n_ranges, *descending).sortWithinPartitions(*descending)
-    return ranges.mapInArrow(raising_pairs, flagged.schema)
+    return ranges.mapInArrow(_pass_flags_down, flagged.schema)
+
+
+def _pass_flags_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A followed pair enters both its items, from which all their lower pairs are reached."""
+    entered = set()
+    for batch in batches:
+        src_flags, dst_flags = [], []
+        columns = batch.select([*PAIR_KEY, "src_reached", "dst_reached"]).to_pydict().values()
+        for src, dst, src_reached, dst_reached in zip(*columns):
+            src_flags.append(src_reached or src in entered)
+            dst_flags.append(dst_reached or dst in entered)
+            if src_flags[-1] or dst_flags[-1]:
+                entered.update((src, dst))
+        flags = (pa.array(end, pa.bool_()) for end in (src_flags, dst_flags))
+        yield pa.record_batch([*batch.select(_EDGE).columns, *flags], names=batch.schema.names)

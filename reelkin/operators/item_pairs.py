@@ -12,17 +12,12 @@ from pyspark.sql import functions as F
 from reelkin.functions.correlation import is_defined, moments, pearson
 from reelkin.functions.distance import squared_diff
 from reelkin.functions.hashing import every_bucket, hash_bucket
-from reelkin.operators.joins import slice_counts, spread, tiled_join
-from reelkin.operators.ratings import (
-    RATING_KEY,
-    distinct_users,
-    item_audiences,
-    ratings_of_item,
-    ratings_of_users,
-)
+from reelkin.operators.joins import probe_join, slice_counts, spread, tiled_join
+from reelkin.operators.ratings import RATING_KEY, distinct_users, item_audiences, ratings_of_item
 from reelkin.workspace import materialize
 
 PAIR_KEY = ["src", "dst"]
+PAIR_SCHEMA = "src long, dst long, distance double, support long"
 
 # A smaller change of a distance is rounding noise from terms that cancel.
 _NEGLIGIBLE = 1e-12
@@ -123,39 +118,41 @@ def frequent_pair_distances(ratings: DataFrame, min_share: float) -> DataFrame:
     return pairs.where(F.col("support") / n_users >= min_share)
 
 
-def changed_distances(pairs: DataFrame, ratings: DataFrame, changes: DataFrame) -> DataFrame:
-    """The item pairs that differ once ``changes`` are upserted into ``ratings``.
+def changed_histories(ratings: DataFrame, delivered: DataFrame) -> DataFrame:
+    """All ratings of the users whom a delivery names, as ``old`` and ``new``, and if ``changed``.
 
-    ``pairs`` are the distances of ``ratings``, and come back as ``old_distance`` and
-    ``old_support`` beside the new values. Only terms that involve a changed rating are formed.
+    The higher rating stands. ``old`` is null for an item that the user had not rated.
     """
-    old = pairs.withColumnsRenamed({"distance": "old_distance", "support": "old_support"})
-    distance = F.greatest(F.zeroifnull("old_distance") + F.col("added_distance"), F.lit(0.0))
+    delivered = materialize(delivered)
+    before = ratings.join(delivered, "user_id", "left_semi").withColumn("old", F.col("rating"))
     return (
-        _pair_increments(ratings, changes)
-        .where((F.col("added_support") > 0) | (F.abs("added_distance") > _NEGLIGIBLE))
-        .join(old.hint("merge"), PAIR_KEY, "left")
-        .select(
-            *PAIR_KEY,
-            "old_distance",
-            "old_support",
-            distance.alias("distance"),
-            (F.zeroifnull("old_support") + F.col("added_support")).alias("support"),
-        )
+        before.unionByName(delivered, allowMissingColumns=True)
+        .groupBy(*RATING_KEY)
+        .agg(F.max("old").alias("old"), F.max("rating").alias("new"))
+        .selectExpr("*", "old IS DISTINCT FROM new AS changed")
     )
 
 
-def _pair_increments(ratings: DataFrame, changes: DataFrame) -> DataFrame:
-    """What each pair gains: its new terms, less the terms that they replace."""
-    before = ratings_of_users(ratings, changes).withColumnRenamed("rating", "old")
-    histories = materialize(
-        before.join(changes, RATING_KEY, "full").select(
-            *RATING_KEY,
-            "old",
-            F.coalesce("rating", "old").alias("new"),
-            F.isnotnull("rating").alias("changed"),
-        )
+def changed_distances(pairs: DataFrame, histories: DataFrame) -> DataFrame:
+    """The item pairs that the ``changed_histories`` alter.
+
+    ``pairs`` are the distances before, and come back as ``old_distance`` and ``old_support`` beside
+    the new values. Only terms that involve a changed rating are formed.
+    """
+    increments = _pair_increments(histories).where(
+        f"added_support > 0 OR abs(added_distance) > {_NEGLIGIBLE}"
+    )
+    return probe_join(increments, pairs, PAIR_KEY).selectExpr(
+        *PAIR_KEY,
+        "distance AS old_distance",
+        "support AS old_support",
+        "greatest(zeroifnull(distance) + added_distance, 0) AS distance",
+        "zeroifnull(support) + added_support AS support",
     )
+
+
+def _pair_increments(histories: DataFrame) -> DataFrame:
+    """What each pair gains: its new terms, less the terms that they replace."""
     others = histories.withColumnsRenamed(
         {column: f"other_{column}" for column in histories.columns if column != "user_id"}
     )

@@ -100,3 +100,13 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
     in_place = rows.join(hot, is_hot, "left_semi").join(hot_matches, on, "left")
     shuffled = rows.join(hot, is_hot, "left_anti").join(table.hint("merge"), on, "left")
     return in_place.unionByName(shuffled)
+
+
+def probe_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join to a far larger table, both with one row per key.
+
+    Spark cannot broadcast the left side of a left join, but it can broadcast its keys as a filter.
+    While they are few, the table is thus only scanned, and just its matching rows are shuffled.
+    """
+    rows, on = materialize(rows), list(on)
+    return rows.join(table.join(rows, on, "left_semi").hint("merge"), on, "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.stars import NOT_SEEN, is_rating, is_seen
-from reelkin.operators.joins import lookup_join
+from reelkin.operators.joins import lookup_join, probe_join
 
 RATING_KEY = ["user_id", "item_id"]
 
@@ -49,21 +49,17 @@ def observed_ratings(cells: DataFrame) -> DataFrame:
 
 
 def rating_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The delivered ratings that are new or higher than the stored ones."""
-    before = stored.withColumnRenamed("rating", "old_rating")
-    compared = delivered.join(before.hint("merge"), RATING_KEY, "left")
-    is_change = F.col("old_rating").isNull() | (F.col("rating") > F.col("old_rating"))
-    return compared.where(is_change).drop("old_rating")
-
-
-def merge_ratings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The higher ``rating`` of both tables, with ``old_rating`` and the ``action`` taken."""
-    old, new = F.col("old_rating"), F.col("rating")
-    both = stored.withColumnRenamed("rating", "old_rating").join(delivered, RATING_KEY, "full")
-    action = F.when(old.isNull(), "inserted").when(new > old, "updated").otherwise("kept")
-    return both.select(
-        *RATING_KEY, F.greatest(old, new).alias("rating"), old, action.alias("action")
-    )
+    """The delivered ratings that are new or higher than the stored ones, with ``old_rating``."""
+    compared = probe_join(delivered, stored.withColumnRenamed("rating", "old_rating"), RATING_KEY)
+    return compared.where("old_rating IS NULL OR rating > old_rating")
+
+
+def merge_ratings(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """All ratings after the ``rating_changes``, with ``old_rating`` and the ``action`` taken."""
+    changed = changes.selectExpr("*", "if(old_rating IS NULL, 'inserted', 'updated') AS action")
+    untouched = stored.join(changes, RATING_KEY, "left_anti")
+    kept = untouched.selectExpr("*", "rating AS old_rating", "'kept' AS action")
+    return changed.unionByName(kept)
 
 
 def counts(table: DataFrame, by: Sequence[str], name: str) -> DataFrame:

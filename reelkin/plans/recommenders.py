@@ -95,7 +95,7 @@ def run_item_based(
     log = read_ratings(spark, ratings_path, layout, f"{output_dir}/quarantine/ratings", strict)
     sheets = read_table(spark, sheets_path, SCHEMAS["guest_sheets"])
 
-    chain = chain_edges(item_distances(materialize(counted_ratings(log))).drop("support"))
+    chain = chain_edges(item_distances(materialize(counted_ratings(log))))
     banded = assign_bands(chain, fit_distance_bands(chain, k, max_iter))
     banded = write_results(banded, f"{output_dir}/chain")
 
@@ -187,8 +187,9 @@ def cluster_favorite_recommendations(
 
 def similar_item_recommendations(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """Recommend to every stored user unseen items that lie close to those they rated."""
-    ratings = materialize(Inputs(spark, data_dir).ratings())
-    return item_based.similar_item_recommendations(ratings, item_distances(ratings), top_n=top_n)
+    inputs = Inputs(spark, data_dir)
+    ratings = materialize(inputs.ratings())
+    return item_based.similar_item_recommendations(ratings, inputs.item_pairs(ratings), top_n=top_n)
 
 
 def item_based_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +197,7 @@ def item_based_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     ratings = materialize(inputs.ratings())
     requests = inputs.table("lookup_pairs")
-    return item_based.predict_from_items(requests, ratings, item_distances(ratings))
+    return item_based.predict_from_items(requests, ratings, inputs.item_pairs(ratings))
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,14 @@ class RatingFormat:
     separator: str
     header: str | None = None
 
-    def fields(self, line: Column) -> Column:
-        """The fields of a line, empty ones included."""
-        return F.split(line, re.escape(self.separator))
+    def fields(self, line: Column) -> list[Column]:
+        """The four fields of a well-formed line.
+
+        Spark cuts a field out anew for each filter on it, so this does without a costly ``split``.
+        """
+        starts = [F.substring_index(line, self.separator, n) for n in (1, 2, 3)]
+        rest = F.substr(line, F.length(starts[-1]) + len(self.separator) + 1)
+        return [*(F.substring_index(start, self.separator, -1) for start in starts), rest]
 
     def is_well_formed(self, line: Column) -> Column:
         """Whether a line holds a rating."""
@@ -42,7 +47,7 @@ class RatingFormat:
         is_fine = self.is_well_formed(line)
         if self.header is not None:
             is_fine |= line == self.header
-        fields = self.fields(line)
+        fields = F.split(line, re.escape(self.separator))
         has_shape = (F.size(fields) == 4) & (F.get(fields, 3) != "")
         return F.when(is_fine, None).when(has_shape, BAD_NUMBER).otherwise(BAD_SHAPE)
 
@@ -58,7 +63,7 @@ def parse_rating_lines(lines: DataFrame, layout: RatingFormat) -> DataFrame:
     ``ts`` is null unless the time is an integer. Repeats and off-scale ratings stay.
     """
     line = F.col("line")
-    user, item, rating, time = (F.get(layout.fields(line), n) for n in range(4))
+    user, item, rating, time = layout.fields(line)
     return lines.where(layout.is_well_formed(line)).select(
         "line_id",
         user.try_cast("long").alias("user_id"),

@@ -2,8 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.operators.item_pairs import PAIR_KEY, changed_distances, item_distances
-from reelkin.operators.ratings import RATING_KEY, rating_changes
+from reelkin.operators.item_pairs import (
+    PAIR_KEY,
+    PAIR_SCHEMA,
+    changed_distances,
+    changed_histories,
+    item_distances,
+)
+from reelkin.operators.ratings import RATING_KEY
 from reelkin.sources.stored_tables import StoredTable
 from reelkin.workspace import materialize
 
@@ -23,8 +29,7 @@ class DistanceStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = "src long, dst long, distance double, support long"
-        self.distances = StoredTable(spark, f"{folder}/item_distances", schema, PAIR_KEY)
+        self.distances = StoredTable(spark, f"{folder}/item_distances", PAIR_SCHEMA, PAIR_KEY)
         self.ratings = rating_table(spark, folder)
 
     def next_version(self) -> int:
@@ -42,8 +47,8 @@ class DistanceStore:
         """Upsert ratings that are new or higher; return the ``changed_distances``."""
         version = self.next_version() if version is None else version
         stored, pairs = self.ratings.read(before=version), self.distances.read(before=version)
-        changes = materialize(rating_changes(stored, delivered))
-        changed = materialize(changed_distances(pairs, stored, changes))
+        histories = materialize(changed_histories(stored, delivered))
+        changed = materialize(changed_distances(pairs, histories))
         self.distances.add(changed, version)
-        self.ratings.add(changes, version)
+        self.ratings.add(histories.where("changed").withColumnRenamed("new", "rating"), version)
         return changed

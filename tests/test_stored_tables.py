@@ -5,14 +5,16 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from reelkin.plans import ingest, ingest_sql, item_graph
+from reelkin.cli import run_job
+from reelkin.plans import bands, bands_sql, ingest, ingest_sql, item_graph
+from reelkin.plans.inputs import PREPARED, Inputs
 from reelkin.small_tables import from_rows
 from reelkin.sources import stored_tables
 from reelkin.sources.rating_store import DistanceStore, rating_table
 from reelkin.sources.stored_tables import WRITES_PER_MERGE, StoredTable
 from tests import brute_force
-from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.datasets import RATINGS, read_rows, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.datasets import RATINGS, odd_tables, read_rows, write_file, write_tables
 
 SCHEMA = "id long, value long"
 
@@ -115,3 +117,15 @@ def test_distances_whose_ratings_were_never_stored_are_superseded(spark, tmp_pat
 
     store.apply(from_rows(spark, second, RATINGS))
     assert_same_rows(store.distances.read().drop("support"), distances_of(first + second))
+
+
+def test_jobs_read_prepared_tables_instead_of_the_log(spark, odd_dir, tmp_path):
+    data_dir = write_tables(tmp_path, **odd_tables())
+    for job in ("build_rating_table", "item_distances", "likeness_chain"):
+        run_job(spark, job, data_dir, f"{data_dir}/{PREPARED}")
+        write_file(f"{data_dir}/ratings.parquet", "ratings", [])
+
+    inputs = Inputs(spark, data_dir)
+    assert f"/{PREPARED}/item_distances/" in inputs.item_pairs().inputFiles()[0]
+    assert f"/{PREPARED}/chain/" in inputs.chain().inputFiles()[0]
+    assert_matches_sql(bands.band_summary(spark, data_dir), bands_sql.BAND_SUMMARY, odd_dir)
