@@ -9,7 +9,7 @@ number of ratings. The size of the data decides how:
 * Beyond that, an iteration is one join and one aggregate per side.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +32,8 @@ from reelkin.workspace import materialize
 _MAX_BLOCKS = 512
 _BLOCK_ROWS = 50_000
 
+_TASTE = "taste array<double>"
+
 
 class Problem(NamedTuple):
     """The length of the vectors and the weight of the penalty."""
@@ -79,22 +81,13 @@ def _solve_by_passes(
     for _ in range(max_iter):
         equations = users.add_up(_item_equations, list(zip(items, penalties)), shapes)
         items = [_solve_equations(sums, *problem) for sums, problem in zip(equations, problems)]
-    return [_as_tables(users, *model) for model in zip(items, penalties)]
-
-
-def _as_tables(users: UserVectors, items: np.ndarray, regularization: float) -> Solution:
-    """The items' vectors, and the users' vectors that fit them."""
-    shared = users.ratings.sparkSession.sparkContext.broadcast(items)
-
-    def fit_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tastes = _as_lists(_user_vectors(Block.of(batch), shared.value, regularization))
-            yield pa.record_batch({"user_id": batch["user_id"], "taste": tastes})
-
-    return Solution(
-        users.table.mapInArrow(fit_users, "user_id long, taste array<double>"),
-        users.by_item(np.arange(users.index.size), [_as_lists(items)], "taste array<double>"),
-    )
+    return [
+        Solution(
+            users.by_user(_user_tastes, (vectors, penalty), _TASTE),
+            users.by_item(np.arange(n_items), [_as_lists(vectors)], _TASTE),
+        )
+        for vectors, penalty in zip(items, penalties)
+    ]
 
 
 def _equation_terms(size: int) -> list[tuple[int, int]]:
@@ -126,6 +119,10 @@ def _user_vectors(block: Block, items: np.ndarray, regularization: float) -> np.
     return _solve_equations(sums, len(items), regularization)
 
 
+def _user_tastes(block: Block, items: np.ndarray, regularization: float) -> dict[str, pa.Array]:
+    return {"taste": _as_lists(_user_vectors(block, items, regularization))}
+
+
 def _item_equations(block: Block, items: np.ndarray, regularization: float) -> np.ndarray:
     users = _user_vectors(block, items, regularization)
     return _equations(block.items, items.shape[1], users.take(block.users, axis=1), block.stars)

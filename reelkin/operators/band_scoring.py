@@ -8,6 +8,7 @@ the squared gaps of its edges, and the lowest score wins.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelkin import settings
 from reelkin.functions.distance import squared_diff
 from reelkin.functions.stars import is_answer
 from reelkin.operators.bands import BAND, BAND_SCHEMA, collect_bands
@@ -30,17 +31,23 @@ def band_matches(sheets: DataFrame, banded: DataFrame) -> DataFrame:
     """Each sheet's matching edges ``src > dst``, with ``sheet_distance`` and ``squared_gap``.
 
     A sheet's own pairs are never formed. Each of its entries meets the edges that leave that item,
-    and looks up their other end in the sheet.
+    and looks up their other end: in its own copy of the sheet while sheets are short, else by join.
     """
     longest = sheets.agg(F.max(F.size("stars"))).first()[0] or 0
     edges = banded.where(f"{longest} > src AND src > dst AND dst >= 0")
+    src_rating, dst_rating = F.col("src_rating"), F.col("dst_rating")
     entries = (
         spread(sheets, "sheet_id")
         .select("sheet_id", "stars", F.posexplode("stars").alias("src", "src_rating"))
         .withColumn("src", F.col("src").cast("long"))
+        .where(is_answer(src_rating))
     )
-    src_rating, dst_rating = F.col("src_rating"), F.get("stars", F.col("dst").cast("int"))
-    met = fan_out_join(entries.where(is_answer(src_rating)), edges, ["src"], "sheet_id", "dst")
+    met = fan_out_join(entries, edges, ["src"], "sheet_id", "dst")
+    if longest <= settings.JOIN_TILE_ROWS.get(sheets.sparkSession):
+        met = met.withColumn("dst_rating", F.get("stars", F.col("dst").cast("int")))
+    else:
+        other_ends = positional_ratings(sheets).toDF("sheet_id", "dst", "dst_rating")
+        met = met.drop("stars").join(other_ends.hint("merge"), ["sheet_id", "dst"])
     sheet_distance = squared_diff(src_rating, dst_rating)
     return met.where(is_answer(dst_rating)).select(
         "sheet_id",

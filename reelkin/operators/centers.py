@@ -116,6 +116,14 @@ def assign_users(
     )
 
 
+def reassigned_users(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The users of ``before`` to whom ``after`` gives neither that cluster nor one just as near."""
+    after = after.selectExpr("user_id AS id", "cluster_id AS new_id", "distance AS new_distance")
+    is_tie = f"abs(distance * distance - new_distance * new_distance) <= {2 * RESOLUTION}"
+    stays = F.expr(f"user_id = id AND (cluster_id = new_id OR {is_tie})")
+    return before.join(after, stays, "left_anti")
+
+
 def predict_clusters(
     guests: DataFrame, answers: DataFrame, centers: DataFrame | Centers
 ) -> DataFrame:

@@ -17,12 +17,17 @@ from reelkin.functions.hashing import hash_bucket
 from reelkin.functions.stars import MAX_STARS
 from reelkin.operators.centers import CENTER_COLUMNS, MAX_CENTERS, Centers, assign_users
 from reelkin.operators.cluster_stats import cluster_means, total_cost
-from reelkin.operators.lloyd import Clustering, center_matrix, refine_in_memory, refine_in_tables
+from reelkin.operators.lloyd import (
+    Clustering,
+    assign_in_memory,
+    center_matrix,
+    refine_in_memory,
+    refine_in_tables,
+)
 from reelkin.operators.passes import UserVectors
 from reelkin.operators.ratings import distinct_users
-from reelkin.operators.vectors import ml_vectors, sparse_vectors
 from reelkin.settings import DEFAULT_SEED
-from reelkin.workspace import materialize
+from reelkin.workspace import materialize, materialize_all
 
 DEFAULT_K = 10
 MAX_ITERATIONS = 40
@@ -48,13 +53,16 @@ def fit_user_clusters(
 ) -> tuple[ClusterModel, DataFrame]:
     """Fit at most ``k`` centers; return the model and the users' assignments under it."""
     _check(k, max_iter)
-    users = UserVectors.of(materialize(ratings))
+    users = UserVectors.of(ratings)
     if k > 1 and users.has_room_for(k):
-        fit = _fit_by_mllib(sparse_vectors(users.ratings, users.index), k, max_iter, seed)
-        centers = materialize(_center_table(fit.centers, users, cluster_id=np.arange(k)))
+        matrix = _fit_by_mllib(users, k, max_iter, seed).centers
+        centers = _center_table(matrix, users, cluster_id=np.arange(k))
+        assignments = assign_in_memory(users, matrix)
     else:
-        centers = _fit_in_tables(users.ratings, k, max_iter, seed)
-    assignments = materialize(assign_users(users.ratings, centers).drop("n_items"))
+        ratings = materialize(ratings)
+        centers = _fit_in_tables(ratings, k, max_iter, seed)
+        assignments = assign_users(ratings, centers).drop("n_items")
+    centers, assignments = materialize_all(centers, assignments)
     return ClusterModel(centers, users.index.table, k, total_cost(assignments)), assignments
 
 
@@ -78,7 +86,7 @@ def fit_cluster_counts(
         fits = zip(ks, run_together(ratings.sparkSession, jobs))
         return reduce(DataFrame.union, (fit.selectExpr(f"{k} AS k", "*") for k, fit in fits))
 
-    largest = _fit_by_mllib(users.table, max_k, max_iter, seed)
+    largest = _fit_by_mllib(users, max_k, max_iter, seed)
     by_size = largest.centers[np.argsort(-largest.sizes, kind="stable")]
     smaller = refine_in_memory(users, [by_size[:k] for k in ks[:-1]], max_iter, min_gain)
     models = [fit.centers for fit in [*smaller, largest]]
@@ -116,9 +124,8 @@ def _check(k: int, max_iter: int) -> None:
         raise ValueError(f"k must be from 1 to {MAX_CENTERS}, and max_iter at least 1.")
 
 
-def _fit_by_mllib(vectors: DataFrame, k: int, max_iter: int, seed: int) -> Clustering:
-    estimator = KMeans(k=k, maxIter=max_iter, seed=seed, distanceMeasure=MEASURE)
-    model = estimator.fit(ml_vectors(vectors))
+def _fit_by_mllib(users: UserVectors, k: int, max_iter: int, seed: int) -> Clustering:
+    model = KMeans(k=k, maxIter=max_iter, seed=seed, distanceMeasure=MEASURE).fit(users.table)
     # MLlib multiplies by 1 / n, which can lift a mean of fives a hair above five.
     centers = np.minimum(model.clusterCenters(), MAX_STARS)
     return Clustering(centers, np.array(model.summary.clusterSizes[: len(centers)]))

@@ -55,6 +55,16 @@ def nearest_centers(block: Block, centers: np.ndarray) -> tuple[np.ndarray, np.n
     return len(centers) - 1 - squared[::-1].argmin(axis=0), squared.min(axis=0)
 
 
+def assign_in_memory(users: UserVectors, centers: np.ndarray) -> DataFrame:
+    """Each user's ``distance`` to the nearest center, whose row is their ``cluster_id``."""
+    return users.by_user(_assignments, (centers,), "cluster_id long, distance double")
+
+
+def _assignments(block: Block, centers: np.ndarray) -> dict[str, np.ndarray]:
+    nearest, squared = nearest_centers(block, centers)
+    return {"cluster_id": nearest, "distance": np.sqrt(squared)}
+
+
 def gather_members(users: UserVectors, models: Sequence[np.ndarray]) -> list[Members]:
     """The ``Members`` of several matrices of centers, from one pass."""
     shapes = [(len(centers), 3 + users.index.size) for centers in models]

@@ -13,13 +13,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelkin import settings
 from reelkin.operators.joins import spread
 from reelkin.operators.ranking import Numbered
-from reelkin.operators.vectors import item_positions, sparse_vectors
+from reelkin.operators.vectors import item_positions, ml_vectors, sparse_vectors
 from reelkin.small_tables import from_columns
-from reelkin.workspace import materialize
 
 # A task's sums travel in pieces of this many numbers, so that many tasks can share in adding them.
 _PIECE_CELLS = 4_096
@@ -39,10 +39,10 @@ class Block(NamedTuple):
 
     @classmethod
     def of(cls, batch: pa.RecordBatch) -> "Block":
-        """Unpack a batch of ``sparse_vectors``."""
+        """Unpack a batch with the ``indices`` and ``values`` of one vector per row."""
         users = np.repeat(np.arange(batch.num_rows), batch["indices"].value_lengths().to_numpy())
         items = batch["indices"].flatten().to_numpy().astype(np.intp)
-        return cls(batch.num_rows, users, items, batch["stars"].flatten().to_numpy())
+        return cls(batch.num_rows, users, items, batch["values"].flatten().to_numpy())
 
     def per_user(self, values: np.ndarray) -> np.ndarray:
         """Each user's sum of one value per rating."""
@@ -73,8 +73,8 @@ class UserVectors:
 
     @cached_property
     def table(self) -> DataFrame:
-        """The users' ``sparse_vectors``."""
-        return materialize(sparse_vectors(self.ratings, self.index))
+        """Each ``user_id`` with their sparse ``features``, as ``pyspark.ml`` takes them."""
+        return ml_vectors(sparse_vectors(self.ratings, self.index))
 
     def has_room_for(self, numbers_per_item: int) -> bool:
         """Whether a model of that many numbers per item fits in memory."""
@@ -87,6 +87,17 @@ class UserVectors:
         named = cells.join(self.index.table, "item_idx").select("item_id", *cells.columns[1:])
         return named.coalesce(1)
 
+    def by_user(self, columns_of: Callable[..., dict], model: Model, schema: str) -> DataFrame:
+        """Each ``user_id`` with the columns that ``columns_of(block, *model)`` gives by name."""
+        shared = self.ratings.sparkSession.sparkContext.broadcast(model)
+
+        def add_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                columns = columns_of(Block.of(batch), *shared.value)
+                yield pa.record_batch({"user_id": batch["user_id"], **columns})
+
+        return self._as_arrays("user_id").mapInArrow(add_columns, f"user_id long, {schema}")
+
     def add_up(
         self,
         sums_of: Callable[..., np.ndarray],
@@ -105,8 +116,7 @@ class UserVectors:
             starts = range(0, n_cells, _PIECE_CELLS)
             yield _as_batch({start: sums[start : start + _PIECE_CELLS] for start in starts})
 
-        vectors = self.table.select("indices", "stars").coalesce(n_tasks)
-        pieces = vectors.mapInArrow(task_sums, _PIECES)
+        pieces = self._as_arrays().coalesce(n_tasks).mapInArrow(task_sums, _PIECES)
         if not _fits_memory(spark, n_tasks * n_cells):
             pieces = spread(pieces, "start").mapInArrow(_merge_pieces, _PIECES)
         total = np.zeros(n_cells)
@@ -116,6 +126,10 @@ class UserVectors:
         parts = np.split(total, np.cumsum(sizes)[:-1])
         return [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
+    def _as_arrays(self, *keep: str) -> DataFrame:
+        unwrapped = self.table.select(*keep, F.unwrap_udt("features").alias("vector"))
+        return unwrapped.select(*keep, "vector.indices", "vector.values")
+
 
 def _fits_memory(spark: SparkSession, n_cells: int) -> bool:
     return 0 < n_cells <= settings.MODEL_CELLS.get(spark)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin import settings
-from reelkin.operators.guests import unseen_items
 from reelkin.operators.joins import spread
 from reelkin.operators.ranking import top_k
+from reelkin.operators.ratings import observed_ratings
 from reelkin.workspace import materialize
 
 
@@ -17,13 +17,23 @@ def first_unseen(
 
     ``ranked`` holds each group's items with their ``rank``, which is counted anew for each person.
     ``people`` gives each person's group and ``n_seen``. Their items lie within the group's first
-    ``n_seen + top_n`` places, so nobody is paired with the whole ranking.
+    ``n_seen + top_n`` places, so nobody is paired with the whole ranking. Those places are searched
+    in pages of bounded size, of which most people need one.
     """
-    page_size = settings.JOIN_TILE_ROWS.get(people.sparkSession)
-    last = F.col("n_seen") + top_n
-    pages = people.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(page_size))))
-    on_page = F.sequence("first", F.least(F.col("first") + page_size - 1, last))
-    wanted = spread(pages, person, "first").select(person, group, F.explode(on_page).alias("place"))
-    offered = wanted.join(materialize(ranked.withColumnRenamed("rank", "place")), [group, "place"])
-    unseen = unseen_items(offered, ratings.hint("merge"), person)
-    return top_k(unseen, [person], ["place"], top_n).drop("place")
+    size = settings.JOIN_TILE_ROWS.get(people.sparkSession)
+    ranked = materialize(ranked.withColumnRenamed("rank", "place"))
+    people = materialize(people).selectExpr(person, group, f"n_seen + {top_n} AS last_place")
+    page = [*people.columns, "first_place"]
+    seen = (
+        observed_ratings(ratings)
+        .join(people, person)
+        .join(ranked, [group, "item_id"])
+        .where("place <= last_place")
+        .selectExpr(*people.columns, f"place - (place - 1) % {size} AS first_place", "place")
+    )
+    pages = people.selectExpr("*", f"explode(sequence(1, last_place, {size})) AS first_place")
+    marks = spread(seen.unionByName(pages, allowMissingColumns=True), person, "first_place")
+    on_page = f"sequence(first_place, least(first_place + {size - 1}, last_place))"
+    first_free = F.expr(f"slice(array_except({on_page}, collect_list(place)), 1, {top_n}) AS free")
+    free = marks.groupBy(*page).agg(first_free).selectExpr(person, group, "explode(free) AS place")
+    return top_k(free.join(ranked, [group, "place"]), [person], ["place"], top_n).drop("place")

@@ -29,17 +29,16 @@ def save_and_reload_cluster_model(
 ) -> DataFrame:
     """Fit and save the user clusters, load them again, and list the loaded centers.
 
-    Fails unless the loaded model puts every user where the fitted one did.
+    Fails unless the loaded model puts every user where the fitted one did, ties apart.
     """
     path = f"{output_folder(spark, output_dir)}/model"
-    ratings = materialize(Inputs(spark, data_dir).ratings())
+    ratings = Inputs(spark, data_dir).ratings()
     fitted, before = kmeans.fit_user_clusters(ratings, k)
     save_cluster_model(fitted, path)
 
     loaded = load_cluster_model(spark, path)
-    membership = ["user_id", "cluster_id"]
-    after = materialize(centers.assign_users(ratings, loaded.centers).select(*membership))
-    if n_moved := before.join(after, membership, "left_anti").count():
+    after = materialize(centers.assign_users(ratings, loaded.centers))
+    if n_moved := centers.reassigned_users(before, after).count():
         raise RuntimeError(f"The model loaded from {path} assigns {n_moved} users differently.")
     sizes = loaded.centers.join(cluster_stats.cluster_sizes(after), "cluster_id", "left")
     return sizes.fillna(0, ["n_users"]).withColumn("measure", F.lit(loaded.measure))

@@ -41,6 +41,9 @@ SCORE_TILE_ROWS = Setting("spark.reelkin.scoreTileRows", 4_096)
 # Rows that one task is given of work that is sequential or held in memory.
 TASK_ROWS = Setting("spark.reelkin.taskRows", 250_000)
 
+# Most files in one batch of a stream, so that a backlog is worked off in resumable steps.
+BATCH_FILES = Setting("spark.reelkin.batchFiles", 10_000)
+
 
 def parallelism(spark: SparkSession) -> int:
     """Partitions for a stage whose work is far larger than its input."""

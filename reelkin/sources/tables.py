@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin import filesystem
+from reelkin import filesystem, settings
 
 SCHEMAS = {
     "ratings": "user_id long, item_id long, rating double, ts long",
@@ -54,9 +54,8 @@ def stream_table(
 ) -> DataFrame:
     """Read the files that arrive in a folder, or a single file, as a stream."""
     file_format = format_of(path)
-    options = dict(FORMAT_OPTIONS[file_format])
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = files_per_batch
+    files_per_batch = files_per_batch or settings.BATCH_FILES.get(spark)
+    options = {**FORMAT_OPTIONS[file_format], "maxFilesPerTrigger": files_per_batch}
     if filesystem.is_file(spark, path):
         # The file source takes folders and patterns only, so name the file by a pattern.
         folder, slash, name = filesystem.escape_glob(path).rpartition("/")

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, against that SQL run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelkin.plans import (
@@ -22,6 +24,7 @@ from reelkin.plans import (
 )
 from reelkin.streaming import jobs, jobs_sql
 from tests.comparing import assert_matches_sql
+from tests.conftest import TIGHT_LIMITS
 
 CASES = [
     (recommenders.recommend_with_preset_centers, recommenders_sql.PRESET_CENTER_RECOMMENDATIONS),
@@ -99,16 +102,36 @@ CASES = [
     (jobs.stream_sheet_bands, jobs_sql.SHEET_BANDS),
 ]
 
-pytestmark = pytest.mark.parametrize("job, sql", CASES, ids=[job.__name__ for job, _ in CASES])
+# The fixture with the tables, and the settings, of each situation.
+SITUATIONS = {
+    "typical tables": ("small_dir", {}),
+    "odd rows beyond all size limits": ("odd_dir", TIGHT_LIMITS),
+    "no usable ratings": ("unrated_dir", {}),
+}
 
 
-def test_on_typical_tables(spark, small_dir, job, sql):
-    assert_matches_sql(job(spark, small_dir), sql, small_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The running comparison of each selected test. Small jobs mostly wait, so several share."""
 
+    def compare(job, sql, data_dir, limits):
+        session = spark.newSession()
+        for key, value in limits.items():
+            session.conf.set(key, value)
+        assert_matches_sql(job(session, data_dir), sql, data_dir)
 
-def test_on_odd_rows_beyond_all_size_limits(spark, odd_dir, tight_limits, job, sql):
-    assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
+    selected = (item.callspec for item in request.session.items if item.module is request.module)
+    pool, running = ThreadPoolExecutor(4), {}
+    for case in selected:
+        situation, job, sql = (case.params[name] for name in ("situation", "job", "sql"))
+        tables, limits = SITUATIONS[situation]
+        data_dir = request.getfixturevalue(tables)
+        running[situation, job] = pool.submit(compare, job, sql, data_dir, limits)
+    yield running
+    pool.shutdown(cancel_futures=True)
 
 
-def test_without_usable_ratings(spark, unrated_dir, job, sql):
-    assert_matches_sql(job(spark, unrated_dir), sql, unrated_dir)
+@pytest.mark.parametrize("job, sql", CASES, ids=[job.__name__ for job, _ in CASES])
+@pytest.mark.parametrize("situation", SITUATIONS)
+def test_job_matches_sql(comparisons, situation, job, sql):
+    comparisons[situation, job].result()
