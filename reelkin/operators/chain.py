@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from itertools import permutations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from reelkin import settings
@@ -89,6 +89,13 @@ def likeness_walks(edges: DataFrame, max_steps: int, starts: DataFrame | None =
     return steps.select("start_id", (F.col("position") + 1).alias("step"), "edge.*")
 
 
+def first_visits(walks: DataFrame) -> DataFrame:
+    """The other items that each walk reaches, with the ``step`` and ``rank`` of the first visit."""
+    visits = walks.where("dst != start_id").groupBy("start_id", F.col("dst").alias("item_id"))
+    rank = F.row_number().over(Window.partitionBy("start_id").orderBy("step"))
+    return visits.agg(F.min("step").alias("step")).withColumn("rank", rank)
+
+
 def _unused_pairs(pairs: DataFrame, seed: Row | None) -> tuple[DataFrame, int]:
     """The pairs outside the chain that ``seed`` leads into, and a bound on their number.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators import chain, components, item_graph, item_pairs
+from reelkin.operators.catalog import with_titles
 from reelkin.operators.item_graph import both_directions
 from reelkin.operators.ratings import counted_ratings, counts
 from reelkin.plans.inputs import Inputs
@@ -101,6 +102,13 @@ def anchor_edges(spark: SparkSession, data_dir: str, anchor: int | None = None)
     return item_graph.anchor_edges(pairs, anchor).withColumn("is_seed", F.col("src") == seed)
 
 
+def anchor_rating_diffs(spark: SparkSession, data_dir: str, anchor: int | None = None) -> DataFrame:
+    """Break the anchor's distances down into each common rater's squared rating difference."""
+    ratings = Inputs(spark, data_dir).ratings()
+    anchor = item_graph.first_linked_item(ratings) if anchor is None else anchor
+    return item_pairs.anchor_diffs(ratings, anchor)
+
+
 def likeness_chain(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, start: int | None = None
 ) -> DataFrame:
@@ -114,6 +122,14 @@ def likeness_walks(spark: SparkSession, data_dir: str, max_steps: int = 10) -> D
     return chain.likeness_walks(both_directions(Inputs(spark, data_dir).item_pairs()), max_steps)
 
 
+def likeness_playlists(spark: SparkSession, data_dir: str, max_steps: int = 10) -> DataFrame:
+    """List what to watch after each movie: the titles that its walk reaches, in that order."""
+    titles = Inputs(spark, data_dir).titles()
+    walks = likeness_walks(spark, data_dir, max_steps)
+    listed = walks.join(titles.withColumnRenamed("item_id", "dst"), "dst", "left_semi")
+    return with_titles(chain.first_visits(listed), titles)
+
+
 def edges_outside_chain(spark: SparkSession, data_dir: str, start: int | None = None) -> DataFrame:
     """List the edges that the chain leaves unused, which item-based recommendations never see."""
     return chain.edges_outside_chain(Inputs(spark, data_dir).item_pairs(), start)

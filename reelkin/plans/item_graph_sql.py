@@ -99,6 +99,14 @@ ANCHOR_EDGES = statement(
         QUALIFY row_number() OVER (PARTITION BY src ORDER BY distance, dst) = 1""",
 )
 
+ANCHOR_RATING_DIFFS = statement(
+    PAIRS,
+    select="""
+        SELECT user_id, a.item_id AS src, b.item_id AS dst, pow(a.rating - b.rating, 2) AS sq_diff
+        FROM rated a JOIN rated b USING (user_id)
+        WHERE a.item_id > b.item_id AND (SELECT min(dst) FROM pairs) IN (a.item_id, b.item_id)""",
+)
+
 LIKENESS_CHAIN = statement(CHAIN, select="SELECT * FROM chain")
 
 EDGES_OUTSIDE_CHAIN = statement(
@@ -129,3 +137,14 @@ LIKENESS_WALKS = statement(
     )""",
     select="SELECT * EXCLUDE (used) FROM walks WHERE step > 0",
 )
+
+LIKENESS_PLAYLISTS = f"""
+    SELECT
+        start_id,
+        item_id,
+        min(w.step) AS step,
+        row_number() OVER (PARTITION BY start_id ORDER BY min(w.step))::INT AS rank,
+        title
+    FROM ({LIKENESS_WALKS}) w JOIN movies ON item_id = dst
+    WHERE dst != start_id GROUP BY start_id, item_id, title
+"""

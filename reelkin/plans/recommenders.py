@@ -137,6 +137,16 @@ def recommend_with_preset_centers(
     return write_results(offered, f"{output_folder(spark, output_dir)}/recommendations")
 
 
+def recommend_all_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer each guest with a cluster neighbor every unseen movie, at that user's rating or 0."""
+    inputs = Inputs(spark, data_dir)
+    preset = inputs.table("preset_centers")
+    offered = user_based.recommend_user_based(
+        inputs.ratings(), inputs.answers(), inputs.titles(), preset, include_unrated=True
+    )
+    return offered.select("guest_id", "item_id", "user_id", "rating", "title")
+
+
 def recommend_with_preset_bands(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, require_match: bool = False
 ) -> DataFrame:

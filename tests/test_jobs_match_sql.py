@@ -28,6 +28,7 @@ from tests.conftest import TIGHT_LIMITS
 
 CASES = [
     (recommenders.recommend_with_preset_centers, recommenders_sql.PRESET_CENTER_RECOMMENDATIONS),
+    (recommenders.recommend_all_unseen, recommenders_sql.ALL_UNSEEN_RECOMMENDATIONS),
     (recommenders.recommend_with_preset_bands, recommenders_sql.PRESET_BAND_RECOMMENDATIONS),
     (recommenders.band_shortlists, recommenders_sql.BAND_SHORTLISTS),
     (recommenders.neighbor_recommendations, recommenders_sql.NEIGHBOR_RECOMMENDATIONS),
@@ -82,8 +83,10 @@ CASES = [
     (item_graph.item_components, item_graph_sql.ITEM_COMPONENTS),
     (item_graph.approx_frequent_pair_distances, item_graph_sql.FREQUENT_PAIR_DISTANCES),
     (item_graph.anchor_edges, item_graph_sql.ANCHOR_EDGES),
+    (item_graph.anchor_rating_diffs, item_graph_sql.ANCHOR_RATING_DIFFS),
     (item_graph.likeness_chain, item_graph_sql.LIKENESS_CHAIN),
     (item_graph.likeness_walks, item_graph_sql.LIKENESS_WALKS),
+    (item_graph.likeness_playlists, item_graph_sql.LIKENESS_PLAYLISTS),
     (item_graph.edges_outside_chain, item_graph_sql.EDGES_OUTSIDE_CHAIN),
     (item_graph.chain_coverage, item_graph_sql.CHAIN_COVERAGE),
     (bands.assign_bands, bands_sql.BANDED_EDGES),
