@@ -65,22 +65,22 @@ class Centers:
         """Per person: ``n_items``, squared length ``norm``, and ``squared`` distances in order."""
         if self.is_broadcast:
             ratings = spread(ratings, person)
-        norm = "coalesce(sum(rating * rating), 0)"
-
-        def squared(slot: int) -> str:
-            dot = f"coalesce(sum(rating * weights[{slot}]), 0)"
-            exact = f"{norm} - 2 * {dot} + double('{self.norms[slot]}')"
-            return f"greatest(0, rint(({exact}) / {RESOLUTION}) * {RESOLUTION})"
-
-        distances = _doubles([squared(slot) for slot in range(len(self.labels))])
+        dots = _doubles([f"sum(rating * weights[{slot}])" for slot in range(len(self.labels))])
+        norms = _doubles([f"double('{norm}')" for norm in self.norms])
+        # Spelled out once per center, this would outgrow what the JVM compiles in one method.
+        exact = "norm - 2 * coalesce(dot, 0) + center_norm"
+        rounded = f"greatest(0, rint(({exact}) / {RESOLUTION}) * {RESOLUTION})"
+        squared = f"zip_with(dots, norms, (dot, center_norm) -> {rounded}) AS squared"
         measured = (
             ratings.join(self.weights, "item_id", "left")
             .groupBy(person)
             .agg(
-                F.count("rating").alias("n_items"),
-                F.expr(norm).alias("norm"),
-                distances.alias("squared"),
+                F.expr("count(rating) AS n_items"),
+                F.expr("coalesce(sum(rating * rating), 0) AS norm"),
+                dots.alias("dots"),
             )
+            .withColumn("norms", norms)
+            .selectExpr(person, "n_items", "norm", squared)
         )
         return measured if self.labels else measured.limit(0)
 

@@ -112,9 +112,10 @@ def _unused_pairs(pairs: DataFrame, seed: Row | None) -> tuple[DataFrame, int]:
         if not can_advance:
             break
         n_ranges = math.ceil(n_open / settings.TASK_ROWS.get(pairs.sparkSession))
-        pairs = flagged = materialize(_descend(flagged, n_ranges))
+        flagged = materialize(_descend(flagged, n_ranges))
         if n_ranges == 1:
             break
+        pairs = flagged.select(*_EDGE)
     return flagged.where(f"NOT {_IS_FOLLOWED}").select(*_EDGE), n_open
 
 

@@ -24,24 +24,11 @@ _NEGLIGIBLE = 1e-12
 
 
 def co_rated_pairs(ratings: DataFrame, person: str = "user_id") -> DataFrame:
-    """Each person's items ``src > dst`` with ``src_rating`` and ``dst_rating``.
-
-    A long history is dealt into slices of about ``settings.JOIN_TILE_ROWS`` ratings, and there is a
-    tile for every two slices and for each slice with itself. Only a tile is ever gathered, never a
-    whole long history. Most histories are a single slice and a single tile.
-    """
-    n_slices = F.expr("coalesce(n_slices, 1)")
-    long_histories = slice_counts(ratings, [person], "item_id", "n_slices")
-    sliced = ratings.join(long_histories, person, "left").select(
-        "*", hash_bucket(n_slices, "item_id").alias("own"), every_bucket(n_slices).alias("other")
-    )
-    tile, corners = [person, "low", "high"], ["least(own, other) low", "greatest(own, other) high"]
-    placed = sliced.selectExpr(person, *corners, "own <= other AS is_low", "item_id", "rating")
-    entries = "collect_list(struct(item_id, rating)) FILTER (WHERE {}) AS {}"
-    sides = F.expr(entries.format("is_low", "lows")), F.expr(entries.format("NOT is_low", "highs"))
-    tiles = spread(placed, *tile).groupBy(*tile).agg(*sides)
+    """Each person's items ``src > dst`` with ``src_rating`` and ``dst_rating``."""
+    tile = [person, "low", "high"]
     return (
-        tiles.selectExpr(*tile, "lows", "if(low = high, lows, highs) AS partners")
+        _history_tiles(ratings, person)
+        .selectExpr(*tile, "lows", "if(low = high, lows, highs) AS partners")
         .selectExpr(*tile, "lows", "partners.item_id AS ids", "partners.rating AS stars")
         .selectExpr(*tile, "ids", "stars", "posexplode(lows) AS (place, entry)")
         # Within one slice, an entry meets only those before it.
@@ -56,6 +43,33 @@ def co_rated_pairs(ratings: DataFrame, person: str = "user_id") -> DataFrame:
     )
 
 
+def _history_tiles(ratings: DataFrame, person: str) -> DataFrame:
+    """A row for every two slices ``low <= high`` of a history, with their ``lows`` and ``highs``.
+
+    A long history is dealt into slices of about ``settings.JOIN_TILE_ROWS`` ratings, so it is never
+    gathered whole. Most histories are a single slice and a single tile. Where a slice meets itself,
+    all its ratings are ``lows``.
+    """
+    n_slices = F.expr("coalesce(n_slices, 1)")
+    long_histories = slice_counts(ratings, [person], "item_id", "n_slices")
+    sliced = ratings.join(long_histories, person, "left").select(
+        "*", hash_bucket(n_slices, "item_id").alias("own"), every_bucket(n_slices).alias("other")
+    )
+    placed = sliced.selectExpr(
+        person,
+        "least(own, other) AS low",
+        "greatest(own, other) AS high",
+        "own <= other AS is_low",
+        "item_id",
+        "rating",
+    )
+    tiles = spread(placed, person, "low", "high").groupBy(person, "low", "high")
+    return tiles.agg(
+        F.expr("collect_list(struct(item_id, rating)) FILTER (WHERE is_low) AS lows"),
+        F.expr("collect_list(struct(item_id, rating)) FILTER (WHERE NOT is_low) AS highs"),
+    )
+
+
 def pair_diffs(ratings: DataFrame, person: str = "user_id") -> DataFrame:
     """Each person's squared rating difference ``sq_diff`` for their items ``src > dst``."""
     sq_diff = squared_diff(F.col("src_rating"), F.col("dst_rating"))

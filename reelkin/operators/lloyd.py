@@ -67,6 +67,7 @@ def _assignments(block: Block, centers: np.ndarray) -> dict[str, np.ndarray]:
 
 def gather_members(users: UserVectors, models: Sequence[np.ndarray]) -> list[Members]:
     """The ``Members`` of several matrices of centers, from one pass."""
+    # Per center, three figures and then the stars of each item.
     shapes = [(len(centers), 3 + users.index.size) for centers in models]
     return [
         Members(sums[:, 0].astype(np.int64), sums[:, 1], sums[:, 2], sums[:, 3:])

@@ -136,6 +136,13 @@ def test_a_tie_goes_to_the_highest_cluster_despite_rounding(spark):
         assert centers.assign_users(ratings, presets).first().cluster_id == 7
 
 
+def test_a_user_counts_as_reassigned_unless_the_clusters_tie(spark):
+    schema = "user_id long, cluster_id long, distance double"
+    before = from_rows(spark, [(user, 0, 2.0) for user in range(4)], schema)
+    after = from_rows(spark, [(0, 0, 2.0), (1, 5, 2.0 + 1e-13), (2, 5, 1.999)], schema)
+    assert_same_rows(centers.reassigned_users(before, after).select("user_id"), [(2,), (3,)])
+
+
 def test_without_centers_nobody_has_a_cluster(spark):
     ratings = from_rows(spark, [(1, 1, 4.0)], RATINGS)
     assert centers.assign_users(ratings, from_rows(spark, [], SCHEMAS["preset_centers"])).isEmpty()
