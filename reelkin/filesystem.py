@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -31,7 +33,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 class TemporaryFolder:
     """A new, uniquely named folder inside ``parent`` that lasts no longer than the application.
 
-    This is the only kind of folder that the library ever removes.
+    The library removes nothing but these folders and what it wrote into them.
     """
 
     def __init__(self, spark: SparkSession, parent: str):
@@ -40,6 +42,12 @@ class TemporaryFolder:
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
+    def new_subfolder(self) -> tuple[str, Callable[[], object]]:
+        """An unused path inside this folder, and a function that removes what is written there."""
+        name = uuid.uuid4().hex
+        location = self._location.suffix(f"/{name}")
+        return f"{self.path}/{name}", partial(self._file_system.delete, location, True)
+
     def remove(self) -> None:
         """Remove the folder now instead of when the application ends."""
         self._file_system.delete(self._location, True)

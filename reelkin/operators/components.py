@@ -1,14 +1,39 @@
-"""Groups of items that are connected through common raters.
+"""Connected components, and the groups of items that are connected through common raters.
 
 Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). They need few iterations even on long paths, and never add links.
 """
 
+from collections.abc import Callable
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.operators.joins import attach
 from reelkin.operators.ratings import counts
-from reelkin.workspace import materialize
+from reelkin.workspace import advance, materialize, release
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``root``, the smallest node that it reaches; roots are left out.
+
+    ``links`` joins a ``high`` node to a ``low`` one, and may repeat.
+    """
+    links = materialize(links.select("high", "low").where(F.col("high") > F.col("low")).distinct())
+    steps: cycle[Callable[..., DataFrame]] = cycle([_large_star, _small_star])
+    while True:
+        # Written, so that Spark can broadcast it or split the partition of a node with many links.
+        parents = materialize(
+            links.groupBy(F.col("high").alias("node")).agg(
+                F.min("low").alias("parent"), F.count("*").alias("n_links")
+            )
+        )
+        if _are_stars(parents):
+            release(links)
+            return parents.select("node", F.col("parent").alias("root"))
+        links = advance(links, next(steps)(links, parents).distinct())
+        release(parents)
 
 
 def item_components(ratings: DataFrame) -> DataFrame:
@@ -16,42 +41,34 @@ def item_components(ratings: DataFrame) -> DataFrame:
     ratings = materialize(ratings)
     # Linking each of a user's items to their smallest one connects the same items as linking all.
     smallest = ratings.groupBy("user_id").agg(F.min("item_id").alias("low"))
-    links = ratings.join(smallest, "user_id").select(F.col("item_id").alias("high"), "low")
-    links = materialize(links.where(F.col("high") > F.col("low")).distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-
-    roots = links.withColumnRenamed("high", "item_id")
+    links = ratings.join(smallest, "user_id").withColumnRenamed("item_id", "high")
+    roots = connected_components(links).withColumnRenamed("node", "item_id")
     labeled = materialize(
         ratings.select("item_id")
         .distinct()
         .join(roots, "item_id", "left")
-        .select("item_id", F.coalesce("low", "item_id").alias("component_id"))
+        .select("item_id", F.coalesce("root", "item_id").alias("component_id"))
     )
-    sizes = materialize(counts(labeled, ["component_id"], "n_items"))
-    return labeled.join(sizes, "component_id").select(*labeled.columns, "n_items")
-
-
-def _parents(links: DataFrame, name: str) -> DataFrame:
-    """Each item, as ``name``, with the smallest of its smaller neighbors."""
-    return links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("parent"))
+    sizes = counts(labeled, ["component_id"], "n_items")
+    return attach(labeled, sizes, ["component_id"]).select(*labeled.columns, "n_items")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each item's larger neighbors over to its parent."""
-    adopted = links.join(_parents(links, "low"), "low", "left")
-    return adopted.select("high", F.coalesce("parent", "low").alias("low")).distinct()
+def _large_star(links: DataFrame, parents: DataFrame) -> DataFrame:
+    """Hand each node's larger neighbors over to its parent, the smallest of its neighbors."""
+    adopted = links.join(parents.withColumnRenamed("node", "low"), "low", "left")
+    return adopted.select("high", F.coalesce("parent", "low").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each item and its smaller neighbors to its parent."""
+def _small_star(links: DataFrame, parents: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbors to its parent."""
     child = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-    adopted = links.join(_parents(links, "high"), "high")
-    return adopted.select(child.alias("high"), F.col("parent").alias("low")).distinct()
+    adopted = links.join(parents.withColumnRenamed("node", "high"), "high")
+    return adopted.select(child.alias("high"), F.col("parent").alias("low"))
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every item with a smaller neighbor has no other link."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "item_id"))
-    items = ends.groupBy("item_id").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
-    return items.where((F.col("is_high") == 1) & (F.col("n") > 1)).isEmpty()
+def _are_stars(parents: DataFrame) -> bool:
+    """Whether no node has two smaller neighbors, and no parent has a parent."""
+    if parents.where(F.col("n_links") > 1).count():
+        return False
+    elders = parents.select(F.col("parent").alias("node")).distinct()
+    return not elders.join(parents, "node", "left_semi").count()

@@ -35,6 +35,12 @@ def fits_broadcast(table: DataFrame, n_rows: int) -> bool:
     return n_rows <= settings.BROADCAST_ROWS.get(table.sparkSession)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A narrow table, computed once, that joins will broadcast only if its rows are few."""
+    table = materialize(table)
+    return F.broadcast(table) if fits_broadcast(table, table.count()) else table
+
+
 def most_frequent(table: DataFrame, keys: Sequence[str], above: float = 0) -> DataFrame:
     """The most frequent keys that have over ``above`` rows, with ``n_rows``, for broadcasting."""
     frequent = table.groupBy(*keys).agg(F.count("*").alias("n_rows")).where(f"n_rows > {above}")
@@ -102,6 +108,14 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
     return in_place.unionByName(shuffled)
 
 
+def attach(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join to a narrow table with one row per key: by broadcast, or else ``lookup_join``."""
+    table = materialize(table)
+    if fits_broadcast(table, table.count()):
+        return rows.join(F.broadcast(table), list(on), "left")
+    return lookup_join(materialize(rows), table, on)
+
+
 def probe_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """A left join to a far larger table, both with one row per key.
 

@@ -65,13 +65,29 @@ def number_rows(table: DataFrame, order: Order, name: str) -> Numbered:
     ranges = table.repartitionByRange(*order).sortWithinPartitions(*order)
     ranges = materialize(ranges.withColumns(place))
     shifts, size = _run_shifts(ranges, ["_range"], name)
-    # A constant instead of a join, which would hide the table's size from the optimizer.
-    by_range = dict(zip(*shifts.to_pydict().values()))
-    listed = [by_range.get(n, 0) for n in range(max(by_range, default=0) + 1)]
-    shift = F.from_json(F.lit(json.dumps(listed)), "array<long>")[F.col("_range")]
+    shift = _of_range(dict(zip(*shifts.to_pydict().values())))
     return Numbered(ranges.withColumn(name, F.col(name) + shift).drop("_range"), size)
 
 
+def running_total(table: DataFrame, order: Order, amount: str, name: str) -> tuple[DataFrame, int]:
+    """Add up a whole-numbered ``amount`` along a total ``order``, one range of values in each task.
+
+    Gives the table with the sum up to and including each row, and the sum of all rows.
+    """
+    ranges = table.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges, before, total = materialize(ranges), {}, 0
+    for number, subtotal in sorted(ranges.groupBy("_range").sum(amount).collect()):
+        before[number], total = total, total + subtotal
+    within = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.withColumn(name, _of_range(before) + within).drop("_range"), total
+
+
+def _of_range(by_range: dict[int, int]) -> Column:
+    """The value for a row's range: a constant, as a join would hide the table's size from Spark."""
+    listed = [by_range.get(n, 0) for n in range(max(by_range, default=0) + 1)]
+    return F.from_json(F.lit(json.dumps(listed)), "array<long>")[F.col("_range")]
+
+
 def rank_all(table: DataFrame, by: Sequence[str], order: Order, name: str = "rank") -> DataFrame:
     """Rank every row of each group from 1 by a total ``order``. A group may span many tasks."""
     numbered = number_rows(materialize(table), [*by, *order], name).table

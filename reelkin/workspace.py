@@ -8,7 +8,7 @@ the optimizer the table's real size, on which it bases its choice of join.
 import tempfile
 import uuid
 import weakref
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -22,6 +22,7 @@ from reelkin.filesystem import TemporaryFolder
 _application_scratch: dict[tuple[str, str], TemporaryFolder] = {}
 _scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scratch", default=None)
 _plain_scans: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_removers: weakref.WeakKeyDictionary[DataFrame, Callable[[], object]] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -75,9 +76,24 @@ def materialize(table: DataFrame, read_as: StructType | None = None) -> DataFram
     if table in _plain_scans and read_as is None:
         return table
     spark = table.sparkSession
-    path = f"{_scratch_folder(spark).path}/{uuid.uuid4().hex}"
+    path, remove = _scratch_folder(spark).new_subfolder()
     table.write.parquet(path)
-    return scan(spark, read_as or table.schema, path)
+    written = scan(spark, read_as or table.schema, path)
+    _removers[written] = remove
+    return written
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of tables that the caller made with ``materialize`` and needs no longer."""
+    for table in tables:
+        _removers.pop(table)()
+
+
+def advance(previous: DataFrame, following: DataFrame) -> DataFrame:
+    """``materialize`` an iteration's result, then ``release`` that of the iteration before."""
+    following = materialize(following)
+    release(previous)
+    return following
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
