@@ -94,41 +94,41 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     spark = docs.sparkSession
     frequent = _most_frequent(model.counts, settings.BROADCAST_ROWS.get(spark) // 2)
     shared = spark.sparkContext.broadcast((frequent, tuple(model.maxent)))
-    symbols, masses = model.symbols, model.masses
+    total = model.n_tokens + SMOOTHING * (model.n_distinct + 1)
+    symbols, shares = model.symbols, model.masses / total
 
     def partial_scores(batch: pa.RecordBatch) -> dict:
         known, maxent = shared.value[0], Maxent(*shared.value[1])
         words = _tokens(batch["text"])
         counts = known["n"].take(pc.index_in(words.distinct, known["word"]))
-        log_counts = pc.log10(pc.add(counts, SMOOTHING)).fill_null(0).to_numpy()
+        by_count = pc.log10(pc.divide(pc.add(counts, SMOOTHING), total)).fill_null(0).to_numpy()
         rare = words.codes.where(words.each(counts.is_null().to_numpy()).values)
         sequence = words.each(_symbols_of(words.distinct, symbols))
         in_context = maxent.log10_probabilities(Events.of(sequence))
         return {
             "doc_id": batch["doc_id"],
             "n_tokens": sequence.lengths,
-            "log_counts": words.each(log_counts).sums(),
-            "log_rates": sequence.holding(in_context - np.log10(masses[sequence.values])).sums(),
+            "of_frequent": words.each(by_count).sums(),
+            "gain": sequence.holding(in_context - np.log10(shares[sequence.values])).sums(),
             "rare": rare.as_lists(words.distinct.take(rare.values)),
         }
 
-    schema = "doc_id long, n_tokens long, log_counts double, log_rates double, rare array<string>"
+    schema = "doc_id long, n_tokens long, of_frequent double, gain double, rare array<string>"
     partial = map_texts(ids_and_texts(docs), partial_scores, schema)
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
     rare = partial.select("row", F.explode("rare").alias("word")).join(model.counts, "word", "left")
     rare = rare.groupBy("row").agg(
-        F.sum(F.log10(_or_zero("n") + SMOOTHING)).alias("log_rare_counts"),
+        F.sum(F.log10((_or_zero("n") + SMOOTHING) / total)).alias("of_rare"),
         F.count_if(F.col("n").isNull()).alias("n_unknown"),
     )
 
-    log_counts = F.col("log_counts") + _or_zero("log_rare_counts")
-    log_total = math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
+    base_score = F.col("of_frequent") + _or_zero("of_rare")
     return partial.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_tokens") - _or_zero("n_unknown")).alias("n_known"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (log_counts + F.col("log_rates")).alias("score"),
+        base_score.alias("base_score"),
+        (base_score + F.col("gain")).alias("score"),
     )
 
 

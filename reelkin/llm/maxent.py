@@ -24,6 +24,10 @@ BATCH_TOKENS = 1_024
 LEARNING_RATE = 2.0
 # Added to a row's number of updates, so that a feature seen once cannot move far.
 DAMPING = 100.0
+# The most that one batch moves a row, in mean errors, even if all its tokens share the row.
+MAX_MOVE = 2.0
+# The most that a context adds to a logit or takes from it, which keeps every probability above 0.
+MAX_EFFECT = 12.0
 
 
 class Events(NamedTuple):
@@ -83,8 +87,10 @@ class Maxent(NamedTuple):
         for batch in Events(events.symbols[order], events.features[:, order]).batches():
             rows, taken, errors = self._decide(batch)
             errors[taken] -= 1
+            before = self.updates[rows]
             np.add.at(self.updates, rows.ravel(), 1.0)
-            steps = (-LEARNING_RATE / np.sqrt(self.updates[rows] + DAMPING)).astype(np.float32)
+            crowding = (self.updates[rows] - before) / MAX_MOVE
+            steps = (-1 / (np.sqrt(before + DAMPING) / LEARNING_RATE + crowding)).astype(np.float32)
             for row, step in zip(rows, steps):
                 _add_to_rows(self.weights, row, errors * step[:, None])
 
@@ -93,9 +99,11 @@ class Maxent(NamedTuple):
         classes, places = np.divmod(events.symbols, WIDTH)
         decisions = np.concatenate([np.zeros_like(classes), classes + 1])
         rows = (np.tile(events.features, 2) + decisions) & (len(self.weights) - 1)
-        logits = self.biases.take(decisions, axis=0)
-        for row in rows:
+        logits = self.weights.take(rows[0], axis=0)
+        for row in rows[1:]:
             logits += self.weights.take(row, axis=0)
+        logits.clip(-MAX_EFFECT, MAX_EFFECT, out=logits)
+        logits += self.biases.take(decisions, axis=0)
         odds = np.exp(logits, out=logits)
         odds /= np.einsum("ij->i", odds)[:, None]
         return rows, (np.arange(len(decisions)), np.concatenate([classes, places])), odds
