@@ -79,6 +79,9 @@ def close_pairs(
         splits = broadcast_if_small(from_rows(spark, splits, "free long, part long").coalesce(1))
         entries = materialize(unsettled).join(splits, "free")
         entries = entries.selectExpr("fingerprint", "part AS free", "fingerprint & ~part AS shared")
+        if len(masks) > 1:
+            # Splitting different buckets can lead to the same one.
+            entries = materialize(entries.distinct())
 
         sizes = entries.groupBy(*bucket).count()
         crowded = sizes.where(F.col("count") > max(bucket_size, 1 << max_distance))
