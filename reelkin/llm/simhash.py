@@ -10,7 +10,7 @@ differ, so no task compares a large group pair by pair, and no link is lost.
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.llm.documents import (
@@ -119,11 +119,12 @@ def drop_near_copies(
     """
     members = _members(docs, shingle_words, max_distance)
     kept = first_per_group(members, ["root"], [F.asc_nulls_last("key.doc_id"), "key.digest"])
-    key = unused_name(docs, "key")
+    key, turn = unused_name(docs, "key"), unused_name(docs, "turn")
     keyed = docs.withColumn(key, document_key())
     rows = keyed.join(kept.select(F.col("key").alias(key)), key, "left_semi")
     others = (F.col(f"`{name.replace('`', '``')}`") for name in docs.drop("text").columns)
-    return first_per_group(rows, [key], [F.struct(*others).cast("string")]).drop(key)
+    repeats = Window.partitionBy(key).orderBy(F.struct(*others).cast("string"))
+    return rows.withColumn(turn, F.row_number().over(repeats)).where(f"{turn} = 1").drop(key, turn)
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
