@@ -1,12 +1,12 @@
 """Alternating least squares: vectors whose dot products approximate ``user_id, item_id, rating``.
 
 The squared error is minimized with a penalty on each vector's squared length, in proportion to its
-number of ratings. The size of the data decides how:
+number of ratings. Items start from hashes of their ids. An iteration fits the users to the items
+and then the items to the users, and at the end the users are fitted once more.
 
-* With few enough items, an iteration is one pass without a shuffle. Each task fits its own users to
-  the items' vectors and adds up what they contribute to the items' equations.
-* With more, MLlib does the work. It takes 32-bit ids and keeps an item's ratings in one task.
-* Beyond that, an iteration is one join and one aggregate per side.
+While the items' vectors fit in memory, an iteration is one pass without a shuffle: each task fits
+its own users and adds up what they contribute to the items' equations. Beyond that it is one join
+and one aggregate per side. Both ways give the same vectors, up to rounding.
 """
 
 from collections.abc import Sequence
@@ -16,21 +16,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin import settings
 from reelkin.functions.hashing import hash_fraction
 from reelkin.functions.vectors import outer
 from reelkin.operators.passes import Block, UserVectors
-from reelkin.operators.ranking import Numbered, number_rows
-from reelkin.workspace import materialize
-
-# MLlib cuts the ratings into a square grid of blocks, and each task buffers every cell of it.
-_MAX_BLOCKS = 512
-_BLOCK_ROWS = 50_000
+from reelkin.operators.ranking import Numbered
+from reelkin.workspace import advance, materialize
 
 _TASTE = "taste array<double>"
 
@@ -53,22 +47,16 @@ def solve(
     ratings: DataFrame, index: Numbered, problems: Sequence[Problem], max_iter: int, seed: int
 ) -> list[Solution]:
     """Solve several problems on the same ratings, whose ``item_index`` is given."""
-    spark, users = ratings.sparkSession, UserVectors(ratings, index)
+    users = UserVectors(ratings, index)
     if users.has_room_for(sum(len(_equation_terms(problem.size)) for problem in problems)):
         return _solve_by_passes(users, problems, max_iter, seed)
-
     ratings = materialize(ratings)
-    n_ratings, most_raters = index.table.agg(F.sum("n_raters"), F.max("n_raters")).first()
-    suits_mllib = (
-        index.size > 0
-        and n_ratings <= settings.ALS_RATINGS.get(spark)
-        and most_raters <= settings.TASK_ROWS.get(spark)
-    )
-    if not suits_mllib:
-        return [_solve_by_joins(ratings, index, problem, max_iter, seed) for problem in problems]
-    n_blocks = min(settings.parallelism(spark), _MAX_BLOCKS, 1 + n_ratings // _BLOCK_ROWS)
-    estimator = ALS(maxIter=max_iter, seed=seed, numUserBlocks=n_blocks, numItemBlocks=n_blocks)
-    return _solve_by_mllib(ratings, index, problems, estimator)
+    return [_solve_by_joins(ratings, index, problem, max_iter, seed) for problem in problems]
+
+
+def _first_tastes(index: Numbered, size: int, seed: int) -> DataFrame:
+    start = (hash_fraction(F.lit(seed), "item_id", F.lit(n)) - 0.5 for n in range(size))
+    return index.table.select("item_id", F.array(*start).alias("taste"))
 
 
 def _solve_by_passes(
@@ -76,7 +64,9 @@ def _solve_by_passes(
 ) -> list[Solution]:
     n_items = users.index.size
     shapes = [(len(_equation_terms(size)), n_items) for size, _ in problems]
-    items = [np.random.default_rng(abs(seed)).random((size, n_items)) - 0.5 for size, _ in problems]
+    start = _first_tastes(users.index, max(size for size, _ in problems), seed).toArrow()
+    start = start.sort_by("item_id")["taste"].combine_chunks().flatten().to_numpy()
+    items = [start.reshape(n_items, -1).T[:size].copy() for size, _ in problems]
     penalties = [problem.regularization for problem in problems]
     for _ in range(max_iter):
         equations = users.add_up(_item_equations, list(zip(items, penalties)), shapes)
@@ -134,30 +124,6 @@ def _as_lists(vectors: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, vectors.T.ravel())
 
 
-def _solve_by_mllib(
-    ratings: DataFrame, index: Numbered, problems: Sequence[Problem], estimator: ALS
-) -> list[Solution]:
-    users = number_rows(ratings.select("user_id").distinct(), ["user_id"], "id").table
-    items = index.table.selectExpr("item_id", "item_idx AS id")
-    renumbered = materialize(
-        ratings.join(users.withColumnRenamed("id", "user"), "user_id")
-        .join(items.withColumnRenamed("id", "item"), "item_id")
-        .select("user", "item", "rating")
-    )
-    models = (
-        estimator.fit(renumbered, {estimator.rank: size, estimator.regParam: regularization})
-        for size, regularization in problems
-    )
-    taste = "cast(features AS array<double>) AS taste"
-    return [
-        Solution(
-            users.join(model.userFactors, "id").selectExpr("user_id", taste),
-            items.join(model.itemFactors, "id").selectExpr("item_id", taste),
-        )
-        for model in models
-    ]
-
-
 def _solve_by_joins(
     ratings: DataFrame, index: Numbered, problem: Problem, max_iter: int, seed: int
 ) -> Solution:
@@ -166,13 +132,13 @@ def _solve_by_joins(
     def refit(key: str, other_key: str, other_side: DataFrame) -> DataFrame:
         rows = ratings.join(other_side, other_key)
         solved = ridge_solutions(rows, key, F.col("taste"), F.col("rating"), penalties)
-        return materialize(solved.withColumnRenamed("solution", "taste"))
+        return solved.withColumnRenamed("solution", "taste")
 
-    start = (hash_fraction(F.lit(seed), "item_id", F.lit(n)) - 0.5 for n in range(problem.size))
-    items = index.table.select("item_id", F.array(*start).alias("taste"))
+    items = materialize(_first_tastes(index, problem.size, seed))
+    users = materialize(refit("user_id", "item_id", items))
     for _ in range(max_iter):
-        users = refit("user_id", "item_id", items)
-        items = refit("item_id", "user_id", users)
+        items = advance(items, refit("item_id", "user_id", users))
+        users = advance(users, refit("user_id", "item_id", items))
     return Solution(users, items)
 
 

@@ -1,40 +1,43 @@
 """K-means on the users' rating vectors.
 
-MLlib fits from a free start. It takes no given start, fits one model at a time and needs the
-centers in memory, so the other cases run the iterations of ``lloyd``.
+A fit starts from the means of random groups of users, which spends no center on an outlier, and
+runs ``lloyd`` until the centers stand still. The groups come from hashes of the ids, so the result
+is the same whether the centers fit in memory or stay in tables, and for any partitioning.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.concurrency import run_together
 from reelkin.functions.hashing import hash_bucket
-from reelkin.functions.stars import MAX_STARS
 from reelkin.operators.centers import CENTER_COLUMNS, MAX_CENTERS, Centers, assign_users
 from reelkin.operators.cluster_stats import cluster_means, total_cost
 from reelkin.operators.lloyd import (
     Clustering,
     assign_in_memory,
     center_matrix,
+    gather_members,
+    group_means,
     refine_in_memory,
     refine_in_tables,
 )
 from reelkin.operators.passes import UserVectors
 from reelkin.operators.ratings import distinct_users
+from reelkin.operators.vectors import item_positions
 from reelkin.settings import DEFAULT_SEED
-from reelkin.workspace import materialize, materialize_all
+from reelkin.workspace import materialize
 
 DEFAULT_K = 10
 MAX_ITERATIONS = 40
 MEASURE = "euclidean"
 
-# When numbers of clusters are compared, a fit ends once an iteration saves this share of its cost.
-DEFAULT_MIN_GAIN = 1e-5
+# Groups whose means are all equal, as those of a handful of users can be, are drawn again.
+_MAX_DRAWS = 6
 
 
 @dataclass(frozen=True)
@@ -54,51 +57,54 @@ def fit_user_clusters(
     """Fit at most ``k`` centers; return the model and the users' assignments under it."""
     _check(k, max_iter)
     users = UserVectors.of(ratings)
-    if k > 1 and users.has_room_for(k):
-        matrix = _fit_by_mllib(users, k, max_iter, seed).centers
-        centers = _center_table(matrix, users, cluster_id=np.arange(k))
-        assignments = assign_in_memory(users, matrix)
+    if users.has_room_for(k):
+        [(cluster_ids, fit)] = _fit_in_memory(users, [k], max_iter, seed)
+        centers = _center_table(fit.centers, users, cluster_id=cluster_ids)
+        assignments = assign_in_memory(users, fit.centers, cluster_ids)
+        cost = fit.cost if fit.is_final else gather_members(users, [fit.centers])[0].costs.sum()
     else:
         ratings = materialize(ratings)
         centers = _fit_in_tables(ratings, k, max_iter, seed)
-        assignments = assign_users(ratings, centers).drop("n_items")
-    centers, assignments = materialize_all(centers, assignments)
-    return ClusterModel(centers, users.index.table, k, total_cost(assignments)), assignments
+        assignments = materialize(assign_users(ratings, centers).drop("n_items"))
+        cost = total_cost(assignments)
+    return ClusterModel(centers, users.index.table, k, float(cost)), assignments
 
 
 def fit_cluster_counts(
-    users: UserVectors,
-    max_k: int,
-    max_iter: int = MAX_ITERATIONS,
-    seed: int = DEFAULT_SEED,
-    min_gain: float = DEFAULT_MIN_GAIN,
+    users: UserVectors, max_k: int, max_iter: int = MAX_ITERATIONS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Fitted centers for every number of clusters ``k`` from 1 to ``max_k``.
-
-    The largest model is fitted first. Each smaller one starts from its most populous clusters, and
-    they all share their passes over the users.
-    """
-    _check(max_k, max_iter)
+    """The centers that ``fit_user_clusters`` gives for every ``k`` from 1 to ``max_k``."""
     ks = range(1, max_k + 1)
-    if max_k == 1 or not users.has_room_for(sum(ks)):
+    _check(sum(ks), max_iter)
+    if not users.has_room_for(sum(ks)):
         ratings = materialize(users.ratings)
         jobs = [partial(_fit_in_tables, ratings, k, max_iter, seed) for k in ks]
         fits = zip(ks, run_together(ratings.sparkSession, jobs))
         return reduce(DataFrame.union, (fit.selectExpr(f"{k} AS k", "*") for k, fit in fits))
 
-    largest = _fit_by_mllib(users, max_k, max_iter, seed)
-    by_size = largest.centers[np.argsort(-largest.sizes, kind="stable")]
-    smaller = refine_in_memory(users, [by_size[:k] for k in ks[:-1]], max_iter, min_gain)
-    models = [fit.centers for fit in [*smaller, largest]]
+    cluster_ids, fits = zip(*_fit_in_memory(users, ks, max_iter, seed))
     centers = _center_table(
-        np.concatenate(models),
+        np.concatenate([fit.centers for fit in fits]),
         users,
-        k=np.repeat(ks, [len(model) for model in models]),
-        cluster_id=np.concatenate([np.arange(len(model)) for model in models]),
+        k=np.repeat(ks, [len(ids) for ids in cluster_ids]),
+        cluster_id=np.concatenate(cluster_ids),
     )
     return centers.withColumn("k", F.col("k").cast("int"))
 
 
+def refit_user_clusters(
+    ratings: DataFrame, start: DataFrame, max_iter: int = MAX_ITERATIONS
+) -> tuple[ClusterModel, DataFrame]:
+    """``fit_user_clusters`` from given centers, whose ids it keeps, those of empty clusters too."""
+    ratings, start = materialize(ratings), start.select(*CENTER_COLUMNS)
+    refined = materialize(refine_centers(ratings, start, max_iter).drop("n_users"))
+    at_origin = start.join(refined, "cluster_id", "left_anti")
+    centers = materialize(refined.unionByName(at_origin))
+    assignments = materialize(assign_users(ratings, centers).drop("n_items"))
+    k, cost = start.select("cluster_id").distinct().count(), total_cost(assignments)
+    return ClusterModel(centers, item_positions(ratings).table, k, cost), assignments
+
+
 def refine_centers(
     ratings: DataFrame, start: DataFrame, max_iter: int = MAX_ITERATIONS
 ) -> DataFrame:
@@ -119,24 +125,39 @@ def refine_centers(
     return refined.select(*CENTER_COLUMNS, "n_users")
 
 
-def _check(k: int, max_iter: int) -> None:
-    if not 1 <= k <= MAX_CENTERS or max_iter < 1:
-        raise ValueError(f"k must be from 1 to {MAX_CENTERS}, and max_iter at least 1.")
+def _check(n_centers: int, max_iter: int) -> None:
+    if not 1 <= n_centers <= MAX_CENTERS or max_iter < 1:
+        raise ValueError(f"Fit from 1 to {MAX_CENTERS} centers in all, with max_iter at least 1.")
 
 
-def _fit_by_mllib(users: UserVectors, k: int, max_iter: int, seed: int) -> Clustering:
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, distanceMeasure=MEASURE).fit(users.table)
-    # MLlib multiplies by 1 / n, which can lift a mean of fives a hair above five.
-    centers = np.minimum(model.clusterCenters(), MAX_STARS)
-    return Clustering(centers, np.array(model.summary.clusterSizes[: len(centers)]))
+def _fit_in_memory(
+    users: UserVectors, ks: Sequence[int], max_iter: int, seed: int
+) -> list[tuple[np.ndarray, Clustering]]:
+    """For each number of clusters, the ids of its centers and their fit, from shared passes."""
+    starts, wanted = {}, list(ks)
+    for draw in range(seed, seed + _MAX_DRAWS):
+        starts |= zip(wanted, group_means(users, F.xxhash64(F.lit(draw), "user_id"), wanted))
+        wanted = [k for k in wanted if k > 1 and not np.ptp(starts[k][1], axis=0).any()]
+        if not wanted:
+            break
+    cluster_ids, means = zip(*starts.values())
+    return list(zip(cluster_ids, refine_in_memory(users, means, max_iter)))
 
 
 def _fit_in_tables(ratings: DataFrame, k: int, max_iter: int, seed: int) -> DataFrame:
-    """Centers refined from the means of ``k`` random groups of users."""
-    group = hash_bucket(k, F.lit(seed), "user_id")
-    start = cluster_means(ratings, distinct_users(ratings).withColumn("cluster_id", group))
-    start = materialize(start.select(*CENTER_COLUMNS))
-    return start if k == 1 else refine_in_tables(ratings, start, max_iter).select(*CENTER_COLUMNS)
+    for draw in range(seed, seed + _MAX_DRAWS):
+        group = hash_bucket(k, F.lit(draw), "user_id")
+        start = cluster_means(ratings, distinct_users(ratings).withColumn("cluster_id", group))
+        start = materialize(start.select(*CENTER_COLUMNS))
+        if k == 1 or _are_different(start):
+            break
+    return refine_in_tables(ratings, start, max_iter).select(*CENTER_COLUMNS)
+
+
+def _are_different(centers: DataFrame) -> bool:
+    """Whether some weight is not shared by all centers."""
+    n_centers = centers.select("cluster_id").distinct().count()
+    return not centers.groupBy("item_id", "weight").count().where(f"count < {n_centers}").isEmpty()
 
 
 def _center_table(matrix: np.ndarray, users: UserVectors, **labels: np.ndarray) -> DataFrame:

@@ -10,20 +10,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.centers import CENTER_COLUMNS, RESOLUTION, Centers, assign_users
 from reelkin.operators.cluster_stats import cluster_means, cluster_sizes
 from reelkin.operators.passes import Block, UserVectors
-from reelkin.workspace import materialize
+from reelkin.workspace import materialize, release
+
+# A weight that changes by no more than this share of itself has only been summed in another order.
+_ROUNDING = 1e-13
 
 
 class Clustering(NamedTuple):
-    """A matrix of centers, and how many members each had in the last iteration."""
+    """A matrix of centers, with their members' number and cost before the centers' last move.
+
+    If that move was none, the clustering ``is_final`` and the figures hold for these centers.
+    """
 
     centers: np.ndarray
     sizes: np.ndarray
+    cost: float
+    is_final: bool
 
 
 class Members(NamedTuple):
@@ -55,14 +63,35 @@ def nearest_centers(block: Block, centers: np.ndarray) -> tuple[np.ndarray, np.n
     return len(centers) - 1 - squared[::-1].argmin(axis=0), squared.min(axis=0)
 
 
-def assign_in_memory(users: UserVectors, centers: np.ndarray) -> DataFrame:
-    """Each user's ``distance`` to the nearest center, whose row is their ``cluster_id``."""
-    return users.by_user(_assignments, (centers,), "cluster_id long, distance double")
+def assign_in_memory(users: UserVectors, centers: np.ndarray, ids: np.ndarray) -> DataFrame:
+    """Each user's ``distance`` to the nearest center, and as ``cluster_id`` that center's id."""
+    return users.by_user(_assignments, (centers, ids), "cluster_id long, distance double")
 
 
-def _assignments(block: Block, centers: np.ndarray) -> dict[str, np.ndarray]:
+def _assignments(block: Block, centers: np.ndarray, ids: np.ndarray) -> dict[str, np.ndarray]:
     nearest, squared = nearest_centers(block, centers)
-    return {"cluster_id": nearest, "distance": np.sqrt(squared)}
+    return {"cluster_id": ids[nearest], "distance": np.sqrt(squared)}
+
+
+def group_means(
+    users: UserVectors, draw: Column, ks: Sequence[int]
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each ``k``, the groups of users by ``draw`` modulo ``k`` that exist, and their means."""
+    shapes = [(k, 1 + users.index.size) for k in ks]
+    totals = users.add_up(_group_sums, shapes, shapes, label=draw)
+    groups = [np.flatnonzero(sums[:, 0]) for sums in totals]
+    return [(used, sums[used, 1:] / sums[used, :1]) for used, sums in zip(groups, totals)]
+
+
+def _group_sums(block: Block, k: int, width: int) -> np.ndarray:
+    groups = block.labels % k
+    sizes = np.bincount(groups, minlength=k)
+    return np.column_stack([sizes, _star_sums(block, groups, k, width - 1)])
+
+
+def _star_sums(block: Block, groups: np.ndarray, k: int, n_items: int) -> np.ndarray:
+    cells = groups[block.users] * n_items + block.items
+    return np.bincount(cells, block.stars, k * n_items).reshape(k, n_items)
 
 
 def gather_members(users: UserVectors, models: Sequence[np.ndarray]) -> list[Members]:
@@ -78,41 +107,45 @@ def gather_members(users: UserVectors, models: Sequence[np.ndarray]) -> list[Mem
 def _member_sums(block: Block, centers: np.ndarray) -> np.ndarray:
     (k, n_items), (nearest, squared) = centers.shape, nearest_centers(block, centers)
     figures = (np.bincount(nearest, values, k) for values in (None, block.norms(), squared))
-    stars = np.bincount(nearest[block.users] * n_items + block.items, block.stars, k * n_items)
-    return np.column_stack([*figures, stars.reshape(k, n_items)])
+    return np.column_stack([*figures, _star_sums(block, nearest, k, n_items)])
 
 
 def refine_in_memory(
-    users: UserVectors, starts: Sequence[np.ndarray], max_iter: int, min_gain: float = 0.0
+    users: UserVectors, starts: Sequence[np.ndarray], max_iter: int
 ) -> list[Clustering]:
-    """Refine several matrices of centers in the same passes over the users.
-
-    One is finished once moving its centers lowers its cost by no more than a share ``min_gain``.
-    """
+    """Refine several matrices of centers in the same passes, each until it stands still."""
     results, unfinished = {}, dict(enumerate(starts))
     for _ in range(max_iter):
         current, unfinished = unfinished, {}
         for n, members in zip(current, gather_members(users, list(current.values()))):
             moved = np.where(members.sizes[:, None] > 0, members.means(), current[n])
-            results[n] = Clustering(moved, members.sizes)
-            gain = members.sizes @ np.square(moved - current[n]).sum(axis=1)
-            if gain > min_gain * members.costs.sum():
+            is_final = np.allclose(moved, current[n], rtol=_ROUNDING, atol=0)
+            results[n] = Clustering(moved, members.sizes, members.costs.sum(), is_final)
+            if not is_final:
                 unfinished[n] = moved
         if not unfinished:
             break
     return list(results.values())
 
 
-def refine_in_tables(ratings: DataFrame, centers: DataFrame, max_iter: int) -> DataFrame:
-    """Refine a table of centers until no user changes cluster; adds each center's ``n_users``."""
-    previous = None
+def refine_in_tables(ratings: DataFrame, start: DataFrame, max_iter: int) -> DataFrame:
+    """Refine a table of centers until it stands still; adds each center's ``n_users``."""
+    centers = materialize(start.select(*CENTER_COLUMNS))
     for _ in range(max_iter):
-        placed = assign_users(ratings, centers.select(*CENTER_COLUMNS))
-        assignments = materialize(placed.select("user_id", "cluster_id"))
-        if previous is not None and assignments.subtract(previous).isEmpty():
-            break
+        before = centers.select(*CENTER_COLUMNS)
+        assignments = materialize(assign_users(ratings, before).select("user_id", "cluster_id"))
         moved = cluster_means(ratings, assignments).drop("n_raters")
-        idle = centers.join(cluster_sizes(assignments), "cluster_id", "left_anti")
-        centers = materialize(moved.unionByName(idle.withColumn("n_users", F.lit(0))))
-        previous = assignments
+        idle = before.join(cluster_sizes(assignments), "cluster_id", "left_anti")
+        after = materialize(moved.unionByName(idle.withColumn("n_users", F.lit(0))))
+        is_final = _are_alike(before, after)
+        release(centers, assignments)
+        centers = after
+        if is_final:
+            break
     return centers
+
+
+def _are_alike(before: DataFrame, after: DataFrame) -> bool:
+    both = after.join(before.withColumnRenamed("weight", "old"), ["cluster_id", "item_id"], "full")
+    old, new = F.zeroifnull("old"), F.zeroifnull("weight")
+    return both.where(F.abs(new - old) > _ROUNDING * F.abs(old)).isEmpty()

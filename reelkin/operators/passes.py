@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin import settings
@@ -36,13 +36,15 @@ class Block(NamedTuple):
     users: np.ndarray
     items: np.ndarray
     stars: np.ndarray
+    labels: np.ndarray | None = None
 
     @classmethod
     def of(cls, batch: pa.RecordBatch) -> "Block":
-        """Unpack a batch with the ``indices`` and ``values`` of one vector per row."""
+        """Unpack a batch with the ``indices``, ``values`` and any ``label`` of a user per row."""
         users = np.repeat(np.arange(batch.num_rows), batch["indices"].value_lengths().to_numpy())
         items = batch["indices"].flatten().to_numpy().astype(np.intp)
-        return cls(batch.num_rows, users, items, batch["values"].flatten().to_numpy())
+        labels = batch["label"].to_numpy() if "label" in batch.column_names else None
+        return cls(batch.num_rows, users, items, batch["values"].flatten().to_numpy(), labels)
 
     def per_user(self, values: np.ndarray) -> np.ndarray:
         """Each user's sum of one value per rating."""
@@ -103,8 +105,12 @@ class UserVectors:
         sums_of: Callable[..., np.ndarray],
         models: Sequence[Model],
         shapes: Sequence[tuple[int, ...]],
+        label: Column | None = None,
     ) -> list[np.ndarray]:
-        """For each model, ``sums_of(block, *model)`` added up over all users, in a single pass."""
+        """For each model, ``sums_of(block, *model)`` added up over all users, in a single pass.
+
+        ``label``, an expression over ``user_id``, gives the blocks their ``labels``.
+        """
         spark, sizes = self.ratings.sparkSession, [math.prod(shape) for shape in shapes]
         n_cells, n_tasks = sum(sizes), settings.parallelism(spark)
         shared = spark.sparkContext.broadcast(models)
@@ -116,7 +122,8 @@ class UserVectors:
             starts = range(0, n_cells, _PIECE_CELLS)
             yield _as_batch({start: sums[start : start + _PIECE_CELLS] for start in starts})
 
-        pieces = self._as_arrays().coalesce(n_tasks).mapInArrow(task_sums, _PIECES)
+        labels = [] if label is None else [label.alias("label")]
+        pieces = self._as_arrays(*labels).coalesce(n_tasks).mapInArrow(task_sums, _PIECES)
         if not _fits_memory(spark, n_tasks * n_cells):
             pieces = spread(pieces, "start").mapInArrow(_merge_pieces, _PIECES)
         total = np.zeros(n_cells)
@@ -126,8 +133,8 @@ class UserVectors:
         parts = np.split(total, np.cumsum(sizes)[:-1])
         return [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
-    def _as_arrays(self, *keep: str) -> DataFrame:
-        unwrapped = self.table.select(*keep, F.unwrap_udt("features").alias("vector"))
+    def _as_arrays(self, *keep: Column | str) -> DataFrame:
+        unwrapped = self.table.select("user_id", F.unwrap_udt("features").alias("vector"))
         return unwrapped.select(*keep, "vector.indices", "vector.values")
 
 

@@ -1,7 +1,7 @@
 """Size limits that choose between execution strategies.
 
 Each is an ordinary Spark setting, read from the session when an operator runs. Beyond a limit an
-operator works in another way; no limit ever drops a row.
+operator works in another way; no limit ever changes its result.
 """
 
 from dataclasses import dataclass
@@ -29,9 +29,6 @@ BROADCAST_ROWS = Setting("spark.reelkin.broadcastRows", 500_000)
 # Most numbers that a fit keeps in memory between iterations; larger models stay in tables.
 MODEL_CELLS = Setting("spark.reelkin.modelCells", 5_000_000)
 
-# Most ratings given to MLlib's ALS, whose ids have 32 bits; more are factorized by joins.
-ALS_RATINGS = Setting("spark.reelkin.alsRatings", 2_000_000_000)
-
 # Rows on each side of one tile of a many-to-many join. Keys with more rows get several tiles.
 JOIN_TILE_ROWS = Setting("spark.reelkin.joinTileRows", 256)
 

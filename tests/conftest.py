@@ -1,4 +1,5 @@
 import os
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,6 @@ TIGHT_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     settings.BROADCAST_ROWS.key: "0",
     settings.MODEL_CELLS.key: "0",
-    settings.ALS_RATINGS.key: "0",
     settings.JOIN_TILE_ROWS.key: "4",
     settings.SCORE_TILE_ROWS.key: "16",
     settings.TASK_ROWS.key: "40",
@@ -65,14 +65,41 @@ def both_strategies(request, configure):
         configure(TIGHT_LIMITS)
 
 
+@pytest.fixture
+def executed_plans(spark):
+    """A function that gives the plans of all queries that the test has run, written ones too."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList()
+        return (listed.apply(n) for n in reversed(range(listed.size())))
+
+    earlier = next((execution.executionId() for execution in executions()), -1)
+
+    def plans():
+        recent = takewhile(lambda execution: execution.executionId() > earlier, executions())
+        found = "\n".join(execution.physicalPlanDescription() for execution in recent)
+        assert found, "No query has run."
+        return found
+
+    return plans
+
+
+def tables_at(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return tables_at("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return tables_at("sf0.01")
 
 
 @pytest.fixture(scope="session")
