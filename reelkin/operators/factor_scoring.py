@@ -45,7 +45,9 @@ def top_items(
         hash_bucket(n_groups, key).alias("group"),
         every_bucket(n_blocks).alias("block"),
     ).join(skipped, [key, "block"], "left")
-    item_tiles = items.select("item_id", "factors", every_bucket(n_groups).alias("group"), block)
+    # The items may fill a single file, so they are dealt out before each is copied for every group.
+    every_group = every_bucket(n_groups).alias("group")
+    item_tiles = spread(items, "item_id").select("item_id", "factors", every_group, block)
 
     def score_tile(group: pa.Table, block: pa.Table) -> pa.Table:
         n_best = min(top_n, block.num_rows) if group.num_rows else 0

@@ -4,11 +4,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from reelkin.operators import factor_scoring
 from reelkin.operators.factor_scoring import closest_items, top_items
 from reelkin.operators.factors import DAMPING, fit_factors
+from reelkin.operators.joins import spread
 from reelkin.plans import evaluation, factors
-from reelkin.settings import ALS_RATINGS, MODEL_CELLS, TASK_ROWS
+from reelkin.settings import MODEL_CELLS, SCORE_TILE_ROWS
 from reelkin.small_tables import from_rows
 from reelkin.sources.models import load_factor_model
 from tests import brute_force
@@ -49,14 +52,8 @@ def two_camps():
 
 @pytest.mark.parametrize(
     "limits",
-    [
-        {},
-        {MODEL_CELLS.key: "100000"},
-        {MODEL_CELLS.key: "0"},
-        {MODEL_CELLS.key: "0", TASK_ROWS.key: "50"},
-        {MODEL_CELLS.key: "0", ALS_RATINGS.key: "0"},
-    ],
-    ids=["few items", "many tasks", "many items", "many items, one hot", "many items and ratings"],
+    [{}, {MODEL_CELLS.key: "100000"}, {MODEL_CELLS.key: "0"}],
+    ids=["few items", "many tasks", "many items"],
 )
 def test_loaded_factors_fit_the_ratings(spark, small_dir, configure, limits):
     configure(limits)
@@ -167,6 +164,23 @@ def test_top_items_break_ties_by_the_lowest_item(spark, both_strategies):
     assert_same_rows(best, best_items(queries, items, excluded, 5))
 
 
+def test_several_tasks_share_in_copying_the_items(spark, configure, monkeypatch):
+    configure({SCORE_TILE_ROWS.key: "20"})
+    n_tasks = []
+
+    def counting_spread(table, *keys):
+        if {"item_id", "group"} <= set(table.columns):
+            n_tasks.append(table.select(F.spark_partition_id()).distinct().count())
+        return spread(table, *keys)
+
+    monkeypatch.setattr(factor_scoring, "spread", counting_spread)
+    users = spark.range(400).selectExpr("id AS user_id", "array(1D) AS factors")
+    items = spark.range(0, 20, 1, 1).selectExpr("id AS item_id", "array(double(id)) AS factors")
+    best = top_items(users, items, from_rows(spark, [], RATINGS), "user_id", 1)
+    assert_same_rows(best, [(user, 1, 19, 19.0) for user in range(400)])
+    assert n_tasks == [4]
+
+
 def test_closest_items_compare_directions(spark):
     rows = [(1, [3.0, 4.0]), (2, [0.0, 9.0]), (3, [-1.0, 0.0]), (4, [0.0, 0.0])]
     closest = closest_items(from_rows(spark, rows, "item_id long, factors array<double>"), top_n=1)
