@@ -46,9 +46,9 @@ def co_rated_pairs(ratings: DataFrame, person: str = "user_id") -> DataFrame:
 def _history_tiles(ratings: DataFrame, person: str) -> DataFrame:
     """A row for every two slices ``low <= high`` of a history, with their ``lows`` and ``highs``.
 
-    A long history is dealt into slices of about ``settings.JOIN_TILE_ROWS`` ratings, so it is never
-    gathered whole. Most histories are a single slice and a single tile. Where a slice meets itself,
-    all its ratings are ``lows``.
+    The ``MAX_HOT_KEYS`` longest histories are dealt into slices of about ``JOIN_TILE_ROWS``
+    ratings. Any other holds too small a share of the work to delay a stage, and is a single slice
+    and a single tile. Where a slice meets itself, all its ratings are ``lows``.
     """
     n_slices = F.expr("coalesce(n_slices, 1)")
     long_histories = slice_counts(ratings, [person], "item_id", "n_slices")
@@ -133,12 +133,11 @@ def frequent_pair_distances(ratings: DataFrame, min_share: float) -> DataFrame:
 
 
 def changed_histories(ratings: DataFrame, delivered: DataFrame) -> DataFrame:
-    """All ratings of the users whom a delivery names, as ``old`` and ``new``, and if ``changed``.
+    """The ``ratings`` of a delivery's users with it, as ``old`` and ``new``, and if ``changed``.
 
     The higher rating stands. ``old`` is null for an item that the user had not rated.
     """
-    delivered = materialize(delivered)
-    before = ratings.join(delivered, "user_id", "left_semi").withColumn("old", F.col("rating"))
+    before = ratings.withColumn("old", F.col("rating"))
     return (
         before.unionByName(delivered, allowMissingColumns=True)
         .groupBy(*RATING_KEY)

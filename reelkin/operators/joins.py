@@ -21,6 +21,9 @@ MAX_HOT_KEYS = 10_000
 
 _PROBES_PER_TILE = 16
 
+# Most ids that are listed in the filter of a scan; of more, only their range is.
+_MAX_LISTED_IDS = 1_000
+
 
 def spread(table: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all cores, ahead of a step that multiplies the rows.
@@ -116,11 +119,27 @@ def attach(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     return lookup_join(materialize(rows), table, on)
 
 
+def matching(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose ``on`` columns occur in ``rows``.
+
+    The values of the first of them, an id, also reach the scan as a filter. Where the table is
+    Parquet sorted by that id, only the files and pages that hold those values are read.
+    """
+    rows, column = materialize(rows), on[0]
+    ids = rows.select(column).dropna()
+    listed = [str(value) for (value,) in ids.distinct().limit(_MAX_LISTED_IDS + 1).collect()]
+    if len(listed) <= _MAX_LISTED_IDS:
+        wanted = f"{column} IN ({', '.join(listed) or 'NULL'})"
+    else:
+        wanted = F.col(column).between(*ids.agg(F.min(column), F.max(column)).first())
+    return table.where(wanted).join(rows, list(on), "left_semi").select(*table.columns)
+
+
 def probe_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """A left join to a far larger table, both with one row per key.
 
     Spark cannot broadcast the left side of a left join, but it can broadcast its keys as a filter.
-    While they are few, the table is thus only scanned, and just its matching rows are shuffled.
+    While they are few, just the table's ``matching`` rows are thus shuffled.
     """
-    rows, on = materialize(rows), list(on)
-    return rows.join(table.join(rows, on, "left_semi").hint("merge"), on, "left")
+    rows = materialize(rows)
+    return rows.join(matching(table, rows, on).hint("merge"), list(on), "left")

@@ -8,25 +8,28 @@ from reelkin.operators.catalog import with_titles
 from reelkin.operators.centers import Centers, assign_users, with_clusters
 from reelkin.operators.cluster_stats import cluster_item_totals
 from reelkin.operators.guests import unseen_items
-from reelkin.operators.joins import fan_out_join, spread
+from reelkin.operators.joins import fan_out_join, matching, spread
 from reelkin.operators.neighbors import (
     best_neighbor,
     co_rated_means,
     pearson_similarity,
     top_neighbors,
 )
-from reelkin.operators.ranking import rank_all, top_k
-from reelkin.operators.ratings import distinct_users
+from reelkin.operators.ranking import first_per_group, rank_all, top_k
+from reelkin.operators.ratings import RATING_KEY, distinct_users
 from reelkin.operators.shortlists import first_unseen
 from reelkin.operators.vectors import complete_matrix
-from reelkin.workspace import materialize
+from reelkin.workspace import materialize, materialize_all, release
+
+_OFFER = ["guest_id", "item_id"]
 
 
 class ClusteredUsers:
     """Stored users with their clusters, ready to be searched for any guests.
 
     Pass the users' ``assignments`` to the centers if they are known already. For ``repeated_use``
-    the users are placed once and for all, instead of within each search.
+    the users are placed once and for all, and their ratings are written by item and by user, so
+    that a search reads only those of the answered items and of the neighbors.
     """
 
     def __init__(
@@ -38,14 +41,21 @@ class ClusteredUsers:
     ):
         self._centers = Centers.of(centers)
         self._ratings, self._tagged = ratings, self._tag(ratings, "user_id", assignments)
+        self._is_sorted = repeated_use
         if repeated_use:
-            self._tagged = materialize(self._tagged)
-            self._ratings = self._tagged.drop("cluster_id")
+            tagged = materialize(self._tagged)
+            self._ratings, self._tagged = materialize_all(
+                tagged.drop("cluster_id").orderBy(*RATING_KEY),
+                tagged.orderBy("item_id", "cluster_id", "user_id"),
+            )
+            release(tagged)
 
     def similarities(self, answers: DataFrame, **options) -> DataFrame:
         """``pearson_similarity``, with its options, of each guest to the users of their cluster."""
-        answers = self._tag(answers, "guest_id")
-        return pearson_similarity(answers, self._tagged, ["cluster_id"], **options)
+        answers, tagged = materialize(self._tag(answers, "guest_id")), self._tagged
+        if self._is_sorted:
+            tagged = matching(tagged, answers, ["item_id", "cluster_id"])
+        return pearson_similarity(answers, tagged, ["cluster_id"], **options)
 
     def co_rated_means(self, answers: DataFrame) -> DataFrame:
         """``co_rated_means`` of each guest and the users of their cluster."""
@@ -53,8 +63,16 @@ class ClusteredUsers:
 
     def recommend(self, answers: DataFrame, include_unrated: bool = False) -> DataFrame:
         """``neighbor_recommendations`` from each guest's best neighbor in their cluster."""
-        neighbors = best_neighbor(self.similarities(answers))
-        return neighbor_recommendations(neighbors, self._ratings, answers, include_unrated)
+        neighbors, ratings = materialize(best_neighbor(self.similarities(answers))), self._ratings
+        if self._is_sorted and not include_unrated:
+            ratings = matching(ratings, neighbors, ["user_id"])
+        return neighbor_recommendations(neighbors, ratings, answers, include_unrated)
+
+    def candidates(self, answers: DataFrame, n_neighbors: int) -> DataFrame:
+        """Every unseen item of a guest's first neighbors, from the first of them who rated it."""
+        neighbors = top_neighbors(self.similarities(answers), n_neighbors)
+        offered = neighbor_recommendations(neighbors, self._ratings, answers)
+        return first_per_group(offered.withColumnRenamed("rank", "place"), _OFFER, ["place"])
 
     def _tag(
         self, ratings: DataFrame, person: str, assignments: DataFrame | None = None
@@ -119,7 +137,14 @@ def cluster_favorites(ratings: DataFrame, centers: DataFrame, top_n: int = 10) -
     """For each user, the unrated items that gathered the most stars in their cluster."""
     ratings = materialize(ratings)
     users = materialize(assign_users(ratings, centers).withColumnRenamed("n_items", "n_seen"))
-    totals = cluster_item_totals(ratings, users).withColumnRenamed("total", "score")
+    return group_favorites(ratings, users, users, top_n)
+
+
+def group_favorites(
+    ratings: DataFrame, members: DataFrame, users: DataFrame, top_n: int
+) -> DataFrame:
+    """``cluster_favorites`` of the ``members`` by ``cluster_id``, for ``users`` with ``n_seen``."""
+    totals = cluster_item_totals(ratings, members).withColumnRenamed("total", "score")
     ranked = rank_all(totals.drop("n_raters"), ["cluster_id"], [F.desc("score"), "item_id"])
     favorites = first_unseen(ranked, users, ratings, "user_id", "cluster_id", top_n)
     return favorites.select("user_id", "rank", "item_id", "cluster_id", "score")

@@ -8,10 +8,10 @@ from reelkin.operators.guests import combined_answers
 from reelkin.plans.inputs import Inputs
 from reelkin.sources import rating_files
 from reelkin.sources.catalog_files import read_catalog
+from reelkin.sources.lines import read_lines
 from reelkin.sources.rating_files import CSV, TEXT, RatingFormat
-from reelkin.sources.rating_store import rating_table
+from reelkin.sources.rating_store import RatingStore
 from reelkin.sources.results import write_results
-from reelkin.sources.stored_tables import StoredTable
 from reelkin.workspace import materialize, output_folder
 
 
@@ -78,12 +78,9 @@ def build_rating_table(
 
     A rerun into the same folder replaces the table's content in one step.
     """
-    rows = ratings.dated_ratings(Inputs(spark, data_dir).table("ratings"))
-    schema = "user_id long, item_id long, rating double, ts long, n_rows long"
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/ratings", schema)
-    stored = table.replace(rows)
-    stored.createOrReplaceTempView(view)
-    return stored
+    store = RatingStore(spark, output_folder(spark, output_dir))
+    store.build(Inputs(spark, data_dir).table("ratings"))
+    return store.show_as(view)
 
 
 def merge_rating_delivery(
@@ -91,17 +88,16 @@ def merge_rating_delivery(
 ) -> DataFrame:
     """Upsert the CSV delivery into the stored rating table and tell what became of each rating.
 
-    The table is made from the rating log if ``output_dir`` holds none. Only new and raised ratings
-    are written, so a repeated or resumed run changes nothing that an earlier one finished.
+    The table is made from the rating log if ``output_dir`` holds none. A repeated or resumed run
+    changes nothing that an earlier one finished.
     """
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    table = rating_table(spark, folder)
-    stored = table.read() if table.next_version() else table.replace(inputs.ratings())
-    delivered = rating_files.read_ratings(
-        spark, inputs.path("rating_csv_lines"), CSV, f"{folder}/quarantine"
-    )
+    inputs, store = Inputs(spark, data_dir), RatingStore(spark, output_folder(spark, output_dir))
+    if not store.exists():
+        store.build(inputs.table("ratings"))
+    stored = store.read()
+    delivered = store.accept(read_lines(spark, inputs.path("rating_csv_lines")), CSV)
     changes = materialize(ratings.rating_changes(stored, ratings.counted_ratings(delivered)))
-    table.add(changes)
+    store.add_lines(delivered)
     return ratings.merge_ratings(stored, changes)
 
 

@@ -1,33 +1,22 @@
 """The input tables of a job."""
 
-import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin import filesystem
 from reelkin.operators.bands import assign_bands
-from reelkin.operators.chain import CHAIN_SCHEMA, chain_edges
+from reelkin.operators.chain import chain_edges
 from reelkin.operators.guests import counted_answers, distinct_guests
-from reelkin.operators.item_pairs import PAIR_SCHEMA, item_distances
+from reelkin.operators.item_pairs import item_distances
 from reelkin.operators.ratings import counted_ratings
-from reelkin.sources.rating_store import rating_table
 from reelkin.sources.tables import SCHEMAS, read_table, stream_table
-from reelkin.workspace import scan
-
-logger = logging.getLogger(__name__)
-
-PREPARED = "prepared"
 
 
 @dataclass(frozen=True)
 class Inputs:
     """A folder that holds each table as a file or folder ``<name>.parquet``.
 
-    The counted ratings, the item distances and the chain are derived from the rating log. To derive
-    them once for many jobs, run their own jobs with the subfolder ``prepared`` as output folder;
-    what lies there is then read instead.
+    The counted ratings, the item distances and the chain are always derived from the current log.
     """
 
     spark: SparkSession
@@ -47,11 +36,7 @@ class Inputs:
 
     def ratings(self) -> DataFrame:
         """The stored users' highest usable rating of each item."""
-        prepared = rating_table(self.spark, f"{self.folder}/{PREPARED}")
-        if not prepared.next_version():
-            return counted_ratings(self.table("ratings"))
-        logger.info("Reading the prepared %s", prepared.path)
-        return prepared.read()
+        return counted_ratings(self.table("ratings"))
 
     def guests(self) -> DataFrame:
         """Everyone who answered by title."""
@@ -67,20 +52,12 @@ class Inputs:
 
     def item_pairs(self, ratings: DataFrame | None = None) -> DataFrame:
         """The distances between the items of ``ratings``, which may be passed if at hand."""
-        ratings = self.ratings() if ratings is None else ratings
-        return self._prepared("item_distances", PAIR_SCHEMA, lambda: item_distances(ratings))
+        return item_distances(self.ratings() if ratings is None else ratings)
 
     def chain(self) -> DataFrame:
         """The likeness chain through those items."""
-        return self._prepared("chain", CHAIN_SCHEMA, lambda: chain_edges(self.item_pairs()))
+        return chain_edges(self.item_pairs())
 
     def banded_chain(self) -> DataFrame:
         """That chain with each edge in its nearest preset band."""
         return assign_bands(self.chain(), self.table("preset_bands"))
-
-    def _prepared(self, name: str, schema: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        path = f"{self.folder}/{PREPARED}/{name}"
-        if not filesystem.is_file(self.spark, f"{path}/_SUCCESS"):
-            return derive()
-        logger.info("Reading the prepared %s", path)
-        return scan(self.spark, schema, path)

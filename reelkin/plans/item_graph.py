@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from reelkin.operators import chain, components, item_graph, item_pairs
 from reelkin.operators.catalog import with_titles
 from reelkin.operators.item_graph import both_directions
-from reelkin.operators.ratings import counted_ratings, counts
+from reelkin.operators.ratings import counts
 from reelkin.plans.inputs import Inputs
-from reelkin.sources.rating_files import TEXT, read_ratings
-from reelkin.sources.rating_store import DistanceStore
+from reelkin.sources.lines import read_lines
+from reelkin.sources.rating_files import TEXT
+from reelkin.sources.rating_store import RatingStore
 from reelkin.sources.results import write_results
 from reelkin.workspace import materialize, output_folder
 
@@ -24,14 +25,13 @@ def update_item_distances(
 ) -> DataFrame:
     """Apply the '::' delivery to the stored item distances and list the pairs that changed.
 
-    The store is made from the rating log if ``output_dir`` holds none.
+    If ``output_dir`` holds no ratings they come from the log, and missing distances from them.
     """
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    store = DistanceStore(spark, folder)
-    if not store.next_version():
-        store.load(inputs.ratings())
-    delivered = read_ratings(spark, inputs.path("rating_text_lines"), TEXT, f"{folder}/quarantine")
-    return store.apply(counted_ratings(delivered))
+    inputs, store = Inputs(spark, data_dir), RatingStore(spark, output_folder(spark, output_dir))
+    if not store.exists():
+        store.build(inputs.table("ratings"))
+    store.keep_distances()
+    return store.add_lines(store.accept(read_lines(spark, inputs.path("rating_text_lines")), TEXT))
 
 
 def item_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:

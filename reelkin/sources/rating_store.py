@@ -1,6 +1,10 @@
-"""The stored rating table, and item distances that are kept in step with it."""
+"""The stored rating table, which every job and stream that changes ratings goes through."""
+
+import weakref
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelkin.operators.item_pairs import (
     PAIR_KEY,
@@ -9,46 +13,113 @@ from reelkin.operators.item_pairs import (
     changed_histories,
     item_distances,
 )
-from reelkin.operators.ratings import RATING_KEY
+from reelkin.operators.ratings import RATING_KEY, dated_ratings, usable_rows
+from reelkin.small_tables import from_rows
+from reelkin.sources.lines import QUARANTINE_SCHEMA
+from reelkin.sources.rating_files import RatingFormat, malformed_rating_lines, parse_rating_lines
 from reelkin.sources.stored_tables import StoredTable
 from reelkin.workspace import materialize
 
+_SCHEMA = "user_id long, item_id long, rating double, ts long, n_rows long, n_lines long"
+
+# Per session, the folder that each SQL view shows.
+_views: weakref.WeakKeyDictionary[SparkSession, dict[str, str]] = weakref.WeakKeyDictionary()
 
-def rating_table(spark: SparkSession, folder: str) -> StoredTable:
-    """The table in ``folder`` that holds one rating per user and item."""
-    schema = "user_id long, item_id long, rating double"
-    return StoredTable(spark, f"{folder}/ratings", schema, RATING_KEY)
 
+class RatingStore:
+    """A folder with one rating per user and item and, once asked for, their item distances.
 
-class DistanceStore:
-    """Ratings and their item distances, in one folder.
+    A pair has its highest ``rating`` and that rating's latest ``ts``. ``n_lines`` counts its
+    delivered lines, each once however often it is sent, and ``n_rows`` adds its rows in the log
+    that the table was built from. Any change may thus be repeated, by the same job or another.
 
-    A change writes the same version of both tables, the ratings last, and reads both as they were
+    A change writes the same version of each table, the ratings last, and reads all as they were
     before that version. If it is stopped in between, the next change takes over the version number
-    and with it the place of the orphaned distances.
+    and with it the place of what was left behind.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.ratings = StoredTable(spark, f"{folder}/ratings", _SCHEMA, RATING_KEY)
         self.distances = StoredTable(spark, f"{folder}/item_distances", PAIR_SCHEMA, PAIR_KEY)
-        self.ratings = rating_table(spark, folder)
-
-    def next_version(self) -> int:
-        """The version after the last one that reached both tables; 0 for a new store."""
-        return self.ratings.next_version()
-
-    def load(self, ratings: DataFrame, version: int | None = None) -> None:
-        """Replace the content with ``ratings`` and their distances."""
-        version = self.next_version() if version is None else version
-        ratings = materialize(ratings)
-        self.distances.replace(item_distances(ratings), version)
-        self.ratings.replace(ratings, version)
-
-    def apply(self, delivered: DataFrame, version: int | None = None) -> DataFrame:
-        """Upsert ratings that are new or higher; return the ``changed_distances``."""
-        version = self.next_version() if version is None else version
-        stored, pairs = self.ratings.read(before=version), self.distances.read(before=version)
-        histories = materialize(changed_histories(stored, delivered))
-        changed = materialize(changed_distances(pairs, histories))
-        self.distances.add(changed, version)
-        self.ratings.add(histories.where("changed").withColumnRenamed("new", "rating"), version)
+        by_line = partial(StoredTable, spark, order=["line_id"])
+        self.quarantine = by_line(f"{folder}/quarantine", QUARANTINE_SCHEMA)
+        self.lines = by_line(f"{folder}/lines", "line_id long, digest long")
+
+    def exists(self) -> bool:
+        """Whether any change has been completed."""
+        return self.ratings.next_version() > 0
+
+    def read(self) -> DataFrame:
+        """Each ``user_id`` and ``item_id`` with their current ``rating``."""
+        return self.ratings.read().select(*RATING_KEY, "rating")
+
+    def read_distances(self) -> DataFrame:
+        """The distances of the current ratings, if they are kept."""
+        return self.distances.read(before=self.ratings.next_version())
+
+    def show_as(self, view: str) -> DataFrame:
+        """Name the table for SQL. The view follows the changes that this session makes."""
+        _views.setdefault(self.ratings.spark, {})[view] = self.ratings.path
+        shown = self.ratings.read().drop("n_lines")
+        shown.createOrReplaceTempView(view)
+        return shown
+
+    def build(self, log: DataFrame) -> None:
+        """Replace the whole content with the ratings of a log."""
+        version = self.ratings.next_version()
+        rows = materialize(dated_ratings(log).withColumn("n_lines", F.lit(0)))
+        if self.distances.next_version():
+            self.distances.replace(item_distances(rows), version)
+        if self.lines.next_version():
+            self.lines.replace(self._no_lines(), version)
+        self.ratings.replace(rows, version)
+        self._refresh_views()
+
+    def keep_distances(self) -> None:
+        """Compute the distances of the stored ratings, unless they are kept already."""
+        if not self.distances.next_version():
+            self.distances.replace(item_distances(self.read()), self.ratings.next_version() - 1)
+
+    def accept(self, lines: DataFrame, layout: RatingFormat) -> DataFrame:
+        """Quarantine a delivery's malformed lines and return its usable ratings."""
+        self.quarantine.add_missing(malformed_rating_lines(lines, layout))
+        return materialize(usable_rows(parse_rating_lines(lines, layout)))
+
+    def add_lines(self, accepted: DataFrame) -> DataFrame | None:
+        """Upsert what ``accept`` gave; return the ``changed_distances`` if distances are kept."""
+        seen = self.lines.matching(accepted, ["line_id"], before=self.ratings.next_version())
+        digested = accepted.withColumn("digest", F.xxhash64(*RATING_KEY, "rating", "ts"))
+        new = materialize(digested.join(seen, seen.columns, "left_anti"))
+        return self._upsert(dated_ratings(new).withColumn("n_lines", F.col("n_rows")), new)
+
+    def add_log(self, log: DataFrame) -> DataFrame | None:
+        """``add_lines`` for rows of a log. Resent ones look like new ones, so the counts stay."""
+        rows = dated_ratings(log).withColumns({"n_rows": F.lit(0), "n_lines": F.lit(0)})
+        is_left_behind = self.lines.next_version() > self.ratings.next_version()
+        return self._upsert(rows, self._no_lines() if is_left_behind else None)
+
+    def _upsert(self, rows: DataFrame, lines: DataFrame | None) -> DataFrame | None:
+        version, rows, changed = self.ratings.next_version(), materialize(rows), None
+        stored = materialize(self.ratings.matching(rows, ["user_id"]))
+        if self.distances.next_version():
+            sides = (side.select(*RATING_KEY, "rating") for side in (stored, rows))
+            histories = materialize(changed_histories(*sides))
+            changed = materialize(changed_distances(self.read_distances(), histories))
+            self.distances.add(changed, version)
+        if lines is not None:
+            self.lines.add(lines, version)
+
+        both = stored.join(rows, RATING_KEY, "left_semi").unionByName(rows).groupBy(*RATING_KEY)
+        counts = (F.sum(name).alias(name) for name in ("n_rows", "n_lines"))
+        merged = both.agg(F.max(F.struct("rating", "ts")).alias("best"), *counts)
+        self.ratings.add(merged.select("*", "best.*"), version)
+        self._refresh_views()
         return changed
+
+    def _no_lines(self) -> DataFrame:
+        return from_rows(self.lines.spark, [], self.lines.schema)
+
+    def _refresh_views(self) -> None:
+        for view, path in list(_views.get(self.ratings.spark, {}).items()):
+            if path == self.ratings.path:
+                self.show_as(view)

@@ -1,9 +1,9 @@
 """Parquet tables that jobs can change safely, even if they are stopped halfway.
 
 Every write goes to a new subfolder and counts once Spark has put its ``_SUCCESS`` marker there, so
-readers never see half a change and nothing is overwritten. Writes carry a version number; a stream
-uses its batch id. When a version is written again, as after a restart, the later attempt takes the
-earlier one's place, so no input counts twice. A table has one writer at a time.
+readers never see half a change and nothing is overwritten. Writes carry a version number. When a
+version is written again, as after a restart, the later attempt takes the earlier one's place. Each
+write is sorted, so that a lookup reads only part of it. A table has one writer at a time.
 """
 
 import re
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelkin import filesystem
+from reelkin.operators.joins import matching
 from reelkin.small_tables import from_rows
-from reelkin.workspace import scan
+from reelkin.workspace import materialize, scan
 
 # This many writes are combined into one, this many of those again, and so on. A table of n versions
 # is thus read from about log n folders, and a row is rewritten about log n times.
@@ -41,12 +42,14 @@ class StoredTable:
     """A table in the folder ``path``.
 
     With a ``key``, added rows replace all earlier rows of the same key; without, they are appended.
+    Rows are stored in ``order``, which is that of the key unless it is given.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str] = ()
+    order: Sequence[str] = ()
 
     def next_version(self) -> int:
         """The version after the last complete one; 0 if nothing has been written."""
@@ -56,6 +59,17 @@ class StoredTable:
         """The current rows, or the rows as they were before the given version."""
         return self._combine(self._current_writes(before))
 
+    def matching(self, rows: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
+        """What ``read`` gives where the columns ``on``, which lead the order, occur in ``rows``."""
+        writes = self._current_writes(before)
+        return matching(self._combine(writes), rows, on) if writes else self._combine([])
+
+    def add_missing(self, rows: DataFrame) -> None:
+        """Append, once each, those of ``rows`` that the table does not hold yet."""
+        rows = materialize(rows)
+        stored = self.matching(rows, self.order[:1])
+        self.add(rows.select(*stored.columns).distinct().subtract(stored))
+
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
         return self._write(rows, self.next_version() if version is None else version, since=0)
@@ -83,7 +97,8 @@ class StoredTable:
         attempt = max((int(rest.partition("-")[0]) for rest in earlier), default=0) + 1
         folder = f"{self.path}/{prefix}{attempt}-since{since}"
         fields = StructType.fromDDL(self.schema)
-        writer = rows.select(*fields.names).to(fields).write
+        rows, order = rows.select(*fields.names).to(fields), self.order or self.key
+        writer = (rows.orderBy(*order) if order else rows).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         return scan(self.spark, self.schema, folder)
 

@@ -32,10 +32,10 @@ def keep_guest_recommendations(
     table = StoredTable(raw_answers.sparkSession, f"{folder}/recommendations", schema, ["guest_id"])
     histories = Histories(raw_answers.sparkSession, folder, "guest_id")
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        answers = materialize(histories.extend(batch, batch_id))
+    def store(batch: DataFrame) -> None:
+        answers = materialize(histories.extend(batch))
         offered = with_titles(users.recommend(answers), catalog)
-        table.add(distinct_guests(answers).join(offered, "guest_id", "left"), batch_id)
+        table.add(distinct_guests(answers).join(offered, "guest_id", "left"))
 
     checkpoint = f"{folder}/checkpoints/recommendations"
     query = feed(usable_answers(raw_answers), store, checkpoint, interval)
@@ -45,13 +45,15 @@ def keep_guest_recommendations(
 def keep_sheet_bands(
     sheets: DataFrame, banded: DataFrame, folder: str, interval: str | None = None
 ) -> LiveTable:
-    """Append each arriving sheet's best band and its score, exactly once."""
+    """Store each arriving sheet's best band and its score, exactly once."""
     schema = "sheet_id long, band_id long, score double"
-    table = StoredTable(sheets.sparkSession, f"{folder}/sheet_bands", schema)
+    table = StoredTable(sheets.sparkSession, f"{folder}/sheet_bands", schema, ["sheet_id"])
     used_bands = materialize(banded.select(*BAND).distinct())
+    # A sheet rates only the first few items, so a batch reads just the start of this table.
+    edges = materialize(banded.where("src > dst").orderBy("src", "dst"))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        table.add(best_band(band_scores(batch, banded, used_bands)), batch_id)
+    def store(batch: DataFrame) -> None:
+        table.add(best_band(band_scores(batch, edges, used_bands)))
 
     query = feed(sheets, store, f"{folder}/checkpoints/sheet_bands", interval)
     return LiveTable(table.read, [query])

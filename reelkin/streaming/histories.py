@@ -15,13 +15,13 @@ class Histories:
 
     def __init__(self, spark: SparkSession, folder: str, person: str):
         schema = f"{person} long, item_id long, rating double"
-        self._table = StoredTable(spark, f"{folder}/histories_by_{person}", schema)
+        order = [person, "item_id"]
+        self._table = StoredTable(spark, f"{folder}/histories_by_{person}", schema, order=order)
         self._person = person
 
-    def extend(self, usable: DataFrame, batch_id: int) -> DataFrame:
+    def extend(self, usable: DataFrame) -> DataFrame:
         """Store a batch; return the highest ratings to date of the people whom it names."""
-        added = self._table.add(highest_ratings(usable, self._person), batch_id)
-        if batch_id == 0:
-            return added
-        earlier = self._table.read(before=batch_id).join(added, self._person, "left_semi")
+        version = self._table.next_version()
+        added = self._table.add(highest_ratings(usable, self._person), version)
+        earlier = self._table.matching(added, [self._person], before=version)
         return highest_ratings(added.unionByName(earlier), self._person)

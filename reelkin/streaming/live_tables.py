@@ -33,20 +33,20 @@ class LiveTable:
 
 def feed(
     stream: DataFrame,
-    store_batch: Callable[[DataFrame, int], None],
+    store_batch: Callable[[DataFrame], object],
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start or resume passing a stream's batches, with their ids, to ``store_batch``.
+    """Start or resume passing a stream's batches to ``store_batch``.
 
     Without an ``interval``, such as "1 minute", the stream ends once it has caught up. The last
-    batch may come again after a stop, so ``store_batch`` must store it under its id.
+    batch may come again after a stop, and all do with a new checkpoint, which must change nothing.
     """
 
     def in_own_scratch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            store_batch(batch, batch_id)
+            store_batch(batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(in_own_scratch).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(in_own_scratch).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint).start()

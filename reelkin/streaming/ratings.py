@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.centers import Centers, assign_users
-from reelkin.operators.ratings import RATING_KEY, counted_ratings, usable_rows
-from reelkin.sources.lines import QUARANTINE_SCHEMA
-from reelkin.sources.rating_files import RatingFormat, malformed_rating_lines, parse_rating_lines
-from reelkin.sources.rating_store import DistanceStore
+from reelkin.operators.ratings import RATING_KEY, usable_rows
+from reelkin.sources.rating_files import RatingFormat
+from reelkin.sources.rating_store import RatingStore
 from reelkin.sources.stored_tables import StoredTable
 from reelkin.streaming.histories import Histories
 from reelkin.streaming.live_tables import LiveTable, feed
@@ -24,59 +23,38 @@ def keep_rating_table(
 ) -> LiveTable:
     """Keep each pair's highest rating and number of lines; append malformed lines to a quarantine.
 
-    The running figures are streaming state, so a batch touches only the pairs that it names.
+    The folder may hold a ``RatingStore`` already, whose other pairs stay and have no lines.
     """
-    spark = lines.sparkSession
-    schema = "user_id long, item_id long, rating double, n_lines long"
-    table = StoredTable(spark, f"{folder}/ratings", schema, RATING_KEY)
-    quarantine = StoredTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
-    pairs = (
-        usable_rows(parse_rating_lines(lines, layout))
-        .groupBy(*RATING_KEY)
-        .agg(F.max("rating").alias("rating"), F.count("*").alias("n_lines"))
-    )
-    malformed = malformed_rating_lines(lines, layout)
-    queries = [
-        feed(pairs, table.add, f"{folder}/checkpoints/ratings", interval),
-        feed(malformed, quarantine.add, f"{folder}/checkpoints/quarantine", interval),
-    ]
-    return LiveTable(table.read, queries)
+    store = RatingStore(lines.sparkSession, folder)
+
+    def upsert(batch: DataFrame) -> None:
+        store.add_lines(store.accept(batch, layout))
+
+    query = feed(lines, upsert, f"{folder}/checkpoints/ratings", interval)
+    return LiveTable(lambda: store.ratings.read().select(*RATING_KEY, "rating", "n_lines"), [query])
 
 
 def keep_item_activity(log: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """Keep each item's number and mean of ratings per UTC day. A resent row counts once.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
-    the shuffle, and a row is new as long as its first batch is also its last.
+    The different rows are stored by day, and a batch counts the days of its items anew.
     """
-    schema = "item_id long, day_start long, n_ratings long, stars double, mean_rating double"
-    key = ["item_id", "day_start"]
-    table = StoredTable(log.sparkSession, f"{folder}/item_activity", schema, key)
-    new_rows = (
-        usable_rows(log)
-        .dropna(subset="ts")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*RATING_KEY, "rating", "ts")
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .withColumn("day_start", F.col("ts") - F.pmod("ts", SECONDS_PER_DAY))
-        .selectExpr(*key, "1L AS n_ratings", "rating AS stars")
-    )
-
-    def totals(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(column).alias(column) for column in ("n_ratings", "stars"))
-        return rows.groupBy(*key).agg(*sums).selectExpr("*", "stars / n_ratings AS mean_rating")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        days = totals(batch)
-        if batch_id > 0:
-            days = materialize(days)
-            earlier = table.read(before=batch_id).join(days, key, "left_semi")
-            days = totals(days.unionByName(earlier))
-        table.add(days, batch_id)
-
-    query = feed(new_rows, store, f"{folder}/checkpoints/item_activity", interval)
-    return LiveTable(lambda: table.read().drop("stars"), [query])
+    spark, key = log.sparkSession, ["day_start", "item_id"]
+    schema = "day_start long, item_id long, user_id long, rating double, ts long"
+    seen = StoredTable(spark, f"{folder}/ratings_by_day", schema, order=[*key, "user_id"])
+    schema = "item_id long, day_start long, n_ratings long, mean_rating double"
+    table = StoredTable(spark, f"{folder}/item_activity", schema, key)
+    figures = F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")
+
+    def store(batch: DataFrame) -> None:
+        rows = materialize(batch.distinct())
+        seen.add_missing(rows)
+        table.add(seen.matching(rows, key).groupBy(*key).agg(*figures))
+
+    dated = usable_rows(log).dropna(subset="ts")
+    dated = dated.withColumn("day_start", F.col("ts") - F.pmod("ts", SECONDS_PER_DAY))
+    query = feed(dated, store, f"{folder}/checkpoints/item_activity", interval)
+    return LiveTable(table.read, [query])
 
 
 def keep_user_clusters(
@@ -88,22 +66,23 @@ def keep_user_clusters(
     histories = Histories(log.sparkSession, folder, "user_id")
     arranged = Centers.of(centers)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        table.add(assign_users(histories.extend(batch, batch_id), arranged), batch_id)
+    def store(batch: DataFrame) -> None:
+        table.add(assign_users(histories.extend(batch), arranged))
 
     query = feed(usable_rows(log), store, f"{folder}/checkpoints/user_clusters", interval)
     return LiveTable(table.read, [query])
 
 
 def keep_item_distances(log: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
-    """Keep the distances of all co-rated items, forming only the terms that a batch changes."""
-    store = DistanceStore(log.sparkSession, folder)
+    """Keep the distances of all co-rated items, forming only the terms that a batch changes.
+
+    The folder may hold a ``RatingStore`` already, whose ratings then count as well.
+    """
+    store = RatingStore(log.sparkSession, folder)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            store.load(counted_ratings(batch), batch_id)
-        else:
-            store.apply(counted_ratings(batch), batch_id)
+    def apply(batch: DataFrame) -> None:
+        store.add_log(batch)
+        store.keep_distances()
 
     query = feed(log, apply, f"{folder}/checkpoints/item_distances", interval)
-    return LiveTable(store.distances.read, [query])
+    return LiveTable(store.read_distances, [query])

@@ -1,20 +1,25 @@
 """Tables that change over time, and the batch jobs that maintain them."""
 
 import random
+from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from reelkin.cli import run_job
-from reelkin.plans import bands, bands_sql, ingest, ingest_sql, item_graph
-from reelkin.plans.inputs import PREPARED, Inputs
+from reelkin.plans import explore, explore_sql, ingest, ingest_sql, item_graph, item_graph_sql
 from reelkin.small_tables import from_rows
 from reelkin.sources import stored_tables
-from reelkin.sources.rating_store import DistanceStore, rating_table
+from reelkin.sources.lines import read_quarantine
+from reelkin.sources.rating_store import RatingStore
 from reelkin.sources.stored_tables import WRITES_PER_MERGE, StoredTable
+from reelkin.sources.tables import SCHEMAS
+from reelkin.streaming import jobs as streams
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.datasets import RATINGS, odd_tables, read_rows, write_file, write_tables
+from tests.datasets import MISSHAPEN_LINES, MISSPELLED_LINES, odd_tables, read_rows, write_file
 
 SCHEMA = "id long, value long"
 
@@ -88,11 +93,11 @@ def test_rebuilding_the_rating_table_replaces_it(spark, odd_dir, tmp_path):
 def test_merging_a_delivery_again_changes_nothing(spark, odd_dir, tmp_path):
     merged = [row[:3] for row in rows_of(run_sql(ingest_sql.MERGED_RATINGS, odd_dir))]
     ingest.merge_rating_delivery(spark, odd_dir, str(tmp_path))
-    assert_same_rows(rating_table(spark, str(tmp_path)).read(), merged)
+    assert_same_rows(RatingStore(spark, str(tmp_path)).read(), merged)
 
     again = ingest.merge_rating_delivery(spark, odd_dir, str(tmp_path))
     assert_same_rows(again, [(*row, row[2], "kept") for row in merged])
-    assert_same_rows(rating_table(spark, str(tmp_path)).read(), merged)
+    assert_same_rows(RatingStore(spark, str(tmp_path)).read(), merged)
 
 
 def distances_of(log):
@@ -105,27 +110,65 @@ def test_updated_distances_equal_a_recomputation(spark, odd_dir, tmp_path):
     assert item_graph.update_item_distances(spark, odd_dir, str(tmp_path)).isEmpty()
 
     delivered = [row[1:] for row in rows_of(run_sql(ingest_sql.TYPED_TEXT_RATINGS, odd_dir))]
-    stored = DistanceStore(spark, str(tmp_path)).distances.read().drop("support")
+    stored = RatingStore(spark, str(tmp_path)).read_distances().drop("support")
     assert_same_rows(stored, distances_of(read_rows(odd_dir, "ratings") + delivered))
 
 
 def test_distances_whose_ratings_were_never_stored_are_superseded(spark, tmp_path):
-    first, second = [(1, 1, 1.0), (1, 2, 5.0)], [(1, 1, 4.0), (1, 3, 2.0)]
-    store = DistanceStore(spark, str(tmp_path))
-    store.load(from_rows(spark, first, RATINGS))
+    first, second = [(1, 1, 1.0, 0), (1, 2, 5.0, 0)], [(1, 1, 4.0, 0), (1, 3, 2.0, 0)]
+    store = RatingStore(spark, str(tmp_path))
+    store.build(from_rows(spark, first, SCHEMAS["ratings"]))
+    store.keep_distances()
     store.distances.add(from_rows(spark, [(9, 1, 16.0, 1)], store.distances.schema))
-
-    store.apply(from_rows(spark, second, RATINGS))
-    assert_same_rows(store.distances.read().drop("support"), distances_of(first + second))
-
-
-def test_jobs_read_prepared_tables_instead_of_the_log(spark, odd_dir, tmp_path):
-    data_dir = write_tables(tmp_path, **odd_tables())
-    for job in ("build_rating_table", "item_distances", "likeness_chain"):
-        run_job(spark, job, data_dir, f"{data_dir}/{PREPARED}")
-        write_file(f"{data_dir}/ratings.parquet", "ratings", [])
-
-    inputs = Inputs(spark, data_dir)
-    assert f"/{PREPARED}/item_distances/" in inputs.item_pairs().inputFiles()[0]
-    assert f"/{PREPARED}/chain/" in inputs.chain().inputFiles()[0]
-    assert_matches_sql(bands.band_summary(spark, data_dir), bands_sql.BAND_SUMMARY, odd_dir)
+    assert_same_rows(store.read_distances().drop("support"), distances_of(first))
+
+    store.add_log(from_rows(spark, second, SCHEMAS["ratings"]))
+    assert_same_rows(store.read_distances().drop("support"), distances_of(first + second))
+
+
+def test_all_jobs_and_streams_can_share_one_folder(spark, odd_dir, tmp_path, monkeypatch):
+    folder, add = f"{tmp_path}/store", StoredTable.add
+    later = [(1, 2, 0.5, 7), (1, -3, 4.0, 7), (990, 1, 2.0, None), (990, 2, 5.0, 7)]
+    write_file(f"{tmp_path}/later/ratings.parquet", "ratings", later)
+
+    def crash_before_the_ratings(table, *arguments):
+        if table.path.endswith("/ratings"):
+            raise OSError("Lost between two tables.")
+        return add(table, *arguments)
+
+    ingest.build_rating_table(spark, odd_dir, folder, view="shared")
+    streams.stream_item_distances(spark, odd_dir, folder)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(StoredTable, "add", crash_before_the_ratings)
+        streams.stream_rating_ingest(spark, odd_dir, folder)
+    Path(folder, "checkpoints").rename(tmp_path / "earlier checkpoints")
+    streams.stream_item_distances(spark, f"{tmp_path}/later", folder)
+    ingest.merge_rating_delivery(spark, odd_dir, folder)
+    changed = item_graph.update_item_distances(spark, odd_dir, folder)
+    assert not changed.where("old_support > 0").isEmpty()
+    ingested = streams.stream_rating_ingest(spark, odd_dir, folder)
+
+    typed = (ingest_sql.TYPED_TEXT_RATINGS, ingest_sql.TYPED_CSV_RATINGS)
+    lines = [row[1:] for sql in typed for row in rows_of(run_sql(sql, odd_dir))]
+    n_lines = Counter(line[:2] for line in lines if 0.5 <= line[2] <= 5)
+    everything = read_rows(odd_dir, "ratings") + later + lines
+    ratings = brute_force.flat(brute_force.counted(everything))
+    assert_same_rows(ingested, [(*row, n_lines[row[:2]]) for row in ratings])
+    assert_same_rows(spark.table("shared").where("n_rows >= 0").drop("ts", "n_rows"), ratings)
+    distances = RatingStore(spark, folder).read_distances()
+    assert_same_rows(distances.drop("support"), distances_of(everything))
+    n_malformed = 2 * len(MISSHAPEN_LINES + MISSPELLED_LINES)
+    assert read_quarantine(spark, f"{folder}/quarantine").count() == n_malformed
+
+
+def test_results_written_beside_the_log_do_not_hide_later_ratings(spark, odd_dir, tmp_path):
+    log = odd_tables()["ratings"]
+    write_file(f"{tmp_path}/ratings.parquet/1.parquet", "ratings", log[:60])
+    for job in ("build_rating_table", "likeness_chain"):
+        run_job(spark, job, str(tmp_path), f"{tmp_path}/prepared")
+    write_file(f"{tmp_path}/ratings.parquet/2.parquet", "ratings", log[60:])
+
+    summary = explore.rating_summary(spark, str(tmp_path))
+    assert_matches_sql(summary, explore_sql.RATING_SUMMARY, odd_dir)
+    chain = item_graph.likeness_chain(spark, str(tmp_path))
+    assert_matches_sql(chain, item_graph_sql.LIKENESS_CHAIN, odd_dir)

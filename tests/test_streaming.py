@@ -108,3 +108,33 @@ def test_a_table_can_be_read_while_its_stream_keeps_running(spark, tmp_path):
         assert_same_rows(live.read(), [(7, 1_000 * 86_400, 1, 4.0), (7, 0, 1, 2.0)])
     finally:
         live.stop()
+
+
+def rows_read(spark):
+    """The rows that all stages so far have read from files, by stage."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    no_quantiles = context._gateway.new_array(context._jvm.double, 0)
+    stages = context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, [])
+    listed = (stages.apply(n) for n in range(stages.size()))
+    return {stage.stageId(): stage.inputRecords() for stage in listed}
+
+
+@pytest.mark.parametrize(
+    "job, streamed", [case[:2] for case in STREAMS[:4]], ids=[c[0].__name__ for c in STREAMS[:4]]
+)
+def test_a_small_batch_reads_little_of_what_is_stored(spark, tmp_path, configure, job, streamed):
+    configure({"parquet.page.row.count.limit": "100", "parquet.page.size.row.check.max": "100"})
+    rows = [(n // 2, n, 3.0, n * 3_600) for n in range(20_000)]
+    if streamed == "rating_text_lines":
+        rows = [(n, "part", "::".join(map(str, row))) for n, row in enumerate(rows)]
+    arrivals, output_dir = Arrivals(tmp_path / "in", streamed, {}), f"{tmp_path}/out"
+    late_row = rows.pop(7_777)
+    arrivals.deliver(rows)
+    job(spark, arrivals.data_dir, output_dir)
+
+    arrivals.deliver([late_row])
+    last_stage = max(rows_read(spark))
+    job(spark, arrivals.data_dir, output_dir)
+    assert 0 < sum(n for stage, n in rows_read(spark).items() if stage > last_stage) < 2_000
+    assert not list((tmp_path / "out" / "checkpoints").glob("*/state"))
