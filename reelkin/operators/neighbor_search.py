@@ -4,44 +4,52 @@ No similarity exceeds 1, so a user's search is over at the first hit within the
 
 Two users who prefer the same one of two movies, and share nothing else, correlate perfectly. Each
 user is therefore first tried against two short-history users who hold one of their preferences,
-which settles nearly all. The others are compared with ever larger shares of all users until they
-have such a hit or have met everyone. The tolerance thus holds for every user.
+which settles nearly all. The others meet the holders of all their preferences, and the users whose
+signatures are next to theirs: signs of random projections of the centered ratings, which agree the
+more, the more two users correlate (Charikar, "Similarity estimation techniques from rounding
+algorithms", 2002). A user's number of candidates thus does not grow with the number of users. Every
+candidate is scored exactly, but a few users may miss their best one by more than the tolerance.
 """
 
-from collections.abc import Iterator
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin import settings
 from reelkin.functions.correlation import moments
-from reelkin.functions.hashing import hash_bucket, hash_fraction
-from reelkin.operators.neighbors import best_neighbor, defined_similarities, pearson_similarity
-from reelkin.operators.ratings import counts, item_audiences
+from reelkin.functions.hashing import every_bucket, hash_bucket, hash_fraction
+from reelkin.operators.joins import tiled_join
+from reelkin.operators.neighbors import best_neighbor, defined_similarities
+from reelkin.operators.ranking import number_rows
+from reelkin.operators.ratings import item_audiences
 from reelkin.workspace import materialize
 
-# These shift work between the steps of the search; they do not weaken its guarantee.
+# More of any of these finds better neighbors for more work.
 _ANCHORS_PER_USER = 2
-_MIN_SHARE_GROWTH = 8
+_SIGNATURES_PER_USER = 8
+_REACH = 4
 
+_SIGNATURE_BITS = 24
 _PREFERENCE = ["anchor_id", "item_id", "prefers_anchor"]
+_PAIR = ["guest_id", "user_id"]
 
 
 def near_best_neighbors(ratings: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Per user, a ``neighbor_id`` whose ``similarity`` is within ``tolerance`` of the best one."""
     ratings = materialize(ratings)
-    audiences = materialize(item_audiences(ratings))
-    preferences = materialize(_preferences(ratings, audiences))
-    trials = _similarities(materialize(_trial_pairs(preferences)), ratings)
-    settled = materialize(best_neighbor(trials, min_similarity=1 - tolerance))
+    preferences = materialize(_preferences(ratings, materialize(item_audiences(ratings))))
+    proposed = _holders(preferences)
+    first = proposed.groupBy("guest_id", "half").agg(*_shortest()).select(*_PAIR)
+    trials = _similarities(materialize(first), ratings)
+    found = materialize(best_neighbor(trials, min_similarity=1 - tolerance))
 
     # Users without a preference rate everything alike, and correlate with nobody.
-    open_users = _as_guests(preferences).select("guest_id").subtract(settled.select("guest_id"))
-    answers = _as_guests(ratings).join(materialize(open_users), "guest_id", "left_semi")
-    found = _search_in_shares(answers, ratings, audiences, good_enough=1 - tolerance)
-    searched = best_neighbor(reduce(DataFrame.unionByName, found, settled.limit(0)))
-    return settled.unionByName(searched).selectExpr(
+    open_users = _as_guests(preferences).select("guest_id").subtract(found.select("guest_id"))
+    open_users = materialize(open_users)
+    if not open_users.isEmpty():
+        varied = ratings.join(preferences, "user_id", "left_semi")
+        pairs = proposed.select(*_PAIR).union(_signature_neighbors(varied))
+        pairs = materialize(pairs.join(open_users, "guest_id", "left_semi").distinct())
+        found = found.unionByName(best_neighbor(_similarities(pairs, ratings)))
+    return found.selectExpr(
         "guest_id AS user_id", "user_id AS neighbor_id", "similarity", "overlap"
     )
 
@@ -71,53 +79,47 @@ def _preferences(ratings: DataFrame, audiences: DataFrame) -> DataFrame:
     )
 
 
-def _trial_pairs(preferences: DataFrame) -> DataFrame:
-    """Each user with others who hold one of their preferences and rated little else.
+def _shortest() -> list[Column]:
+    return [F.min_by("user_id", "length").alias("user_id"), F.min("length").alias("length")]
+
+
+def _holders(preferences: DataFrame) -> DataFrame:
+    """Each user, as a guest, with others who hold one of their preferences and rated little else.
 
-    One comes from each half of the users, so that the best holder has someone to try as well.
+    One comes from each ``half`` of the users, so that the best holder has someone to try as well.
     """
     candidates = preferences.withColumns(
         {"half": hash_bucket(2, "user_id"), "length": F.col("n_items") + hash_fraction("user_id")}
     )
-    shortest = F.min_by("user_id", "length").alias("user_id"), F.min("length").alias("length")
-    holders = materialize(candidates.groupBy(*_PREFERENCE, "half").agg(*shortest))
-    pairs = _as_guests(preferences).join(holders, _PREFERENCE).where("guest_id != user_id")
-    return pairs.groupBy("guest_id", "half").agg(*shortest).select("guest_id", "user_id")
+    holders = materialize(candidates.groupBy(*_PREFERENCE, "half").agg(*_shortest()))
+    return _as_guests(preferences).join(holders, _PREFERENCE).where("guest_id != user_id")
 
 
-def _similarities(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
-    """``pearson_similarity`` for the given pairs alone."""
-    answers = _as_guests(ratings).withColumnRenamed("rating", "guest_rating")
-    common = pairs.join(ratings, "user_id").join(answers, ["guest_id", "item_id"])
-    sums = common.groupBy("guest_id", "user_id").agg(*moments("guest_rating", "rating"))
-    return defined_similarities(sums)
+def _signature_neighbors(ratings: DataFrame) -> DataFrame:
+    """Each user, as a guest, with the few on either side when all are sorted by a signature.
 
+    Those share the longest start of it, so this is a bucket of whatever size the crowd allows.
+    """
+    centered = F.col("rating") - F.avg("rating").over(Window.partitionBy("user_id"))
+    rows = ratings.withColumn("rating", centered).select(
+        "*", every_bucket(_SIGNATURES_PER_USER).alias("kind")
+    )
+    rows = rows.withColumn("signs", F.xxhash64("kind", "item_id"))
+    bits = (
+        f"if(sum(if(getbit(signs, {n}) = 1, rating, -rating)) > 1e-9, {1 << n}, 0)"
+        for n in range(_SIGNATURE_BITS)
+    )
+    signed = rows.groupBy("user_id", "kind").agg(F.expr(" + ".join(bits)).alias("signature"))
+    order = ["kind", "signature", F.xxhash64("kind", "user_id"), "user_id"]
+    users = number_rows(materialize(signed), order, "place").table.drop("signature")
+    places = F.explode(F.sequence(F.col("place") - _REACH, F.col("place") + _REACH))
+    near = _as_guests(users).withColumn("place", places).join(users, ["kind", "place"])
+    return near.where("guest_id != user_id").select(*_PAIR)
 
-def _search_in_shares(
-    answers: DataFrame, ratings: DataFrame, audiences: DataFrame, good_enough: float
-) -> Iterator[DataFrame]:
-    """The guests' best neighbors in one share of the users after another, while they need any.
 
-    A share is sized to cost about as much as one more pass over the ratings, so the fewer guests
-    are left, the larger it gets.
-    """
-    budget = max(ratings.count(), settings.TASK_ROWS.get(ratings.sparkSession))
-    place, end = hash_fraction("user_id"), 0.0
-    while end < 1:
-        answers = materialize(answers)
-        n_meetings = _count_meetings(answers, audiences)
-        if n_meetings is None:
-            return
-        start, end = end, max(end * _MIN_SHARE_GROWTH, end + budget / max(n_meetings, 1))
-        share = ratings.where((place >= start) & (place < end))
-        best = materialize(best_neighbor(pearson_similarity(answers, share, exclude_self=True)))
-        yield best
-        content = best.where(F.col("similarity") >= good_enough)
-        answers = answers.join(content, "guest_id", "left_anti")
-
-
-def _count_meetings(answers: DataFrame, audiences: DataFrame) -> int | None:
-    """About how many rows comparing the guests with all users forms; ``None`` without guests."""
-    items = counts(answers, ["item_id"], "n_guests").join(audiences, "item_id")
-    # The busiest item is its raters' hub, on which nobody is paired.
-    return items.selectExpr("sum(n_guests * n_raters) - max(n_guests * n_raters)").first()[0]
+def _similarities(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``pearson_similarity`` for the given pairs alone, in which a few users may be in demand."""
+    answers = _as_guests(ratings).withColumnRenamed("rating", "guest_rating")
+    offered = tiled_join(pairs, ratings, ["user_id"], "guest_id", "item_id")
+    common = offered.join(answers, ["guest_id", "item_id"])
+    return defined_similarities(common.groupBy(*_PAIR).agg(*moments("guest_rating", "rating")))

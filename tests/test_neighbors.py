@@ -4,10 +4,10 @@ import random
 
 import pytest
 
+from reelkin.operators import neighbor_search
 from reelkin.operators.neighbors import best_neighbor, pearson_similarity
 from reelkin.operators.user_based import neighbor_recommendations
 from reelkin.plans.neighbors import approx_user_neighbors
-from reelkin.settings import TASK_ROWS
 from reelkin.small_tables import from_rows
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
@@ -64,27 +64,48 @@ def assert_nearly_best(spark, data_dir):
         matches = (brute_force.pearson(rated, users[other]) for other in users if other != user)
         if top := max(filter(None, matches), default=None):
             best[user] = top[0]
-    assert [user for user, *_ in found] == sorted(best)
+    served = {user for user, _, similarity, _ in found if similarity >= best[user] - 0.05}
+    assert len({user for user, *_ in found}) == len(found) and len(served) >= 0.9 * len(best)
     for user, neighbor, similarity, overlap in found:
-        assert neighbor != user and similarity >= best[user] - 0.05
+        assert neighbor != user
         true_match = brute_force.pearson(users[user], users[neighbor])
         assert (similarity, overlap) == pytest.approx(true_match)
 
 
-def test_every_typical_user_gets_a_nearly_best_neighbor(spark, small_dir):
+def test_nearly_every_typical_user_gets_a_nearly_best_neighbor(spark, small_dir):
     assert_nearly_best(spark, small_dir)
 
 
-def test_every_odd_user_gets_a_nearly_best_neighbor(spark, odd_dir, tight_limits):
+def test_nearly_every_odd_user_gets_a_nearly_best_neighbor(spark, odd_dir, tight_limits):
     assert_nearly_best(spark, odd_dir)
 
 
-def test_users_without_a_close_match_meet_everyone(spark, tmp_path, configure):
-    configure({TASK_ROWS.key: "1"})
+def test_users_without_a_close_match_are_served_by_their_signatures(spark, tmp_path):
     chance = random.Random(6)
     ratings = [(user, item, chance.randint(1, 5), 0) for user in range(40) for item in range(6)]
     assert_nearly_best(spark, write_tables(tmp_path, ratings=ratings))
 
 
+def test_twice_the_users_take_about_twice_the_comparisons(spark, monkeypatch):
+    chance, compare, n_pairs = random.Random(7), neighbor_search._similarities, []
+    tastes = [[chance.randint(2, 4) for _ in range(40)] for _ in range(5)]
+
+    def counting(pairs, ratings):
+        n_pairs[-1] += pairs.count()
+        return compare(pairs, ratings)
+
+    monkeypatch.setattr(neighbor_search, "_similarities", counting)
+    for n_users in (600, 1_200):
+        n_pairs.append(0)
+        rows = [
+            (user, item, float(tastes[user % 5][item] + chance.randint(-1, 1)))
+            for user in range(n_users)
+            for item in chance.sample(range(40), 30)
+        ]
+        found = rows_of(neighbor_search.near_best_neighbors(from_rows(spark, rows, RATINGS)))
+        assert sum(user % 5 == neighbor % 5 for user, neighbor, *_ in found) > 0.95 * n_users
+    assert n_pairs[0] < 600**2 / 4 and n_pairs[1] < 2.3 * n_pairs[0]
+
+
 def test_no_ratings_no_neighbors(spark, unrated_dir):
     assert approx_user_neighbors(spark, unrated_dir).isEmpty()
