@@ -19,6 +19,7 @@ from reelkin.plans import (
     item_graph,
     neighbors,
     recommenders,
+    serving,
 )
 from reelkin.session import build_session
 from reelkin.settings import DEFAULT_SEED
@@ -29,6 +30,7 @@ from reelkin.streaming import jobs as streams
 
 _JOB_MODULES = (
     recommenders,
+    serving,
     ingest,
     explore,
     clusters,
@@ -70,7 +72,7 @@ def run_job(
 
 def _option(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
-    return name, json.loads(value)
+    return name, value if name.endswith("_dir") else json.loads(value)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -107,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     item_based.add_argument("--exclude-seen", action="store_true", help="skip movies already seen")
     for recommender in (user_based, item_based):
         recommender.add_argument("--ratings", dest="ratings_path", required=True)
+        recommender.add_argument("--model", dest="model_dir", help="serve from this saved model")
         recommender.add_argument("--k", type=int, default=DEFAULT_K)
         recommender.add_argument("--max-iter", type=int, default=MAX_ITERATIONS)
 

@@ -13,7 +13,7 @@ from reelkin.functions.distance import squared_diff
 from reelkin.functions.stars import is_answer
 from reelkin.operators.bands import BAND, BAND_SCHEMA, collect_bands
 from reelkin.operators.guests import positional_ratings
-from reelkin.operators.item_pairs import pair_diffs
+from reelkin.operators.item_pairs import PAIR_KEY, pair_diffs
 from reelkin.operators.joins import fan_out_join, spread
 from reelkin.operators.ranking import first_per_group
 from reelkin.small_tables import as_literal
@@ -64,13 +64,28 @@ def band_scores(
 
     Pass ``used_bands`` if the non-empty bands are known, to save a pass over the chain.
     """
-    bands = collect_bands((banded if used_bands is None else used_bands).select(*BAND).distinct())
-    every_band = sheets.select("sheet_id", F.inline(as_literal(bands, BAND_SCHEMA)))
-    gaps = band_matches(sheets, banded).select("sheet_id", *BAND, "squared_gap")
+    used_bands = banded if used_bands is None else used_bands
+    return _scores(sheets, band_matches(sheets, banded), used_bands, "sheet_id")
+
+
+def guest_band_scores(
+    guests: DataFrame, answers: DataFrame, banded: DataFrame, used_bands: DataFrame | None = None
+) -> DataFrame:
+    """``band_scores`` for every one of ``guests``, from their counted answers by title."""
+    own = pair_diffs(answers, "guest_id")
+    met = fan_out_join(banded.where("src > dst"), own, PAIR_KEY, "distance", "guest_id")
+    matches = met.withColumn("squared_gap", squared_diff(F.col("distance"), F.col("sq_diff")))
+    return _scores(guests, matches, banded if used_bands is None else used_bands, "guest_id")
+
+
+def _scores(people: DataFrame, matches: DataFrame, used_bands: DataFrame, person: str) -> DataFrame:
+    bands = collect_bands(used_bands.select(*BAND).distinct())
+    every_band = people.select(person, F.inline(as_literal(bands, BAND_SCHEMA)))
     score = F.pow(F.col("center") - F.sqrt(F.zeroifnull(F.sum("squared_gap"))), 4)
     return (
-        gaps.unionByName(every_band, allowMissingColumns=True)
-        .groupBy("sheet_id", *BAND)
+        matches.select(person, *BAND, "squared_gap")
+        .unionByName(every_band, allowMissingColumns=True)
+        .groupBy(person, *BAND)
         .agg(F.count("squared_gap").alias("n_matched"), score.alias("score"))
     )
 
@@ -81,11 +96,13 @@ def mark_best_band(scores: DataFrame) -> DataFrame:
     return scores.withColumn("is_best", place == 1)
 
 
-def best_band(scores: DataFrame, require_match: bool = False) -> DataFrame:
-    """Each sheet's lowest-scoring band (ties: smaller center).
+def best_band(
+    scores: DataFrame, require_match: bool = False, person: str = "sheet_id"
+) -> DataFrame:
+    """Each sheet's or guest's lowest-scoring band (ties: smaller center).
 
     A band without a matching edge can win on its small center alone, unless ``require_match``.
     """
     if require_match:
         scores = scores.where(F.col("n_matched") > 0)
-    return first_per_group(scores, ["sheet_id"], _BEST_FIRST)
+    return first_per_group(scores, [person], _BEST_FIRST)

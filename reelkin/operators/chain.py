@@ -25,7 +25,7 @@ from reelkin.operators.item_graph import both_directions, edges_of_item, nearest
 from reelkin.operators.item_pairs import PAIR_KEY
 from reelkin.operators.joins import fits_broadcast
 from reelkin.small_tables import from_rows
-from reelkin.workspace import materialize
+from reelkin.workspace import advance, materialize
 
 CHAIN_SCHEMA = "src long, dst long, is_seed boolean, distance double"
 
@@ -47,7 +47,9 @@ def chain_edges(pairs: DataFrame, start: int | None = None) -> DataFrame:
         followed = pairs.join(F.broadcast(unused), PAIR_KEY, "left_anti")
     else:
         followed = materialize(pairs.join(unused, PAIR_KEY, "left_anti"))
-    edges = both_directions(followed).selectExpr(*PAIR_KEY, "false AS is_seed", "distance")
+    # Unlike ``both_directions``, a union lets a filter on the items reach the scan of the pairs.
+    mirrored = followed.select(*_EDGE).union(followed.select("dst", "src", "distance"))
+    edges = mirrored.selectExpr(*PAIR_KEY, "false AS is_seed", "distance")
     seeds = [(seed.src, seed.dst, True, seed.distance)] if seed else []
     return edges.unionByName(from_rows(pairs.sparkSession, seeds, CHAIN_SCHEMA))
 
@@ -112,7 +114,7 @@ def _unused_pairs(pairs: DataFrame, seed: Row | None) -> tuple[DataFrame, int]:
         if not can_advance:
             break
         n_ranges = math.ceil(n_open / settings.TASK_ROWS.get(pairs.sparkSession))
-        flagged = materialize(_descend(flagged, n_ranges))
+        flagged = advance(flagged, _descend(flagged, n_ranges))
         if n_ranges == 1:
             break
         pairs = flagged.select(*_EDGE)

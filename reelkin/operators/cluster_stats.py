@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.functions.distance import squared_diff
 from reelkin.operators.ratings import counts
 from reelkin.workspace import materialize
 
@@ -56,3 +57,20 @@ def clustering_cost(assignments: DataFrame, centers: DataFrame) -> DataFrame:
     clusters = centers.select("cluster_id").distinct()
     costs = materialize(clusters.join(costs, "cluster_id", "left").fillna(0))
     return costs.withColumn("total_cost", costs.agg(F.sum("cost")).scalar())
+
+
+def cluster_drift(
+    old_centers: DataFrame, old_members: DataFrame, centers: DataFrame, members: DataFrame
+) -> DataFrame:
+    """Each cluster's ``old_n_users``, ``n_users`` and ``n_stayed``, and its center's ``shift``."""
+    old_centers = old_centers.withColumnRenamed("weight", "old_weight")
+    moves = centers.join(old_centers, ["cluster_id", "item_id"], "full").groupBy("cluster_id")
+    move = squared_diff(F.zeroifnull("weight"), F.zeroifnull("old_weight"))
+    drift = moves.agg(F.sqrt(F.sum(move)).alias("shift"))
+
+    old_members = materialize(old_members)
+    stayed = members.join(old_members, ["user_id", "cluster_id"], "left_semi")
+    groups = {"old_n_users": old_members, "n_users": members, "n_stayed": stayed}
+    for name, users in groups.items():
+        drift = drift.join(counts(users, ["cluster_id"], name), "cluster_id", "left")
+    return drift.select("cluster_id", *(F.zeroifnull(name).alias(name) for name in groups), "shift")

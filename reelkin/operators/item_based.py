@@ -15,10 +15,11 @@ from reelkin.operators.shortlists import first_unseen
 from reelkin.workspace import materialize
 
 
-def band_recommendations(best: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each sheet's row of ``best`` with every ``item_id`` among that band's ``sources``."""
-    sheets = spread(best, "band_id", "sheet_id")
-    return fan_out_join(sheets, sources, BAND, "sheet_id", "item_id").drop("distance")
+def band_recommendations(
+    best: DataFrame, sources: DataFrame, person: str = "sheet_id"
+) -> DataFrame:
+    """Each row of ``best`` with every ``item_id`` and ``distance`` of that band's ``sources``."""
+    return fan_out_join(spread(best, "band_id", person), sources, BAND, person, "item_id")
 
 
 def recommend_item_based(
@@ -30,7 +31,7 @@ def recommend_item_based(
     """
     sources = materialize(distinct_sources(banded))
     best = best_band(band_scores(sheets, banded, sources), require_match)
-    offered = band_recommendations(best, sources)
+    offered = band_recommendations(best, sources).drop("distance")
     if exclude_seen:
         offered = unseen_items(offered, positional_ratings(sheets), "sheet_id")
     return offered

@@ -1,12 +1,24 @@
 """Jobs that test the recommenders on ratings that were kept from them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.operators import evaluation
+from reelkin.concurrency import run_together
+from reelkin.operators import backtests, evaluation
+from reelkin.operators.band_fitting import fit_distance_bands
+from reelkin.operators.band_scoring import best_band, guest_band_scores
+from reelkin.operators.bands import assign_bands, distinct_sources
+from reelkin.operators.centers import assign_users
 from reelkin.operators.factors import DEFAULT_RANK, fit_factors
+from reelkin.operators.guests import distinct_guests, unseen_items
+from reelkin.operators.item_based import band_recommendations
+from reelkin.operators.kmeans import fit_user_clusters
+from reelkin.operators.ranking import top_k
+from reelkin.operators.ratings import observed_ratings
+from reelkin.operators.user_based import ClusteredUsers, group_favorites
 from reelkin.plans.inputs import Inputs
 from reelkin.settings import DEFAULT_SEED
 from reelkin.sources.results import write_report, write_results
@@ -70,3 +82,61 @@ def neighbor_holdout_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     visible, hidden = evaluation.hold_out(inputs.answers(), "guest_id")
     return evaluation.neighbor_hits(visible, hidden, inputs.ratings())
+
+
+def backtest_recommendations(
+    spark: SparkSession, data_dir: str, train_share: float = 0.8, top_n: int = 10
+) -> DataFrame:
+    """Test lists of cluster favorites from earlier ratings on later ones, beside popular movies."""
+    inputs = Inputs(spark, data_dir)
+    train, targets = backtests.split_by_time(inputs.table("ratings"), train_share)
+    placed = assign_users(train, inputs.table("preset_centers"))
+    placed = materialize(placed.withColumnRenamed("n_items", "n_seen"))
+    targets = targets.join(placed, "user_id", "left_semi")
+
+    def test(method: str, members: DataFrame) -> DataFrame:
+        tested = members.join(targets, "user_id", "left_semi")
+        lists = group_favorites(train, members, tested, top_n)
+        quality = backtests.ranking_quality(lists, targets, "user_id", top_n)
+        return quality.select(F.lit(method).alias("method"), "*")
+
+    groupings = {"popular": placed.withColumn("cluster_id", F.lit(0)), "cluster": placed}
+    popular, by_cluster = run_together(spark, [partial(test, *case) for case in groupings.items()])
+    return popular.union(by_cluster).withColumnRenamed("n_people", "n_users")
+
+
+def compare_recommenders(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+    """Train both recommenders and test their top lists on the same hidden answers of the guests.
+
+    A fifth of the answers is hidden, and the listed movies seen among them are the targets. The
+    user-based list is ordered by the neighbor's rating, and the item-based one by distance.
+    """
+    inputs = Inputs(spark, data_dir)
+    catalog = inputs.titles()
+    visible, hidden = evaluation.hold_out(materialize(inputs.answers()), "guest_id")
+    targets = materialize(observed_ratings(hidden).join(catalog, "item_id", "left_semi"))
+    visible = materialize(visible.join(targets, "guest_id", "left_semi"))
+
+    def user_based() -> DataFrame:
+        ratings = materialize(inputs.ratings())
+        model, assignments = fit_user_clusters(ratings)
+        users = ClusteredUsers(ratings, model.centers, materialize(assignments))
+        return users.recommend(visible).withColumn("order", -F.col("rating"))
+
+    def item_based() -> DataFrame:
+        chain = inputs.chain()
+        banded = assign_bands(chain, fit_distance_bands(chain))
+        sources = materialize(distinct_sources(banded))
+        scores = guest_band_scores(distinct_guests(targets), visible, banded, sources)
+        offered = band_recommendations(best_band(scores, person="guest_id"), sources, "guest_id")
+        return unseen_items(offered, visible).withColumnRenamed("distance", "order")
+
+    def test(recommend: Callable[[], DataFrame]) -> DataFrame:
+        listed = recommend().join(catalog, "item_id", "left_semi")
+        lists = materialize(top_k(listed, ["guest_id"], ["order", "item_id"], top_n))
+        quality = backtests.ranking_quality(lists, targets, "guest_id", top_n)
+        named = quality.select(F.lit(recommend.__name__).alias("recommender"), "*")
+        return backtests.with_reach(named, lists, "guest_id", catalog.count())
+
+    first, second = run_together(spark, [partial(test, user_based), partial(test, item_based)])
+    return first.union(second).withColumnRenamed("n_people", "n_guests")

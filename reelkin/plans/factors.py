@@ -1,11 +1,15 @@
-"""Jobs that factorize the rating matrix and recommend from the factors."""
+"""Jobs that factorize the rating matrix and recommend from the factors.
+
+A job that takes a ``model_dir`` serves from the model saved there. Without one, it first trains a
+model and saves it as ``model`` in its output folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.factor_scoring import closest_items, top_items
 from reelkin.operators.factors import DEFAULT_RANK, fit_factors, fold_in
-from reelkin.operators.ratings import usable_rows
+from reelkin.operators.ratings import RATING_KEY, usable_rows
 from reelkin.plans.inputs import Inputs
 from reelkin.sources.models import load_factor_model, save_factor_model
 from reelkin.sources.results import write_results
@@ -41,12 +45,12 @@ def factor_recommendations(
     output_dir: str | None = None,
     rank: int = DEFAULT_RANK,
     top_n: int = 10,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Recommend to every stored user the unrated items with the highest predicted rating."""
     folder = output_folder(spark, output_dir)
     ratings = materialize(Inputs(spark, data_dir).ratings())
-    model = fit_factors(ratings, rank=rank)
-    save_factor_model(model, f"{folder}/model")
+    model = load_factor_model(spark, model_dir or _train(ratings, rank, folder))
     best = top_items(model.users, model.items, ratings, "user_id", top_n)
     return write_results(best, f"{folder}/recommendations")
 
@@ -57,19 +61,37 @@ def factor_guest_recommendations(
     output_dir: str | None = None,
     rank: int = DEFAULT_RANK,
     top_n: int = 10,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Recommend to guests from a factorization that was fitted without them.
 
     An answer of "not seen" says nothing about taste, so it is left out here.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    model = fit_factors(inputs.ratings(), rank=rank)
-    save_factor_model(model, f"{folder}/model")
+    model = load_factor_model(spark, model_dir or _train(inputs.ratings(), rank, folder))
     answers = usable_rows(inputs.answers())
     guests = write_results(fold_in(model, answers), f"{folder}/guest_factors")
     return top_items(guests, model.items, answers, "guest_id", top_n)
 
 
+def predict_from_saved_factors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rank: int = DEFAULT_RANK,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Predict the rating of each requested pair from a saved factorization.
+
+    A pair ``is_cold``, and has no prediction, if the model does not know its user or its item.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    model = load_factor_model(spark, model_dir or _train(inputs.ratings(), rank, folder))
+    predicted = model.predict(inputs.table("lookup_pairs").dropna().distinct())
+    rows = predicted.select(*RATING_KEY, F.isnull("prediction").alias("is_cold"), "prediction")
+    return write_results(rows, f"{folder}/predictions")
+
+
 def factor_similar_items(
     spark: SparkSession, data_dir: str, rank: int = DEFAULT_RANK, top_n: int = 10
 ) -> DataFrame:
@@ -80,3 +102,9 @@ def factor_similar_items(
     closest = closest_items(tastes.join(titles, "item_id", "left_semi"), top_n)
     titled = closest.join(titles.withColumnRenamed("item_id", "dst"), "dst")
     return titled.select("src", "rank", "dst", "title", "similarity")
+
+
+def _train(ratings: DataFrame, rank: int, folder: str) -> str:
+    """Fit and save a model, and return its folder."""
+    save_factor_model(fit_factors(ratings, rank=rank), f"{folder}/model")
+    return f"{folder}/model"

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reelkin.concurrency import run_together
 from reelkin.operators import item_based, user_based
 from reelkin.operators.band_fitting import fit_distance_bands
-from reelkin.operators.bands import assign_bands, band_costs
+from reelkin.operators.band_scoring import best_band, guest_band_scores
+from reelkin.operators.bands import distinct_sources
 from reelkin.operators.catalog import with_titles
 from reelkin.operators.chain import chain_edges
 from reelkin.operators.guests import counted_answers
@@ -19,7 +20,12 @@ from reelkin.operators.ratings import counted_ratings, counts, item_audiences
 from reelkin.plans.inputs import Inputs
 from reelkin.settings import DEFAULT_SEED
 from reelkin.sources.catalog_files import read_catalog
-from reelkin.sources.models import save_bands, save_cluster_model
+from reelkin.sources.models import (
+    load_band_model,
+    load_cluster_model,
+    save_band_model,
+    save_cluster_model,
+)
 from reelkin.sources.rating_files import CSV, TEXT, RatingFormat, read_ratings
 from reelkin.sources.results import require_unwritten, write_results
 from reelkin.sources.tables import SCHEMAS, read_table
@@ -38,12 +44,14 @@ def run_user_based(
     seed: int = DEFAULT_SEED,
     strict: bool = False,
     include_unrated: bool = False,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """From files: cluster the users, and recommend to each guest what their best neighbor rated.
 
     Ratings and catalog may be text files or tables of lines. ``output_dir`` receives
     ``quarantine``, ``model``, ``assignments`` and ``recommendations``. With ``include_unrated``, a
     guest who has a neighbor is offered every unseen movie, at 0 where the neighbor did not rate it.
+    With ``model_dir``, the ``model`` folder of an earlier run, nothing is fitted or saved.
     """
     require_unwritten(spark, output_dir, "model", "assignments", "recommendations")
 
@@ -57,20 +65,23 @@ def run_user_based(
 
     answers = counted_answers(read_table(spark, answers_path, SCHEMAS["guest_ratings"]))
     ratings, catalog = run_together(spark, [load_ratings, load_catalog])
-    model, assignments = fit_user_clusters(ratings, k, max_iter, seed)
-
-    def save_clusters() -> None:
-        save_cluster_model(model, f"{output_dir}/model")
-        write_results(assignments, f"{output_dir}/assignments", partition_by=["cluster_id"])
 
-    def recommend() -> DataFrame:
+    def recommend(centers: DataFrame, assignments: DataFrame | None = None) -> DataFrame:
         rows = user_based.recommend_user_based(
-            ratings, answers, catalog, model.centers, assignments, include_unrated
+            ratings, answers, catalog, centers, assignments, include_unrated
         )
         return write_results(rows, f"{output_dir}/recommendations")
 
-    recommendations, _ = run_together(spark, [recommend, save_clusters])
-    return recommendations
+    if model_dir:
+        return recommend(load_cluster_model(spark, model_dir).centers)
+    model, assignments = fit_user_clusters(ratings, k, max_iter, seed)
+    assignments = materialize(assignments)
+    steps = [
+        partial(recommend, model.centers, assignments),
+        partial(save_cluster_model, model, f"{output_dir}/model"),
+        partial(write_results, assignments, f"{output_dir}/assignments", None, ["cluster_id"]),
+    ]
+    return run_together(spark, steps)[0]
 
 
 def run_item_based(
@@ -84,46 +95,42 @@ def run_item_based(
     strict: bool = False,
     require_match: bool = False,
     exclude_seen: bool = False,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """From files: band the likeness chain, and recommend to each sheet the items of its best band.
 
     Ratings may be text files or a table of lines. ``output_dir`` receives ``quarantine``,
     ``chain``, ``bands`` and ``recommendations``. ``require_match`` passes over bands that share no
-    pair with the sheet, and ``exclude_seen`` over movies that the guest has seen.
+    pair with the sheet, and ``exclude_seen`` over movies that the guest has seen. With
+    ``model_dir``, the output folder of an earlier run, no ratings are read and nothing is fitted.
     """
     require_unwritten(spark, output_dir, "chain", "bands", "recommendations")
-    log = read_ratings(spark, ratings_path, layout, f"{output_dir}/quarantine/ratings", strict)
     sheets = read_table(spark, sheets_path, SCHEMAS["guest_sheets"])
-
-    chain = chain_edges(item_distances(materialize(counted_ratings(log))))
-    banded = assign_bands(chain, fit_distance_bands(chain, k, max_iter))
-    banded = write_results(banded, f"{output_dir}/chain")
-
-    def recommend() -> DataFrame:
-        offered = item_based.recommend_item_based(sheets, banded, require_match, exclude_seen)
-        rows = offered.select("sheet_id", "item_id", "center", "score")
-        return write_results(rows, f"{output_dir}/recommendations")
-
-    save = partial(save_bands, band_costs(banded), f"{output_dir}/bands")
-    recommendations, _ = run_together(spark, [recommend, save])
-    return recommendations
+    if not model_dir:
+        log = read_ratings(spark, ratings_path, layout, f"{output_dir}/quarantine/ratings", strict)
+        chain = chain_edges(item_distances(materialize(counted_ratings(log))))
+        save_band_model(chain, fit_distance_bands(chain, k, max_iter), output_dir)
+    banded = load_band_model(spark, model_dir or output_dir)
+    offered = item_based.recommend_item_based(sheets, banded, require_match, exclude_seen)
+    rows = offered.select("sheet_id", "item_id", "center", "score")
+    return write_results(rows, f"{output_dir}/recommendations")
 
 
 def user_based_recommender(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Run the whole user-based recommender on the CSV deliveries of ratings and catalog."""
     inputs = Inputs(spark, data_dir)
     paths = map(inputs.path, ["rating_csv_lines", "movie_csv_lines", "guest_ratings"])
-    return run_user_based(spark, *paths, output_folder(spark, output_dir))
+    return run_user_based(spark, *paths, output_folder(spark, output_dir), model_dir=model_dir)
 
 
 def item_based_recommender(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Run the whole item-based recommender on the '::' delivery of ratings."""
     paths = map(Inputs(spark, data_dir).path, ["rating_text_lines", "guest_sheets"])
-    return run_item_based(spark, *paths, output_folder(spark, output_dir))
+    return run_item_based(spark, *paths, output_folder(spark, output_dir), model_dir=model_dir)
 
 
 def recommend_with_preset_centers(
@@ -137,13 +144,14 @@ def recommend_with_preset_centers(
     return write_results(offered, f"{output_folder(spark, output_dir)}/recommendations")
 
 
-def recommend_all_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer each guest with a cluster neighbor every unseen movie, at that user's rating or 0."""
+def recommend_all_unseen(spark: SparkSession, data_dir: str, n_neighbors: int = 20) -> DataFrame:
+    """Offer each guest every unseen movie that one of their best cluster neighbors rated.
+
+    Each movie comes with the most similar of those users who rated it, and that user's rating.
+    """
     inputs = Inputs(spark, data_dir)
-    preset = inputs.table("preset_centers")
-    offered = user_based.recommend_user_based(
-        inputs.ratings(), inputs.answers(), inputs.titles(), preset, include_unrated=True
-    )
+    users = user_based.ClusteredUsers(inputs.ratings(), inputs.table("preset_centers"))
+    offered = with_titles(users.candidates(inputs.answers(), n_neighbors), inputs.titles())
     return offered.select("guest_id", "item_id", "user_id", "rating", "title")
 
 
@@ -161,6 +169,23 @@ def recommend_with_preset_bands(
     )
 
 
+def band_guest_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Serve item-based recommendations to guests who answered by title, whatever the movies' ids.
+
+    The bands are the preset ones, or those saved in ``model_dir``. All scores are written too.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    banded = load_band_model(spark, model_dir) if model_dir else inputs.banded_chain()
+    sources = materialize(distinct_sources(banded))
+    scores = guest_band_scores(inputs.guests(), inputs.answers(), banded, sources)
+    best = best_band(write_results(scores, f"{folder}/scores"), person="guest_id")
+    offered = item_based.band_recommendations(best, sources, "guest_id")
+    rows = offered.select("guest_id", "item_id", "band_id", "n_matched", "score")
+    return write_results(rows, f"{folder}/recommendations")
+
+
 def band_shortlists(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """Recommend to each sheet the first few unseen items of its best preset band."""
     inputs = Inputs(spark, data_dir)

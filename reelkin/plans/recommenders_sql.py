@@ -19,11 +19,11 @@ PRESET_CENTER_RECOMMENDATIONS = statement(
 ALL_UNSEEN_RECOMMENDATIONS = statement(
     CLUSTER_NEIGHBORS,
     select="""
-        SELECT guest_id, item_id, user_id, coalesce(rating, 0) AS rating, title
-        FROM (SELECT guest_id, user_id FROM cluster_neighbors WHERE rank = 1)
-        CROSS JOIN (SELECT * FROM movies SEMI JOIN rated USING (item_id))
-        LEFT JOIN rated USING (user_id, item_id)
-        ANTI JOIN seen USING (guest_id, item_id)""",
+        SELECT guest_id, item_id, user_id, rating, title
+        FROM cluster_neighbors JOIN rated USING (user_id) JOIN movies USING (item_id)
+        ANTI JOIN seen USING (guest_id, item_id)
+        WHERE rank <= 20
+        QUALIFY rank = min(rank) OVER (PARTITION BY guest_id, item_id)""",
 )
 
 PRESET_BAND_RECOMMENDATIONS = statement(

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.operators.bands import BAND, BAND_SCHEMA, assign_bands, band_costs
+from reelkin.operators.chain import CHAIN_SCHEMA
 from reelkin.operators.factors import FactorModel
 from reelkin.operators.kmeans import MEASURE, ClusterModel
 from reelkin.sources.results import write_report, write_results, write_tables
@@ -43,6 +45,19 @@ def load_bands(spark: SparkSession, path: str) -> DataFrame:
     return scan(spark, SCHEMAS["preset_bands"], f"{path}/centers")
 
 
+def save_band_model(chain: DataFrame, bands: DataFrame, path: str) -> None:
+    """Write the ``chain`` with each edge in its nearest band, and then the ``bands``."""
+    banded = write_results(assign_bands(chain, bands), f"{path}/chain")
+    costs = bands.select(*BAND).join(band_costs(banded), BAND, "left")
+    save_bands(costs.fillna(0, ["n_edges", "cost"]), f"{path}/bands")
+
+
+def load_band_model(spark: SparkSession, path: str) -> DataFrame:
+    """Read the banded chain that ``save_band_model`` wrote. One that it did not finish fails."""
+    _summary(spark, f"{path}/bands", "k int")
+    return scan(spark, f"{CHAIN_SCHEMA}, {BAND_SCHEMA}", f"{path}/chain")
+
+
 def save_factor_model(model: FactorModel, path: str) -> None:
     """Write both sides' factors, the rank and the regularization to a new folder."""
     write_tables(path, user_factors=model.users, item_factors=model.items)
