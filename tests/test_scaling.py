@@ -1,6 +1,8 @@
 """The building blocks for large and skewed data, and the plans that they lead to."""
 
+import random
 import re
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,10 +13,12 @@ from pyspark.sql import functions as F
 
 from reelkin import settings
 from reelkin.operators import joins, ranking
+from reelkin.operators.components import connected_components
 from reelkin.operators.ratings import ratings_of_item, ratings_of_user
 from reelkin.plans import bands, clusters, explore, item_graph, neighbors, recommenders
 from reelkin.plans.inputs import Inputs
-from reelkin.workspace import materialize, scratch_scope, shared_folder
+from reelkin.small_tables import from_rows
+from reelkin.workspace import advance, materialize, release, scratch_scope, shared_folder
 from tests.comparing import assert_same_rows
 
 
@@ -95,8 +99,20 @@ def test_top_k_trims_groups_before_the_shuffle(spark, plan_of):
         recommenders.cluster_favorite_recommendations,
     ],
 )
-def test_plans_have_no_nested_loops_and_no_python(spark, odd_dir, plan_of, job):
-    assert not re.search("CartesianProduct|NestedLoop|Python|Arrow", plan_of(job(spark, odd_dir)))
+def test_plans_have_no_nested_loops_and_no_python(spark, odd_dir, executed_plans, job):
+    job(spark, odd_dir).collect()
+    assert not re.search("CartesianProduct|NestedLoop|Python|InArrow|InPandas", executed_plans())
+
+
+def test_the_plans_of_written_tables_are_seen_too(spark, odd_dir, executed_plans):
+    clusters.cluster_silhouette(spark, odd_dir)
+    assert "InArrow" in executed_plans() and "InsertInto" in executed_plans()
+
+
+def test_sheets_read_only_the_edges_between_their_items(spark, odd_dir, configure, executed_plans):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    bands.band_scores(spark, odd_dir)
+    assert re.search(r"PushedFilters: [^\]]*LessThan\(src,15\)", executed_plans())
 
 
 def test_pairs_of_guests_and_users_are_never_shuffled(spark, small_dir, plan_of):
@@ -131,6 +147,29 @@ def test_a_scope_discards_only_its_own_tables(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_an_iteration_frees_the_table_of_the_one_before(spark):
+    before = materialize(spark.range(3))
+    written, after = first_file(before), advance(before, before.where("id > 0"))
+    assert after.count() == 2 and not written.exists()
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(first_file(after))))
+
+
+def test_a_running_total_spans_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table, total = ranking.running_total(spark.range(100), ["id"], "id", "so_far")
+    assert total == 4_950 and len(table.inputFiles()) > 1
+    assert_same_rows(table, [(n, n * (n + 1) // 2) for n in range(100)])
+
+
+def test_components_follow_long_paths_in_any_order(spark):
+    nodes = random.Random(1).sample(range(-50, 50), 100)
+    paths = [nodes[:70], nodes[70:]]
+    links = [(max(pair), min(pair)) for path in paths for pair in pairwise(path)]
+    found = connected_components(from_rows(spark, links * 2, "high long, low long"))
+    assert_same_rows(found, [(n, min(path)) for path in paths for n in path if n != min(path)])
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
