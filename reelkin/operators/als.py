@@ -47,9 +47,9 @@ def solve(
     ratings: DataFrame, index: Numbered, problems: Sequence[Problem], max_iter: int, seed: int
 ) -> list[Solution]:
     """Solve several problems on the same ratings, whose ``item_index`` is given."""
-    users = UserVectors(ratings, index)
+    users = UserVectors(ratings)
     if users.has_room_for(sum(len(_equation_terms(problem.size)) for problem in problems)):
-        return _solve_by_passes(users, problems, max_iter, seed)
+        return _solve_by_passes(users, index, problems, max_iter, seed)
     ratings = materialize(ratings)
     return [_solve_by_joins(ratings, index, problem, max_iter, seed) for problem in problems]
 
@@ -60,11 +60,11 @@ def _first_tastes(index: Numbered, size: int, seed: int) -> DataFrame:
 
 
 def _solve_by_passes(
-    users: UserVectors, problems: Sequence[Problem], max_iter: int, seed: int
+    users: UserVectors, index: Numbered, problems: Sequence[Problem], max_iter: int, seed: int
 ) -> list[Solution]:
-    n_items = users.index.size
+    n_items = index.size
     shapes = [(len(_equation_terms(size)), n_items) for size, _ in problems]
-    start = _first_tastes(users.index, max(size for size, _ in problems), seed).toArrow()
+    start = _first_tastes(index, max(size for size, _ in problems), seed).toArrow()
     start = start.sort_by("item_id")["taste"].combine_chunks().flatten().to_numpy()
     items = [start.reshape(n_items, -1).T[:size].copy() for size, _ in problems]
     penalties = [problem.regularization for problem in problems]

@@ -56,18 +56,20 @@ def fit_user_clusters(
 ) -> tuple[ClusterModel, DataFrame]:
     """Fit at most ``k`` centers; return the model and the users' assignments under it."""
     _check(k, max_iter)
-    users = UserVectors.of(ratings)
+    users = UserVectors(ratings)
     if users.has_room_for(k):
         [(cluster_ids, fit)] = _fit_in_memory(users, [k], max_iter, seed)
         centers = _center_table(fit.centers, users, cluster_id=cluster_ids)
         assignments = assign_in_memory(users, fit.centers, cluster_ids)
         cost = fit.cost if fit.is_final else gather_members(users, [fit.centers])[0].costs.sum()
+        places = np.arange(len(users.item_ids), dtype=np.int32)
+        positions = users.by_item(places, [places], "item_idx int")
     else:
         ratings = materialize(ratings)
         centers = _fit_in_tables(ratings, k, max_iter, seed)
         assignments = materialize(assign_users(ratings, centers).drop("n_items"))
-        cost = total_cost(assignments)
-    return ClusterModel(centers, users.index.table, k, float(cost)), assignments
+        cost, positions = total_cost(assignments), item_positions(ratings).table
+    return ClusterModel(centers, positions, k, float(cost)), assignments
 
 
 def fit_cluster_counts(
@@ -115,7 +117,7 @@ def refine_centers(
     if max_iter < 1:
         raise ValueError("max_iter must be at least 1.")
     start = start.select(*CENTER_COLUMNS)
-    users, arranged = UserVectors.of(ratings, start), Centers.of(start)
+    users, arranged = UserVectors(ratings, start), Centers.of(start)
     if users.has_room_for(len(arranged.labels)):
         [fit] = refine_in_memory(users, [center_matrix(arranged, users)], max_iter)
         cluster_ids = np.array([label.cluster_id for label in arranged.labels])

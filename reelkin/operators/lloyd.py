@@ -49,10 +49,11 @@ class Members(NamedTuple):
 
 def center_matrix(centers: Centers, users: UserVectors) -> np.ndarray:
     """The centers, in the order of their labels, as a matrix over the positions of ``users``."""
-    cells = users.index.table.join(centers.weights, "item_id").toArrow()
+    cells = centers.weights.toArrow()
     weights = pc.list_flatten(cells["weights"]).fill_null(0).to_numpy()
-    matrix = np.zeros((len(centers.labels), users.index.size))
-    matrix[:, cells["item_idx"].to_numpy()] = weights.reshape(-1, len(matrix)).T
+    matrix = np.zeros((len(centers.labels), len(users.item_ids)))
+    positions = np.searchsorted(users.item_ids, cells["item_id"].to_numpy())
+    matrix[:, positions] = weights.reshape(-1, len(matrix)).T
     return matrix
 
 
@@ -77,7 +78,7 @@ def group_means(
     users: UserVectors, draw: Column, ks: Sequence[int]
 ) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each ``k``, the groups of users by ``draw`` modulo ``k`` that exist, and their means."""
-    shapes = [(k, 1 + users.index.size) for k in ks]
+    shapes = [(k, 1 + len(users.item_ids)) for k in ks]
     totals = users.add_up(_group_sums, shapes, shapes, label=draw)
     groups = [np.flatnonzero(sums[:, 0]) for sums in totals]
     return [(used, sums[used, 1:] / sums[used, :1]) for used, sums in zip(groups, totals)]
@@ -97,7 +98,7 @@ def _star_sums(block: Block, groups: np.ndarray, k: int, n_items: int) -> np.nda
 def gather_members(users: UserVectors, models: Sequence[np.ndarray]) -> list[Members]:
     """The ``Members`` of several matrices of centers, from one pass."""
     # Per center, three figures and then the stars of each item.
-    shapes = [(len(centers), 3 + users.index.size) for centers in models]
+    shapes = [(len(centers), 3 + len(users.item_ids)) for centers in models]
     return [
         Members(sums[:, 0].astype(np.int64), sums[:, 1], sums[:, 2], sums[:, 3:])
         for sums in users.add_up(_member_sums, [(centers,) for centers in models], shapes)

@@ -6,20 +6,22 @@ that kind shuffles no ratings, and a movie that everyone rated burdens all tasks
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin import settings
 from reelkin.operators.joins import spread
-from reelkin.operators.ranking import Numbered
-from reelkin.operators.vectors import item_positions, ml_vectors, sparse_vectors
+from reelkin.operators.ratings import user_profiles
 from reelkin.small_tables import from_columns
+from reelkin.workspace import materialize
 
 # A task's sums travel in pieces of this many numbers, so that many tasks can share in adding them.
 _PIECE_CELLS = 4_096
@@ -39,12 +41,12 @@ class Block(NamedTuple):
     labels: np.ndarray | None = None
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch) -> "Block":
-        """Unpack a batch with the ``indices``, ``values`` and any ``label`` of a user per row."""
-        users = np.repeat(np.arange(batch.num_rows), batch["indices"].value_lengths().to_numpy())
-        items = batch["indices"].flatten().to_numpy().astype(np.intp)
+    def of(cls, batch: pa.RecordBatch, item_ids: pd.Index) -> "Block":
+        """Unpack a batch with the ``item_ids``, ``stars`` and any ``label`` of a user per row."""
+        users = np.repeat(np.arange(batch.num_rows), batch["stars"].value_lengths().to_numpy())
+        items = item_ids.get_indexer(batch["item_ids"].flatten().to_numpy())
         labels = batch["label"].to_numpy() if "label" in batch.column_names else None
-        return cls(batch.num_rows, users, items, batch["values"].flatten().to_numpy(), labels)
+        return cls(batch.num_rows, users, items, batch["stars"].flatten().to_numpy(), labels)
 
     def per_user(self, values: np.ndarray) -> np.ndarray:
         """Each user's sum of one value per rating."""
@@ -60,45 +62,48 @@ class Block(NamedTuple):
 
 
 class UserVectors:
-    """Ratings laid out over the positions of ``index``: written when first needed, then reused."""
+    """Ratings by user, written when first needed and then reused.
 
-    def __init__(self, ratings: DataFrame, index: Numbered):
-        self.ratings, self.index = ratings, index
+    A model has a position for each rated item, and for each item of ``centers`` if they are given.
+    """
 
-    @classmethod
-    def of(cls, ratings: DataFrame, centers: DataFrame | None = None) -> "UserVectors":
-        """Vectors over the rated items, and over those of ``centers`` if they are given."""
-        items = ratings.select("item_id").distinct()
-        if centers is not None:
-            items = items.union(centers.select("item_id"))
-        return cls(ratings, item_positions(items))
+    def __init__(self, ratings: DataFrame, centers: DataFrame | None = None):
+        self.ratings, self._centers = ratings, centers
 
     @cached_property
     def table(self) -> DataFrame:
-        """Each ``user_id`` with their sparse ``features``, as ``pyspark.ml`` takes them."""
-        return ml_vectors(sparse_vectors(self.ratings, self.index))
+        """Each ``user_id`` with their ascending ``item_ids`` and the matching ``stars``."""
+        profiles = user_profiles(spread(self.ratings, "user_id"))
+        return materialize(profiles.select("user_id", "item_ids", "stars"))
+
+    @cached_property
+    def item_ids(self) -> np.ndarray:
+        """The item at each position, in ascending order; complete wherever a model has room."""
+        items = self.table.select(F.explode("item_ids").alias("item_id"))
+        if self._centers is not None:
+            items = items.union(self._centers.select("item_id"))
+        one_too_many = settings.MODEL_CELLS.get(items.sparkSession) + 1
+        return np.sort(items.distinct().limit(one_too_many).toArrow()["item_id"].to_numpy())
 
     def has_room_for(self, numbers_per_item: int) -> bool:
         """Whether a model of that many numbers per item fits in memory."""
-        return _fits_memory(self.ratings.sparkSession, numbers_per_item * self.index.size)
+        return _fits_memory(self.ratings.sparkSession, numbers_per_item * len(self.item_ids))
 
     def by_item(self, positions: np.ndarray, columns: Sequence[Sequence], schema: str) -> DataFrame:
         """Columns of such a model as a table, with the ``item_id`` at each of the ``positions``."""
-        spark = self.ratings.sparkSession
-        cells = from_columns(spark, [positions, *columns], f"item_idx long, {schema}")
-        named = cells.join(self.index.table, "item_idx").select("item_id", *cells.columns[1:])
-        return named.coalesce(1)
+        spark, item_ids = self.ratings.sparkSession, self.item_ids[positions]
+        return from_columns(spark, [item_ids, *columns], f"item_id long, {schema}").coalesce(1)
 
     def by_user(self, columns_of: Callable[..., dict], model: Model, schema: str) -> DataFrame:
         """Each ``user_id`` with the columns that ``columns_of(block, *model)`` gives by name."""
-        shared = self.ratings.sparkSession.sparkContext.broadcast(model)
+        shared, items = self.ratings.sparkSession.sparkContext.broadcast(model), self._shared_items
 
         def add_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                columns = columns_of(Block.of(batch), *shared.value)
+                columns = columns_of(Block.of(batch, items.value), *shared.value)
                 yield pa.record_batch({"user_id": batch["user_id"], **columns})
 
-        return self._as_arrays("user_id").mapInArrow(add_columns, f"user_id long, {schema}")
+        return self.table.mapInArrow(add_columns, f"user_id long, {schema}")
 
     def add_up(
         self,
@@ -113,29 +118,29 @@ class UserVectors:
         """
         spark, sizes = self.ratings.sparkSession, [math.prod(shape) for shape in shapes]
         n_cells, n_tasks = sum(sizes), settings.parallelism(spark)
-        shared = spark.sparkContext.broadcast(models)
+        shared, items = spark.sparkContext.broadcast(models), self._shared_items
 
         def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(n_cells)
-            for block in map(Block.of, batches):
+            for block in (Block.of(batch, items.value) for batch in batches):
                 sums += np.concatenate([sums_of(block, *model).ravel() for model in shared.value])
             starts = range(0, n_cells, _PIECE_CELLS)
             yield _as_batch({start: sums[start : start + _PIECE_CELLS] for start in starts})
 
-        labels = [] if label is None else [label.alias("label")]
-        pieces = self._as_arrays(*labels).coalesce(n_tasks).mapInArrow(task_sums, _PIECES)
+        vectors = self.table if label is None else self.table.withColumn("label", label)
+        pieces = vectors.coalesce(n_tasks).mapInArrow(task_sums, _PIECES)
         if not _fits_memory(spark, n_tasks * n_cells):
             pieces = spread(pieces, "start").mapInArrow(_merge_pieces, _PIECES)
         total = np.zeros(n_cells)
-        for start, piece in _piece_totals(pieces.toArrow().to_batches()).items():
-            total[start : start + len(piece)] = piece
+        for start, piece in pieces.collect():
+            total[start : start + _PIECE_CELLS] += np.frombuffer(piece)
         shared.destroy()
         parts = np.split(total, np.cumsum(sizes)[:-1])
         return [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
-    def _as_arrays(self, *keep: Column | str) -> DataFrame:
-        unwrapped = self.table.select("user_id", F.unwrap_udt("features").alias("vector"))
-        return unwrapped.select(*keep, "vector.indices", "vector.values")
+    @cached_property
+    def _shared_items(self) -> Broadcast:
+        return self.ratings.sparkSession.sparkContext.broadcast(pd.Index(self.item_ids))
 
 
 def _fits_memory(spark: SparkSession, n_cells: int) -> bool:
@@ -147,13 +152,9 @@ def _as_batch(pieces: dict[int, np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({"start": pa.array(list(pieces), pa.int64()), "sums": sums})
 
 
-def _piece_totals(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+def _merge_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = {}
     for batch in batches:
         for start, sums in zip(batch["start"].to_pylist(), batch["sums"]):
             totals[start] = totals.get(start, 0) + np.frombuffer(sums.as_buffer())
-    return totals
-
-
-def _merge_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _as_batch(_piece_totals(batches))
+    yield _as_batch(totals)

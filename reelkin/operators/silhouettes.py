@@ -7,12 +7,14 @@ mean squared length.
 """
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.concurrency import run_together
 from reelkin.operators.centers import CENTER_COLUMNS, Centers, nearest_cluster
 from reelkin.operators.cluster_stats import cluster_means, cluster_sizes
 from reelkin.operators.lloyd import center_matrix, gather_members, nearest_centers
@@ -29,7 +31,8 @@ def compare_clusterings(users: UserVectors, centers: DataFrame) -> DataFrame:
     Gives each non-empty cluster's ``n_users``, ``cost`` and mean ``silhouette``; the latter is null
     where a model has no other cluster. ``users`` must have a position for each item of ``centers``.
     """
-    arranged = Centers.of(centers.select("model_id", *CENTER_COLUMNS))
+    arrange = partial(Centers.of, centers.select("model_id", *CENTER_COLUMNS))
+    arranged, _ = run_together(centers.sparkSession, [arrange, lambda: users.item_ids])
     if users.has_room_for(len(arranged.labels)):
         return _compare_in_memory(users, arranged)
     return _compare_in_tables(materialize(users.ratings), arranged)
@@ -37,7 +40,7 @@ def compare_clusterings(users: UserVectors, centers: DataFrame) -> DataFrame:
 
 def silhouette(ratings: DataFrame, centers: DataFrame) -> DataFrame:
     """Each non-empty cluster's ``n_users`` and mean ``silhouette``."""
-    users = UserVectors.of(ratings, centers)
+    users = UserVectors(ratings, centers)
     scores = compare_clusterings(users, centers.withColumn("model_id", F.lit(0)))
     return scores.select("cluster_id", "n_users", "silhouette")
 

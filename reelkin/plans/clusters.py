@@ -59,7 +59,7 @@ def choose_cluster_count(
 
     ``total_cost`` is the cost of a single cluster, against which the others are to be read.
     """
-    users = UserVectors.of(Inputs(spark, data_dir).ratings())
+    users = UserVectors(Inputs(spark, data_dir).ratings())
     path = f"{output_folder(spark, output_dir)}/centers"
     written = write_results(kmeans.fit_cluster_counts(users, max_k), path)
     clusters = silhouettes.compare_clusterings(users, written.withColumnRenamed("k", "model_id"))

@@ -29,7 +29,7 @@ def matrix():
 @pytest.fixture(scope="module")
 def users(spark, matrix):
     cells = np.nonzero(matrix)
-    return UserVectors.of(from_columns(spark, [*cells, matrix[cells]], RATINGS))
+    return UserVectors(from_columns(spark, [*cells, matrix[cells]], RATINGS))
 
 
 @pytest.mark.parametrize("cells", ["1000000", "10000"], ids=["few tasks", "many tasks"])

@@ -95,7 +95,6 @@ def test_top_k_trims_groups_before_the_shuffle(spark, plan_of):
         clusters.clustering_cost,
         neighbors.pearson_similarity,
         item_graph.item_distances,
-        bands.band_scores,
         recommenders.cluster_favorite_recommendations,
     ],
 )
@@ -104,6 +103,12 @@ def test_plans_have_no_nested_loops_and_no_python(spark, odd_dir, executed_plans
     assert not re.search("CartesianProduct|NestedLoop|Python|InArrow|InPandas", executed_plans())
 
 
+def test_band_scores_use_python_only_to_finish_the_chain(spark, odd_dir, executed_plans, plan_of):
+    assert not re.search("Python|Arrow", plan_of(scores := bands.band_scores(spark, odd_dir)))
+    scores.collect()
+    assert not re.search("CartesianProduct|NestedLoop|Python|InPandas", executed_plans())
+
+
 def test_the_plans_of_written_tables_are_seen_too(spark, odd_dir, executed_plans):
     clusters.cluster_silhouette(spark, odd_dir)
     assert "InArrow" in executed_plans() and "InsertInto" in executed_plans()
