@@ -4,8 +4,6 @@ import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,16 +33,9 @@ def first_per_group(table: DataFrame, by: Sequence[str], order: Order) -> DataFr
     return top_k(table, by, order, 1).drop("rank")
 
 
-def _run_shifts(table: DataFrame, run: Sequence[str], serial: str) -> tuple[pa.Table, int]:
-    """What to add to each run's consecutive ``serial`` numbers so that the runs follow one another.
-
-    Also gives the number of rows. Only one row per run is collected.
-    """
-    runs = table.groupBy(*run).agg(F.count("*").alias("length"), F.min(serial).alias("first"))
-    runs = runs.toArrow().sort_by([(column, "ascending") for column in run])
-    lengths = runs["length"].to_numpy()
-    shifts = np.cumsum(lengths) - lengths - runs["first"].to_numpy()
-    return runs.select(run).append_column("_shift", pa.array(shifts)), int(lengths.sum())
+def _runs(table: DataFrame, run: Sequence[str], serial: str) -> DataFrame:
+    """The ``_length`` of each run of consecutive ``serial`` numbers, and the ``_first`` of them."""
+    return table.groupBy(*run).agg(F.count("*").alias("_length"), F.min(serial).alias("_first"))
 
 
 def number_runs(table: DataFrame, run: Sequence[str], name: str) -> Numbered:
@@ -53,9 +44,9 @@ def number_runs(table: DataFrame, run: Sequence[str], name: str) -> Numbered:
     A run is a stretch of one partition with equal ``run`` columns, which also order the runs.
     """
     table = materialize(table.withColumn(name, F.monotonically_increasing_id()))
-    shifts, size = _run_shifts(table, run, name)
-    shifted = table.join(table.sparkSession.createDataFrame(shifts), list(run))
-    numbered = shifted.withColumn(name, F.col(name) + F.col("_shift"))
+    runs, size = running_total(_runs(table, run, name), run, "_length", "_end")
+    shifts = materialize(runs.selectExpr(*run, "_end - _length - _first AS _shift"))
+    numbered = table.join(shifts, list(run)).withColumn(name, F.col(name) + F.col("_shift"))
     return Numbered(numbered.select(*table.columns), size)
 
 
@@ -64,9 +55,10 @@ def number_rows(table: DataFrame, order: Order, name: str) -> Numbered:
     place = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
     ranges = table.repartitionByRange(*order).sortWithinPartitions(*order)
     ranges = materialize(ranges.withColumns(place))
-    shifts, size = _run_shifts(ranges, ["_range"], name)
-    shift = _of_range(dict(zip(*shifts.to_pydict().values())))
-    return Numbered(ranges.withColumn(name, F.col(name) + shift).drop("_range"), size)
+    shifts, size = {}, 0
+    for number, length, first in sorted(_runs(ranges, ["_range"], name).collect()):
+        shifts[number], size = size - first, size + length
+    return Numbered(ranges.withColumn(name, F.col(name) + _of_range(shifts)).drop("_range"), size)
 
 
 def running_total(table: DataFrame, order: Order, amount: str, name: str) -> tuple[DataFrame, int]:

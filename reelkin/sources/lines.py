@@ -21,7 +21,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     splits the files among tasks.
     """
     text = spark.read.text(path)
-    if any(name.endswith(".parquet") for name in text.inputFiles()):
+    named = (path,) if path.endswith(".parquet") else text.select("_metadata.file_name").first()
+    if named and named[0].endswith(".parquet"):
         return spark.read.schema(LINES_SCHEMA).parquet(path)
     splits = text.select(
         F.col("_metadata.file_path").alias("file_name"),
