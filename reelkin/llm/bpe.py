@@ -9,6 +9,7 @@ those with nothing left to merge drop out. The symbols that survive are the toke
 import json
 import os
 from collections.abc import Sequence
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -47,12 +48,16 @@ class Encoded(NamedTuple):
 
 
 class Tokenizer(NamedTuple):
-    """A vocabulary as arrays. ``pairs`` and ``merged`` list the merges by rank."""
+    """A vocabulary as arrays. ``pairs`` and ``merged`` list the merges by rank.
+
+    ``neighbors`` tells which two bytes stand side by side in any token.
+    """
 
     spellings: pa.Array
     byte_ids: np.ndarray
     pairs: pd.Index
     merged: np.ndarray
+    neighbors: np.ndarray
     special: Sequence[tuple[str, int]]
 
     @classmethod
@@ -68,11 +73,15 @@ class Tokenizer(NamedTuple):
         spellings = {n: bytes(map(byte_of.get, token)) for token, n in ids.items()}
         spellings |= {n: token.encode() for token, n in special}
         size = max(spellings) + 1
+        neighbors = np.zeros((256, 256), bool)
+        for pair in {pair for spelling in spellings.values() for pair in pairwise(spelling)}:
+            neighbors[pair] = True
         return cls(
             pa.array([spellings.get(n, b"") for n in range(size)]),
             np.array([ids[character] for character in byte_of], np.int32),
             pd.Index([ids[left] * size + ids[right] for left, right in merges], np.int64),
             np.array([ids[left + right] for left, right in merges], np.int32),
+            neighbors,
             sorted(special, key=lambda token: -len(token[0])),
         )
 
@@ -103,6 +112,8 @@ class Tokenizer(NamedTuple):
         symbols = self.byte_ids[pre_tokens.values]
         ranks = self._ranks(symbols, np.roll(symbols, -1))
         ranks[pre_tokens.offsets[1:] - 1] = _LAST_IN_ROW
+        # No merge can span bytes that no token joins, so a very long row falls into short ones.
+        ranks[~self.neighbors[pre_tokens.values, np.roll(pre_tokens.values, -1)]] = _LAST_IN_ROW
         places = np.arange(len(symbols), dtype=np.int32)
         survivors = np.full(len(symbols), -1, np.int32)
         while len(symbols):

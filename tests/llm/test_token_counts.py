@@ -1,4 +1,6 @@
 import os
+import random
+import string
 from pathlib import Path
 
 import pyarrow as pa
@@ -32,6 +34,12 @@ def test_ids_are_those_of_the_library(tokenizer, library_tokenizer, texts):
     assert encoded.counts().tolist() == [len(ids) for ids in expected]
 
 
+def test_one_very_long_word_is_tokenized_whole(tokenizer, library_tokenizer):
+    word = "".join(random.Random(0).choices(string.ascii_lowercase, k=300_000))
+    ids = tokenizer.encode(pa.array([word])).ids()
+    assert ids.values.tolist() == library_tokenizer.encode(word).ids
+
+
 def test_other_kinds_of_tokenizers_are_refused():
     with pytest.raises(ValueError, match="not a plain byte-level"):
         Tokenizer.load(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
