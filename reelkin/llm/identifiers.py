@@ -66,12 +66,12 @@ _EMBEDDED = (
 )
 
 # Something that every identifier above contains.
-_HINT = r"@|[0-9]\.[0-9]+\.[0-9]|(?:[0-9][ -]?){12}|\+[0-9]"
+HINT = r"@|[0-9]\.[0-9]+\.[0-9]|(?:[0-9][ -]?){12}|\+[0-9]"
 
 
 def may_hold_identifiers(texts: pa.Array) -> np.ndarray:
     """The rows that are worth searching."""
-    return np.flatnonzero(pc.match_substring_regex(texts, _HINT))
+    return np.flatnonzero(pc.match_substring_regex(texts, HINT))
 
 
 def find_identifiers(text: str) -> list[Span]:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reelkin.llm.batches import Ragged, Words, bounded_slices, continues_character, map_texts
 from reelkin.llm.documents import document_key, unused_name, whole_text
 from reelkin.llm.identifiers import (
+    HINT,
     Span,
     coverage,
     entity_of,
@@ -105,15 +106,6 @@ def disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy) -> DataFra
 
 def _sanitized(docs: DataFrame, policy: Policy) -> tuple[DataFrame, Column]:
     """The documents with their unsafe terms as a last column, and the outcome for each row."""
-    name = unused_name(docs, "unsafe")
-    unsafe = _unsafe_terms(docs, policy)
-    by_document = unsafe.groupBy("key").agg(
-        F.collect_list("term").alias("terms"),
-        F.collect_list(F.when(F.col("remove"), F.col("term"))).alias("to_remove"),
-    )
-    by_document = by_document.select(F.struct("*").alias(name))
-    if fits_broadcast(unsafe, unsafe.count()):
-        by_document = F.broadcast(by_document)
 
     @F.arrow_udf(_SANITIZED)
     def rewrite(texts: pa.Array, terms: pa.Array, to_remove: pa.Array) -> pa.Array:
@@ -126,9 +118,23 @@ def _sanitized(docs: DataFrame, policy: Policy) -> tuple[DataFrame, Column]:
         columns = [pa.array(changed, pa.string()), pa.array(spans, pa.list_(_SPAN))]
         return pa.StructArray.from_arrays(columns, ["changed_text", "spans"])
 
-    own = F.col(name)
-    joined = docs.join(by_document, document_key() == own["key"], "left")
-    return joined, rewrite(whole_text(), own["terms"], own["to_remove"])
+    name = unused_name(docs, "unsafe")
+    joined = _with_lists(docs, _unsafe_terms(docs, policy), name)
+    return joined, rewrite(whole_text(), f"{name}.terms", f"{name}.to_remove")
+
+
+def _with_lists(docs: DataFrame, unsafe: DataFrame, name: str) -> DataFrame:
+    """Attach each document's unsafe terms. At most the texts that may have any are shuffled."""
+    lists = unsafe.groupBy("key").agg(
+        F.collect_list("term").alias("terms"),
+        F.collect_list(F.when(F.col("remove"), F.col("term"))).alias("to_remove"),
+    )
+    lists, is_own = lists.select(F.struct("*").alias(name)), document_key() == F.col(f"{name}.key")
+    if fits_broadcast(unsafe, unsafe.count()):
+        return docs.join(F.broadcast(lists), is_own, "left")
+    hinted = whole_text().rlike(HINT)
+    joined = docs.where(hinted).join(lists, is_own, "left")
+    return joined.union(docs.where(~hinted).withColumn(name, F.lit(None)))
 
 
 def _unsafe_terms(docs: DataFrame, policy: Policy) -> DataFrame:
