@@ -64,6 +64,9 @@ _STANDARD_TEXTS = (
     ),
     ("BSD-2-Clause", _BSD_CLAUSES.format("")),
     ("BSD-3-Clause", _BSD_CLAUSES.format(_BSD_THIRD_CLAUSE)),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
+    ("GPL-1.0", _GNU_HEADER.format("General", 1)),
     ("GPL-2.0", _GNU_HEADER.format("General", 2)),
     ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
     ("GPL-3.0", _GNU_HEADER.format("General", 3)),
@@ -74,6 +77,7 @@ _STANDARD_TEXTS = (
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies.",
     ),
+    ("LGPL-2.0", _GNU_HEADER.format("Library General", 2)),
     ("LGPL-2.1", _GNU_HEADER.format("Lesser General", 2.1)),
     ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
     ("LGPL-3.0", _GNU_HEADER.format("Lesser General", 3)),
@@ -86,6 +90,12 @@ _STANDARD_TEXTS = (
         "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
         "persons to whom the Software is furnished to do so, subject to the following conditions:",
     ),
+    (
+        "MPL-1.1",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the "
+        '"License"); you may not use this file except in compliance with the License. You may '
+        "obtain a copy of the License at",
+    ),
     (
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "

@@ -3,7 +3,8 @@
 Passages that may state a license are compared with templates by the cosine of their TF-IDF vectors.
 The vectors are rows of terms, so the cosine is a join on the term and a sum. The templates are the
 collection that is searched, and so give the inverse frequencies. Each different passage is scored
-once, however many files repeat it.
+once, however many files repeat it. A license without a template is taken for a close relative that
+has one, so pass the texts of all licenses that must be told apart.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +25,7 @@ LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_.][^/]*)?$"
 _SOURCE_CODE = r"(?i)\.(c|cc|cpp|cs|go|h|java|js|json|php|py|rb|rs|scala|sh|ts)$"
 
 # Words of which any statement of a license has one.
-_LEGAL_WORDS = r"(?i)licen[sc]|copyright|rights|permission|warrant|redistribut|public domain"
+_LEGAL_WORDS = r"(?i)licen[sc]|copyright|rights|permission|warrant|redistribut|public domain|cc0"
 # A line with nothing but comment marks and blanks.
 _PARAGRAPH_BREAK = r"\n[\s#*/;%!-]*\n"
 _TERM = r"\d+(?:\.\d+)?|\p{L}+"
