@@ -21,6 +21,9 @@ _SEPARATORS = "".join(
     if character not in string.ascii_letters + string.digits
 )
 
+# Postings are joined by stretches of this many words, of which a word's leeway mostly touches one.
+_STRETCH_WORDS = 64
+
 _MATCH = ["key", "phrase", "start", "length"]
 
 
@@ -91,17 +94,24 @@ def _lists_of(postings: DataFrame, terms: DataFrame) -> DataFrame:
     return attach(postings, wanted, ["term"]).where("wanted").drop("wanted")
 
 
+def _stretch(position: Column) -> Column:
+    return F.floor(position / _STRETCH_WORDS)
+
+
 def _intersect(matches: DataFrame, words: DataFrame, index: DataFrame, slop: int) -> DataFrame:
     """The matches with ``n_found``, how many of the given words stand where they should."""
     words = words.select("phrase", "offset", "term")
     expected = fan_out_join(matches, words, ["phrase"], "key", "offset")
-    shifts = F.explode(F.sequence(F.lit(-slop), F.lit(slop))).alias("shift")
-    probes = expected.select("*", shifts).withColumn("position", F.expr("start + offset + shift"))
+    expected = expected.withColumn("due", F.col("start") + F.col("offset"))
+    stretches = F.sequence(_stretch(F.col("due") - slop), _stretch(F.col("due") + slop))
+    probes = expected.withColumn("stretch", F.explode(stretches))
     open_documents = broadcast_if_small(matches.select("key").distinct())
     postings = _lists_of(index, expected).join(open_documents, "key", "left_semi")
+    postings = postings.withColumn("stretch", _stretch(F.col("position")))
 
-    # The join key is a place in a document, so no word is hot in it however frequent.
-    found = probes.join(postings, ["key", "position", "term"], "left_semi")
-    nearest = F.min(F.greatest("drift", F.abs("shift"))).alias("drift")
+    # The join key is a stretch of a document, so no word is hot in it however frequent.
+    distance = F.abs(F.col("position") - F.col("due"))
+    found = probes.join(postings, ["key", "stretch", "term"]).where(distance <= slop)
+    nearest = F.min(F.greatest("drift", distance)).alias("drift")
     by_match = found.groupBy(*_MATCH, "offset").agg(nearest).groupBy(*_MATCH)
     return by_match.agg(F.max("drift").alias("drift"), F.count("*").alias("n_found"))
