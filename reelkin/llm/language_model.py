@@ -13,7 +13,6 @@ depends on the documents alone, not on their order or partitioning.
 """
 
 import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -42,8 +41,9 @@ _ENDING_MARK = "E"
 _OWN_SYMBOLS = N_SYMBOLS // 2
 # Bounds the size of the words that leave the table of counts.
 _MAX_WORD_BYTES = 40
-# Weights travel in this many blocks, so that many tasks share in averaging them.
+# Weights travel in this many blocks, and a task adds up one block of at most this many shards.
 _WEIGHT_BLOCKS = 256
+_FAN_IN = 1_024
 
 
 class LanguageModel(NamedTuple):
@@ -193,26 +193,29 @@ def _mixing_step(texts: DataFrame, symbols: pa.Array, start: Maxent, n_shards: i
         updates = (after.updates - before.updates).astype(np.float32)[:, None]
         sums = np.hstack([(after.weights - before.weights) * updates, updates])
         blocks = [block.tobytes() for block in np.array_split(sums, _WEIGHT_BLOCKS)]
-        return pa.table({"block": np.arange(len(blocks)), "sums": blocks})
+        first = shard["shard"][0].as_py() * _WEIGHT_BLOCKS
+        return pa.table({"block": first + np.arange(_WEIGHT_BLOCKS), "sums": blocks})
 
     drawn = texts.select("text", F.xxhash64("doc_id", "text").alias("draw"))
     dealt = drawn.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
-    shards = dealt.repartitionById(n_shards, "shard").groupBy("shard")
-    schema = "block long, sums binary"
-    totals = shards.applyInArrow(train, schema).groupBy("block").applyInArrow(_add_up, schema)
+    n_tasks, schema = settings.parallelism(texts.sparkSession), "block long, sums binary"
+    shards = dealt.repartitionById(min(n_shards, n_tasks), "shard").groupBy("shard")
+    totals, n_left = shards.applyInArrow(train, schema), n_shards
+    while n_left > 1:
+        n_left = math.ceil(n_left / _FAN_IN)
+        folded = totals.withColumn("block", F.col("block") % (n_left * _WEIGHT_BLOCKS))
+        totals = folded.groupBy("block").applyInArrow(_add_up, schema)
     blocks = totals.toArrow().sort_by("block")["sums"].to_pylist()
+    sums = np.frombuffer(b"".join(blocks), np.float32)
     shared.destroy()
-    if not blocks:
+    if not len(sums):
         return start
-    changes, updates = np.hsplit(np.frombuffer(b"".join(blocks)).reshape(-1, WIDTH + 1), [WIDTH])
-    weights = (start.weights + changes / np.maximum(updates, 1)).astype(np.float32)
+    changes, updates = np.hsplit(sums.reshape(-1, WIDTH + 1), [WIDTH])
+    weights = start.weights + changes / np.maximum(updates, 1)
     return Maxent(start.biases, weights, start.updates + updates.ravel())
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The total of all shards' sums for one block of weights, read a batch at a time."""
-    total = 0
-    for batch in batches:
-        sums = Ragged.of_bytes(batch["sums"]).values.view(np.float32).reshape(len(batch), -1)
-        block, total = batch["block"][:1], total + sums.sum(axis=0, dtype=np.float64)
-    yield pa.record_batch({"block": block, "sums": [total.tobytes()]})
+def _add_up(blocks: pa.Table) -> pa.Table:
+    sums = Ragged.of_bytes(blocks["sums"].combine_chunks()).values.view(np.float32)
+    total = sums.reshape(len(blocks), -1).sum(axis=0, dtype=np.float64).astype(np.float32)
+    return pa.table({"block": blocks["block"][:1], "sums": [total.tobytes()]})

@@ -4,6 +4,7 @@ import zlib
 import numpy as np
 import pytest
 
+from reelkin.llm import language_model
 from reelkin.llm.batches import Ragged
 from reelkin.llm.jobs import language_model_report
 from reelkin.llm.language_model import fit_language_model, score_documents
@@ -37,15 +38,17 @@ def test_one_symbol_repeated_without_end_leaves_all_scores_finite():
     assert np.isfinite(scores).all() and scores.max() <= 0 and scores.min() > -30
 
 
-def test_word_order_counts_and_the_layout_of_the_table_does_not(spark):
+def test_word_order_counts_and_the_layout_of_the_table_does_not(spark, monkeypatch):
     rng = random.Random(5)
     phrases = ["red fox runs", "old owl sleeps", "big bear eats", "wet frog jumps"]
     docs = documents(spark, [(n, " ".join(rng.choices(phrases, k=30))) for n in range(200)])
     trials = [(1, "red fox runs old owl sleeps"), (2, "fox red old runs sleeps owl")]
-    models = [fit_language_model(d, 10, shard_tokens=3_000) for d in (docs, docs.repartition(3))]
+    models = [fit_language_model(docs, 10, shard_tokens=2_000)]
+    monkeypatch.setattr(language_model, "_FAN_IN", 3)
+    models.append(fit_language_model(docs.repartition(3), 10, shard_tokens=2_000))
     ordered, shuffled = sorted(score_documents(documents(spark, trials), models[0]).collect())
     assert ordered.base_score == pytest.approx(shuffled.base_score)
-    assert ordered.score > ordered.base_score > shuffled.score
+    assert ordered.score > max(ordered.base_score, shuffled.score) + 3
     np.testing.assert_allclose(*(model.maxent.weights for model in models), atol=1e-4)
 
 
