@@ -30,7 +30,10 @@ _HASH_RANGE = 1 << 32
 
 
 def fingerprint(text: Column | str) -> Column:
-    """The fingerprint of a whole text. Equal texts have equal ones, and null counts as empty."""
+    """The fingerprint of a whole text of any length; ``3::`` for a null or empty one.
+
+    It depends on the text alone, so equal texts and repeated rows have equal fingerprints.
+    """
     return F.arrow_udf(_fingerprints, StringType())(whole_text(text))
 
 

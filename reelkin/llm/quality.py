@@ -33,7 +33,7 @@ def judge_documents(
     max_toxic: float = 0.5,
     sample: Sample = Sample(),
 ) -> DataFrame:
-    """Each row's ``doc_id`` and ``key``, the verdict ``keep``, and the probabilities behind it.
+    """Each row's ``doc_id`` and ``key``, whether to ``keep`` it, and its probabilities.
 
     ``labels`` gives ``quality`` and ``toxic``, 0 or 1, for some ids. For each, the column
     of its name is the posterior, ``*_from_text`` is the classifier's view, and ``*_of_host`` and
@@ -66,7 +66,10 @@ def judge_documents(
 def drop_rejected(
     docs: DataFrame, labels: DataFrame, host: Column | str, path: Column | str, **options
 ) -> DataFrame:
-    """The rows, with all their columns, that ``judge_documents`` keeps under the given options."""
+    """The rows, with all their columns, that ``judge_documents`` keeps under the given options.
+
+    Rows that repeat an id and a text all go if any of them is rejected.
+    """
     rejected = judge_documents(docs, labels, host, path, **options).where(~F.col("keep"))
     return without(docs, broadcast_if_small(rejected.select("key")))
 

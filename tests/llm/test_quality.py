@@ -86,5 +86,5 @@ def test_without_labels_all_odd_rows_are_kept(spark, odd_docs):
     assert_same_rows(judged.select("doc_id", "keep", "quality"), expected)
 
 
-def test_no_documents_get_no_verdicts(spark, no_docs):
+def test_no_documents_are_judged_without_error(spark, no_docs):
     assert judge_documents(no_docs, table(spark, [(1, 1, 0)], LABELS), **SITE).collect() == []
