@@ -19,7 +19,14 @@ from reelkin.sources.tables import SCHEMAS
 from reelkin.streaming import jobs as streams
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.datasets import MISSHAPEN_LINES, MISSPELLED_LINES, odd_tables, read_rows, write_file
+from tests.datasets import (
+    MISSHAPEN_LINES,
+    MISSPELLED_LINES,
+    odd_tables,
+    read_rows,
+    write_file,
+    write_tables,
+)
 
 SCHEMA = "id long, value long"
 
