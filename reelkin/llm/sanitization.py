@@ -187,8 +187,9 @@ def _document_frequencies(docs: DataFrame, terms: DataFrame, policy: Policy) ->
         }
 
     by_batch = map_texts(docs.select(whole_text().alias("text")), counts, "term long, n long")
-    wanted = by_batch.join(broadcast_if_small(terms), "term", "left_semi")
-    return wanted.groupBy("term").agg(F.sum("n").alias("n_term"))
+    # Summed first, so that a wanted term is joined once and not once for every batch that has it.
+    totals = by_batch.groupBy("term").agg(F.sum("n").alias("n_term"))
+    return totals.join(broadcast_if_small(terms), "term")
 
 
 def _words_and_stems(texts: Ragged, policy: Policy) -> tuple[Words, Words]:
