@@ -185,7 +185,7 @@ def _mixing_step(texts: DataFrame, symbols: pa.Array, start: Maxent, n_shards: i
 
     def train(shard: pa.Table) -> pa.Table:
         before = Maxent(*shared.value)
-        after = Maxent(*(array.copy() for array in before))
+        after = before.copy()
         ordered = shard.sort_by("draw")["text"].combine_chunks()
         for part in bounded_slices(ordered):
             words = _tokens(ordered[part])

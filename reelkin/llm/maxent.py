@@ -7,6 +7,7 @@ Rows are found by hashing, so the model's size does not depend on the corpus (Mi
 "Strategies for training large scale neural network language models", 2011).
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,6 +30,10 @@ MAX_MOVE = 2.0
 # The most that a context adds to a logit or takes from it, which keeps every probability above 0.
 MAX_EFFECT = 12.0
 
+# Keeps a product of one exponentiated weight per feature within the range of 32-bit floats.
+_MAX_EXPONENT = 87 / len(CONTEXTS)
+_ROW_BYTES = 4 * WIDTH
+
 
 class Events(NamedTuple):
     """Symbols to predict, and for each of them one hash per context feature."""
@@ -48,7 +53,7 @@ class Events(NamedTuple):
                 earlier = np.where(depth >= distance, np.roll(values, distance), N_SYMBOLS)
                 context = context * (N_SYMBOLS + 1) + earlier
             features[kind] = scramble(context * len(CONTEXTS) + kind) >> 32
-        return cls(values, features)
+        return cls(values.astype(np.int16), features)
 
     def batches(self) -> Iterator["Events"]:
         """These events in stretches whose logits fit the processor's cache."""
@@ -73,44 +78,96 @@ class Maxent(NamedTuple):
         n_rows = 1 << hash_bits
         return cls(biases, np.zeros((n_rows, WIDTH), np.float32), np.zeros(n_rows))
 
+    def copy(self) -> "Maxent":
+        """An equal model that can learn without changing this one."""
+        return Maxent(*map(_aligned, self))
+
     def log10_probabilities(self, events: Events) -> np.ndarray:
-        """The probability of each symbol in its context."""
+        """The probability of each symbol in its context.
+
+        The weights are exponentiated once and then multiplied, which spares each token 64 powers.
+        """
+        factors = _aligned(np.exp(self.weights.clip(-_MAX_EXPONENT, _MAX_EXPONENT)))
+        priors, bound = np.exp(self.biases), math.exp(MAX_EFFECT)
         parts = [np.empty(0)]
         for batch in events.batches():
-            _, taken, probabilities = self._decide(batch)
-            parts.append(np.log10(probabilities[taken]).reshape(2, -1).sum(axis=0))
+            decisions, rows, taken = self._decisions(batch)
+            odds = factors.take(rows[0], axis=0)
+            for row in rows[1:]:
+                odds *= factors.take(row, axis=0)
+            odds.clip(1 / bound, bound, out=odds)
+            odds *= priors.take(decisions, axis=0)
+            probabilities = odds.take(taken) / np.einsum("ij->i", odds)
+            parts.append(np.log10(probabilities).reshape(2, -1).sum(axis=0))
         return np.concatenate(parts)
 
     def learn(self, events: Events) -> None:
         """Follow the likelihood's gradient in place, with steps that shrink as a row is updated."""
         order = np.random.default_rng(0).permutation(len(events.symbols))
-        for batch in Events(events.symbols[order], events.features[:, order]).batches():
-            rows, taken, errors = self._decide(batch)
-            errors[taken] -= 1
-            before = self.updates[rows]
-            np.add.at(self.updates, rows.ravel(), 1.0)
-            crowding = (self.updates[rows] - before) / MAX_MOVE
-            steps = (-1 / (np.sqrt(before + DAMPING) / LEARNING_RATE + crowding)).astype(np.float32)
-            for row, step in zip(rows, steps):
-                _add_to_rows(self.weights, row, errors * step[:, None])
-
-    def _decide(self, events: Events) -> tuple[np.ndarray, tuple, np.ndarray]:
-        """For both decisions of all events: the weights' rows, the outcome, and the softmax."""
-        classes, places = np.divmod(events.symbols, WIDTH)
-        decisions = np.concatenate([np.zeros_like(classes), classes + 1])
-        rows = (np.tile(events.features, 2) + decisions) & (len(self.weights) - 1)
-        logits = self.weights.take(rows[0], axis=0)
-        for row in rows[1:]:
-            logits += self.weights.take(row, axis=0)
-        logits.clip(-MAX_EFFECT, MAX_EFFECT, out=logits)
-        logits += self.biases.take(decisions, axis=0)
-        odds = np.exp(logits, out=logits)
-        odds /= np.einsum("ij->i", odds)[:, None]
-        return rows, (np.arange(len(decisions)), np.concatenate([classes, places])), odds
-
-
-def _add_to_rows(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
-    """``np.add.at`` for whole rows. It is fast only on flat arrays, and more so on pairs."""
-    table, amounts = table.view(np.complex64), amounts.view(np.complex64)
-    cells = (rows * table.shape[1])[:, None] + np.arange(table.shape[1])
-    np.add.at(table.ravel(), cells.ravel(), amounts.ravel())
+        shuffled = Events(events.symbols.take(order), events.features.take(order, axis=1))
+        # An unpickled array has a copy of its dtype, with which ``np.add.at`` is many times slower.
+        updates, writer = self.updates.view(np.float64), _RowWriter(self.weights)
+        for batch in shuffled.batches():
+            decisions, rows, taken = self._decisions(batch)
+            current = self.weights.take(rows, axis=0)
+            logits = current.sum(axis=0)
+            logits.clip(-MAX_EFFECT, MAX_EFFECT, out=logits)
+            logits += self.biases.take(decisions, axis=0)
+            # The errors stay multiplied by their totals, by which the steps are divided instead.
+            errors = np.exp(logits, out=logits)
+            totals = np.einsum("ij->i", errors)
+            errors.ravel()[taken] -= totals
+
+            before = updates.take(rows)
+            np.add.at(updates, rows.ravel(), 1.0)
+            crowding = (updates.take(rows) - before).astype(np.float32) / MAX_MOVE
+            inertia = np.sqrt(before.astype(np.float32) + DAMPING) / LEARNING_RATE + crowding
+            writer.add(rows, current, -1 / (inertia * totals), errors)
+
+    def _decisions(self, events: Events) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Both decisions of all events, their rows of weights, and the cells of their outcomes."""
+        classes = events.symbols // WIDTH
+        decisions = np.concatenate([np.zeros_like(classes), classes + 1], dtype=np.intp)
+        outcomes = np.concatenate([classes, events.symbols - classes * WIDTH])
+        rows = (np.hstack([events.features] * 2) + decisions) & (len(self.weights) - 1)
+        return decisions, rows, np.arange(0, len(outcomes) * WIDTH, WIDTH) + outcomes
+
+
+def _aligned(array: np.ndarray) -> np.ndarray:
+    """A copy whose rows start on cache lines, so that each takes two of them instead of three."""
+    memory = np.empty(array.nbytes + _ROW_BYTES, np.uint8)
+    copy = np.ndarray(array.shape, array.dtype.type, memory, -memory.ctypes.data % _ROW_BYTES)
+    copy[...] = array
+    return copy
+
+
+class _RowWriter:
+    """Does what ``np.add.at`` does for whole rows of weights, several times faster.
+
+    Copying a row is far cheaper than adding to it cell by cell. The last amount for each row is
+    thus added by a copy, and only the earlier ones of repeated rows by cells, two at a time.
+    """
+
+    def __init__(self, weights: np.ndarray):
+        self._rows = weights.view((np.void, _ROW_BYTES))
+        self._pairs = weights.view(np.complex64).ravel()
+        self._turns = np.arange(2 * BATCH_TOKENS * len(CONTEXTS), dtype=np.uint16)
+        self._last_turns = np.empty(len(weights), np.uint16)
+        self._places = np.tile(np.arange(WIDTH // 2), len(self._turns))
+
+    def add(
+        self, rows: np.ndarray, current: np.ndarray, steps: np.ndarray, errors: np.ndarray
+    ) -> None:
+        """Add ``steps[f, n] * errors[n]`` to ``rows[f, n]``, using up their ``current`` weights."""
+        for values, step in zip(current, steps):
+            values += errors * step[:, None]
+        self._rows.put(rows, current.view(self._rows.dtype))
+
+        turns = self._turns[: rows.size]
+        self._last_turns.put(rows, turns)
+        earlier = np.flatnonzero(self._last_turns.take(rows.ravel()) != turns)
+        amounts = errors.take(earlier, axis=0, mode="wrap")
+        amounts *= steps.take(earlier)[:, None]
+        cells = (rows.take(earlier) * (WIDTH // 2)).repeat(WIDTH // 2)
+        cells += self._places[: len(cells)]
+        np.add.at(self._pairs, cells, amounts.view(np.complex64).ravel())

@@ -4,11 +4,11 @@ import zlib
 import numpy as np
 import pytest
 
-from reelkin.llm import language_model
+from reelkin.llm import language_model, maxent
 from reelkin.llm.batches import Ragged
 from reelkin.llm.jobs import language_model_report
 from reelkin.llm.language_model import fit_language_model, score_documents
-from reelkin.llm.maxent import N_SYMBOLS, Events, Maxent
+from reelkin.llm.maxent import N_SYMBOLS, WIDTH, Events, Maxent
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows
@@ -30,6 +30,35 @@ def test_a_trained_model_uses_a_skipped_symbol_and_its_probabilities_sum_to_one(
     assert probabilities.argmax() == 43
 
 
+@pytest.mark.parametrize("hash_bits", [3, 14], ids=["all rows shared", "few rows shared"])
+def test_scores_and_a_step_match_a_softmax_worked_token_by_token(hash_bits):
+    rng = np.random.default_rng(6)
+    batch = events(rng.zipf(1.3, (10, 50)) % N_SYMBOLS)
+    model = Maxent.untrained(rng.random(N_SYMBOLS) + 0.5, hash_bits)
+    model.weights[:] = rng.normal(0, 3, model.weights.shape)
+    model.updates[:] = rng.integers(0, 500, len(model.updates))
+
+    scores, gradient = np.zeros(len(batch.symbols)), np.zeros(model.weights.shape)
+    uses = np.zeros(len(gradient))
+    for n, symbol in enumerate(batch.symbols.tolist()):
+        for decision, outcome in ((0, symbol // WIDTH), (symbol // WIDTH + 1, symbol % WIDTH)):
+            rows = [(feature + decision) % len(uses) for feature in batch.features[:, n].tolist()]
+            effect = model.weights[rows].sum(axis=0).clip(-maxent.MAX_EFFECT, maxent.MAX_EFFECT)
+            odds = np.exp(effect + model.biases[decision], dtype=float)
+            scores[n] += np.log10(odds[outcome] / odds.sum())
+            for row in rows:
+                gradient[row] += odds / odds.sum() - np.eye(WIDTH)[outcome]
+                uses[row] += 1
+    np.testing.assert_allclose(model.log10_probabilities(batch), scores, atol=1e-4)
+
+    trained = model.copy()
+    trained.learn(batch)
+    settled = np.sqrt(model.updates + maxent.DAMPING) / maxent.LEARNING_RATE
+    expected = model.weights - gradient / (settled + uses / maxent.MAX_MOVE)[:, None]
+    np.testing.assert_allclose(trained.weights, expected, atol=1e-4)
+    np.testing.assert_array_equal(trained.updates, model.updates + uses)
+
+
 def test_one_symbol_repeated_without_end_leaves_all_scores_finite():
     model = Maxent.untrained(np.ones(N_SYMBOLS), hash_bits=10)
     for symbol in (5, 900, 5):
