@@ -24,6 +24,15 @@ def document_key() -> Column:
     return F.struct(doc_id.alias("doc_id"), digest.alias("digest"))
 
 
+def row_lot() -> Column:
+    """A hash that differs even between repeated rows, by which they can be spread over tasks.
+
+    It follows the order of the rows, so write it before shuffling by it: a repeated task might
+    otherwise send a row elsewhere than the lost one did.
+    """
+    return F.xxhash64(F.monotonically_increasing_id())
+
+
 def unused_name(table: DataFrame, name: str) -> str:
     """A column name like ``name`` that the table does not have."""
     taken = {column.lower() for column in table.columns}

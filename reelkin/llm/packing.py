@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 
 from reelkin.llm.batches import Ragged, map_texts
 from reelkin.llm.bpe import Tokenizer
-from reelkin.llm.documents import ids_and_texts
-from reelkin.llm.shards import SHARD_BYTES, find_shards, shard_ends
+from reelkin.llm.documents import ids_and_texts, row_lot
+from reelkin.llm.shards import SHARD_BYTES, find_shards, shard_ends, splits_an_id
+from reelkin.workspace import materialize
 
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -53,9 +54,10 @@ def pack_documents(
     of them from ``start`` on, as little-endian integers of 32 bits in ``ids``, and lies at
     ``offset`` in its sequence. ``sequence_id`` rises with ``doc_id``, and skips between shards.
 
-    A null or empty text is just ``end_id``. Null ids come first, rows with equal ids follow the
-    order of their encoded tokens, and repeated rows are each packed. Of equally cheap packings, the
-    one with the later cuts wins. The tokens are shuffled once, and the texts not at all.
+    A null or empty text is just ``end_id``. Null ids come first, and repeated rows are each packed.
+    Rows with equal ids follow the order of their encoded tokens, within each shard if they fill
+    several. Of equally cheap packings, the one with the later cuts wins. The tokens are shuffled
+    once, and the texts not at all.
     """
     if max_length < 1:
         raise ValueError("A sequence must hold at least one token.")
@@ -69,7 +71,7 @@ def pack_documents(
         ids = tokenizer.encode(batch["text"]).ids()
         closed = np.insert(ids.values.astype(id_type), ids.offsets[1:], end_id)
         return {
-            "shard": find_shards(ends.value, batch["doc_id"]),
+            "shard": find_shards(ends.value, batch["doc_id"], batch["lot"].to_numpy()),
             "doc_id": batch["doc_id"],
             "ids": Ragged.of_lengths(closed, ids.lengths + 1).as_binary(),
         }
@@ -82,7 +84,10 @@ def pack_documents(
         places, penalties = possible_cuts(ids.holding(ends_sentence[ids.values]), max_length, costs)
         return _pieces(shard, ids, cheapest_cuts(places, penalties, max_length))
 
-    tokenized = map_texts(ids_and_texts(docs), tokenize, "shard long, doc_id long, ids binary")
+    texts = ids_and_texts(docs, row_lot().alias("lot"))
+    tokenized = map_texts(texts, tokenize, "shard long, doc_id long, ids binary")
+    if splits_an_id(ends.value):
+        tokenized = materialize(tokenized)
     return tokenized.groupBy("shard").applyInArrow(pack, PIECE_SCHEMA)
 
 

@@ -1,7 +1,8 @@
 """Cutting a corpus into runs of consecutive documents that hold about equally much text.
 
 Unlike Spark's sampled ranges, these depend on the documents alone, so work that is done shard by
-shard gives the same result however the table is laid out.
+shard gives the same result however the table is laid out. The exception is an id whose rows fill
+more than a shard: they may be indistinguishable, and are dealt over several shards by lot.
 """
 
 import numpy as np
@@ -21,17 +22,30 @@ MAX_SHARDS = 1 << 21
 # What a row takes in memory besides its text.
 _ROW_BYTES = 16
 
+# Where null ids stand among the others.
+NULL_ID = -(1 << 63)
+
 
 def shard_ends(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> np.ndarray:
-    """The largest ``doc_id`` of each shard, in ascending order."""
-    rows = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
-    sizes = rows.groupBy("doc_id").agg(F.sum(F.octet_length("text") + _ROW_BYTES).alias("size"))
+    """The largest ``doc_id`` of each shard, in ascending order. One id may end several shards."""
+    rows = ids_and_texts(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(NULL_ID)))
+    sizes = rows.groupBy("doc_id").agg(
+        F.sum(F.octet_length("text") + _ROW_BYTES).alias("size"), F.count("*").alias("n_rows")
+    )
     sizes, total = running_total(materialize(sizes), ["doc_id"], "size", "reached")
     step = max(shard_bytes, -(-total // MAX_SHARDS))
-    ends = sizes.where(f"reached div {step} > (reached - size) div {step} OR reached = {total}")
-    return np.sort(ends.select("doc_id").toArrow()["doc_id"].to_numpy())
+    filled = f"greatest(reached div {step} - (reached - size) div {step}, int(reached = {total}))"
+    ends = sizes.selectExpr("doc_id", f"least({filled}, n_rows) AS n").where("n > 0").toArrow()
+    return np.sort(np.repeat(ends["doc_id"].to_numpy(), ends["n"].to_numpy()))
+
+
+def splits_an_id(ends: np.ndarray) -> bool:
+    """Whether the rows of some id lie in several shards."""
+    return bool((ends[1:] == ends[:-1]).any())
 
 
-def find_shards(ends: np.ndarray, doc_ids: pa.Array) -> np.ndarray:
-    """The shard, from 0, of each id. Null ids are in the first."""
-    return np.searchsorted(ends, doc_ids.fill_null(np.iinfo(np.int64).min).to_numpy())
+def find_shards(ends: np.ndarray, doc_ids: pa.Array, lots: np.ndarray | int = 0) -> np.ndarray:
+    """The shard, from 0, of each row. Its lot chooses among those that its id ends."""
+    ids = doc_ids.fill_null(NULL_ID).to_numpy()
+    first = np.searchsorted(ends, ids)
+    return first + lots % np.maximum(np.searchsorted(ends, ids, "right") - first, 1)

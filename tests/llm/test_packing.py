@@ -1,5 +1,5 @@
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -76,6 +76,18 @@ def test_the_layout_of_the_table_does_not_matter(spark):
     assert_same_rows(*packings)
 
 
+def test_an_id_with_a_third_of_all_rows_is_spread_over_shards(spark, library_tokenizer):
+    rows = [(n, prose(n, 20)) for n in range(300)]
+    rows += [(None, text) for _, text in rows] + [rows[150]] * 300
+    pieces = in_order(pack_documents(documents(spark, rows), 64, shard_bytes=4_000))
+    firsts = [piece for piece in pieces if piece.start == 0]
+    expected = [(n, len(library_tokenizer.encode(text).ids) + 1) for n, text in rows]
+    assert_same_rows([(piece.doc_id, piece.doc_tokens) for piece in firsts], expected)
+    assert sum(sequence_lengths(pieces)) == sum(size for _, size in expected)
+    assert [piece.doc_id for piece in firsts] == [None] * 300 + sorted([*range(300), *[150] * 300])
+    assert max(Counter(piece.sequence_id >> 32 for piece in firsts).values()) < 90
+
+
 def test_no_documents_give_no_pieces(no_docs):
     assert pack_documents(no_docs).collect() == []
 
