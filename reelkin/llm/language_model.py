@@ -9,7 +9,8 @@ over a few dozen outcomes. The counts of all words are kept, in a table that gro
 Training mixes parameters (McDonald et al., "Distributed training strategies for the structured
 perceptron", 2010). Documents are dealt into shards by a hash. In each step some shards each follow
 their own gradients from the current weights, and their results are averaged. The model therefore
-depends on the documents alone, not on their order or partitioning.
+depends on the documents alone, not on their order or partitioning, unless many rows share one id:
+those may be indistinguishable, and are dealt by lot.
 """
 
 import math
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 
 from reelkin import settings
 from reelkin.llm.batches import Ragged, Words, bounded_slices, map_texts
-from reelkin.llm.documents import ids_and_texts
+from reelkin.llm.documents import ids_and_texts, row_lot
 from reelkin.llm.maxent import N_SYMBOLS, WIDTH, Events, Maxent
+from reelkin.operators.joins import broadcast_if_small
 from reelkin.workspace import materialize
 
 # Added to every count, so that a token that training never saw has a probability too.
@@ -44,6 +46,8 @@ _MAX_WORD_BYTES = 40
 # Weights travel in this many blocks, and a task adds up one block of at most this many shards.
 _WEIGHT_BLOCKS = 256
 _FAN_IN = 1_024
+# Most rows of one id that may meet in a shard because their hashes are equal.
+_MAX_REPEATS = 64
 
 
 class LanguageModel(NamedTuple):
@@ -75,8 +79,9 @@ def fit_language_model(
 
     maxent = Maxent.untrained(masses, hash_bits)
     n_shards = max(1, math.ceil(n_tokens / mixing_steps / shard_tokens))
+    drawn = _with_draws(texts)
     for step in range(mixing_steps):
-        share = texts.where(F.pmod(F.hash("doc_id"), F.lit(mixing_steps)) == step)
+        share = drawn.where(F.pmod("turn", F.lit(mixing_steps)) == step).drop("turn")
         maxent = _mixing_step(share, symbols, maxent, n_shards)
     return LanguageModel(counts, n_tokens, n_distinct, symbols, masses, maxent)
 
@@ -179,9 +184,22 @@ def _symbols_of(words: pa.Array, symbols: pa.Array) -> np.ndarray:
     return found.fill_null(N_SYMBOLS - 1).to_numpy()
 
 
-def _mixing_step(texts: DataFrame, symbols: pa.Array, start: Maxent, n_shards: int) -> Maxent:
+def _with_draws(texts: DataFrame) -> DataFrame:
+    """Each ``text`` with two hashes: the ``turn`` for its step, and the ``draw`` for its shard."""
+    by_content = ("text", F.hash("doc_id").alias("turn"), F.xxhash64(*texts.columns).alias("draw"))
+    sizes = texts.groupBy(F.col("doc_id").alias("shared_id")).count()
+    crowded = broadcast_if_small(sizes.where(F.col("count") > _MAX_REPEATS))
+    if crowded.isEmpty():
+        return texts.select(*by_content)
+    is_crowded = F.col("doc_id").eqNullSafe(F.col("shared_id"))
+    lots = texts.join(crowded, is_crowded, "left_semi").select("text", row_lot().alias("draw"))
+    by_lot = materialize(lots).withColumn("turn", F.hash("draw"))
+    return texts.join(crowded, is_crowded, "left_anti").select(*by_content).unionByName(by_lot)
+
+
+def _mixing_step(drawn: DataFrame, symbols: pa.Array, start: Maxent, n_shards: int) -> Maxent:
     """Train a copy of the model on each shard, and average each row by how often it was updated."""
-    shared = texts.sparkSession.sparkContext.broadcast(tuple(start))
+    shared = drawn.sparkSession.sparkContext.broadcast(tuple(start))
 
     def train(shard: pa.Table) -> pa.Table:
         before = Maxent(*shared.value)
@@ -196,9 +214,8 @@ def _mixing_step(texts: DataFrame, symbols: pa.Array, start: Maxent, n_shards: i
         first = shard["shard"][0].as_py() * _WEIGHT_BLOCKS
         return pa.table({"block": first + np.arange(_WEIGHT_BLOCKS), "sums": blocks})
 
-    drawn = texts.select("text", F.xxhash64("doc_id", "text").alias("draw"))
     dealt = drawn.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
-    n_tasks, schema = settings.parallelism(texts.sparkSession), "block long, sums binary"
+    n_tasks, schema = settings.parallelism(drawn.sparkSession), "block long, sums binary"
     shards = dealt.repartitionById(min(n_shards, n_tasks), "shard").groupBy("shard")
     totals, n_left = shards.applyInArrow(train, schema), n_shards
     while n_left > 1:

@@ -6,6 +6,7 @@ import pytest
 
 from reelkin.llm import language_model, maxent
 from reelkin.llm.batches import Ragged
+from reelkin.llm.documents import ids_and_texts
 from reelkin.llm.jobs import language_model_report
 from reelkin.llm.language_model import fit_language_model, score_documents
 from reelkin.llm.maxent import N_SYMBOLS, WIDTH, Events, Maxent
@@ -91,6 +92,16 @@ def test_odd_rows_are_each_scored(spark, odd_docs, tight_limits, n_training):
     assert all(-np.inf < row[-1] <= 0 for row in found)
 
 
+def test_a_row_that_is_a_third_of_all_is_learned_from_in_every_shard(spark):
+    rows = [(n, f"word{n} alone") for n in range(400)] + [(7, "said again"), (None, "no id")] * 400
+    docs = documents(spark, rows)
+    drawn = language_model._with_draws(ids_and_texts(docs))
+    shards = drawn.selectExpr("pmod(turn, 2) AS step", "pmod(draw, 6) AS shard")
+    assert max(size for *_, size in shards.groupBy("step", "shard").count().collect()) < 150
+    model = fit_language_model(docs, hash_bits=10, shard_tokens=300)
+    assert model.maxent.updates.sum() == 3 * len(rows) * 2 * len(maxent.CONTEXTS)
+
+
 def test_no_documents_have_no_scores(no_docs):
     assert score_documents(no_docs, fit_language_model(no_docs)).collect() == []
 
