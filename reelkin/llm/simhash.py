@@ -19,6 +19,7 @@ from reelkin.llm.documents import (
     lowercase_words,
     unused_name,
     whole_text,
+    without,
 )
 from reelkin.operators.components import connected_components
 from reelkin.operators.joins import broadcast_if_small, lookup_join
@@ -41,7 +42,7 @@ def simhash_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     """Each document's ``key`` and ``fingerprint``: the bits set in over half its shingles' hashes.
 
     Words lie between ASCII white space, with A to Z in lower case. A text of too few words is one
-    shingle, and one without words has the fingerprint 0.
+    shingle, and one without words has the fingerprint 0. ``n_rows`` counts the rows with the key.
     """
     words = F.col("words")
     split = docs.select(
@@ -56,13 +57,16 @@ def simhash_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     # Each sum counts two bits, one in each of its halves.
     sums = (F.sum(F.shiftrightunsigned("hash", n).bitwiseAND(1 << 32 | 1)) for n in range(32))
     votes = hashed.groupBy("doc_id", "digest").agg(
-        F.array(*sums).alias("sums"), F.count("*").alias("n_shingles")
+        F.array(*sums).alias("sums"),
+        F.count("*").alias("n_shingles"),
+        F.count_if(F.col("first") == 0).alias("n_rows"),
     )
     majority = F.expr(
         """aggregate(sequence(0, 63), 0L, (bits, n) -> bits | shiftleft(
             bigint(2 * (shiftright(sums[n % 32], n - n % 32) & 4294967295) > n_shingles), n))"""
     )
-    return votes.select(F.struct("doc_id", "digest").alias("key"), majority.alias("fingerprint"))
+    key = F.struct("doc_id", "digest").alias("key")
+    return votes.select(key, majority.alias("fingerprint"), "n_rows")
 
 
 def close_pairs(
@@ -116,12 +120,21 @@ def drop_near_copies(
     """One row of each group of near copies, with all its columns: that with the smallest id.
 
     Null ids come last. Equal ids are decided by a hash of the text, then by the other columns.
+    The texts are shuffled only if the dropped documents are too many to broadcast their keys.
     """
     members = _members(docs, shingle_words, max_distance)
     kept = first_per_group(members, ["root"], [F.asc_nulls_last("key.doc_id"), "key.digest"])
+    kept = materialize(kept.select("key", "n_rows"))
+    set_aside = members.join(kept.where("n_rows = 1"), "key", "left_anti").select("key")
+    single, repeated = without(docs, broadcast_if_small(set_aside)), kept.where("n_rows > 1")
+    return single if repeated.isEmpty() else single.union(_one_row_each(docs, repeated))
+
+
+def _one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One of the rows that repeat each ``key``. Each task first reduces its own to one."""
     key, turn = unused_name(docs, "key"), unused_name(docs, "turn")
-    keyed = docs.withColumn(key, document_key())
-    rows = keyed.join(kept.select(F.col("key").alias(key)), key, "left_semi")
+    wanted = broadcast_if_small(keys.select(F.col("key").alias(key)))
+    rows = docs.withColumn(key, document_key()).join(wanted, key, "left_semi")
     others = (F.col(f"`{name.replace('`', '``')}`") for name in docs.drop("text").columns)
     repeats = Window.partitionBy(key).orderBy(F.struct(*others).cast("string"))
     return rows.withColumn(turn, F.row_number().over(repeats)).where(f"{turn} = 1").drop(key, turn)
