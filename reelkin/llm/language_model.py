@@ -1,10 +1,10 @@
 """Scoring documents with a hashed maximum-entropy language model trained on the corpus.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one end. Each
-token has a *symbol*: its own if it is among the most frequent, else that of its last two letters.
-``maxent`` predicts the symbol from the three before it, and the words that share a symbol divide
-its probability by their counts. That is a softmax over the whole vocabulary, at the cost of one
-over a few dozen outcomes. The counts of all words are kept, in a table that grows with the corpus.
+training word is a *symbol* of its own, as context and as outcome, and ``maxent`` predicts it from
+the three before it by a softmax over the whole vocabulary. That softmax is factored by *classes*: a
+frequent word is alone in its class, and the others are grouped by their last two letters. The
+vocabulary and the weights grow with the corpus, and every worker holds them: 40 to 56 bytes a word.
 
 Training mixes parameters (McDonald et al., "Distributed training strategies for the structured
 perceptron", 2010). Documents are dealt into shards by a hash. In each step some shards each follow
@@ -19,20 +19,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin import settings
 from reelkin.llm.batches import Ragged, Words, bounded_slices, map_texts
 from reelkin.llm.documents import ids_and_texts, row_lot
-from reelkin.llm.maxent import N_SYMBOLS, WIDTH, Events, Maxent
+from reelkin.llm.maxent import N_CLASSES, WIDTH, Events, Maxent
 from reelkin.operators.joins import broadcast_if_small
-from reelkin.workspace import materialize
+from reelkin.workspace import materialize, release
 
 # Added to every count, so that a token that training never saw has a probability too.
 SMOOTHING = 0.5
 ENDING_LETTERS = 2
-HASH_BITS = 16
+MIN_HASH_BITS = 16
+WEIGHTS_PER_WORD = 4
 MIXING_STEPS = 2
 SHARD_TOKENS = 4_000_000
 
@@ -40,8 +41,8 @@ SHARD_TOKENS = 4_000_000
 _END = "END"
 _ENDING_MARK = "E"
 
-_OWN_SYMBOLS = N_SYMBOLS // 2
-# Bounds the size of the words that leave the table of counts.
+_OWN_CLASSES = N_CLASSES // 2
+# Bounds the size of the words that name a class.
 _MAX_WORD_BYTES = 40
 # Weights travel in this many blocks, and a task adds up one block of at most this many shards.
 _WEIGHT_BLOCKS = 256
@@ -50,95 +51,113 @@ _FAN_IN = 1_024
 _MAX_REPEATS = 64
 
 
+class Vocabulary(NamedTuple):
+    """The symbols: one unknown word per class, then the training words in order of their ``keys``.
+
+    A key is a word's hash of 64 bits. ``counts`` tells how often training saw each symbol.
+    """
+
+    class_names: pa.Array
+    keys: np.ndarray
+    counts: np.ndarray
+
+    def events(self, words: Words) -> Events:
+        """Each of the words as a symbol in its context."""
+        keys, classes = words.hashes(), _classes_of(words.distinct, self.class_names)
+        order = np.argsort(keys)
+        places = self.keys.searchsorted(keys[order])
+        known = places < len(self.keys)
+        known[known] = self.keys[places[known]] == keys[order[known]]
+        symbols = classes.astype(np.int64)
+        symbols[order[known]] = N_CLASSES + places[known]
+        return Events.of(words.each(symbols), words.each(classes).values)
+
+
 class LanguageModel(NamedTuple):
-    """``counts`` has each training ``word`` and its ``n``; ``masses`` sums them by symbol."""
+    """What was learned from ``n_tokens`` tokens."""
 
-    counts: DataFrame
     n_tokens: int
-    n_distinct: int
-    symbols: pa.Array
-    masses: np.ndarray
+    vocabulary: Vocabulary
     maxent: Maxent
 
 
 def fit_language_model(
     docs: DataFrame,
-    hash_bits: int = HASH_BITS,
+    hash_bits: int | None = None,
     mixing_steps: int = MIXING_STEPS,
     shard_tokens: int = SHARD_TOKENS,
 ) -> LanguageModel:
     """Learn from every token of the documents, once. Repeated rows count each time.
 
-    The weights take ``2 ** hash_bits`` rows of 128 bytes. Without documents, all words are unknown.
+    The weights take ``2 ** hash_bits`` rows of 128 bytes, by default enough for
+    ``WEIGHTS_PER_WORD``. Without documents, all words are unknown.
     """
     texts = ids_and_texts(docs)
-    by_batch = map_texts(texts.select("text"), _count_words, "word string, n long")
-    counts = materialize(by_batch.groupBy("word").agg(F.sum("n").alias("n")))
-    n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    symbols, masses = _symbols(counts, n_tokens + SMOOTHING * n_distinct)
-
-    maxent = Maxent.untrained(masses, hash_bits)
-    n_shards = max(1, math.ceil(n_tokens / mixing_steps / shard_tokens))
+    model = _untrained(texts, hash_bits)
+    n_shards = max(1, math.ceil(model.n_tokens / mixing_steps / shard_tokens))
     drawn = _with_draws(texts)
     for step in range(mixing_steps):
         share = drawn.where(F.pmod("turn", F.lit(mixing_steps)) == step).drop("turn")
-        maxent = _mixing_step(share, symbols, maxent, n_shards)
-    return LanguageModel(counts, n_tokens, n_distinct, symbols, masses, maxent)
+        _mixing_step(share, model, n_shards)
+    return model
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, the ``n_known`` from training, and two log10 scores.
 
-    ``score`` is the model's probability of the text, in which all unknown words of one symbol are
+    ``score`` is the model's probability of the text, in which all unknown words of one class are
     one word. ``base_score`` is that of smoothed word counts alone, to compare it with. A null or
     empty text is just its end token. Repeated rows are each scored.
-
-    The counts of frequent words are broadcast, and only the rare words, none of which can be a hot
-    key, are shuffled to meet theirs.
     """
-    spark = docs.sparkSession
-    frequent = _most_frequent(model.counts, settings.BROADCAST_ROWS.get(spark) // 2)
-    shared = spark.sparkContext.broadcast((frequent, tuple(model.maxent)))
-    total = model.n_tokens + SMOOTHING * (model.n_distinct + 1)
-    symbols, shares = model.symbols, model.masses / total
-
-    def partial_scores(batch: pa.RecordBatch) -> dict:
-        known, maxent = shared.value[0], Maxent(*shared.value[1])
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def scores(batch: pa.RecordBatch) -> dict:
+        n_tokens, vocabulary, maxent = shared.value
+        total = n_tokens + SMOOTHING * (len(vocabulary.keys) + 1)
         words = _tokens(batch["text"])
-        counts = known["n"].take(pc.index_in(words.distinct, known["word"]))
-        by_count = pc.log10(pc.divide(pc.add(counts, SMOOTHING), total)).fill_null(0).to_numpy()
-        rare = words.codes.where(words.each(counts.is_null().to_numpy()).values)
-        sequence = words.each(_symbols_of(words.distinct, symbols))
-        in_context = maxent.log10_probabilities(Events.of(sequence))
+        texts, events = words.codes, vocabulary.events(words)
+        counts = vocabulary.counts.take(events.symbols)
         return {
             "doc_id": batch["doc_id"],
-            "n_tokens": sequence.lengths,
-            "of_frequent": words.each(by_count).sums(),
-            "gain": sequence.holding(in_context - np.log10(shares[sequence.values])).sums(),
-            "rare": rare.as_lists(words.distinct.take(rare.values)),
+            "n_tokens": texts.lengths,
+            "n_known": texts.holding(counts > 0).sums(),
+            "base_score": texts.holding(np.log10((counts + SMOOTHING) / total)).sums(),
+            "score": texts.holding(maxent.log10_probabilities(events)).sums(),
         }
 
-    schema = "doc_id long, n_tokens long, of_frequent double, gain double, rare array<string>"
-    partial = map_texts(ids_and_texts(docs), partial_scores, schema)
-    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
-    rare = partial.select("row", F.explode("rare").alias("word")).join(model.counts, "word", "left")
-    rare = rare.groupBy("row").agg(
-        F.sum(F.log10((_or_zero("n") + SMOOTHING) / total)).alias("of_rare"),
-        F.count_if(F.col("n").isNull()).alias("n_unknown"),
-    )
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    return map_texts(ids_and_texts(docs), scores, schema)
 
-    base_score = F.col("of_frequent") + _or_zero("of_rare")
-    return partial.join(rare, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_tokens") - _or_zero("n_unknown")).alias("n_known"),
-        base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
-    )
 
+def _untrained(texts: DataFrame, hash_bits: int | None) -> LanguageModel:
+    """The model that knows all words and their counts, and nothing of their contexts."""
+    by_batch = map_texts(texts.select("text"), _count_words, "word string, n long")
+    counted = materialize(by_batch.groupBy("word").agg(F.sum("n").alias("n")))
+    names, n_own = _class_names(counted)
 
-def _or_zero(name: str) -> Column:
-    return F.coalesce(name, F.lit(0))
+    def entries(batch: pa.RecordBatch) -> dict:
+        spelled = Ragged.of_bytes(batch["text"])
+        words = Words.of(spelled, np.ones(len(spelled.values), bool))
+        return {
+            "key": words.each(words.hashes().view(np.int64)).values,
+            "class": words.each(_classes_of(words.distinct, names)).values,
+            "n": batch["n"],
+        }
+
+    listed = counted.withColumnRenamed("word", "text")
+    listed = map_texts(listed, entries, "key long, class short, n long").toArrow()
+    release(counted)
+    keys = listed["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    counts = np.append(np.zeros(N_CLASSES, np.int64), listed["n"].to_numpy()[order])
+    classes = np.append(np.arange(N_CLASSES, dtype=np.int16), listed["class"].to_numpy()[order])
+    masses = counts + SMOOTHING
+    # No unknown word falls into the class of a frequent word, or into one without a name.
+    masses[:n_own] = masses[len(names) : N_CLASSES - 1] = 0
+    if hash_bits is None:
+        hash_bits = max(MIN_HASH_BITS, (len(keys) * WEIGHTS_PER_WORD // WIDTH).bit_length())
+    maxent = Maxent.untrained(masses, hash_bits, classes)
+    return LanguageModel(int(counts.sum()), Vocabulary(names, keys[order], counts), maxent)
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -157,31 +176,24 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     return short.orderBy(F.desc("n"), "word").limit(limit).toArrow().combine_chunks()
 
 
-def _symbols(counts: DataFrame, total_mass: float) -> tuple[pa.Array, np.ndarray]:
-    """The words and endings that have a symbol, and each symbol's smoothed count.
+def _class_names(counts: DataFrame) -> tuple[pa.Array, int]:
+    """The words and then the endings that name a class, and how many of them are words.
 
-    The last symbol is for all other endings. Each shared symbol also counts one unknown word.
+    The last class is for all other endings.
     """
-    smoothed = counts.withColumn("n", F.col("n") + F.lit(SMOOTHING))
-    words = _most_frequent(smoothed, _OWN_SYMBOLS)
-    others = smoothed.where(~F.col("word").isin(words["word"].to_pylist()))
+    words = _most_frequent(counts, _OWN_CLASSES)
+    others = counts.where(~F.col("word").isin(words["word"].to_pylist()))
     ending = F.concat(F.lit(_ENDING_MARK), F.right("word", F.lit(ENDING_LETTERS)))
     endings = others.groupBy(ending.alias("word")).agg(F.sum("n").alias("n"))
-    endings = _most_frequent(endings, N_SYMBOLS - _OWN_SYMBOLS - 1)
-
-    listed = pa.concat_tables([words, endings])
-    masses = np.zeros(N_SYMBOLS)
-    masses[: len(listed)] = listed["n"].to_numpy()
-    masses[-1] = total_mass - masses.sum() + SMOOTHING
-    masses[len(words) : len(listed)] += SMOOTHING
-    return listed["word"].combine_chunks(), masses
+    endings = _most_frequent(endings, N_CLASSES - _OWN_CLASSES - 1)
+    return pa.concat_tables([words, endings])["word"].combine_chunks(), len(words)
 
 
-def _symbols_of(words: pa.Array, symbols: pa.Array) -> np.ndarray:
+def _classes_of(words: pa.Array, names: pa.Array) -> np.ndarray:
     last_letters = pc.utf8_slice_codeunits(words, -ENDING_LETTERS)
     endings = pc.binary_join_element_wise(_ENDING_MARK, last_letters, "")
-    found = pc.coalesce(pc.index_in(words, symbols), pc.index_in(endings, symbols))
-    return found.fill_null(N_SYMBOLS - 1).to_numpy()
+    found = pc.coalesce(pc.index_in(words, names), pc.index_in(endings, names))
+    return found.fill_null(N_CLASSES - 1).to_numpy().astype(np.int16)
 
 
 def _with_draws(texts: DataFrame) -> DataFrame:
@@ -197,20 +209,20 @@ def _with_draws(texts: DataFrame) -> DataFrame:
     return texts.join(crowded, is_crowded, "left_anti").select(*by_content).unionByName(by_lot)
 
 
-def _mixing_step(drawn: DataFrame, symbols: pa.Array, start: Maxent, n_shards: int) -> Maxent:
-    """Train a copy of the model on each shard, and average each row by how often it was updated."""
-    shared = drawn.sparkSession.sparkContext.broadcast(tuple(start))
+def _mixing_step(drawn: DataFrame, model: LanguageModel, n_shards: int) -> None:
+    """Train a copy on each shard, and give the model each row's average by number of updates."""
+    shared = drawn.sparkSession.sparkContext.broadcast(model)
 
     def train(shard: pa.Table) -> pa.Table:
-        before = Maxent(*shared.value)
+        _, vocabulary, before = shared.value
         after = before.copy()
         ordered = shard.sort_by("draw")["text"].combine_chunks()
         for part in bounded_slices(ordered):
-            words = _tokens(ordered[part])
-            after.learn(Events.of(words.each(_symbols_of(words.distinct, symbols))))
-        updates = (after.updates - before.updates).astype(np.float32)[:, None]
-        sums = np.hstack([(after.weights - before.weights) * updates, updates])
-        blocks = [block.tobytes() for block in np.array_split(sums, _WEIGHT_BLOCKS)]
+            after.learn(vocabulary.events(_tokens(ordered[part])))
+        blocks = []
+        for (old, n_old), (new, n_new) in zip(_blocks(before), _blocks(after)):
+            updates = (n_new - n_old).astype(np.float32)[:, None]
+            blocks.append(np.hstack([(new - old) * updates, updates]).tobytes())
         first = shard["shard"][0].as_py() * _WEIGHT_BLOCKS
         return pa.table({"block": first + np.arange(_WEIGHT_BLOCKS), "sums": blocks})
 
@@ -222,14 +234,20 @@ def _mixing_step(drawn: DataFrame, symbols: pa.Array, start: Maxent, n_shards: i
         n_left = math.ceil(n_left / _FAN_IN)
         folded = totals.withColumn("block", F.col("block") % (n_left * _WEIGHT_BLOCKS))
         totals = folded.groupBy("block").applyInArrow(_add_up, schema)
-    blocks = totals.toArrow().sort_by("block")["sums"].to_pylist()
-    sums = np.frombuffer(b"".join(blocks), np.float32)
+    blocks = totals.toArrow()
     shared.destroy()
-    if not len(sums):
-        return start
-    changes, updates = np.hsplit(sums.reshape(-1, WIDTH + 1), [WIDTH])
-    weights = start.weights + changes / np.maximum(updates, 1)
-    return Maxent(start.biases, weights, start.updates + updates.ravel())
+    targets = _blocks(model.maxent)
+    for block, sums in zip(blocks["block"].to_pylist(), blocks["sums"]):
+        sums = np.frombuffer(sums.as_buffer(), np.float32).reshape(-1, WIDTH + 1)
+        weights, updates = targets[block]
+        weights += sums[:, :WIDTH] / np.maximum(sums[:, WIDTH:], 1)
+        updates += sums[:, WIDTH]
+
+
+def _blocks(maxent: Maxent) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Views of the weights and of their numbers of updates, block by block."""
+    parts = (np.array_split(array, _WEIGHT_BLOCKS) for array in (maxent.weights, maxent.updates))
+    return list(zip(*parts))
 
 
 def _add_up(blocks: pa.Table) -> pa.Table:

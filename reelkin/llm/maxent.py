@@ -1,13 +1,12 @@
 """A hashed maximum-entropy model of the next symbol, with a class-factored softmax.
 
-Predicting a symbol takes two decisions, its class and its place in the class, so each softmax runs
-over ``WIDTH`` outcomes instead of ``WIDTH ** 2`` (Goodman, "Classes for fast maximum entropy
-training", 2001). A decision's logits are a fixed bias plus one row of weights per context feature.
-Rows are found by hashing, so the model's size does not depend on the corpus (Mikolov et al.,
-"Strategies for training large scale neural network language models", 2011).
+Predicting a symbol takes two decisions for its class, and then those that lead to it in the Huffman
+tree of that class, so each softmax runs over ``WIDTH`` outcomes however many symbols there are
+(Goodman, "Classes for fast maximum entropy training", 2001). A decision's logits are a fixed bias
+plus one row of weights per context feature. Rows are found by hashing (Mikolov et al., "Strategies
+for training large scale neural network language models", 2011).
 """
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,10 +15,17 @@ import numpy as np
 from reelkin.llm.batches import Ragged, scramble
 
 WIDTH = 32
-N_SYMBOLS = WIDTH * WIDTH
-
-# How far back the symbols of each feature lie: bigram, trigram, and two skip features.
-CONTEXTS = ((1,), (1, 2), (2,), (3,))
+N_CLASSES = WIDTH * WIDTH
+
+# What each feature reads, and how far back: bigram, trigram, two skip features, and the last class,
+# which still tells something after a symbol that is rare or unknown.
+CONTEXTS = (
+    ("symbol", (1,)),
+    ("symbol", (1, 2)),
+    ("symbol", (2,)),
+    ("symbol", (3,)),
+    ("class", (1,)),
+)
 
 BATCH_TOKENS = 1_024
 LEARNING_RATE = 2.0
@@ -30,8 +36,6 @@ MAX_MOVE = 2.0
 # The most that a context adds to a logit or takes from it, which keeps every probability above 0.
 MAX_EFFECT = 12.0
 
-# Keeps a product of one exponentiated weight per feature within the range of 32-bit floats.
-_MAX_EXPONENT = 87 / len(CONTEXTS)
 _ROW_BYTES = 4 * WIDTH
 
 
@@ -42,18 +46,19 @@ class Events(NamedTuple):
     features: np.ndarray
 
     @classmethod
-    def of(cls, symbols: Ragged) -> "Events":
-        """Every symbol of some texts. No context reaches beyond the start of its text."""
-        values = symbols.values.astype(np.int64)
+    def of(cls, symbols: Ragged, classes: np.ndarray | None = None) -> "Events":
+        """Every symbol of some texts, by default its own class. No context leaves its text."""
+        values = symbols.values
+        read = {"symbol": values, "class": values if classes is None else classes}
         depth = np.arange(len(values)) - np.repeat(symbols.offsets[:-1], symbols.lengths)
         features = np.empty((len(CONTEXTS), len(values)), np.uint32)
-        for kind, distances in enumerate(CONTEXTS):
-            context = 0
+        for kind, (source, distances) in enumerate(CONTEXTS):
+            context = scramble(np.array([kind]))
             for distance in distances:
-                earlier = np.where(depth >= distance, np.roll(values, distance), N_SYMBOLS)
-                context = context * (N_SYMBOLS + 1) + earlier
-            features[kind] = scramble(context * len(CONTEXTS) + kind) >> 32
-        return cls(values.astype(np.int16), features)
+                earlier = np.where(depth >= distance, np.roll(read[source], distance), -1)
+                context = scramble(context + earlier.astype(np.uint64))
+            features[kind] = context >> 32
+        return cls(values, features)
 
     def batches(self) -> Iterator["Events"]:
         """These events in stretches whose logits fit the processor's cache."""
@@ -63,42 +68,39 @@ class Events(NamedTuple):
 
 
 class Maxent(NamedTuple):
-    """``weights`` has a power of two of rows; ``updates`` counts the gradients each has seen."""
+    """``weights`` has a power of two of rows; ``updates`` counts the gradients each has seen.
+
+    ``biases`` has a row per decision and a cell per outcome. ``leaves`` names the cell that leads
+    to each symbol, and ``parents`` the cell that leads to each decision.
+    """
 
     biases: np.ndarray
+    leaves: np.ndarray
+    parents: np.ndarray
     weights: np.ndarray
     updates: np.ndarray
 
     @classmethod
-    def untrained(cls, masses: np.ndarray, hash_bits: int) -> "Maxent":
+    def untrained(
+        cls, masses: np.ndarray, hash_bits: int, classes: np.ndarray | None = None
+    ) -> "Maxent":
         """The model that predicts symbols in proportion to ``masses`` in every context."""
-        by_class = masses.reshape(WIDTH, WIDTH)
-        with np.errstate(divide="ignore"):
-            biases = np.log(np.vstack([by_class.sum(axis=1), by_class]), dtype=np.float32)
+        tree = _tree(masses, np.arange(len(masses)) if classes is None else classes)
         n_rows = 1 << hash_bits
-        return cls(biases, np.zeros((n_rows, WIDTH), np.float32), np.zeros(n_rows))
+        return cls(*tree, np.zeros((n_rows, WIDTH), np.float32), np.zeros(n_rows))
 
     def copy(self) -> "Maxent":
         """An equal model that can learn without changing this one."""
-        return Maxent(*map(_aligned, self))
+        return self._replace(weights=_aligned(self.weights), updates=_aligned(self.updates))
 
     def log10_probabilities(self, events: Events) -> np.ndarray:
-        """The probability of each symbol in its context.
-
-        The weights are exponentiated once and then multiplied, which spares each token 64 powers.
-        """
-        factors = _aligned(np.exp(self.weights.clip(-_MAX_EXPONENT, _MAX_EXPONENT)))
-        priors, bound = np.exp(self.biases), math.exp(MAX_EFFECT)
+        """The probability of each symbol in its context."""
         parts = [np.empty(0)]
         for batch in events.batches():
-            decisions, rows, taken = self._decisions(batch)
-            odds = factors.take(rows[0], axis=0)
-            for row in rows[1:]:
-                odds *= factors.take(row, axis=0)
-            odds.clip(1 / bound, bound, out=odds)
-            odds *= priors.take(decisions, axis=0)
+            owners, decisions, rows, taken = self._decisions(batch)
+            odds = self._odds(decisions, self.weights.take(rows, axis=0))
             probabilities = odds.take(taken) / np.einsum("ij->i", odds)
-            parts.append(np.log10(probabilities).reshape(2, -1).sum(axis=0))
+            parts.append(np.bincount(owners, np.log10(probabilities)))
         return np.concatenate(parts)
 
     def learn(self, events: Events) -> None:
@@ -108,13 +110,10 @@ class Maxent(NamedTuple):
         # An unpickled array has a copy of its dtype, with which ``np.add.at`` is many times slower.
         updates, writer = self.updates.view(np.float64), _RowWriter(self.weights)
         for batch in shuffled.batches():
-            decisions, rows, taken = self._decisions(batch)
+            _, decisions, rows, taken = self._decisions(batch)
             current = self.weights.take(rows, axis=0)
-            logits = current.sum(axis=0)
-            logits.clip(-MAX_EFFECT, MAX_EFFECT, out=logits)
-            logits += self.biases.take(decisions, axis=0)
             # The errors stay multiplied by their totals, by which the steps are divided instead.
-            errors = np.exp(logits, out=logits)
+            errors = self._odds(decisions, current)
             totals = np.einsum("ij->i", errors)
             errors.ravel()[taken] -= totals
 
@@ -124,13 +123,52 @@ class Maxent(NamedTuple):
             inertia = np.sqrt(before.astype(np.float32) + DAMPING) / LEARNING_RATE + crowding
             writer.add(rows, current, -1 / (inertia * totals), errors)
 
-    def _decisions(self, events: Events) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Both decisions of all events, their rows of weights, and the cells of their outcomes."""
-        classes = events.symbols // WIDTH
-        decisions = np.concatenate([np.zeros_like(classes), classes + 1], dtype=np.intp)
-        outcomes = np.concatenate([classes, events.symbols - classes * WIDTH])
-        rows = (np.hstack([events.features] * 2) + decisions) & (len(self.weights) - 1)
-        return decisions, rows, np.arange(0, len(outcomes) * WIDTH, WIDTH) + outcomes
+    def _odds(self, decisions: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        logits = weights.sum(axis=0)
+        logits.clip(-MAX_EFFECT, MAX_EFFECT, out=logits)
+        logits += self.biases.take(decisions, axis=0)
+        return np.exp(logits, out=logits)
+
+    def _decisions(self, events: Events) -> tuple[np.ndarray, ...]:
+        """For every decision on the way to each symbol: its event, number, rows and outcome."""
+        owners, cells = [np.arange(len(events.symbols))], [self.leaves.take(events.symbols)]
+        while len(below_root := np.flatnonzero(cells[-1] >= WIDTH)):
+            owners.append(owners[-1].take(below_root))
+            cells.append(self.parents.take(cells[-1].take(below_root) // WIDTH))
+        owners = np.concatenate(owners)
+        decisions, outcomes = np.divmod(np.concatenate(cells, dtype=np.intp), WIDTH)
+        rows = (events.features.take(owners, axis=1) + decisions) & (len(self.weights) - 1)
+        return owners, decisions, rows, np.arange(0, len(outcomes) * WIDTH, WIDTH) + outcomes
+
+
+def _tree(masses: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ``biases``, ``leaves`` and ``parents`` that give every symbol with a mass its own way."""
+    by_class = np.bincount(classes, masses, N_CLASSES).reshape(WIDTH, WIDTH)
+    outcomes, n_decisions, n_symbols = [by_class.sum(axis=1), by_class], WIDTH + 1, len(masses)
+    # The cells that lead to the nodes: first to the symbols, then to the decisions.
+    cells = np.zeros(n_symbols + n_decisions + n_symbols // (WIDTH - 1) + N_CLASSES, np.uint32)
+    cells[n_symbols + 1 : n_symbols + n_decisions] = np.arange(WIDTH)
+    members = np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes))[:-1])
+    for number, nodes in enumerate(members):
+        nodes = nodes[masses[nodes] > 0]
+        mass = masses[nodes]
+        while len(nodes) > 1:
+            order = np.argsort(mass, kind="stable")
+            nodes, mass = nodes[order], mass[order]
+            # Only the first merge may be narrow. Nodes lighter than the next new one merge at once.
+            width = (len(nodes) - 2) % (WIDTH - 1) + 2
+            n_new = 1 if width < WIDTH else mass.searchsorted(mass[:WIDTH].sum()) // WIDTH
+            merged, n_merged = np.zeros((n_new, WIDTH)), n_new * width
+            merged[:, :width] = mass[:n_merged].reshape(n_new, width)
+            cells[nodes[:n_merged]] = n_decisions * WIDTH + np.arange(n_merged)
+            nodes = np.append(nodes[n_merged:], n_symbols + n_decisions + np.arange(n_new))
+            mass = np.append(mass[n_merged:], merged.sum(axis=1))
+            outcomes.append(merged)
+            n_decisions += n_new
+        cells[nodes] = WIDTH + number
+    with np.errstate(divide="ignore"):
+        biases = np.log(np.vstack(outcomes, dtype=np.float32))
+    return biases, cells[:n_symbols], cells[n_symbols : n_symbols + n_decisions]
 
 
 def _aligned(array: np.ndarray) -> np.ndarray:
@@ -151,9 +189,8 @@ class _RowWriter:
     def __init__(self, weights: np.ndarray):
         self._rows = weights.view((np.void, _ROW_BYTES))
         self._pairs = weights.view(np.complex64).ravel()
-        self._turns = np.arange(2 * BATCH_TOKENS * len(CONTEXTS), dtype=np.uint16)
-        self._last_turns = np.empty(len(weights), np.uint16)
-        self._places = np.tile(np.arange(WIDTH // 2), len(self._turns))
+        self._last_turns = np.empty(len(weights), np.int32)
+        self._places = np.empty(0, np.intp)
 
     def add(
         self, rows: np.ndarray, current: np.ndarray, steps: np.ndarray, errors: np.ndarray
@@ -163,11 +200,13 @@ class _RowWriter:
             values += errors * step[:, None]
         self._rows.put(rows, current.view(self._rows.dtype))
 
-        turns = self._turns[: rows.size]
+        turns = np.arange(rows.size, dtype=np.int32)
         self._last_turns.put(rows, turns)
         earlier = np.flatnonzero(self._last_turns.take(rows.ravel()) != turns)
         amounts = errors.take(earlier, axis=0, mode="wrap")
         amounts *= steps.take(earlier)[:, None]
         cells = (rows.take(earlier) * (WIDTH // 2)).repeat(WIDTH // 2)
+        if len(self._places) < len(cells):
+            self._places = np.tile(np.arange(WIDTH // 2), rows.size)
         cells += self._places[: len(cells)]
         np.add.at(self._pairs, cells, amounts.view(np.complex64).ravel())

@@ -9,7 +9,7 @@ from reelkin.llm.batches import Ragged
 from reelkin.llm.documents import ids_and_texts
 from reelkin.llm.jobs import language_model_report
 from reelkin.llm.language_model import fit_language_model, score_documents
-from reelkin.llm.maxent import N_SYMBOLS, WIDTH, Events, Maxent
+from reelkin.llm.maxent import N_CLASSES, WIDTH, Events, Maxent
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows
@@ -23,9 +23,9 @@ def events(texts):
 def test_a_trained_model_uses_a_skipped_symbol_and_its_probabilities_sum_to_one():
     rng = np.random.default_rng(4)
     first, between = rng.integers(0, 8, 5_000), rng.integers(100, 1_000, 5_000)
-    model = Maxent.untrained(rng.random(N_SYMBOLS) + 0.5, hash_bits=14)
+    model = Maxent.untrained(rng.random(N_CLASSES) + 0.5, hash_bits=14)
     model.learn(events(np.column_stack([first, between, first + 40])))
-    every_ending = events([[3, 1_010, symbol] for symbol in range(N_SYMBOLS)])
+    every_ending = events([[3, 1_010, symbol] for symbol in range(N_CLASSES)])
     probabilities = 10 ** model.log10_probabilities(every_ending)[2::3]
     assert probabilities.sum() == pytest.approx(1, abs=1e-4)
     assert probabilities.argmax() == 43
@@ -34,8 +34,8 @@ def test_a_trained_model_uses_a_skipped_symbol_and_its_probabilities_sum_to_one(
 @pytest.mark.parametrize("hash_bits", [3, 14], ids=["all rows shared", "few rows shared"])
 def test_scores_and_a_step_match_a_softmax_worked_token_by_token(hash_bits):
     rng = np.random.default_rng(6)
-    batch = events(rng.zipf(1.3, (10, 50)) % N_SYMBOLS)
-    model = Maxent.untrained(rng.random(N_SYMBOLS) + 0.5, hash_bits)
+    batch = events(rng.zipf(1.3, (10, 50)) % N_CLASSES)
+    model = Maxent.untrained(rng.random(N_CLASSES) + 0.5, hash_bits)
     model.weights[:] = rng.normal(0, 3, model.weights.shape)
     model.updates[:] = rng.integers(0, 500, len(model.updates))
 
@@ -61,7 +61,7 @@ def test_scores_and_a_step_match_a_softmax_worked_token_by_token(hash_bits):
 
 
 def test_one_symbol_repeated_without_end_leaves_all_scores_finite():
-    model = Maxent.untrained(np.ones(N_SYMBOLS), hash_bits=10)
+    model = Maxent.untrained(np.ones(N_CLASSES), hash_bits=10)
     for symbol in (5, 900, 5):
         model.learn(events([[symbol] * 20_000]))
     scores = model.log10_probabilities(events([[5, 5, 5, 5, 900, 900, 900, 900, 7]]))
@@ -82,6 +82,36 @@ def test_word_order_counts_and_the_layout_of_the_table_does_not(spark, monkeypat
     np.testing.assert_allclose(*(model.maxent.weights for model in models), atol=1e-4)
 
 
+def test_rarer_words_with_one_ending_are_told_apart_as_context_and_as_outcome(spark):
+    common = " ".join(f"word{n}" for n in range(N_CLASSES))
+    texts = [common] * 60 + ["baking bread", "flying kites", "keep rowing", "stop mowing"] * 50
+    model = fit_language_model(documents(spark, list(enumerate(texts))))
+    trials = list(enumerate(["baking bread", "flying bread", "keep rowing", "keep mowing"]))
+    rows = sorted(score_documents(documents(spark, trials), model).collect())
+    for seen, swapped in (rows[:2], rows[2:]):
+        assert seen.base_score == pytest.approx(swapped.base_score)
+        assert seen.score > swapped.score + 0.5
+
+
+def test_probabilities_sum_to_one_over_many_more_symbols_than_classes():
+    rng, n_symbols = np.random.default_rng(8), 20_000
+    masses, classes = rng.zipf(2, n_symbols) + 0.5, rng.zipf(1.5, n_symbols) % N_CLASSES
+    model = Maxent.untrained(masses, 12, classes)
+    every_ending = events([[3, symbol] for symbol in range(n_symbols)])
+    untrained = 10 ** model.log10_probabilities(every_ending)[1::2]
+    np.testing.assert_allclose(untrained, masses / masses.sum(), rtol=1e-4)
+    model.learn(events([[3, 19_999]] * 5_000))
+    trained = 10 ** model.log10_probabilities(every_ending)[1::2]
+    assert trained.sum() == pytest.approx(1, abs=1e-4) and trained.argmax() == 19_999
+
+
+def test_the_weights_grow_with_the_vocabulary(spark):
+    docs = spark.range(600_000).selectExpr("id AS doc_id", "concat('word', id) AS text")
+    model = fit_language_model(docs)
+    assert len(model.vocabulary.keys) == 600_001
+    assert model.maxent.weights.size >= language_model.WEIGHTS_PER_WORD * 600_001
+
+
 @pytest.mark.parametrize("n_training", [0, 12])
 def test_odd_rows_are_each_scored(spark, odd_docs, tight_limits, n_training):
     ids, texts = zip(*odd_rows())
