@@ -7,26 +7,35 @@ user is therefore first tried against two short-history users who hold one of th
 which settles nearly all. The others meet the holders of all their preferences, and the users whose
 signatures are next to theirs: signs of random projections of the centered ratings, which agree the
 more, the more two users correlate (Charikar, "Similarity estimation techniques from rounding
-algorithms", 2002). A user's number of candidates thus does not grow with the number of users. Every
-candidate is scored exactly, but a few users may miss their best one by more than the tolerance.
+algorithms", 2002). Those who agree in the most signs are scored exactly.
+
+The search then reaches twice as far, again and again, until ``RECALL`` of all users are within the
+tolerance of their best neighbor. An exact search for a sample of the unsettled users tells when
+that is so. The less the signatures say about the ratings, the nearer the work comes to all pairs.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.correlation import moments
 from reelkin.functions.hashing import every_bucket, hash_bucket, hash_fraction
-from reelkin.operators.joins import tiled_join
-from reelkin.operators.neighbors import best_neighbor, defined_similarities
-from reelkin.operators.ranking import number_rows
+from reelkin.operators.joins import spread, tiled_join
+from reelkin.operators.neighbors import best_neighbor, defined_similarities, pearson_similarity
+from reelkin.operators.ranking import number_rows, top_k
 from reelkin.operators.ratings import item_audiences
-from reelkin.workspace import materialize
+from reelkin.workspace import advance, materialize, release
+
+RECALL = 0.9
 
 # More of any of these finds better neighbors for more work.
 _ANCHORS_PER_USER = 2
-_SIGNATURES_PER_USER = 8
-_REACH = 4
+_SIGNATURES_PER_USER = 32
+_FIRST_REACH = 8
+_TRIALS_PER_REACH = 12
 
+_AUDITED_USERS = 400
 _SIGNATURE_BITS = 24
 _PREFERENCE = ["anchor_id", "item_id", "prefers_anchor"]
 _PAIR = ["guest_id", "user_id"]
@@ -45,15 +54,46 @@ def near_best_neighbors(ratings: DataFrame, tolerance: float = 0.05) -> DataFram
     open_users = _as_guests(preferences).select("guest_id").subtract(found.select("guest_id"))
     open_users = materialize(open_users)
     if not open_users.isEmpty():
-        varied = ratings.join(preferences, "user_id", "left_semi")
-        pairs = proposed.select(*_PAIR).union(_signature_neighbors(varied))
-        pairs = materialize(pairs.join(open_users, "guest_id", "left_semi").distinct())
-        found = found.unionByName(best_neighbor(_similarities(pairs, ratings)))
+        varied = materialize(ratings.join(preferences, "user_id", "left_semi"))
+        holders = proposed.select(*_PAIR).join(open_users, "guest_id", "left_semi")
+        searched = _widening_search(varied, open_users, holders, found.count(), tolerance)
+        found = found.unionByName(searched)
     return found.selectExpr(
         "guest_id AS user_id", "user_id AS neighbor_id", "similarity", "overlap"
     )
 
 
+def _widening_search(
+    ratings: DataFrame, guests: DataFrame, holders: DataFrame, n_settled: int, tolerance: float
+) -> DataFrame:
+    """Neighbors for ``guests`` that, with those of the settled users, make up the ``RECALL``."""
+    n_guests, reach, places = guests.count(), _FIRST_REACH, materialize(_signature_places(ratings))
+    tried = materialize(holders.union(_signature_neighbors(places, guests, reach)).distinct())
+    found = materialize(best_neighbor(_similarities(tried, ratings)))
+    if n_settled >= RECALL * (n_settled + n_guests):
+        return found
+
+    sample = guests.orderBy(F.xxhash64("guest_id", F.lit("audit")), "guest_id")
+    answers = _as_guests(ratings).join(sample.limit(_AUDITED_USERS), "guest_id", "left_semi")
+    exact = materialize(best_neighbor(pearson_similarity(answers, ratings, exclude_self=True)))
+    if n_guests <= _AUDITED_USERS:
+        return exact
+    targets = exact.select("guest_id", (F.col("similarity") - tolerance).alias("target"))
+    n_allowed = (1 - RECALL) * (exact.count() + n_settled * _AUDITED_USERS / n_guests)
+    while reach < n_settled + n_guests:
+        compared = targets.join(found, "guest_id", "left")
+        n_missed = compared.where("similarity IS NULL OR similarity < target").count()
+        # Two standard errors allow for a lucky sample.
+        if n_missed + 2 * math.sqrt(n_missed) <= n_allowed:
+            break
+        reach *= 2
+        pairs = materialize(_signature_neighbors(places, guests, reach).subtract(tried))
+        found = advance(found, best_neighbor(found.unionByName(_similarities(pairs, ratings))))
+        tried = advance(tried, tried.union(pairs))
+        release(pairs)
+    return found
+
+
 def _as_guests(table: DataFrame) -> DataFrame:
     return table.withColumnRenamed("user_id", "guest_id")
 
@@ -95,11 +135,8 @@ def _holders(preferences: DataFrame) -> DataFrame:
     return _as_guests(preferences).join(holders, _PREFERENCE).where("guest_id != user_id")
 
 
-def _signature_neighbors(ratings: DataFrame) -> DataFrame:
-    """Each user, as a guest, with the few on either side when all are sorted by a signature.
-
-    Those share the longest start of it, so this is a bucket of whatever size the crowd allows.
-    """
+def _signature_places(ratings: DataFrame) -> DataFrame:
+    """Each user's ``signature`` of each ``kind``, and their ``place`` when sorted by it."""
     centered = F.col("rating") - F.avg("rating").over(Window.partitionBy("user_id"))
     rows = ratings.withColumn("rating", centered).select(
         "*", every_bucket(_SIGNATURES_PER_USER).alias("kind")
@@ -111,10 +148,28 @@ def _signature_neighbors(ratings: DataFrame) -> DataFrame:
     )
     signed = rows.groupBy("user_id", "kind").agg(F.expr(" + ".join(bits)).alias("signature"))
     order = ["kind", "signature", F.xxhash64("kind", "user_id"), "user_id"]
-    users = number_rows(materialize(signed), order, "place").table.drop("signature")
-    places = F.explode(F.sequence(F.col("place") - _REACH, F.col("place") + _REACH))
-    near = _as_guests(users).withColumn("place", places).join(users, ["kind", "place"])
-    return near.where("guest_id != user_id").select(*_PAIR)
+    return number_rows(materialize(signed), order, "place").table
+
+
+def _signature_neighbors(places: DataFrame, guests: DataFrame, reach: int) -> DataFrame:
+    """Each guest with those who agree in the most signs, of the users within ``reach`` places.
+
+    Those share the longest start of a signature: a bucket of whatever size the crowd allows.
+    """
+    users = places.drop("signature")
+    around = F.explode(F.sequence(F.col("place") - reach, F.col("place") + reach))
+    asking = spread(_as_guests(users).join(guests, "guest_id", "left_semi"), "guest_id")
+    near = asking.withColumn("place", around).join(users, ["kind", "place"])
+    near = near.where("guest_id != user_id").select(*_PAIR).distinct()
+
+    in_order = F.array_sort(F.collect_list(F.struct("kind", "signature")))
+    signs = places.groupBy("user_id").agg(in_order["signature"].alias("signs"))
+    own = _as_guests(signs).withColumnRenamed("signs", "own")
+    gaps = (f"bit_count(own[{n}] ^ signs[{n}])" for n in range(_SIGNATURES_PER_USER))
+    gap = F.expr(" + ".join(gaps))
+    rated = near.join(signs, "user_id").join(own, "guest_id").select(*_PAIR, gap.alias("gap"))
+    order = [F.asc("gap"), F.asc("user_id")]
+    return top_k(rated, ["guest_id"], order, reach * _TRIALS_PER_REACH).select(*_PAIR)
 
 
 def _similarities(pairs: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from reelkin.operators import neighbor_search
@@ -86,6 +87,32 @@ def test_users_without_a_close_match_are_served_by_their_signatures(spark, tmp_p
     assert_nearly_best(spark, write_tables(tmp_path, ratings=ratings))
 
 
+def nearly_best_share(rows, found):
+    """The share of users, numbered from 0, whose neighbor is within 0.05 of the best of all."""
+    users, items, stars = map(np.array, zip(*rows))
+    matrix = np.zeros((users.max() + 1, items.max() + 1))
+    matrix[users, items] = stars
+    rated = np.sign(matrix)
+    n, sums = rated @ rated.T, matrix @ rated.T
+    variances = n * (matrix**2 @ rated.T) - sums**2
+    with np.errstate(invalid="ignore"):
+        exact = (n * (matrix @ matrix.T) - sums * sums.T) / np.sqrt(variances * variances.T)
+    np.fill_diagonal(exact, np.nan)
+    best = np.nanmax(exact, axis=1)
+    return sum(exact[user, other] >= best[user] - 0.05 for user, other, *_ in found) / len(best)
+
+
+def test_the_search_widens_where_signatures_say_little(spark):
+    chance = random.Random(8)
+    rows = [
+        (user, item, float(chance.randint(1, 5)))
+        for user in range(600)
+        for item in chance.sample(range(40), 20)
+    ]
+    found = rows_of(neighbor_search.near_best_neighbors(from_rows(spark, rows, RATINGS)))
+    assert nearly_best_share(rows, found) >= 0.9
+
+
 def test_twice_the_users_take_about_twice_the_comparisons(spark, monkeypatch):
     chance, compare, n_pairs = random.Random(7), neighbor_search._similarities, []
     tastes = [[chance.randint(2, 4) for _ in range(40)] for _ in range(5)]
@@ -104,6 +131,7 @@ def test_twice_the_users_take_about_twice_the_comparisons(spark, monkeypatch):
         ]
         found = rows_of(neighbor_search.near_best_neighbors(from_rows(spark, rows, RATINGS)))
         assert sum(user % 5 == neighbor % 5 for user, neighbor, *_ in found) > 0.95 * n_users
+        assert nearly_best_share(rows, found) >= 0.9
     assert n_pairs[0] < 600**2 / 4 and n_pairs[1] < 2.3 * n_pairs[0]
 
 
