@@ -1,11 +1,11 @@
-"""Removing personal data, and the words around it that would give it away.
+"""Removing personal data, and the words of its document that would give it away.
 
 The protected entities are the addresses and numbers that ``identifiers`` finds. Masking one is not
-enough if a word beside it, such as a rare name, is seen nowhere else. An entity in ``n`` of ``N``
-documents carries the information ``log(N / n)``, and a word discloses the share of it that is their
-pointwise mutual information in the corpus. A word that discloses too much is generalized to its
-first letters, or removed if those still do (Sánchez and Batet, "C-sanitized: a privacy model for
-document redaction and sanitization", 2016).
+enough if a word found with it, such as a rare name, is seen nowhere else. An entity in ``n`` of
+``N`` documents carries the information ``log(N / n)``, and a word discloses the share of it that is
+their pointwise mutual information over whole documents. A word that discloses too much is
+generalized to its first letters, or removed if those still do (Sánchez and Batet, "C-sanitized: a
+privacy model for document redaction and sanitization", 2016).
 """
 
 from collections.abc import Iterator
@@ -27,28 +27,24 @@ from reelkin.llm.identifiers import (
     find_identifiers,
     may_hold_identifiers,
 )
-from reelkin.operators.joins import attach, broadcast_if_small, fits_broadcast
+from reelkin.operators.joins import attach, broadcast_if_small, fan_out_join, fits_broadcast
 from reelkin.workspace import materialize
 
 GENERALIZED, REMOVED = "generalized", "removed"
 
-# The term that every mention of an entity is listed with, so that its documents can be counted.
-_ANY_TERM = 0
-
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _SANITIZED = "changed_text string, spans array<struct<kind string, start long, end long>>"
 
 
 class Policy(NamedTuple):
-    """How much may be disclosed, how near a word must stand, and what generalizing leaves of it."""
+    """How much may be disclosed, and what generalizing leaves of a word."""
 
     max_disclosure: float = 0.9
-    context_words: int = 8
     stem_letters: int = 3
 
 
 class _Mentions(NamedTuple):
-    """A text with identifiers, and its other words: their spans, terms and generalized terms."""
+    """A text with identifiers, and its words: spans, terms, stems, and which lie outside those."""
 
     row: int
     text: str
@@ -57,6 +53,7 @@ class _Mentions(NamedTuple):
     ends: np.ndarray
     terms: np.ndarray
     stems: np.ndarray
+    outside: np.ndarray
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -86,22 +83,34 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return joined.withColumns(updates).drop(joined.columns[-1])
 
 
-def disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    """The ``disclosure``, at most 1, of each ``entity`` by each ``term`` that stands near it.
+def disclosures(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Per document ``key``, each ``term`` whose ``disclosure`` of an ``entity`` in it is too high.
 
-    It is null for an entity that every document mentions, which carries no information.
+    A word has its ``stem``, unless it occurs only within identifiers. Nothing discloses an entity
+    that every document mentions, which carries no information.
     """
-    together = materialize(contexts.groupBy("entity", "term").agg(F.count("*").alias("n_both")))
-    pairs = together.where(F.col("term") != _ANY_TERM)
-    entities = together.where(F.col("term") == _ANY_TERM)
-    entities = entities.select("entity", F.col("n_both").alias("n_entity"))
-    terms = _document_frequencies(docs, pairs.select("term").distinct(), policy)
-
-    counted = attach(attach(pairs, entities, ["entity"]), terms, ["term"])
-    information = F.log(F.lit(docs.count()) / F.col("n_entity"))
-    mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
-    disclosure = F.try_divide(mutual_information, information).alias("disclosure")
-    return counted.select("entity", "term", disclosure)
+    n_docs, contents = docs.count(), materialize(_contents(docs, policy))
+    terms = contents.select("key", "copies", F.inline(F.arrays_zip("term", "stem")))
+    frequencies = _document_frequencies(docs, terms.select("term").distinct(), policy)
+
+    # A term in more documents than this is harmless, even if it is in all those of the entity.
+    rarity = n_docs / F.col("n_entity")
+    ceiling = F.ceil(F.col("n_entity") * rarity ** (1 - policy.max_disclosure))
+    entities = _entities(contents).where(F.col("n_entity") < n_docs)
+    entities = materialize(entities.withColumn("ceiling", ceiling))
+    ceilings = entities.groupBy("key").agg(F.max("ceiling").alias("ceiling"))
+    terms = attach(attach(terms, frequencies, ["term"]), ceilings, ["key"])
+    terms = materialize(terms.where("n_term <= ceiling").drop("ceiling"))
+    pairs = fan_out_join(terms, entities, ["key"], "term", "entity").where("n_term <= ceiling")
+
+    together = pairs.groupBy("entity", "term", "n_entity", "n_term")
+    together = together.agg(F.sum("copies").alias("n_both"))
+    mutual_information = F.log(rarity) + F.log(F.col("n_both") / F.col("n_term"))
+    disclosure = F.try_divide(mutual_information, F.log(rarity)).alias("disclosure")
+    telling = together.select("entity", "term", disclosure)
+    telling = telling.where(F.col("disclosure") > policy.max_disclosure)
+    found = attach(pairs.select("key", "entity", "term", "stem"), telling, ["entity", "term"])
+    return found.where(F.col("disclosure").isNotNull())
 
 
 def _sanitized(docs: DataFrame, policy: Policy) -> tuple[DataFrame, Column]:
@@ -139,41 +148,54 @@ def _with_lists(docs: DataFrame, unsafe: DataFrame, name: str) -> DataFrame:
 
 def _unsafe_terms(docs: DataFrame, policy: Policy) -> DataFrame:
     """Per document ``key``, each ``term`` that discloses too much, and whether to ``remove`` it."""
-    contexts = materialize(_contexts(docs, policy))
-    telling = disclosures(docs, contexts, policy).where(F.col("disclosure") > policy.max_disclosure)
-    telling = materialize(telling)
-    words = attach(contexts.where(F.col("stem").isNotNull()), telling, ["entity", "term"])
-    stems = words.where(F.col("disclosure").isNotNull()).select(
-        "key", "entity", F.col("term").alias("word"), F.col("stem").alias("term")
-    )
-    judged = attach(stems, telling, ["entity", "term"]).groupBy("key", F.col("word").alias("term"))
-    return materialize(judged.agg((F.count("disclosure") > 0).alias("remove")))
+    telling = materialize(disclosures(docs, policy))
+    stems = telling.where(F.col("stem").isNull()).select("entity", F.col("term").alias("stem"))
+    stems = stems.distinct().withColumn("tells", F.lit(True))
+    words = attach(telling.where(F.col("stem").isNotNull()), stems, ["entity", "stem"])
+    return materialize(words.groupBy("key", "term").agg((F.count("tells") > 0).alias("remove")))
 
 
-def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Per row, each ``entity`` with each ``term`` near it: words with their ``stem``, and stems."""
+def _contents(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Per ``key`` with identifiers: its ``copies``, ``entities``, and each ``term`` and ``stem``.
+
+    The terms are all its words and stems, just as ``_document_frequencies`` counts them.
+    """
 
-    def near_entities(batch: pa.RecordBatch) -> dict:
-        listed, reach = set(), policy.context_words
+    def contents(batch: pa.RecordBatch) -> dict:
+        rows, entities, terms, stems = [], [], [], []
         for found in _mentions(batch["text"], policy):
-            for span in found.identifiers:
-                mention = (found.row, entity_of(found.text, span))
-                after = np.searchsorted(found.starts, span.start)
-                near = slice(max(after - reach, 0), after + reach)
-                listed.add((*mention, _ANY_TERM, None))
-                for term, stem in zip(found.terms[near].tolist(), found.stems[near].tolist()):
-                    listed |= {(*mention, term, stem), (*mention, stem, None)}
-        rows, entities, terms, stems = zip(*listed) if listed else [()] * 4
+            listed, outside = dict.fromkeys(found.terms.tolist()), found.outside
+            listed.update(dict.fromkeys(found.stems.tolist()))
+            listed.update(zip(found.terms[outside].tolist(), found.stems[outside].tolist()))
+            rows.append(found.row)
+            entities.append(sorted({entity_of(found.text, span) for span in found.identifiers}))
+            terms.append(list(listed))
+            stems.append(list(listed.values()))
         return {
             "key": batch["key"].take(pa.array(rows, pa.int64())),
-            "entity": pa.array(entities, pa.string()),
-            "term": pa.array(terms, pa.int64()),
-            "stem": pa.array(stems, pa.int64()),
+            "entities": pa.array(entities, pa.list_(pa.string())),
+            "term": pa.array(terms, pa.list_(pa.int64())),
+            "stem": pa.array(stems, pa.list_(pa.int64())),
         }
 
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
-    schema = "key struct<doc_id long, digest long>, entity string, term long, stem long"
-    return map_texts(texts, near_entities, schema).withColumn("entity", F.xxhash64("entity"))
+    lists = "entities array<string>, term array<long>, stem array<long>"
+    by_row = map_texts(texts, contents, f"key struct<doc_id long, digest long>, {lists}")
+    alike = (F.first(name).alias(name) for name in by_row.columns[1:])
+    return by_row.groupBy("key").agg(F.count("*").alias("copies"), *alike)
+
+
+def _entities(contents: DataFrame) -> DataFrame:
+    """Each ``entity`` of each ``key``, and in how many rows it is, as ``n_entity``.
+
+    Entities in exactly the same documents are disclosed alike and count as one, so a long list of
+    addresses does not pair each of them with each of its words.
+    """
+    mentions = contents.select("key", "copies", F.explode("entities").alias("spelling"))
+    entities = mentions.groupBy("spelling").agg(
+        F.bit_xor(F.xxhash64("key")).alias("entity"), F.sum("copies").alias("n_entity")
+    )
+    return attach(mentions, entities, ["spelling"]).select("key", "entity", "n_entity").distinct()
 
 
 def _document_frequencies(docs: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
@@ -214,11 +236,11 @@ def _mentions(texts: pa.Array, policy: Policy) -> Iterator[_Mentions]:
                 covered = np.concatenate([[0], np.cumsum(coverage(identifiers, len(text)))])
                 outside = covered[starts] == covered[ends]
                 columns = (starts, ends, *(form[own] for form in terms))
-                yield _Mentions(row, text, identifiers, *(column[outside] for column in columns))
+                yield _Mentions(row, text, identifiers, *columns, outside)
 
 
 def _unsafe_spans(found: _Mentions, terms: list, to_remove: list, policy: Policy) -> list[Span]:
-    unsafe = np.isin(found.terms, terms)
+    unsafe = found.outside & np.isin(found.terms, terms)
     is_own_stem = found.ends - found.starts <= policy.stem_letters
     kinds = np.where((np.isin(found.terms, to_remove) | is_own_stem)[unsafe], REMOVED, GENERALIZED)
     words = map(Span, kinds.tolist(), found.starts[unsafe].tolist(), found.ends[unsafe].tolist())
