@@ -5,8 +5,13 @@ The vectors are rows of terms, so the cosine is a join on the term and a sum. Th
 collection that is searched, and so give the inverse frequencies. Each different passage is scored
 once, however many files repeat it. A license without a template is taken for a close relative that
 has one, so pass the texts of all licenses that must be told apart.
+
+A file's passages are its whole text, its paragraphs, its lines and its headers. One goes unscored
+only if too few of its words are in any template for it to reach the least similarity.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +29,7 @@ UNRECOGNIZED = "NOASSERTION"
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_.][^/]*)?$"
 _SOURCE_CODE = r"(?i)\.(c|cc|cpp|cs|go|h|java|js|json|php|py|rb|rs|scala|sh|ts)$"
 
-# Words of which any statement of a license has one.
+# Paragraphs with one of these are also read together, as one more passage. They exclude nothing.
 _LEGAL_WORDS = r"(?i)licen[sc]|copyright|rights|permission|warrant|redistribut|public domain|cc0"
 # A line with nothing but comment marks and blanks.
 _PARAGRAPH_BREAK = r"\n[\s#*/;%!-]*\n"
@@ -54,9 +59,10 @@ def scan_licenses(
         is_license_file.alias("is_license_file"),
         whole_text().alias("text"),
     )
-    scanned = materialize(scanned.withColumn("text", _legal_text()))
+    passages = _passages(_could_match(templates, min_similarity))
+    scanned = materialize(scanned.withColumn("passages", passages).drop("text"))
     matched = _best_matches(scanned, templates, min_similarity)
-    own = attach(scanned.drop("text"), matched, ["key", "is_license_file"])
+    own = attach(scanned.drop("passages"), matched, ["key", "is_license_file"])
     fallback = F.when(F.col("is_license_file"), UNRECOGNIZED)
     return _inherit(materialize(own.withColumn("license", F.coalesce("license", fallback))))
 
@@ -91,32 +97,62 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     return first_per_group(scores, ["passage"], order).drop("template")
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+
+
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
-    words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)).alias("word")
+    words = F.explode(_words(F.col("text"))).alias("word")
     terms = texts.select(*keys, words).groupBy(*keys, F.xxhash64("word").alias("term"))
     return terms.agg(F.count("*").alias("n"))
 
 
-def _is_legal(text: Column) -> Column:
-    return text.rlike(_LEGAL_WORDS)
+def _could_match(templates: DataFrame, min_similarity: float) -> Callable[[Column], Column]:
+    """A test that every text passes whose cosine with some template reaches ``min_similarity``.
+
+    A squared cosine is at most the share of the text's squared weights that lies on the templates'
+    terms. In units of the highest rarity, which all other terms have, such a term that comes ``n``
+    times adds at most ``(1 + log(n)) ** 2 <= 2 * n - 1``, and any other term at least 1.
+    """
+    listed = templates.select(F.explode(_words(whole_text()))).distinct().collect()
+    terms, share = [term for (term,) in listed], max(min_similarity, 0) ** 2
+
+    def enough(words: Column) -> Column:
+        def outweigh_the_others(known: Column) -> Column:
+            n_known = F.array_size(F.array_distinct(known))
+            n_others = F.array_size(F.array_distinct(words)) - n_known
+            weight = 2 * F.array_size(known) - n_known
+            return (weight > 0) & (weight >= share * (weight + n_others))
+
+        # An array of one element names a value, which is then computed once.
+        return F.exists(F.array(F.filter(words, lambda w: w.isin(terms))), outweigh_the_others)
+
+    return lambda text: F.exists(F.array(_words(text)), enough)
 
 
-def _legal_text() -> Column:
-    """A license file whole; of any other file its header, the paragraphs with legal words."""
+def _passages(could_match: Callable[[Column], Column]) -> Column:
+    """Those that could match of: the ``text``, its paragraphs, its lines, and two headers.
+
+    A header joins the paragraphs that could match, or those with legal words.
+    """
     text = F.col("text")
-    header = F.array_join(F.filter(F.split(text, _PARAGRAPH_BREAK), _is_legal), "\n\n")
-    return F.when(F.col("is_license_file"), text).when(_is_legal(text), header)
+    paragraphs = F.split(text, _PARAGRAPH_BREAK)
+    legal = F.filter(paragraphs, lambda paragraph: paragraph.rlike(_LEGAL_WORDS))
+
+    def with_the_others(likely: Column) -> Column:
+        wholes = F.array(text, *(F.array_join(header, "\n\n") for header in (likely, legal)))
+        others = F.array_except(F.concat(wholes, F.split(text, "\n")), paragraphs)
+        return F.array_union(likely, F.filter(others, could_match))
+
+    return F.flatten(F.transform(F.array(F.filter(paragraphs, could_match)), with_the_others))
 
 
 def _best_matches(scanned: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """Each file's license, from its legal text as a whole, by paragraph and by line.
+    """Each file's license, from its ``passages``.
 
     The match with the most evidence counts, and a reservation of rights only if none are granted.
     """
-    text = F.col("text")
-    parts = F.filter(F.concat(F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n")), _is_legal)
-    passage = F.explode(F.array_union(F.array(text), parts)).alias("text")
-    passages = scanned.where(text.isNotNull()).select("key", "is_license_file", passage)
+    passages = scanned.select("key", "is_license_file", F.explode("passages").alias("text"))
     passages = materialize(passages.withColumn("passage", F.xxhash64("text")))
 
     scores = match_templates(passages.select("passage", "text").distinct(), templates)

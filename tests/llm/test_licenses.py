@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from reelkin.llm.license_templates import RIGHTS_RESERVED, read_templates
+from reelkin.llm.license_templates import RIGHTS_RESERVED, builtin_templates, read_templates
 from reelkin.llm.licenses import UNRECOGNIZED, match_templates, scan_licenses
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import prose, table, with_clashing_columns
@@ -48,6 +48,24 @@ def test_files_have_their_own_license_or_the_nearest_above(spark, both_strategie
     assert_same_rows(scan_licenses(files).drop("similarity"), expected)
 
 
+def assert_found_as_notices(spark, templates):
+    planted = list(enumerate(templates.collect()))
+    files = [(n, "a", f"{n}.txt", f"{prose(n, 60)}\n{t.text}\n{prose(0, 30)}") for n, t in planted]
+    found = scan_licenses(table(spark, [*files, (-1, "a", "LICENSE", MIT)], FILES), templates)
+    found = found.where("doc_id >= 0").select("doc_id", "license", "origin")
+    assert_same_rows(found, [(n, template.license, "notice") for n, template in planted])
+
+
+def test_every_builtin_template_is_found_as_a_notice(spark):
+    assert_found_as_notices(spark, builtin_templates(spark))
+
+
+def test_given_templates_need_no_legal_words(spark):
+    # These licenses are made up for the test.
+    templates = [("Tea", "Do as you like, and buy me a tea."), ("Frei", "Nutzung für alle frei.")]
+    assert_found_as_notices(spark, table(spark, templates, "license string, text string"))
+
+
 def test_similarities_are_the_cosines_of_dense_vectors(spark, tmp_path):
     templates = {f"L{n}": prose(n, 40).replace(".", "") for n in range(5)}
     for name, text in templates.items():
