@@ -3,8 +3,11 @@
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one end. Each
 training word is a *symbol* of its own, as context and as outcome, and ``maxent`` predicts it from
 the three before it by a softmax over the whole vocabulary. That softmax is factored by *classes*: a
-frequent word is alone in its class, and the others are grouped by their last two letters. The
-vocabulary and the weights grow with the corpus, and every worker holds them: 40 to 56 bytes a word.
+frequent word is alone in its class, and the others are grouped by their last two letters.
+
+The vocabulary and the weights grow with the corpus. Every worker holds those of the most frequent
+words, at 40 to 56 bytes a word. For the others the softmax is factored once more: the shared model
+predicts a group of words within the class, and ``rare_words`` the word within its group.
 
 Training mixes parameters (McDonald et al., "Distributed training strategies for the structured
 perceptron", 2010). Documents are dealt into shards by a hash. In each step some shards each follow
@@ -23,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin import settings
+from reelkin.llm import rare_words
 from reelkin.llm.batches import Ragged, Words, bounded_slices, map_texts
 from reelkin.llm.documents import ids_and_texts, row_lot
 from reelkin.llm.maxent import N_CLASSES, WIDTH, Events, Maxent
@@ -36,6 +40,9 @@ MIN_HASH_BITS = 16
 WEIGHTS_PER_WORD = 4
 MIXING_STEPS = 2
 SHARD_TOKENS = 4_000_000
+# Most words that every worker holds, and the training tokens that make a group of the others.
+SHARED_WORDS = 1_000_000
+GROUP_TOKENS = 100_000
 
 # No word has an upper-case ASCII letter, so these cannot be mistaken for one.
 _END = "END"
@@ -52,33 +59,63 @@ _MAX_REPEATS = 64
 
 
 class Vocabulary(NamedTuple):
-    """The symbols: one unknown word per class, then the training words in order of their ``keys``.
+    """The symbols: one unknown word per class, the shared words by their ``keys``, then the groups.
 
-    A key is a word's hash of 64 bits. ``counts`` tells how often training saw each symbol.
+    A key is a word's hash of 64 bits. ``counts`` tells how often training saw each symbol. The
+    words of a class that are not shared are dealt by their keys into its ``n_groups``, if any.
     """
 
     class_names: pa.Array
     keys: np.ndarray
     counts: np.ndarray
+    n_groups: np.ndarray
+
+    @property
+    def first_group(self) -> int:
+        """The lowest symbol that stands for a group."""
+        return N_CLASSES + len(self.keys)
 
     def events(self, words: Words) -> Events:
-        """Each of the words as a symbol in its context."""
-        keys, classes = words.hashes(), _classes_of(words.distinct, self.class_names)
+        """Each of the words as a symbol in its context, where a grouped word stands for itself."""
+        return self._events(words, words.hashes())
+
+    def events_and_rare_tokens(self, words: Words) -> tuple[Events, pa.Array]:
+        """The ``events``, and each text's ``rare_words.TOKENS`` for those that name a group."""
+        keys = words.hashes()
+        events = self._events(words, keys)
+        places = words.codes.holding(np.arange(len(events.symbols)))
+        rare = places.where(events.symbols >= self.first_group)
+        return events, rare_words.as_tokens(rare, keys[words.codes.values[rare.values]], events)
+
+    def _events(self, words: Words, keys: np.ndarray) -> Events:
+        classes = _classes_of(words.distinct, self.class_names)
         order = np.argsort(keys)
         places = self.keys.searchsorted(keys[order])
         known = places < len(self.keys)
         known[known] = self.keys[places[known]] == keys[order[known]]
         symbols = classes.astype(np.int64)
         symbols[order[known]] = N_CLASSES + places[known]
-        return Events.of(words.each(symbols), words.each(classes).values)
+
+        n_groups, numbers = self.n_groups[classes], keys.view(np.int64)
+        is_grouped = (symbols < N_CLASSES) & (n_groups > 0)
+        firsts = self.first_group + np.cumsum(self.n_groups) - self.n_groups
+        groups = firsts[classes] + numbers % np.maximum(n_groups, 1)
+        contexts = words.each(np.where(is_grouped, numbers, symbols))
+        events = Events.of(contexts, words.each(classes).values)
+        return events._replace(symbols=words.each(np.where(is_grouped, groups, symbols)).values)
 
 
 class LanguageModel(NamedTuple):
-    """What was learned from ``n_tokens`` tokens."""
+    """What was learned from ``n_tokens`` tokens, of which ``n_words`` are different.
+
+    ``groups`` holds the models of the vocabulary's groups, if it has any.
+    """
 
     n_tokens: int
+    n_words: int
     vocabulary: Vocabulary
     maxent: Maxent
+    groups: DataFrame | None = None
 
 
 def fit_language_model(
@@ -86,51 +123,88 @@ def fit_language_model(
     hash_bits: int | None = None,
     mixing_steps: int = MIXING_STEPS,
     shard_tokens: int = SHARD_TOKENS,
+    shared_words: int = SHARED_WORDS,
 ) -> LanguageModel:
     """Learn from every token of the documents, once. Repeated rows count each time.
 
-    The weights take ``2 ** hash_bits`` rows of 128 bytes, by default enough for
-    ``WEIGHTS_PER_WORD``. Without documents, all words are unknown.
+    The shared weights take ``2 ** hash_bits`` rows of 128 bytes, by default enough for
+    ``WEIGHTS_PER_WORD``. Words beyond the ``shared_words`` most frequent ones get further weights,
+    in a table. Without documents, all words are unknown.
     """
     texts = ids_and_texts(docs)
-    model = _untrained(texts, hash_bits)
+    model = _untrained(texts, hash_bits, shared_words)
     n_shards = max(1, math.ceil(model.n_tokens / mixing_steps / shard_tokens))
     drawn = _with_draws(texts)
     for step in range(mixing_steps):
         share = drawn.where(F.pmod("turn", F.lit(mixing_steps)) == step).drop("turn")
         _mixing_step(share, model, n_shards)
+    if model.vocabulary.n_groups.any():
+        return model._replace(groups=_fit_groups(texts, model.vocabulary))
     return model
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, the ``n_known`` from training, and two log10 scores.
 
-    ``score`` is the model's probability of the text, in which all unknown words of one class are
-    one word. ``base_score`` is that of smoothed word counts alone, to compare it with. A null or
-    empty text is just its end token. Repeated rows are each scored.
+    ``score`` is the model's probability of the text, in which all unknown words of one class or
+    group are one word. ``base_score`` is that of smoothed word counts alone, to compare it with. A
+    null or empty text is just its end token. Repeated rows are each scored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.maxent))
+    total = model.n_tokens + SMOOTHING * (model.n_words + 1)
 
     def scores(batch: pa.RecordBatch) -> dict:
-        n_tokens, vocabulary, maxent = shared.value
-        total = n_tokens + SMOOTHING * (len(vocabulary.keys) + 1)
+        vocabulary, maxent = shared.value
         words = _tokens(batch["text"])
-        texts, events = words.codes, vocabulary.events(words)
-        counts = vocabulary.counts.take(events.symbols)
+        texts, (events, rare) = words.codes, vocabulary.events_and_rare_tokens(words)
+        counts, is_word = vocabulary.counts[events.symbols], events.symbols < vocabulary.first_group
         return {
             "doc_id": batch["doc_id"],
             "n_tokens": texts.lengths,
-            "n_known": texts.holding(counts > 0).sums(),
-            "base_score": texts.holding(np.log10((counts + SMOOTHING) / total)).sums(),
+            "n_known": texts.holding(is_word & (counts > 0)).sums(),
+            "base_score": texts.holding(is_word * np.log10((counts + SMOOTHING) / total)).sums(),
             "score": texts.holding(maxent.log10_probabilities(events)).sums(),
+            "rare": rare,
         }
 
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return map_texts(ids_and_texts(docs), scores, schema)
+    scored = map_texts(ids_and_texts(docs), scores, f"{schema}, rare {rare_words.TOKENS}")
+    if model.groups is None:
+        return scored.drop("rare")
+    return _with_rare_scores(scored, model.groups, total)
+
+
+def _with_rare_scores(scored: DataFrame, groups: DataFrame, total: float) -> DataFrame:
+    """Add to each document's figures what its ``rare`` tokens score within their groups."""
+    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    n_tokens = scored.agg(F.sum(F.size("rare.group"))).first()[0] or 0
+    tokens = rare_words.score_tokens(scored.select("row", F.inline("rare")), n_tokens, groups)
+    terms = {
+        "n_known": F.count_if(F.col("n") > 0),
+        "base_score": F.sum(F.log10((F.col("n") + SMOOTHING) / total)),
+        "score": F.sum("score"),
+    }
+    sums = tokens.groupBy("row").agg(*(term.alias(f"rare_{name}") for name, term in terms.items()))
+    added = ((F.col(name) + F.zeroifnull(f"rare_{name}")).alias(name) for name in terms)
+    return scored.join(sums, "row", "left").select("doc_id", "n_tokens", *added)
+
+
+def _fit_groups(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def rare_tokens(batch: pa.RecordBatch) -> dict:
+        return {"rare": shared.value.events_and_rare_tokens(_tokens(batch["text"]))[1]}
+
+    tokens = map_texts(texts.select("text"), rare_tokens, f"rare {rare_words.TOKENS}")
+    n_tokens = int(vocabulary.counts[vocabulary.first_group :].sum())
+    tokens = tokens.select(F.inline("rare"))
+    groups = rare_words.fit_groups(tokens, n_tokens, SMOOTHING, WEIGHTS_PER_WORD)
+    shared.destroy()
+    return groups
 
 
-def _untrained(texts: DataFrame, hash_bits: int | None) -> LanguageModel:
-    """The model that knows all words and their counts, and nothing of their contexts."""
+def _untrained(texts: DataFrame, hash_bits: int | None, shared_words: int) -> LanguageModel:
+    """The model that knows its symbols and their counts, and nothing of their contexts."""
     by_batch = map_texts(texts.select("text"), _count_words, "word string, n long")
     counted = materialize(by_batch.groupBy("word").agg(F.sum("n").alias("n")))
     names, n_own = _class_names(counted)
@@ -145,19 +219,53 @@ def _untrained(texts: DataFrame, hash_bits: int | None) -> LanguageModel:
         }
 
     listed = counted.withColumnRenamed("word", "text")
-    listed = map_texts(listed, entries, "key long, class short, n long").toArrow()
-    release(counted)
-    keys = listed["key"].to_numpy().view(np.uint64)
+    listed = materialize(map_texts(listed, entries, "key long, class short, n long"))
+    n_words, rare_count = _size_and_rare_count(listed, shared_words)
+    is_rare = (F.col("n") <= rare_count) & (F.col("class") >= n_own)
+    n_groups, groups = _groups(listed.where(is_rare))
+    frequent = listed.where(~is_rare).toArrow()
+    release(counted, listed)
+
+    keys = frequent["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    counts = np.append(np.zeros(N_CLASSES, np.int64), listed["n"].to_numpy()[order])
-    classes = np.append(np.arange(N_CLASSES, dtype=np.int16), listed["class"].to_numpy()[order])
+    symbols = pa.concat_tables(t.select(["class", "n"]) for t in (frequent.take(order), groups))
+    counts = np.append(np.zeros(N_CLASSES, np.int64), symbols["n"].to_numpy())
+    classes = np.append(np.arange(N_CLASSES, dtype=np.int16), symbols["class"].to_numpy())
+    vocabulary = Vocabulary(names, keys[order], counts, n_groups)
     masses = counts + SMOOTHING
-    # No unknown word falls into the class of a frequent word, or into one without a name.
-    masses[:n_own] = masses[len(names) : N_CLASSES - 1] = 0
+    masses[vocabulary.first_group :] += SMOOTHING * groups["n_words"].to_numpy()
+    # No unknown word falls into the class of a frequent word, or into one without a name. In a
+    # class with groups, it falls into one of them.
+    masses[:n_own] = masses[len(names) : N_CLASSES - 1] = masses[np.flatnonzero(n_groups)] = 0
     if hash_bits is None:
-        hash_bits = max(MIN_HASH_BITS, (len(keys) * WEIGHTS_PER_WORD // WIDTH).bit_length())
+        n_weights = min(n_words, shared_words) * WEIGHTS_PER_WORD
+        hash_bits = max(MIN_HASH_BITS, (n_weights // WIDTH).bit_length())
     maxent = Maxent.untrained(masses, hash_bits, classes)
-    return LanguageModel(int(counts.sum()), Vocabulary(names, keys[order], counts), maxent)
+    return LanguageModel(int(counts.sum()), n_words, vocabulary, maxent)
+
+
+def _size_and_rare_count(words: DataFrame, shared_words: int) -> tuple[int, int]:
+    """The number of words, and the lowest count that at most ``shared_words`` of them exceed."""
+    n_words = rare_count = 0
+    for count, n_alike in sorted(words.groupBy("n").count().collect(), reverse=True):
+        n_words += n_alike
+        if n_words > shared_words:
+            rare_count = max(rare_count, count)
+    return n_words, rare_count
+
+
+def _groups(rare: DataFrame) -> tuple[np.ndarray, pa.Table]:
+    """Each class's number of groups, and in order their ``class``, tokens ``n`` and ``n_words``."""
+    sizes = rare.groupBy("class").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("size"))
+    dealt = rare.join(F.broadcast(sizes), "class").withColumn("place", F.pmod("key", "size"))
+    filled = dealt.groupBy("class", "size", "place").agg(F.sum("n"), F.count("*")).toArrow()
+    classes, sizes, places, *figures = (column.to_numpy() for column in filled.columns)
+    n_groups = np.zeros(N_CLASSES, np.int64)
+    n_groups[classes] = sizes
+    totals = np.zeros((2, n_groups.sum()), np.int64)
+    totals[:, (np.cumsum(n_groups) - n_groups)[classes] + places] = figures
+    classes = np.arange(N_CLASSES, dtype=np.int16).repeat(n_groups)
+    return n_groups, pa.table({"class": classes, "n": totals[0], "n_words": totals[1]})
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -211,10 +319,10 @@ def _with_draws(texts: DataFrame) -> DataFrame:
 
 def _mixing_step(drawn: DataFrame, model: LanguageModel, n_shards: int) -> None:
     """Train a copy on each shard, and give the model each row's average by number of updates."""
-    shared = drawn.sparkSession.sparkContext.broadcast(model)
+    shared = drawn.sparkSession.sparkContext.broadcast((model.vocabulary, model.maxent))
 
     def train(shard: pa.Table) -> pa.Table:
-        _, vocabulary, before = shared.value
+        vocabulary, before = shared.value
         after = before.copy()
         ordered = shard.sort_by("draw")["text"].combine_chunks()
         for part in bounded_slices(ordered):

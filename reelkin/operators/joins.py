@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelkin import settings
 from reelkin.functions.hashing import every_bucket, hash_bucket
-from reelkin.workspace import materialize
+from reelkin.workspace import materialize, written_rows
 
 # Bounds the broadcast list of keys that get special treatment. Any further key holds under a
 # ten-thousandth of the rows, and takes the ordinary way through the join.
@@ -25,12 +25,14 @@ _PROBES_PER_TILE = 16
 _MAX_LISTED_IDS = 1_000
 
 
-def spread(table: DataFrame, *keys: str) -> DataFrame:
+def spread(table: DataFrame, *keys: str, n_rows: int | None = None) -> DataFrame:
     """Partition by ``keys`` over all cores, ahead of a step that multiplies the rows.
 
-    The explicit number stops adaptive execution from merging partitions that only look small.
+    The explicit number stops adaptive execution from merging partitions that only look small. It
+    grows with the ``n_rows`` that the step works on, by default the table's ``written_rows``.
     """
-    return table.repartition(settings.parallelism(table.sparkSession), *keys)
+    n_rows = written_rows(table) if n_rows is None else n_rows
+    return table.repartition(settings.partitions_for(table.sparkSession, n_rows), *keys)
 
 
 def fits_broadcast(table: DataFrame, n_rows: int) -> bool:
@@ -41,7 +43,7 @@ def fits_broadcast(table: DataFrame, n_rows: int) -> bool:
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A narrow table, computed once, that joins will broadcast only if its rows are few."""
     table = materialize(table)
-    return F.broadcast(table) if fits_broadcast(table, table.count()) else table
+    return F.broadcast(table) if fits_broadcast(table, written_rows(table)) else table
 
 
 def most_frequent(table: DataFrame, keys: Sequence[str], above: float = 0) -> DataFrame:
@@ -91,7 +93,7 @@ def fan_out_join(
 ) -> DataFrame:
     """A many-to-many inner join: by broadcast if ``partners`` counts as small, else in tiles."""
     partners = materialize(partners)
-    if fits_broadcast(partners, partners.count()):
+    if fits_broadcast(partners, written_rows(partners)):
         return rows.join(F.broadcast(partners), list(on))
     return tiled_join(rows, partners, on, row_id, partner_id)
 

@@ -38,6 +38,9 @@ SCORE_TILE_ROWS = Setting("spark.reelkin.scoreTileRows", 4_096)
 # Rows that one task is given of work that is sequential or held in memory.
 TASK_ROWS = Setting("spark.reelkin.taskRows", 250_000)
 
+# Rows that one task sorts or aggregates. A stage with more rows gets more tasks, not larger ones.
+PARTITION_ROWS = Setting("spark.reelkin.partitionRows", 1_000_000)
+
 # Most files in one batch of a stream, so that a backlog is worked off in resumable steps.
 BATCH_FILES = Setting("spark.reelkin.batchFiles", 10_000)
 
@@ -50,3 +53,8 @@ def parallelism(spark: SparkSession) -> int:
     )
     configured = (int(spark.conf.get(key, None) or 0) for key in keys)
     return max(spark.sparkContext.defaultParallelism, *configured)
+
+
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """Partitions for a stage that works on ``n_rows`` rows; at least the ``parallelism``."""
+    return max(parallelism(spark), -(-n_rows // PARTITION_ROWS.get(spark)))

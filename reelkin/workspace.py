@@ -23,6 +23,7 @@ _application_scratch: dict[tuple[str, str], TemporaryFolder] = {}
 _scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scratch", default=None)
 _plain_scans: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 _removers: weakref.WeakKeyDictionary[DataFrame, Callable[[], object]] = weakref.WeakKeyDictionary()
+_row_counts: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -83,6 +84,13 @@ def materialize(table: DataFrame, read_as: StructType | None = None) -> DataFram
     return written
 
 
+def written_rows(table: DataFrame) -> int:
+    """The number of rows of a ``scan``, which costs little to count; 0 for any other table."""
+    if table in _plain_scans and table not in _row_counts:
+        _row_counts[table] = table.count()
+    return _row_counts.get(table, 0)
+
+
 def release(*tables: DataFrame) -> None:
     """Free the storage of tables that the caller made with ``materialize`` and needs no longer."""
     for table in tables:

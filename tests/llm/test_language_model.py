@@ -2,6 +2,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelkin.llm import language_model, maxent
@@ -112,6 +113,42 @@ def test_the_weights_grow_with_the_vocabulary(spark):
     assert model.maxent.weights.size >= language_model.WEIGHTS_PER_WORD * 600_001
 
 
+def test_words_beyond_the_shared_ones_are_still_counted_and_told_apart(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    common = " ".join(f"word{n}" for n in range(N_CLASSES))
+    texts = [common] * 60 + ["baking bread", "flying kites", "keep rowing", "stop mowing"] * 50
+    model = fit_language_model(documents(spark, list(enumerate(texts))), shared_words=600)
+    assert len(model.vocabulary.keys) <= 600 < model.n_words == N_CLASSES + 9
+
+    pairs = list(enumerate(["baking bread", "flying bread", "keep rowing", "keep mowing"]))
+    trials = pairs + [(None, "keep sowing"), (9, common), (9, None)] * 2
+    found = rows_of(score_documents(documents(spark, trials), model))
+    expected = zip(trials, brute_force.unigram_scores([text for _, text in trials], texts))
+    assert_same_rows([row[:-1] for row in found], [(n, *scores) for (n, _), scores in expected])
+    score = {row[0]: row[-1] for row in found}
+    assert score[0] > score[1] + 0.5 and score[2] > score[3] + 0.5
+
+
+def test_probabilities_sum_to_one_over_shared_and_grouped_words(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "GROUP_TOKENS", 1)
+    monkeypatch.setattr(language_model, "_OWN_CLASSES", 4)
+    known = [f"{n}ing" for n in range(20)]
+    texts = [" ".join(known[:n]) for n in (2, 4, 6, 20)]
+    model = fit_language_model(documents(spark, list(enumerate(texts))), 10, shared_words=8)
+    assert model.groups.count() < model.vocabulary.n_groups.sum()
+
+    def events_of(words):
+        return model.vocabulary.events(language_model._tokens(pa.array(words)))
+
+    unknown = ["other", *(f"new{n}ing" for n in range(500))]
+    words = known + list(dict(zip(events_of(unknown).symbols[::2], unknown)).values())
+    rows = sorted(score_documents(documents(spark, list(enumerate(words))), model).collect())
+    ends = model.maxent.log10_probabilities(events_of(words))[1::2]
+    no_word = model.maxent.log10_probabilities(events_of([""]))
+    firsts = np.append([row.score for row in rows] - ends, no_word)
+    assert (10**firsts).sum() == pytest.approx(1, abs=1e-4)
+
+
 @pytest.mark.parametrize("n_training", [0, 12])
 def test_odd_rows_are_each_scored(spark, odd_docs, tight_limits, n_training):
     ids, texts = zip(*odd_rows())
