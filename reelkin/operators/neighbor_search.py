@@ -15,17 +15,18 @@ that is so. The less the signatures say about the ratings, the nearer the work c
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.correlation import moments
 from reelkin.functions.hashing import every_bucket, hash_bucket, hash_fraction
-from reelkin.operators.joins import spread, tiled_join
+from reelkin.operators.joins import broadcast_if_small, spread, tiled_join
 from reelkin.operators.neighbors import best_neighbor, defined_similarities, pearson_similarity
 from reelkin.operators.ranking import number_rows, top_k
 from reelkin.operators.ratings import item_audiences
-from reelkin.workspace import advance, materialize, release
+from reelkin.workspace import advance, materialize, release, written_rows
 
 RECALL = 0.9
 
@@ -37,6 +38,8 @@ _TRIALS_PER_REACH = 12
 
 _AUDITED_USERS = 400
 _SIGNATURE_BITS = 24
+# Users who are next to each other by a signature travel in stretches of this many.
+_STRETCH = 16
 _PREFERENCE = ["anchor_id", "item_id", "prefers_anchor"]
 _PAIR = ["guest_id", "user_id"]
 
@@ -44,19 +47,19 @@ _PAIR = ["guest_id", "user_id"]
 def near_best_neighbors(ratings: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Per user, a ``neighbor_id`` whose ``similarity`` is within ``tolerance`` of the best one."""
     ratings = materialize(ratings)
-    preferences = materialize(_preferences(ratings, materialize(item_audiences(ratings))))
-    proposed = _holders(preferences)
-    first = proposed.groupBy("guest_id", "half").agg(*_shortest()).select(*_PAIR)
-    trials = _similarities(materialize(first), ratings)
+    preferences = materialize(_preferences(ratings, broadcast_if_small(item_audiences(ratings))))
+    holders = _holders(preferences)
+    first = _proposals(_as_guests(preferences), holders).groupBy("guest_id", "half")
+    trials = _similarities(materialize(first.agg(*_shortest()).select(*_PAIR)), ratings)
     found = materialize(best_neighbor(trials, min_similarity=1 - tolerance))
 
     # Users without a preference rate everything alike, and correlate with nobody.
-    open_users = _as_guests(preferences).select("guest_id").subtract(found.select("guest_id"))
-    open_users = materialize(open_users)
+    choosy = materialize(preferences.select("user_id").distinct())
+    open_users = materialize(_as_guests(choosy).join(found, "guest_id", "left_anti"))
     if not open_users.isEmpty():
-        varied = materialize(ratings.join(preferences, "user_id", "left_semi"))
-        holders = proposed.select(*_PAIR).join(open_users, "guest_id", "left_semi")
-        searched = _widening_search(varied, open_users, holders, found.count(), tolerance)
+        signs = materialize(_signatures(ratings, choosy))
+        proposed = _proposals(_of_guests(preferences, open_users), holders).select(*_PAIR)
+        searched = _widening_search(ratings, signs, open_users, proposed, found.count(), tolerance)
         found = found.unionByName(searched)
     return found.selectExpr(
         "guest_id AS user_id", "user_id AS neighbor_id", "similarity", "overlap"
@@ -64,11 +67,17 @@ def near_best_neighbors(ratings: DataFrame, tolerance: float = 0.05) -> DataFram
 
 
 def _widening_search(
-    ratings: DataFrame, guests: DataFrame, holders: DataFrame, n_settled: int, tolerance: float
+    ratings: DataFrame,
+    signs: DataFrame,
+    guests: DataFrame,
+    holders: DataFrame,
+    n_settled: int,
+    tolerance: float,
 ) -> DataFrame:
     """Neighbors for ``guests`` that, with those of the settled users, make up the ``RECALL``."""
-    n_guests, reach, places = guests.count(), _FIRST_REACH, materialize(_signature_places(ratings))
-    tried = materialize(holders.union(_signature_neighbors(places, guests, reach)).distinct())
+    n_guests, reach = written_rows(guests), _FIRST_REACH
+    neighbors_within = partial(_signature_neighbors, signs, _signature_places(signs), guests)
+    tried = materialize(holders.union(neighbors_within(reach)).distinct())
     found = materialize(best_neighbor(_similarities(tried, ratings)))
     if n_settled >= RECALL * (n_settled + n_guests):
         return found
@@ -87,7 +96,7 @@ def _widening_search(
         if n_missed + 2 * math.sqrt(n_missed) <= n_allowed:
             break
         reach *= 2
-        pairs = materialize(_signature_neighbors(places, guests, reach).subtract(tried))
+        pairs = materialize(neighbors_within(reach).subtract(tried))
         found = advance(found, best_neighbor(found.unionByName(_similarities(pairs, ratings))))
         tried = advance(tried, tried.union(pairs))
         release(pairs)
@@ -98,6 +107,11 @@ def _as_guests(table: DataFrame) -> DataFrame:
     return table.withColumnRenamed("user_id", "guest_id")
 
 
+def _of_guests(table: DataFrame, guests: DataFrame) -> DataFrame:
+    """The rows of those users who are among the ``guests``, by ``guest_id``."""
+    return _as_guests(table).join(broadcast_if_small(guests), "guest_id", "left_semi")
+
+
 def _preferences(ratings: DataFrame, audiences: DataFrame) -> DataFrame:
     """How each user orders their most popular items against each of their other items."""
     history = """OVER (
@@ -110,7 +124,8 @@ def _preferences(ratings: DataFrame, audiences: DataFrame) -> DataFrame:
     )
     listed = ", ".join(f"struct({anchor})" for anchor in anchors)
     return (
-        ratings.join(audiences, "item_id")
+        spread(ratings, "user_id")
+        .join(audiences, "item_id")
         .selectExpr("*", f"count(*) {history} AS n_items", f"array({listed}) AS anchors")
         .selectExpr("*", "inline(anchors) AS (anchor_id, anchor_rating)")
         .where("anchor_rating != rating")
@@ -124,21 +139,27 @@ def _shortest() -> list[Column]:
 
 
 def _holders(preferences: DataFrame) -> DataFrame:
-    """Each user, as a guest, with others who hold one of their preferences and rated little else.
+    """Each preference with users who hold it and rated little else.
 
     One comes from each ``half`` of the users, so that the best holder has someone to try as well.
     """
     candidates = preferences.withColumns(
         {"half": hash_bucket(2, "user_id"), "length": F.col("n_items") + hash_fraction("user_id")}
     )
-    holders = materialize(candidates.groupBy(*_PREFERENCE, "half").agg(*_shortest()))
-    return _as_guests(preferences).join(holders, _PREFERENCE).where("guest_id != user_id")
+    return broadcast_if_small(candidates.groupBy(*_PREFERENCE, "half").agg(*_shortest()))
+
 
+def _proposals(preferences: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each guest with the ``holders`` of their preferences."""
+    return preferences.join(holders, _PREFERENCE).where("guest_id != user_id")
 
-def _signature_places(ratings: DataFrame) -> DataFrame:
-    """Each user's ``signature`` of each ``kind``, and their ``place`` when sorted by it."""
+
+def _signatures(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """The ``signs`` of each of the ``users``: their signature of each kind."""
     centered = F.col("rating") - F.avg("rating").over(Window.partitionBy("user_id"))
-    rows = ratings.withColumn("rating", centered).select(
+    by_user = spread(ratings, "user_id", n_rows=written_rows(ratings) * _SIGNATURES_PER_USER)
+    by_user = by_user.join(users, "user_id", "left_semi")
+    rows = by_user.withColumn("rating", centered).select(
         "*", every_bucket(_SIGNATURES_PER_USER).alias("kind")
     )
     rows = rows.withColumn("signs", F.xxhash64("kind", "item_id"))
@@ -146,35 +167,60 @@ def _signature_places(ratings: DataFrame) -> DataFrame:
         f"if(sum(if(getbit(signs, {n}) = 1, rating, -rating)) > 1e-9, {1 << n}, 0)"
         for n in range(_SIGNATURE_BITS)
     )
-    signed = rows.groupBy("user_id", "kind").agg(F.expr(" + ".join(bits)).alias("signature"))
-    order = ["kind", "signature", F.xxhash64("kind", "user_id"), "user_id"]
-    return number_rows(materialize(signed), order, "place").table
+    # With its kind in the leading bits, a signature sorts by kind first.
+    signature = F.expr(" + ".join([f"shiftleft(int(kind), {_SIGNATURE_BITS})", *bits]))
+    signed = rows.groupBy("user_id", "kind").agg(signature.alias("signature"))
+    in_order = (F.expr(f"max(if(kind = {n}, signature, 0))") for n in range(_SIGNATURES_PER_USER))
+    return signed.groupBy("user_id").agg(F.array(*in_order).alias("signs"))
+
 
+def _signature_places(signs: DataFrame) -> DataFrame:
+    """Each user's ``place`` when all are sorted by their signature of each ``kind``."""
+    kind = F.shiftright("signature", _SIGNATURE_BITS).cast("long").alias("kind")
+    signed = signs.select("user_id", F.explode("signs").alias("signature"))
+    order = ["signature", F.xxhash64(kind, "user_id"), "user_id"]
+    places, _ = number_rows(signed, order, "place", written_rows(signs) * _SIGNATURES_PER_USER)
+    return places.select("user_id", kind, "place")
 
-def _signature_neighbors(places: DataFrame, guests: DataFrame, reach: int) -> DataFrame:
+
+def _signature_neighbors(
+    signs: DataFrame, places: DataFrame, guests: DataFrame, reach: int
+) -> DataFrame:
     """Each guest with those who agree in the most signs, of the users within ``reach`` places.
 
     Those share the longest start of a signature: a bucket of whatever size the crowd allows.
     """
-    users = places.drop("signature")
-    around = F.explode(F.sequence(F.col("place") - reach, F.col("place") + reach))
-    asking = spread(_as_guests(users).join(guests, "guest_id", "left_semi"), "guest_id")
-    near = asking.withColumn("place", around).join(users, ["kind", "place"])
-    near = near.where("guest_id != user_id").select(*_PAIR).distinct()
-
-    in_order = F.array_sort(F.collect_list(F.struct("kind", "signature")))
-    signs = places.groupBy("user_id").agg(in_order["signature"].alias("signs"))
-    own = _as_guests(signs).withColumnRenamed("signs", "own")
+    n_places = written_rows(signs) * _SIGNATURES_PER_USER
+    n_pairs = written_rows(guests) * _SIGNATURES_PER_USER * 2 * reach
+    around = f"sequence((place - {reach}) div {_STRETCH}, (place + {reach}) div {_STRETCH})"
+    asking = _of_guests(places, guests).selectExpr(
+        "guest_id", "kind", "place AS own_place", f"explode({around}) AS stretch"
+    )
+    steps = (F.expr(f"max(if(place % {_STRETCH} = {n}, user_id, NULL))") for n in range(_STRETCH))
+    users = places.groupBy("kind", F.expr(f"place div {_STRETCH} AS stretch"))
+    users = users.agg(F.array(*steps).alias("user_ids"))
+    near = (
+        asking.join(users, ["kind", "stretch"])
+        .selectExpr("*", "posexplode(user_ids) AS (step, user_id)")
+        .where(f"abs(stretch * {_STRETCH} + step - own_place) <= {reach} AND guest_id != user_id")
+    )
+    near = spread(near.select(*_PAIR), "user_id", n_rows=n_pairs + n_places).distinct()
+
+    own = broadcast_if_small(_of_guests(signs, guests).withColumnRenamed("signs", "own"))
     gaps = (f"bit_count(own[{n}] ^ signs[{n}])" for n in range(_SIGNATURES_PER_USER))
     gap = F.expr(" + ".join(gaps))
     rated = near.join(signs, "user_id").join(own, "guest_id").select(*_PAIR, gap.alias("gap"))
-    order = [F.asc("gap"), F.asc("user_id")]
+    rated, order = spread(rated, "guest_id", n_rows=n_pairs), [F.asc("gap"), F.asc("user_id")]
     return top_k(rated, ["guest_id"], order, reach * _TRIALS_PER_REACH).select(*_PAIR)
 
 
 def _similarities(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     """``pearson_similarity`` for the given pairs alone, in which a few users may be in demand."""
-    answers = _as_guests(ratings).withColumnRenamed("rating", "guest_rating")
-    offered = tiled_join(pairs, ratings, ["user_id"], "guest_id", "item_id")
-    common = offered.join(answers, ["guest_id", "item_id"])
-    return defined_similarities(common.groupBy(*_PAIR).agg(*moments("guest_rating", "rating")))
+    guests, users = (pairs.select(person).distinct() for person in _PAIR)
+    answers = _of_guests(ratings, guests).withColumnRenamed("rating", "guest_rating")
+    histories = ratings.join(broadcast_if_small(users), "user_id", "left_semi")
+    offered = tiled_join(pairs, histories, ["user_id"], "guest_id", "item_id")
+    key, n_rows = ["guest_id", "item_id"], written_rows(ratings) + written_rows(pairs)
+    common = spread(offered, *key, n_rows=n_rows).join(spread(answers, *key, n_rows=n_rows), key)
+    by_pair = spread(common.drop("item_id"), "guest_id", n_rows=n_rows).groupBy(*_PAIR)
+    return defined_similarities(by_pair.agg(*moments("guest_rating", "rating")))

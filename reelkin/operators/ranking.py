@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.workspace import materialize
+from reelkin import settings
+from reelkin.workspace import materialize, written_rows
 
 Order = Sequence[Column | str]
 
@@ -50,11 +51,18 @@ def number_runs(table: DataFrame, run: Sequence[str], name: str) -> Numbered:
     return Numbered(numbered.select(*table.columns), size)
 
 
-def number_rows(table: DataFrame, order: Order, name: str) -> Numbered:
-    """Number the rows by a total ``order``, sorting one range of values in each task."""
+def number_rows(table: DataFrame, order: Order, name: str, n_rows: int = 0) -> Numbered:
+    """Number the rows by a total ``order``, sorting one range of values in each task.
+
+    The ranges grow in number with ``n_rows``, by default the table's ``written_rows``.
+    """
+    n_ranges = settings.partitions_for(table.sparkSession, n_rows or written_rows(table))
+    if n_ranges > settings.parallelism(table.sparkSession):
+        ranges = table.repartitionByRange(n_ranges, *order)
+    else:
+        ranges = table.repartitionByRange(*order)
     place = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    ranges = table.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranges = materialize(ranges.withColumns(place))
+    ranges = materialize(ranges.sortWithinPartitions(*order).withColumns(place))
     shifts, size = {}, 0
     for number, length, first in sorted(_runs(ranges, ["_range"], name).collect()):
         shifts[number], size = size - first, size + length
