@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.correlation import add_observation, is_defined, moments, pearson
-from reelkin.operators.joins import fan_out_join, most_frequent, spread
+from reelkin.operators.joins import broadcast_if_small, fan_out_join, spread
 from reelkin.operators.ranking import rank_all, top_k
-from reelkin.workspace import materialize
+from reelkin.operators.ratings import counts
+from reelkin.workspace import materialize, written_rows
 
 
 def co_ratings(answers: DataFrame, ratings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -54,10 +55,13 @@ def pearson_similarity(
     everyone with everyone.
 
     While the answers can be broadcast, pairs are formed and summed in their user's partition and
-    never shuffled. Set ``exclude_self`` when the guests are stored users under their own ids.
+    never shuffled. They are counted first, so that no partition gets more than fit in memory. Set
+    ``exclude_self`` when the guests are stored users under their own ids.
     """
     answers = materialize(answers)
-    hub_answers = answers.selectExpr("guest_id", "item_id AS hub_id", "rating AS guest_hub_rating")
+    hub_answers = broadcast_if_small(answers).selectExpr(
+        "guest_id", "item_id AS hub_id", "rating AS guest_hub_rating"
+    )
     sums = (
         co_ratings(answers, _ratings_beside_hubs(ratings, answers, within), within)
         .join(hub_answers, ["guest_id", "hub_id"], "left")
@@ -80,16 +84,23 @@ def defined_similarities(sums: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     return sums.where(is_defined()).select("guest_id", "user_id", *keep, *figures)
 
 
+def _answered_ratings(ratings: DataFrame, answers: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The ratings of answered items, each with the ``n_guests`` that it will be paired with."""
+    item = [*within, "item_id"]
+    return materialize(ratings.join(broadcast_if_small(counts(answers, item, "n_guests")), item))
+
+
 def _ratings_beside_hubs(
     ratings: DataFrame, answers: DataFrame, within: Sequence[str]
 ) -> DataFrame:
     """Each user's ratings of answered items but the hub, which they carry as two more columns."""
-    item = [*within, "item_id"]
-    answered = spread(ratings.join(answers, item, "left_semi"), "user_id")
-    hub_first = "OVER (PARTITION BY user_id ORDER BY n_rows DESC, item_id ROWS UNBOUNDED PRECEDING)"
-    hub = f"first(item_id) {hub_first} AS hub_id", f"first(rating) {hub_first} AS user_hub_rating"
+    answered = _answered_ratings(ratings, answers, within)
+    by_user = answered.groupBy("user_id").agg(F.expr("sum(n_guests) - max(n_guests) AS n_pairs"))
+    n_rows = written_rows(answered) + (by_user.agg(F.sum("n_pairs")).first()[0] or 0)
+    order = "OVER (PARTITION BY user_id ORDER BY n_guests DESC, item_id ROWS UNBOUNDED PRECEDING)"
+    hub = f"first(item_id) {order} AS hub_id", f"first(rating) {order} AS user_hub_rating"
     return (
-        answered.join(most_frequent(answers, item), item, "left")
+        spread(answered, "user_id", n_rows=n_rows)
         .selectExpr(*ratings.columns, *hub)
         .where("item_id != hub_id")
     )
