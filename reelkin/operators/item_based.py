@@ -8,11 +8,11 @@ from reelkin.operators.bands import BAND, distinct_sources, rank_band_items
 from reelkin.operators.guests import positional_ratings, unseen_items
 from reelkin.operators.item_graph import similar_items
 from reelkin.operators.item_pairs import PAIR_KEY
-from reelkin.operators.joins import fan_out_join, spread, tiled_join
+from reelkin.operators.joins import broadcast_if_small, fan_out_join, spread, tiled_join
 from reelkin.operators.ranking import top_k
 from reelkin.operators.ratings import RATING_KEY, counts, observed_ratings
 from reelkin.operators.shortlists import first_unseen
-from reelkin.workspace import materialize
+from reelkin.workspace import materialize, written_rows
 
 
 def band_recommendations(
@@ -52,11 +52,12 @@ def similar_item_recommendations(
 ) -> DataFrame:
     """Each user's best unrated items, where every rated item passes its stars to similar ones."""
     similar = similar_items(pairs, n_similar).groupBy(F.col("src").alias("item_id"))
-    lists = materialize(similar.agg(F.collect_list("dst").alias("similar")))
+    lists = broadcast_if_small(similar.agg(F.collect_list("dst").alias("similar")))
+    ratings = materialize(ratings)
     # The rated item itself leads each list, which rules it out within the same aggregate.
     reached = F.concat(F.array("item_id"), F.coalesce("similar", F.array()))
     votes = (
-        spread(ratings, "user_id")
+        spread(ratings, "user_id", n_rows=written_rows(ratings) * (n_similar + 1))
         .join(lists, "item_id", "left")
         .select("user_id", "rating", F.posexplode(reached).alias("position", "item_id"))
     )

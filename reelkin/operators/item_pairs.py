@@ -14,7 +14,7 @@ from reelkin.functions.distance import squared_diff
 from reelkin.functions.hashing import every_bucket, hash_bucket
 from reelkin.operators.joins import probe_join, slice_counts, spread, tiled_join
 from reelkin.operators.ratings import RATING_KEY, distinct_users, item_audiences, ratings_of_item
-from reelkin.workspace import materialize
+from reelkin.workspace import materialize, written_rows
 
 PAIR_KEY = ["src", "dst"]
 PAIR_SCHEMA = "src long, dst long, distance double, support long"
@@ -63,8 +63,8 @@ def _history_tiles(ratings: DataFrame, person: str) -> DataFrame:
         "item_id",
         "rating",
     )
-    tiles = spread(placed, person, "low", "high").groupBy(person, "low", "high")
-    return tiles.agg(
+    tiles = spread(placed, person, "low", "high", n_rows=written_rows(ratings))
+    return tiles.groupBy(person, "low", "high").agg(
         F.expr("collect_list(struct(item_id, rating)) FILTER (WHERE is_low) AS lows"),
         F.expr("collect_list(struct(item_id, rating)) FILTER (WHERE NOT is_low) AS highs"),
     )
