@@ -44,10 +44,15 @@ class Solution(NamedTuple):
 
 
 def solve(
-    ratings: DataFrame, index: Numbered, problems: Sequence[Problem], max_iter: int, seed: int
+    ratings: DataFrame,
+    index: Numbered,
+    problems: Sequence[Problem],
+    max_iter: int,
+    seed: int,
+    n_ratings: int | None = None,
 ) -> list[Solution]:
     """Solve several problems on the same ratings, whose ``item_index`` is given."""
-    users = UserVectors(ratings)
+    users = UserVectors(ratings, n_ratings=n_ratings)
     if users.has_room_for(sum(len(_equation_terms(problem.size)) for problem in problems)):
         return _solve_by_passes(users, index, problems, max_iter, seed)
     ratings = materialize(ratings)

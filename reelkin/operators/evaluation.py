@@ -14,6 +14,7 @@ from reelkin.functions.stars import clip_to_scale
 from reelkin.operators.centers import assign_users
 from reelkin.operators.cluster_stats import cluster_item_totals
 from reelkin.operators.factors import FactorModel, fit_factor_grid
+from reelkin.operators.joins import spread
 from reelkin.operators.neighbors import best_neighbor, pearson_similarity
 from reelkin.operators.ratings import RATING_KEY, observed_ratings
 from reelkin.operators.user_based import neighbor_recommendations
@@ -71,7 +72,9 @@ def cross_validate_factors(
 
     Every rating is tested once. Those whose user or item is not in the other folds are ``n_cold``.
     """
-    spark, ratings = ratings.sparkSession, materialize(ratings)
+    # Written by user, the ratings take less room in every shuffle and table of the folds.
+    by_user = spread(materialize(ratings), "user_id").sortWithinPartitions(*RATING_KEY)
+    spark, ratings = ratings.sparkSession, materialize(by_user)
     fold_of = hash_bucket(n_folds, F.lit(seed), *RATING_KEY)
     grid = list(product(ranks, regularizations))
 

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import short_dot
 from reelkin.operators import als
+from reelkin.operators.joins import broadcast_if_small, fits_broadcast, spread
 from reelkin.operators.vectors import item_index
 from reelkin.settings import DEFAULT_SEED
-from reelkin.workspace import materialize, materialize_all
+from reelkin.workspace import materialize, materialize_all, written_rows
 
 DEFAULT_RANK = 10
 DEFAULT_REGULARIZATION = 0.15
@@ -83,16 +84,20 @@ def fit_factor_grid(
         raise ValueError("regularization and max_iter must be positive.")
     ratings = materialize(ratings)
     index = item_index(ratings)
-    levels = _levels(index.table)
-    leveled = ratings.join(levels, "item_id")
+    levels = broadcast_if_small(_levels(index.table))
     bias = F.sum(F.expr("rating - level")) / (F.count("*") + DAMPING)
-    biases = materialize(leveled.groupBy("user_id").agg(bias.alias("bias")))
-    unexplained = leveled.join(biases, "user_id").selectExpr(
+    biases = materialize(ratings.join(levels, "item_id").groupBy("user_id").agg(bias.alias("bias")))
+    n_ratings, biased = written_rows(ratings), spread(ratings, "user_id").join(biases, "user_id")
+    unexplained = biased.join(levels, "item_id").selectExpr(
         "user_id", "item_id", "rating - level - bias AS rating"
     )
 
     def with_baseline(tastes: als.Solution, rank: int, regularization: float) -> FactorModel:
-        users, items = tastes.users.join(biases, "user_id"), tastes.items.join(levels, "item_id")
+        users = spread(tastes.users, "user_id", n_rows=n_ratings).join(biases, "user_id")
+        items = tastes.items.join(levels, "item_id")
+        # Unless the items are broadcast, a user's factors are shuffled once for each prediction.
+        if fits_broadcast(items, index.size * rank):
+            items = F.broadcast(items)
         return FactorModel(
             users.selectExpr("user_id", "concat(array(1, bias), taste) AS factors"),
             items.selectExpr("item_id", "concat(array(level, 1), taste) AS factors"),
@@ -101,7 +106,7 @@ def fit_factor_grid(
         )
 
     problems = [als.Problem(rank - _BASELINE_FACTORS, float(penalty)) for rank, penalty in grid]
-    solutions = als.solve(unexplained, index, problems, max_iter, seed)
+    solutions = als.solve(unexplained, index, problems, max_iter, seed, n_ratings)
     return [with_baseline(tastes, *setting) for tastes, setting in zip(solutions, grid)]
 
 

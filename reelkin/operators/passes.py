@@ -65,15 +65,18 @@ class UserVectors:
     """Ratings by user, written when first needed and then reused.
 
     A model has a position for each rated item, and for each item of ``centers`` if they are given.
+    ``n_ratings`` tells the size of ratings that are not a written table.
     """
 
-    def __init__(self, ratings: DataFrame, centers: DataFrame | None = None):
-        self.ratings, self._centers = ratings, centers
+    def __init__(
+        self, ratings: DataFrame, centers: DataFrame | None = None, n_ratings: int | None = None
+    ):
+        self.ratings, self._centers, self._n_ratings = ratings, centers, n_ratings
 
     @cached_property
     def table(self) -> DataFrame:
         """Each ``user_id`` with their ascending ``item_ids`` and the matching ``stars``."""
-        profiles = user_profiles(spread(self.ratings, "user_id"))
+        profiles = user_profiles(spread(self.ratings, "user_id", n_rows=self._n_ratings))
         return materialize(profiles.select("user_id", "item_ids", "stars"))
 
     @cached_property
