@@ -29,8 +29,11 @@ def co_ratings(answers: DataFrame, ratings: DataFrame, within: Sequence[str] = (
 
 def co_rated_means(answers: DataFrame, ratings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Per guest and user, their ``overlap`` and each side's mean over those common items."""
+    answers = materialize(answers)
+    answered = _answered_ratings(ratings, answers, within)
+    n_pairs = answered.agg(F.sum("n_guests")).first()[0] or 0
     return (
-        co_ratings(answers, spread(ratings, "user_id"), within)
+        co_ratings(answers, spread(answered, "user_id", n_rows=n_pairs), within)
         .groupBy("guest_id", "user_id", *within)
         .agg(
             F.count("*").alias("overlap"),
