@@ -39,7 +39,8 @@ class ClusteredUsers:
         assignments: DataFrame | None = None,
         repeated_use: bool = False,
     ):
-        self._centers = Centers.of(centers)
+        # Written ratings have a known number, by which their users are spread over tasks.
+        self._centers, ratings = Centers.of(centers), materialize(ratings)
         self._ratings, self._tagged = ratings, self._tag(ratings, "user_id", assignments)
         self._is_sorted = repeated_use
         if repeated_use:
@@ -78,7 +79,7 @@ class ClusteredUsers:
         self, ratings: DataFrame, person: str, assignments: DataFrame | None = None
     ) -> DataFrame:
         if assignments is None:
-            # Both sides of the join then come from one shuffle by person.
+            # Both sides of the join are then partitioned alike, by person.
             assignments = assign_users(ratings, self._centers, person).hint("merge")
         return with_clusters(spread(ratings, person), assignments, person)
 
