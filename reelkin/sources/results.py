@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin import filesystem
+from reelkin import filesystem, settings
 from reelkin.concurrency import run_together
 from reelkin.sources.tables import FORMAT_OPTIONS, format_of
 from reelkin.workspace import scan
@@ -35,7 +35,11 @@ def write_results(
     spark = table.sparkSession
     file_format = file_format or format_of(path)
     options = FORMAT_OPTIONS[file_format]
-    table.write.options(**options).save(path, file_format, partitionBy=list(partition_by))
+    writer = table.write.options(**options)
+    if options.get("multiLine") and int(spark.conf.get("spark.sql.files.maxRecordsPerFile")) <= 0:
+        # A file whose values may hold line breaks cannot be split, so one task reads all of it.
+        writer = writer.option("maxRecordsPerFile", settings.TASK_ROWS.get(spark))
+    writer.save(path, file_format, partitionBy=list(partition_by))
     logger.info("Wrote %s", path)
     if file_format == "parquet" and not partition_by:
         return scan(spark, table.schema, path)
