@@ -95,13 +95,16 @@ def _star_sums(block: Block, groups: np.ndarray, k: int, n_items: int) -> np.nda
     return np.bincount(cells, block.stars, k * n_items).reshape(k, n_items)
 
 
-def gather_members(users: UserVectors, models: Sequence[np.ndarray]) -> list[Members]:
-    """The ``Members`` of several matrices of centers, from one pass."""
+def gather_members(
+    users: UserVectors, models: Sequence[np.ndarray], packed: bool = False
+) -> list[Members]:
+    """The ``Members`` of several matrices of centers, from one pass of ``add_up``."""
     # Per center, three figures and then the stars of each item.
     shapes = [(len(centers), 3 + len(users.item_ids)) for centers in models]
+    totals = users.add_up(_member_sums, [(centers,) for centers in models], shapes, packed=packed)
     return [
         Members(sums[:, 0].astype(np.int64), sums[:, 1], sums[:, 2], sums[:, 3:])
-        for sums in users.add_up(_member_sums, [(centers,) for centers in models], shapes)
+        for sums in totals
     ]
 
 
@@ -118,7 +121,7 @@ def refine_in_memory(
     results, unfinished = {}, dict(enumerate(starts))
     for _ in range(max_iter):
         current, unfinished = unfinished, {}
-        for n, members in zip(current, gather_members(users, list(current.values()))):
+        for n, members in zip(current, gather_members(users, list(current.values()), packed=True)):
             moved = np.where(members.sizes[:, None] > 0, members.means(), current[n])
             is_final = np.allclose(moved, current[n], rtol=_ROUNDING, atol=0)
             results[n] = Clustering(moved, members.sizes, members.costs.sum(), is_final)

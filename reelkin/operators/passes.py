@@ -27,6 +27,10 @@ from reelkin.workspace import materialize
 _PIECE_CELLS = 4_096
 _PIECES = "start long, sums binary"
 
+# A packed row holds a whole block. A scan holds many rows of a file at once, so files get few.
+_PACKED = "lengths binary, items binary, stars binary"
+_BLOCKS_PER_FILE = 16
+
 # Broadcast values are pickled without the package's classes, so a model is a plain tuple.
 Model = tuple[np.ndarray | float, ...]
 
@@ -48,6 +52,24 @@ class Block(NamedTuple):
         labels = batch["label"].to_numpy() if "label" in batch.column_names else None
         return cls(batch.num_rows, users, items, batch["stars"].flatten().to_numpy(), labels)
 
+    @classmethod
+    def unpacked(cls, lengths: pa.Buffer, items: pa.Buffer, stars: pa.Buffer) -> "Block":
+        """The block whose ``packed`` row has these values."""
+        lengths = np.frombuffer(lengths, np.int32)
+        users = np.repeat(np.arange(len(lengths)), lengths)
+        items = np.frombuffer(items, f"u{len(items) // len(users)}").astype(np.intp)
+        stars = np.frombuffer(stars, f"f{len(stars) // len(users)}").astype(np.float64)
+        return cls(len(lengths), users, items, stars)
+
+    def packed(self) -> pa.RecordBatch:
+        """This block without its labels as one row, in the narrowest types that lose nothing."""
+        items = self.items.astype(np.min_scalar_type(self.items.max()))
+        halves = self.stars.astype(np.float16)
+        stars = halves if np.array_equal(halves, self.stars) else self.stars.astype(np.float64)
+        lengths = np.bincount(self.users).astype(np.int32)
+        arrays = {"lengths": lengths, "items": items, "stars": stars}
+        return pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+
     def per_user(self, values: np.ndarray) -> np.ndarray:
         """Each user's sum of one value per rating."""
         return np.bincount(self.users, values, self.n_users)
@@ -58,7 +80,7 @@ class Block(NamedTuple):
 
     def dots(self, matrix: np.ndarray) -> np.ndarray:
         """The dot product of each row of ``matrix`` with each user's vector."""
-        return np.stack([self.per_user(row[self.items] * self.stars) for row in matrix])
+        return np.stack([self.per_user(row.take(self.items) * self.stars) for row in matrix])
 
 
 class UserVectors:
@@ -114,10 +136,12 @@ class UserVectors:
         models: Sequence[Model],
         shapes: Sequence[tuple[int, ...]],
         label: Column | None = None,
+        packed: bool = False,
     ) -> list[np.ndarray]:
         """For each model, ``sums_of(block, *model)`` added up over all users, in a single pass.
 
-        ``label``, an expression over ``user_id``, gives the blocks their ``labels``.
+        ``label``, an expression over ``user_id``, gives the blocks their ``labels``. Many light
+        passes without labels are faster over ``packed`` blocks, which are written once for them.
         """
         spark, sizes = self.ratings.sparkSession, [math.prod(shape) for shape in shapes]
         n_cells, n_tasks = sum(sizes), settings.parallelism(spark)
@@ -125,12 +149,14 @@ class UserVectors:
 
         def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(n_cells)
-            for block in (Block.of(batch, items.value) for batch in batches):
+            blocks = _unpacked(batches) if packed else (Block.of(b, items.value) for b in batches)
+            for block in blocks:
                 sums += np.concatenate([sums_of(block, *model).ravel() for model in shared.value])
             starts = range(0, n_cells, _PIECE_CELLS)
             yield _as_batch({start: sums[start : start + _PIECE_CELLS] for start in starts})
 
-        vectors = self.table if label is None else self.table.withColumn("label", label)
+        vectors = self._packed if packed else self.table
+        vectors = vectors if label is None else vectors.withColumn("label", label)
         pieces = vectors.coalesce(n_tasks).mapInArrow(task_sums, _PIECES)
         if not _fits_memory(spark, n_tasks * n_cells):
             pieces = spread(pieces, "start").mapInArrow(_merge_pieces, _PIECES)
@@ -141,11 +167,27 @@ class UserVectors:
         parts = np.split(total, np.cumsum(sizes)[:-1])
         return [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
+    @cached_property
+    def _packed(self) -> DataFrame:
+        """The blocks as bytes, which Spark hands to a pass without converting each rating."""
+        items = self._shared_items
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (Block.of(batch, items.value).packed() for batch in batches if len(batch))
+
+        return materialize(self.table.mapInArrow(pack, _PACKED), maxRecordsPerFile=_BLOCKS_PER_FILE)
+
     @cached_property
     def _shared_items(self) -> Broadcast:
         return self.ratings.sparkSession.sparkContext.broadcast(pd.Index(self.item_ids))
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for row in zip(*batch.columns):
+            yield Block.unpacked(*(value.as_buffer() for value in row))
+
+
 def _fits_memory(spark: SparkSession, n_cells: int) -> bool:
     return 0 < n_cells <= settings.MODEL_CELLS.get(spark)
 

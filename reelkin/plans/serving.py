@@ -26,9 +26,10 @@ def recommend_from_saved_clusters(
 ) -> DataFrame:
     """Serve and write user-based recommendations from saved cluster centers."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    model = models.load_cluster_model(spark, model_dir or _train_clusters(inputs, folder))
+    ratings = materialize(inputs.ratings())
+    model = models.load_cluster_model(spark, model_dir or _train_clusters(inputs, ratings, folder))
     catalog = inputs.table("movies")
-    offered = recommend_user_based(inputs.ratings(), inputs.answers(), catalog, model.centers)
+    offered = recommend_user_based(ratings, inputs.answers(), catalog, model.centers)
     return write_results(offered, f"{folder}/recommendations")
 
 
@@ -52,21 +53,22 @@ def retrain_cluster_model(
     the old centers would cost now, beside the ``total_cost`` of the new ones.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    old = models.load_cluster_model(spark, model_dir or _train_clusters(inputs, folder))
+    before = materialize(inputs.ratings())
+    old = models.load_cluster_model(spark, model_dir or _train_clusters(inputs, before, folder))
     log = inputs.table("ratings")
     delivered = read_ratings(spark, inputs.path("rating_csv_lines"), CSV, f"{folder}/quarantine")
     after = materialize(counted_ratings(log.unionByName(delivered.select(*log.columns))))
     new, members = refit_user_clusters(after, old.centers)
     models.save_cluster_model(new, f"{folder}/retrained_model")
 
-    old_members = assign_users(inputs.ratings(), old.centers)
+    old_members = assign_users(before, old.centers)
     costs = {"stale_cost": total_cost(assign_users(after, old.centers)), "total_cost": new.cost}
     drift = cluster_drift(old.centers, old_members, new.centers, members)
     return drift.withColumns({name: F.lit(cost) for name, cost in costs.items()})
 
 
-def _train_clusters(inputs: Inputs, folder: str) -> str:
-    model, _ = refit_user_clusters(inputs.ratings(), inputs.table("preset_centers"))
+def _train_clusters(inputs: Inputs, ratings: DataFrame, folder: str) -> str:
+    model, _ = refit_user_clusters(ratings, inputs.table("preset_centers"))
     models.save_cluster_model(model, f"{folder}/model")
     return f"{folder}/model"
 

@@ -72,13 +72,16 @@ def scan(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFram
     return table
 
 
-def materialize(table: DataFrame, read_as: StructType | None = None) -> DataFrame:
-    """Compute ``table`` once and return a scan of the result, optionally under another schema."""
+def materialize(table: DataFrame, read_as: StructType | None = None, **options) -> DataFrame:
+    """Compute ``table`` once and return a scan of the result, optionally under another schema.
+
+    ``options`` go to the Parquet writer.
+    """
     if table in _plain_scans and read_as is None:
         return table
     spark = table.sparkSession
     path, remove = _scratch_folder(spark).new_subfolder()
-    table.write.parquet(path)
+    table.write.options(**options).parquet(path)
     written = scan(spark, read_as or table.schema, path)
     _removers[written] = remove
     return written
