@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin import settings
 from reelkin.functions.stars import NOT_SEEN, is_rating, is_seen
-from reelkin.operators.joins import lookup_join, probe_join
+from reelkin.operators.joins import lookup_join, most_frequent, probe_join, spread
+from reelkin.workspace import materialize
 
 RATING_KEY = ["user_id", "item_id"]
 
+_PROBES_PER_PARTITION = 100
+
 
 def as_ratings(table: DataFrame, user: str, item: str, rating: str) -> DataFrame:
     """Three columns of any table, under the names and types that the operators expect."""
@@ -31,9 +35,32 @@ def highest_ratings(rows: DataFrame, person: str = "user_id") -> DataFrame:
     return identified.groupBy(person, "item_id").agg(F.max("rating").alias("rating"))
 
 
-def counted_ratings(log: DataFrame) -> DataFrame:
-    """Reduce a rating log to the highest usable rating of each user and item."""
-    return highest_ratings(usable_rows(log))
+def counted_ratings(log: DataFrame, n_rows: int = 0) -> DataFrame:
+    """Reduce a rating log to the highest usable rating of each user and item.
+
+    Few rows of a log are repeats, so a task that reduces it holds nearly all that it reads. If the
+    log's ``n_rows`` are more than a partition per core, it is first dealt into bounded partitions.
+    """
+    rows, spark = usable_rows(log), log.sparkSession
+    if n_rows > settings.PARTITION_ROWS.get(spark) * spark.sparkContext.defaultParallelism:
+        rows = _merge_floods(rows.select(*RATING_KEY, "rating").dropna())
+        rows = spread(rows, *RATING_KEY, n_rows=n_rows)
+    return highest_ratings(rows)
+
+
+def _merge_floods(rows: DataFrame) -> DataFrame:
+    """Reduce, where they lie, the rows of any user and item that would fill half a partition.
+
+    Any choice of such pairs gives the same ratings in the end, so their sizes are only estimated.
+    """
+    partition_rows = settings.PARTITION_ROWS.get(rows.sparkSession)
+    share = min(1.0, _PROBES_PER_PARTITION / partition_rows)
+    probes = rows.sample(share, settings.DEFAULT_SEED)
+    floods = materialize(most_frequent(probes, RATING_KEY, above=share * partition_rows / 2))
+    if floods.isEmpty():
+        return rows
+    merged = highest_ratings(rows.join(F.broadcast(floods), RATING_KEY, "left_semi"))
+    return rows.join(F.broadcast(floods), RATING_KEY, "left_anti").unionByName(merged)
 
 
 def dated_ratings(log: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ class Inputs:
 
     def ratings(self) -> DataFrame:
         """The stored users' highest usable rating of each item."""
-        return counted_ratings(self.table("ratings"))
+        log = self.table("ratings")
+        return counted_ratings(log, log.count())
 
     def guests(self) -> DataFrame:
         """Everyone who answered by title."""

@@ -57,7 +57,8 @@ def retrain_cluster_model(
     old = models.load_cluster_model(spark, model_dir or _train_clusters(inputs, before, folder))
     log = inputs.table("ratings")
     delivered = read_ratings(spark, inputs.path("rating_csv_lines"), CSV, f"{folder}/quarantine")
-    after = materialize(counted_ratings(log.unionByName(delivered.select(*log.columns))))
+    longer_log = log.unionByName(delivered.select(*log.columns))
+    after = materialize(counted_ratings(longer_log, log.count()))
     new, members = refit_user_clusters(after, old.centers)
     models.save_cluster_model(new, f"{folder}/retrained_model")
 
