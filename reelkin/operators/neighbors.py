@@ -90,7 +90,9 @@ def defined_similarities(sums: DataFrame, keep: Sequence[str] = ()) -> DataFrame
 def _answered_ratings(ratings: DataFrame, answers: DataFrame, within: Sequence[str]) -> DataFrame:
     """The ratings of answered items, each with the ``n_guests`` that it will be paired with."""
     item = [*within, "item_id"]
-    return materialize(ratings.join(broadcast_if_small(counts(answers, item, "n_guests")), item))
+    answered = broadcast_if_small(counts(answers, item, "n_guests"))
+    # Spark applies a filter, unlike a join, before it reduces a log, and so shuffles no other item.
+    return materialize(ratings.join(answered, item, "left_semi").join(answered, item))
 
 
 def _ratings_beside_hubs(

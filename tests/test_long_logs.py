@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkin import settings
 from reelkin.operators.ratings import counted_ratings
-from reelkin.plans import recommenders
+from reelkin.plans import neighbors, recommenders
 from reelkin.plans.inputs import Inputs
 from tests.comparing import assert_same_rows
 from tests.datasets import write_tables
@@ -58,3 +58,10 @@ def test_weighted_neighbors_are_found_in_a_long_log(spark, long_log, executed_pl
     found = recommenders.weighted_neighbor_recommendations(spark, long_log)
     assert_same_rows(found, [(1, 1, 5, 5.0, 20), (1, 2, 4, 4.0, 20)])
     assert_bounded_reduction(executed_plans())
+
+
+def test_similarities_shuffle_only_the_answered_items(spark, long_log, executed_plans):
+    found = neighbors.pearson_similarity(spark, long_log)
+    assert_same_rows(found, [(1, user, 3, 1.0) for user in range(N_USERS)])
+    assert_bounded_reduction(plans := executed_plans())
+    assert re.search(r"hashpartitioning\(user_id#\w+, item_id(.*\n){1,3}.*LeftSemi", plans)
