@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkin import settings
 from reelkin.functions.correlation import add_observation, is_defined, moments, pearson
+from reelkin.functions.hashing import hash_bucket
 from reelkin.operators.joins import broadcast_if_small, fan_out_join, spread
 from reelkin.operators.ranking import rank_all, top_k
 from reelkin.operators.ratings import counts
@@ -58,7 +60,7 @@ def pearson_similarity(
     everyone with everyone.
 
     While the answers can be broadcast, pairs are formed and summed in their user's partition and
-    never shuffled. They are counted first, so that no partition gets more than fit in memory. Set
+    never shuffled. Their number sets that of the partitions, so that each fits in memory. Set
     ``exclude_self`` when the guests are stored users under their own ids.
     """
     answers = materialize(answers)
@@ -100,8 +102,7 @@ def _ratings_beside_hubs(
 ) -> DataFrame:
     """Each user's ratings of answered items but the hub, which they carry as two more columns."""
     answered = _answered_ratings(ratings, answers, within)
-    by_user = answered.groupBy("user_id").agg(F.expr("sum(n_guests) - max(n_guests) AS n_pairs"))
-    n_rows = written_rows(answered) + (by_user.agg(F.sum("n_pairs")).first()[0] or 0)
+    n_rows = written_rows(answered) + _estimate_pairs(answered)
     order = "OVER (PARTITION BY user_id ORDER BY n_guests DESC, item_id ROWS UNBOUNDED PRECEDING)"
     hub = f"first(item_id) {order} AS hub_id", f"first(rating) {order} AS user_hub_rating"
     return (
@@ -111,6 +112,17 @@ def _ratings_beside_hubs(
     )
 
 
+def _estimate_pairs(answered: DataFrame) -> int:
+    """About how many pairs the ratings beside the hubs form, by a partition's worth of users.
+
+    The number only sets how many tasks share the work, and any number gives the same result.
+    """
+    stride = max(1, written_rows(answered) // settings.PARTITION_ROWS.get(answered.sparkSession))
+    by_user = answered.where(hash_bucket(stride, "user_id") == 0).groupBy("user_id")
+    sizes = by_user.agg(F.expr("sum(n_guests) - max(n_guests) AS n_pairs"))
+    return stride * (sizes.agg(F.sum("n_pairs")).first()[0] or 0)
+
+
 def _most_similar_first() -> list[Column]:
     return [F.desc("similarity"), F.desc("overlap"), F.asc("user_id")]
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkin import settings
 from reelkin.operators.ratings import counted_ratings
-from reelkin.plans import neighbors, recommenders
+from reelkin.plans import evaluation, neighbors, recommenders
 from reelkin.plans.inputs import Inputs
 from tests.comparing import assert_same_rows
 from tests.datasets import write_tables
@@ -65,3 +65,9 @@ def test_similarities_shuffle_only_the_answered_items(spark, long_log, executed_
     assert_same_rows(found, [(1, user, 3, 1.0) for user in range(N_USERS)])
     assert_bounded_reduction(plans := executed_plans())
     assert re.search(r"hashpartitioning\(user_id#\w+, item_id(.*\n){1,3}.*LeftSemi", plans)
+
+
+def test_hidden_movies_are_recovered_from_a_long_log(spark, long_log, executed_plans):
+    assert_same_rows(evaluation.neighbor_holdout_hits(spark, long_log), [(1, 0, 1, 3, 1)])
+    assert_bounded_reduction(plans := executed_plans())
+    assert re.search(r"pmod\(\w*hash\w*\(user_id#.*, 3\) = 0", plans)
