@@ -71,3 +71,9 @@ def test_hidden_movies_are_recovered_from_a_long_log(spark, long_log, executed_p
     assert_same_rows(evaluation.neighbor_holdout_hits(spark, long_log), [(1, 0, 1, 3, 1)])
     assert_bounded_reduction(plans := executed_plans())
     assert re.search(r"pmod\(\w*hash\w*\(user_id#.*, 3\) = 0", plans)
+
+
+def test_the_pruning_loss_is_found_in_a_long_log(spark, long_log, executed_plans):
+    found = neighbors.cluster_pruning_loss(spark, long_log)
+    assert_same_rows(found, [(1, N_USERS, 0, 1.0, N_USERS, 0, 1.0)])
+    assert_bounded_reduction(executed_plans())
