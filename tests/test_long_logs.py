@@ -77,3 +77,9 @@ def test_the_pruning_loss_is_found_in_a_long_log(spark, long_log, executed_plans
     found = neighbors.cluster_pruning_loss(spark, long_log)
     assert_same_rows(found, [(1, N_USERS, 0, 1.0, N_USERS, 0, 1.0)])
     assert_bounded_reduction(executed_plans())
+
+
+def test_unseen_movies_are_offered_from_a_long_log(spark, long_log, executed_plans):
+    found = recommenders.recommend_all_unseen(spark, long_log)
+    assert_same_rows(found, [(1, 4, 0, 4.0, "Movie 4"), (1, 5, 0, 5.0, "Movie 5")])
+    assert_bounded_reduction(executed_plans())
