@@ -83,3 +83,9 @@ def test_unseen_movies_are_offered_from_a_long_log(spark, long_log, executed_pla
     found = recommenders.recommend_all_unseen(spark, long_log)
     assert_same_rows(found, [(1, 4, 0, 4.0, "Movie 4"), (1, 5, 0, 5.0, "Movie 5")])
     assert_bounded_reduction(executed_plans())
+
+
+def test_preset_centers_are_served_from_a_long_log(spark, long_log, executed_plans):
+    found = recommenders.recommend_with_preset_centers(spark, long_log)
+    assert_same_rows(found, [(1, n, 7, 0, 1.0, 3, float(n), f"Movie {n}", "Drama") for n in (4, 5)])
+    assert_bounded_reduction(executed_plans())
