@@ -89,3 +89,10 @@ def test_preset_centers_are_served_from_a_long_log(spark, long_log, executed_pla
     found = recommenders.recommend_with_preset_centers(spark, long_log)
     assert_same_rows(found, [(1, n, 7, 0, 1.0, 3, float(n), f"Movie {n}", "Drama") for n in (4, 5)])
     assert_bounded_reduction(executed_plans())
+
+
+def test_exposure_reduces_a_long_log_once(spark, long_log, executed_plans):
+    found = recommenders.recommendation_exposure(spark, long_log)
+    assert not any("/ratings.parquet" in path for path in found.inputFiles())
+    assert_same_rows(found, [(item, int(item > 3), N_USERS) for item in range(1, N_ITEMS + 1)])
+    assert_bounded_reduction(executed_plans())
