@@ -96,3 +96,9 @@ def test_exposure_reduces_a_long_log_once(spark, long_log, executed_plans):
     assert not any("/ratings.parquet" in path for path in found.inputFiles())
     assert_same_rows(found, [(item, int(item > 3), N_USERS) for item in range(1, N_ITEMS + 1)])
     assert_bounded_reduction(executed_plans())
+
+
+def test_neighbors_are_ranked_from_a_long_log(spark, long_log, executed_plans):
+    found = neighbors.rank_cluster_neighbors(spark, long_log)
+    assert_same_rows(found, [(1, user, user + 1, 1.0, 3) for user in range(N_USERS)])
+    assert_bounded_reduction(executed_plans())
