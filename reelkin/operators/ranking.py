@@ -51,8 +51,8 @@ def number_runs(table: DataFrame, run: Sequence[str], name: str) -> Numbered:
     return Numbered(numbered.select(*table.columns), size)
 
 
-def number_rows(table: DataFrame, order: Order, name: str, n_rows: int = 0) -> Numbered:
-    """Number the rows by a total ``order``, sorting one range of values in each task.
+def sort_rows(table: DataFrame, order: Order, n_rows: int = 0) -> DataFrame:
+    """Sort the rows, one range of values in each task.
 
     The ranges grow in number with ``n_rows``, by default the table's ``written_rows``.
     """
@@ -61,8 +61,13 @@ def number_rows(table: DataFrame, order: Order, name: str, n_rows: int = 0) -> N
         ranges = table.repartitionByRange(n_ranges, *order)
     else:
         ranges = table.repartitionByRange(*order)
+    return ranges.sortWithinPartitions(*order)
+
+
+def number_rows(table: DataFrame, order: Order, name: str, n_rows: int = 0) -> Numbered:
+    """Number the rows by a total ``order``, in which ``sort_rows`` puts its ``n_rows``."""
     place = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    ranges = materialize(ranges.sortWithinPartitions(*order).withColumns(place))
+    ranges = materialize(sort_rows(table, order, n_rows).withColumns(place))
     shifts, size = {}, 0
     for number, length, first in sorted(_runs(ranges, ["_range"], name).collect()):
         shifts[number], size = size - first, size + length

@@ -15,7 +15,7 @@ from reelkin.operators.neighbors import (
     pearson_similarity,
     top_neighbors,
 )
-from reelkin.operators.ranking import first_per_group, rank_all, top_k
+from reelkin.operators.ranking import first_per_group, rank_all, sort_rows, top_k
 from reelkin.operators.ratings import RATING_KEY, distinct_users
 from reelkin.operators.shortlists import first_unseen
 from reelkin.operators.vectors import complete_matrix
@@ -46,8 +46,8 @@ class ClusteredUsers:
         if repeated_use:
             tagged = materialize(self._tagged)
             self._ratings, self._tagged = materialize_all(
-                tagged.drop("cluster_id").orderBy(*RATING_KEY),
-                tagged.orderBy("item_id", "cluster_id", "user_id"),
+                sort_rows(tagged, RATING_KEY).drop("cluster_id"),
+                sort_rows(tagged, ["item_id", "cluster_id", "user_id"]),
             )
             release(tagged)
 

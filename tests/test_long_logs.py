@@ -9,6 +9,7 @@ from reelkin import settings
 from reelkin.operators.ratings import counted_ratings
 from reelkin.plans import evaluation, neighbors, recommenders
 from reelkin.plans.inputs import Inputs
+from reelkin.streaming import jobs
 from tests.comparing import assert_same_rows
 from tests.datasets import write_tables
 
@@ -102,3 +103,11 @@ def test_neighbors_are_ranked_from_a_long_log(spark, long_log, executed_plans):
     found = neighbors.rank_cluster_neighbors(spark, long_log)
     assert_same_rows(found, [(1, user, user + 1, 1.0, 3) for user in range(N_USERS)])
     assert_bounded_reduction(executed_plans())
+
+
+def test_a_long_log_is_sorted_for_a_stream_in_bounded_tasks(spark, long_log, executed_plans):
+    found = jobs.stream_guest_recommendations(spark, long_log)
+    assert_same_rows(found, [(1, 4, 0, 1.0, "Movie 4"), (1, 5, 0, 1.0, "Movie 5")])
+    assert_bounded_reduction(plans := executed_plans())
+    sorts = re.findall(r"rangepartitioning\((user_id|item_id)#.*, (\d+)\), [A-Z]", plans)
+    assert set(sorts) == {("user_id", str(N_PARTITIONS)), ("item_id", str(N_PARTITIONS))}
