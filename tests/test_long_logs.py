@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkin import settings
 from reelkin.operators.ratings import counted_ratings
-from reelkin.plans import evaluation, neighbors, recommenders
+from reelkin.plans import evaluation, neighbors, recommenders, serving
 from reelkin.plans.inputs import Inputs
 from reelkin.streaming import jobs
 from tests.comparing import assert_same_rows
@@ -111,3 +111,9 @@ def test_a_long_log_is_sorted_for_a_stream_in_bounded_tasks(spark, long_log, exe
     assert_bounded_reduction(plans := executed_plans())
     sorts = re.findall(r"rangepartitioning\((user_id|item_id)#.*, (\d+)\), [A-Z]", plans)
     assert set(sorts) == {("user_id", str(N_PARTITIONS)), ("item_id", str(N_PARTITIONS))}
+
+
+def test_saved_clusters_are_trained_and_served_from_a_long_log(spark, long_log, executed_plans):
+    found = serving.recommend_from_saved_clusters(spark, long_log)
+    assert_same_rows(found, [(1, n, 7, 0, 1.0, 3, float(n), f"Movie {n}", "Drama") for n in (4, 5)])
+    assert_bounded_reduction(executed_plans())
