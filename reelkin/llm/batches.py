@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 # Text that is worked on at once. Intermediate arrays take some thirty times as much memory.
 SLICE_BYTES = 4 << 20
 
+# Words whose bytes can be hashed within the processor's cache.
+_CACHED_WORDS = 2_048
+
 
 class Ragged(NamedTuple):
     """Rows of unequal length, end to end: row ``n`` is ``values[offsets[n] : offsets[n + 1]]``."""
@@ -89,12 +92,12 @@ class Ragged(NamedTuple):
 
 
 class Words(NamedTuple):
-    """The words of some texts: per text their places in ``distinct``, and their spans of bytes."""
+    """The words of some texts: per text their places in ``distinct``, and any spans of bytes."""
 
     codes: Ragged
     distinct: pa.Array
-    starts: np.ndarray
-    ends: np.ndarray
+    starts: np.ndarray | None = None
+    ends: np.ndarray | None = None
 
     @classmethod
     def of(cls, texts: Ragged, in_word: np.ndarray) -> "Words":
@@ -127,9 +130,19 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """An unsigned hash of 64 bits for each of ``distinct``, the same in every batch."""
-        spelled = Ragged.of_bytes(self.distinct)
-        places = np.arange(len(spelled.values)) - np.repeat(spelled.offsets[:-1], spelled.lengths)
-        return np.add.reduceat(scramble(places << 8 | spelled.values), spelled.offsets[:-1])
+        hashes = np.empty(len(self.distinct), np.uint64)
+        data, offsets = Ragged.of_bytes(self.distinct)
+        for part in stretches(len(hashes), _CACHED_WORDS):
+            bounds = offsets[part.start : part.stop + 1]
+            spelled, starts = data[bounds[0] : bounds[-1]], bounds[:-1] - bounds[0]
+            places = np.arange(len(spelled)) - np.repeat(starts, np.diff(bounds))
+            hashes[part] = np.add.reduceat(scramble(places << 8 | spelled), starts)
+        return hashes
+
+
+def stretches(length: int, size: int) -> Iterator[slice]:
+    """Cut ``length`` places into consecutive slices of at most ``size``."""
+    return (slice(first, min(first + size, length)) for first in range(0, length, size))
 
 
 def scramble(numbers: np.ndarray) -> np.ndarray:

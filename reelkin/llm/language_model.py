@@ -83,9 +83,9 @@ class Vocabulary(NamedTuple):
         """The ``events``, and each text's ``rare_words.TOKENS`` for those that name a group."""
         keys = words.hashes()
         events = self._events(words, keys)
-        places = words.codes.holding(np.arange(len(events.symbols)))
-        rare = places.where(events.symbols >= self.first_group)
-        return events, rare_words.as_tokens(rare, keys[words.codes.values[rare.values]], events)
+        places = np.flatnonzero(events.symbols >= self.first_group)
+        rare = Ragged(places, places.searchsorted(words.codes.offsets))
+        return events, rare_words.as_tokens(rare, keys[words.codes.values[places]], events)
 
     def _events(self, words: Words, keys: np.ndarray) -> Events:
         classes = _classes_of(words.distinct, self.class_names)
@@ -158,11 +158,15 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         words = _tokens(batch["text"])
         texts, (events, rare) = words.codes, vocabulary.events_and_rare_tokens(words)
         counts, is_word = vocabulary.counts[events.symbols], events.symbols < vocabulary.first_group
+        base_scores = counts + SMOOTHING
+        base_scores /= total
+        np.log10(base_scores, out=base_scores)
+        base_scores *= is_word
         return {
             "doc_id": batch["doc_id"],
             "n_tokens": texts.lengths,
             "n_known": texts.holding(is_word & (counts > 0)).sums(),
-            "base_score": texts.holding(is_word * np.log10((counts + SMOOTHING) / total)).sums(),
+            "base_score": texts.holding(base_scores).sums(),
             "score": texts.holding(maxent.log10_probabilities(events)).sums(),
             "rare": rare,
         }
@@ -269,9 +273,15 @@ def _groups(rare: DataFrame) -> tuple[np.ndarray, pa.Table]:
 
 
 def _tokens(texts: pa.Array) -> Words:
-    closed = Ragged.of_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts), _END, " "))
-    data = closed.values
-    return Words.of(closed, (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r"))))
+    # Arrow's own pool returns its pages between batches, and getting them back outweighs the work.
+    pool = pa.system_memory_pool()
+    texts = pc.ascii_lower(texts, memory_pool=pool)
+    texts = pc.binary_join_element_wise(texts, _END, " ", memory_pool=pool)
+    texts = pc.ascii_ltrim_whitespace(texts, memory_pool=pool)
+    texts = pc.ascii_split_whitespace(texts, memory_pool=pool)
+    encoded = pc.dictionary_encode(texts.values, memory_pool=pool)
+    offsets = texts.offsets.to_numpy().astype(np.int64)
+    return Words(Ragged(encoded.indices.to_numpy(), offsets), encoded.dictionary)
 
 
 def _count_words(batch: pa.RecordBatch) -> dict:

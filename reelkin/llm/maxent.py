@@ -7,12 +7,13 @@ plus one row of weights per context feature. Rows are found by hashing (Mikolov
 for training large scale neural network language models", 2011).
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from reelkin.llm.batches import Ragged, scramble
+from reelkin.llm.batches import Ragged, scramble, stretches
 
 WIDTH = 32
 N_CLASSES = WIDTH * WIDTH
@@ -37,6 +38,10 @@ MAX_MOVE = 2.0
 MAX_EFFECT = 12.0
 
 _ROW_BYTES = 4 * WIDTH
+# As many tokens, and as many rows of weights, as can be worked on within the processor's cache.
+_CACHED_TOKENS = 16_384
+_CACHED_ROWS = 2_048
+_MAX_DISTANCE = max(max(distances) for _, distances in CONTEXTS)
 
 
 class Events(NamedTuple):
@@ -50,20 +55,26 @@ class Events(NamedTuple):
         """Every symbol of some texts, by default its own class. No context leaves its text."""
         values = symbols.values
         read = {"symbol": values, "class": values if classes is None else classes}
-        depth = np.arange(len(values)) - np.repeat(symbols.offsets[:-1], symbols.lengths)
+        depth = np.full(len(values), _MAX_DISTANCE, np.uint8)
+        for place in range(_MAX_DISTANCE):
+            depth[symbols.offsets[:-1][symbols.lengths > place] + place] = place
+        seeds = scramble(np.arange(len(CONTEXTS)))
         features = np.empty((len(CONTEXTS), len(values)), np.uint32)
-        for kind, (source, distances) in enumerate(CONTEXTS):
-            context = scramble(np.array([kind]))
-            for distance in distances:
-                earlier = np.where(depth >= distance, np.roll(read[source], distance), -1)
-                context = scramble(context + earlier.astype(np.uint64))
-            features[kind] = context >> 32
+        for part in stretches(len(values), _CACHED_TOKENS):
+            earlier = np.empty(part.stop - part.start, np.int64)
+            for kind, (source, distances) in enumerate(CONTEXTS):
+                context = seeds[kind]
+                for distance in distances:
+                    shifted = read[source][max(0, part.start - distance) : part.stop][:-distance]
+                    earlier[len(earlier) - len(shifted) :] = shifted
+                    earlier[depth[part] < distance] = -1
+                    context = scramble(context + earlier.view(np.uint64))
+                features[kind, part] = context >> 32
         return cls(values, features)
 
-    def batches(self) -> Iterator["Events"]:
-        """These events in stretches whose logits fit the processor's cache."""
-        for first in range(0, len(self.symbols), BATCH_TOKENS):
-            part = slice(first, first + BATCH_TOKENS)
+    def batches(self, size: int = BATCH_TOKENS) -> Iterator["Events"]:
+        """These events in stretches of ``size``."""
+        for part in stretches(len(self.symbols), size):
             yield Events(self.symbols[part], self.features[:, part])
 
 
@@ -89,17 +100,23 @@ class Maxent(NamedTuple):
         n_rows = 1 << hash_bits
         return cls(*tree, np.zeros((n_rows, WIDTH), np.float32), np.zeros(n_rows))
 
+    def __reduce__(self) -> tuple:
+        return _aligned_model, tuple(self)
+
     def copy(self) -> "Maxent":
         """An equal model that can learn without changing this one."""
         return self._replace(weights=_aligned(self.weights), updates=_aligned(self.updates))
 
     def log10_probabilities(self, events: Events) -> np.ndarray:
         """The probability of each symbol in its context."""
-        parts = [np.empty(0)]
-        for batch in events.batches():
-            owners, decisions, rows, taken = self._decisions(batch)
-            odds = self._odds(decisions, self.weights.take(rows, axis=0))
-            probabilities = odds.take(taken) / np.einsum("ij->i", odds)
+        parts, scratch = [np.empty(0)], _Scratch(2)
+        for batch in events.batches(_CACHED_TOKENS // 2):
+            owners, decisions, rows, outcomes = self._decisions(batch)
+            probabilities = np.empty(len(decisions), np.float32)
+            for part in stretches(len(decisions), _CACHED_ROWS):
+                odds, spare = scratch.tables(part.stop - part.start)
+                self._fill_odds(odds, decisions[part], rows[:, part], spare)
+                probabilities[part] = odds.take(_cells(outcomes[part])) / np.einsum("ij->i", odds)
             parts.append(np.bincount(owners, np.log10(probabilities)))
         return np.concatenate(parts)
 
@@ -107,38 +124,59 @@ class Maxent(NamedTuple):
         """Follow the likelihood's gradient in place, with steps that shrink as a row is updated."""
         order = np.random.default_rng(0).permutation(len(events.symbols))
         shuffled = Events(events.symbols.take(order), events.features.take(order, axis=1))
-        # An unpickled array has a copy of its dtype, with which ``np.add.at`` is many times slower.
-        updates, writer = self.updates.view(np.float64), _RowWriter(self.weights)
+        writer, scratch = _RowWriter(self.weights), _Scratch(2 + len(CONTEXTS))
         for batch in shuffled.batches():
-            _, decisions, rows, taken = self._decisions(batch)
-            current = self.weights.take(rows, axis=0)
-            # The errors stay multiplied by their totals, by which the steps are divided instead.
-            errors = self._odds(decisions, current)
-            totals = np.einsum("ij->i", errors)
-            errors.ravel()[taken] -= totals
-
-            before = updates.take(rows)
-            np.add.at(updates, rows.ravel(), 1.0)
-            crowding = (updates.take(rows) - before).astype(np.float32) / MAX_MOVE
+            _, decisions, rows, outcomes = self._decisions(batch)
+            before = self.updates.take(rows)
+            np.add.at(self.updates, rows.ravel(), 1.0)
+            crowding = (self.updates.take(rows) - before).astype(np.float32) / MAX_MOVE
             inertia = np.sqrt(before.astype(np.float32) + DAMPING) / LEARNING_RATE + crowding
-            writer.add(rows, current, -1 / (inertia * totals), errors)
+            repeats = writer.repeats(rows)
 
-    def _odds(self, decisions: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        logits = weights.sum(axis=0)
-        logits.clip(-MAX_EFFECT, MAX_EFFECT, out=logits)
-        logits += self.biases.take(decisions, axis=0)
-        return np.exp(logits, out=logits)
+            errors, spare, *current = scratch.tables(len(decisions))
+            # The errors stay multiplied by their totals, by which the steps are divided instead.
+            self._fill_odds(errors, decisions, rows, spare, current)
+            totals = np.einsum("ij->i", errors)
+            errors.ravel()[_cells(outcomes)] -= totals
+            writer.add(rows, repeats, current, -1 / (inertia * totals), errors, spare)
+
+    def _fill_odds(
+        self,
+        odds: np.ndarray,
+        decisions: np.ndarray,
+        rows: np.ndarray,
+        spare: np.ndarray,
+        kept: list[np.ndarray] | None = None,
+    ) -> None:
+        """Write the decisions' ``odds``, and optionally each feature's weights into ``kept``.
+
+        A feature's weights are added as soon as they are fetched, while they are in the cache. No
+        row is out of range: the mode only spares ``take`` a copy of its output.
+        """
+        kept = kept or [odds] + [spare] * (len(rows) - 1)
+        logits = self.weights.take(rows[0], 0, kept[0], "wrap")
+        for wanted, table in zip(rows[1:], kept[1:]):
+            logits = np.add(logits, self.weights.take(wanted, 0, table, "wrap"), out=odds)
+        logits.clip(-MAX_EFFECT, MAX_EFFECT, out=odds)
+        odds += self.biases.take(decisions, 0, spare, "wrap")
+        np.exp(odds, out=odds)
 
     def _decisions(self, events: Events) -> tuple[np.ndarray, ...]:
         """For every decision on the way to each symbol: its event, number, rows and outcome."""
         owners, cells = [np.arange(len(events.symbols))], [self.leaves.take(events.symbols)]
-        while len(below_root := np.flatnonzero(cells[-1] >= WIDTH)):
+        while len(below_root := (cells[-1] >= WIDTH).nonzero()[0]):
             owners.append(owners[-1].take(below_root))
             cells.append(self.parents.take(cells[-1].take(below_root) // WIDTH))
-        owners = np.concatenate(owners)
-        decisions, outcomes = np.divmod(np.concatenate(cells, dtype=np.intp), WIDTH)
-        rows = (events.features.take(owners, axis=1) + decisions) & (len(self.weights) - 1)
-        return owners, decisions, rows, np.arange(0, len(outcomes) * WIDTH, WIDTH) + outcomes
+        owners, cells = np.concatenate(owners), np.concatenate(cells)
+        decisions, rows = cells // WIDTH, events.features.take(owners, axis=1)
+        rows += decisions
+        rows &= len(self.weights) - 1
+        return owners, decisions, rows.astype(np.intp), cells - decisions * WIDTH
+
+
+def _cells(outcomes: np.ndarray) -> np.ndarray:
+    """Where each decision's outcome lies in a table with a row per decision."""
+    return np.arange(0, len(outcomes) * WIDTH, WIDTH) + outcomes
 
 
 def _tree(masses: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -171,14 +209,37 @@ def _tree(masses: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
     return biases, cells[:n_symbols], cells[n_symbols : n_symbols + n_decisions]
 
 
+def _aligned_empty(shape: tuple[int, ...], kind: type) -> np.ndarray:
+    """An array whose rows start on cache lines, so that each takes two of them instead of three."""
+    memory = np.empty(math.prod(shape) * np.dtype(kind).itemsize + _ROW_BYTES, np.uint8)
+    return np.ndarray(shape, kind, memory, -memory.ctypes.data % _ROW_BYTES)
+
+
 def _aligned(array: np.ndarray) -> np.ndarray:
-    """A copy whose rows start on cache lines, so that each takes two of them instead of three."""
-    memory = np.empty(array.nbytes + _ROW_BYTES, np.uint8)
-    copy = np.ndarray(array.shape, array.dtype.type, memory, -memory.ctypes.data % _ROW_BYTES)
+    # An unpickled array has a copy of its dtype, with which ``np.add.at`` is many times slower.
+    copy = _aligned_empty(array.shape, array.dtype.type)
     copy[...] = array
     return copy
 
 
+def _aligned_model(*arrays: np.ndarray) -> Maxent:
+    return Maxent(*map(_aligned, arrays))
+
+
+class _Scratch:
+    """Tables of ``WIDTH`` columns that batch after batch reuses, so that they stay in the cache."""
+
+    def __init__(self, n_tables: int):
+        self._memory = np.empty((n_tables, 0, WIDTH), np.float32)
+
+    def tables(self, n_rows: int) -> np.ndarray:
+        """The tables, with ``n_rows`` rows of any content."""
+        n_tables, room, _ = self._memory.shape
+        if room < n_rows:
+            self._memory = _aligned_empty((n_tables, n_rows + n_rows // 8, WIDTH), np.float32)
+        return self._memory[:, :n_rows]
+
+
 class _RowWriter:
     """Does what ``np.add.at`` does for whole rows of weights, several times faster.
 
@@ -192,21 +253,32 @@ class _RowWriter:
         self._last_turns = np.empty(len(weights), np.int32)
         self._places = np.empty(0, np.intp)
 
+    def repeats(self, rows: np.ndarray) -> np.ndarray:
+        """The flat places of those ``rows`` that come again later."""
+        rows, turns = rows.ravel(), np.arange(rows.size, dtype=np.int32)
+        self._last_turns[rows] = turns
+        return np.flatnonzero(self._last_turns.take(rows) != turns)
+
     def add(
-        self, rows: np.ndarray, current: np.ndarray, steps: np.ndarray, errors: np.ndarray
+        self,
+        rows: np.ndarray,
+        repeats: np.ndarray,
+        current: list[np.ndarray],
+        steps: np.ndarray,
+        errors: np.ndarray,
+        spare: np.ndarray,
     ) -> None:
-        """Add ``steps[f, n] * errors[n]`` to ``rows[f, n]``, using up their ``current`` weights."""
-        for values, step in zip(current, steps):
-            values += errors * step[:, None]
-        self._rows.put(rows, current.view(self._rows.dtype))
-
-        turns = np.arange(rows.size, dtype=np.int32)
-        self._last_turns.put(rows, turns)
-        earlier = np.flatnonzero(self._last_turns.take(rows.ravel()) != turns)
-        amounts = errors.take(earlier, axis=0, mode="wrap")
-        amounts *= steps.take(earlier)[:, None]
-        cells = (rows.take(earlier) * (WIDTH // 2)).repeat(WIDTH // 2)
+        """Add ``steps[f, n] * errors[n]`` to ``rows[f, n]``, which holds ``current[f][n]``."""
+        for wanted, weights, step in zip(rows, current, steps):
+            spare[...] = step[:, None]
+            spare *= errors
+            spare += weights
+            self._rows.put(wanted, spare.view(self._rows.dtype))
+
+        amounts = errors.take(repeats, axis=0, mode="wrap").ravel()
+        amounts *= steps.take(repeats).repeat(WIDTH)
+        cells = (rows.take(repeats) * (WIDTH // 2)).repeat(WIDTH // 2)
         if len(self._places) < len(cells):
-            self._places = np.tile(np.arange(WIDTH // 2), rows.size)
+            self._places = np.tile(np.arange(WIDTH // 2), 2 * len(repeats))
         cells += self._places[: len(cells)]
-        np.add.at(self._pairs, cells, amounts.view(np.complex64).ravel())
+        np.add.at(self._pairs, cells, amounts.view(np.complex64))

@@ -1,4 +1,6 @@
+import pickle
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -6,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from reelkin.llm import language_model, maxent
-from reelkin.llm.batches import Ragged
+from reelkin.llm.batches import Ragged, scramble
 from reelkin.llm.documents import ids_and_texts
 from reelkin.llm.jobs import language_model_report
 from reelkin.llm.language_model import fit_language_model, score_documents
@@ -69,6 +71,37 @@ def test_one_symbol_repeated_without_end_leaves_all_scores_finite():
     assert np.isfinite(scores).all() and scores.max() <= 0 and scores.min() > -30
 
 
+def test_contexts_are_hashed_exactly_in_little_more_memory_than_they_take():
+    texts = np.random.default_rng(2).integers(-(2**62), 2**62, (60_000, 7))
+    tracemalloc.start()
+    features = events(texts).features
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.5 * features.nbytes
+
+    padded = np.pad(texts, ((0, 0), (3, 0)), constant_values=-1).astype(np.uint64)
+    for kind, (_, distances) in enumerate(maxent.CONTEXTS):
+        context = scramble(np.array([kind]))
+        for distance in distances:
+            context = scramble(context + padded[:, 3 - distance : -distance].ravel())
+        np.testing.assert_array_equal(features[kind], context >> 32)
+
+
+def test_a_model_that_was_sent_to_a_worker_has_its_rows_on_cache_lines():
+    model = Maxent.untrained(np.ones(N_CLASSES), hash_bits=10)
+    model.learn(events([[1, 2, 3]] * 50))
+    for received in [pickle.loads(pickle.dumps(model)) for _ in range(8)]:
+        assert received.weights.ctypes.data % 128 == received.biases.ctypes.data % 128 == 0
+        np.testing.assert_equal(tuple(received), tuple(model))
+
+
+def test_only_ascii_white_space_parts_tokens():
+    texts = ["", " ", "\t a\n\n B ", "x".join(map(chr, range(300)))]
+    words = language_model._tokens(pa.array(texts))
+    found = words.codes.as_lists(words.distinct.take(words.codes.values)).to_pylist()
+    assert found == [[*brute_force.words(text), language_model._END] for text in texts]
+
+
 def test_word_order_counts_and_the_layout_of_the_table_does_not(spark, monkeypatch):
     rng = random.Random(5)
     phrases = ["red fox runs", "old owl sleeps", "big bear eats", "wet frog jumps"]
