@@ -180,13 +180,16 @@ def bounded_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[sl
 
 
 def map_texts(
-    table: DataFrame, columns_of: Callable[[pa.RecordBatch], dict], schema: str
+    table: DataFrame,
+    columns_of: Callable[[pa.RecordBatch], dict],
+    schema: str,
+    max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The table of the columns that ``columns_of`` gives for batches with a bounded ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in bounded_slices(batch["text"]):
+            for rows in bounded_slices(batch["text"], max_bytes):
                 yield pa.record_batch(columns_of(batch[rows]))
 
     return table.mapInArrow(run, schema)

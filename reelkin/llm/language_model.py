@@ -17,6 +17,7 @@ those may be indistinguishable, and are dealt by lot.
 """
 
 import math
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,7 @@ from reelkin.llm import rare_words
 from reelkin.llm.batches import Ragged, Words, bounded_slices, map_texts
 from reelkin.llm.documents import ids_and_texts, row_lot
 from reelkin.llm.maxent import N_CLASSES, WIDTH, Events, Maxent
+from reelkin.llm.rare_words import bundled
 from reelkin.operators.joins import broadcast_if_small
 from reelkin.workspace import materialize, release
 
@@ -48,6 +50,8 @@ GROUP_TOKENS = 100_000
 _END = "END"
 _ENDING_MARK = "E"
 
+# Text whose words are counted at once. That takes little memory, and more text repeats more words.
+_COUNTED_BYTES = 16 << 20
 _OWN_CLASSES = N_CLASSES // 2
 # Bounds the size of the words that name a class.
 _MAX_WORD_BYTES = 40
@@ -56,18 +60,22 @@ _WEIGHT_BLOCKS = 256
 _FAN_IN = 1_024
 # Most rows of one id that may meet in a shard because their hashes are equal.
 _MAX_REPEATS = 64
+# What a shard yields: the sums of each block, and under a negative block the tokens of each group.
+_LEARNED = "block long, sums binary, group long, tokens binary"
 
 
 class Vocabulary(NamedTuple):
     """The symbols: one unknown word per class, the shared words by their ``keys``, then the groups.
 
-    A key is a word's hash of 64 bits. ``counts`` tells how often training saw each symbol. The
-    words of a class that are not shared are dealt by their keys into its ``n_groups``, if any.
+    A key is a word's hash of 64 bits. ``counts`` tells how often training saw each symbol, and
+    ``classes`` where it belongs. The words of a class that are not shared are dealt by their keys
+    into its ``n_groups``, if any.
     """
 
     class_names: pa.Array
     keys: np.ndarray
     counts: np.ndarray
+    classes: np.ndarray
     n_groups: np.ndarray
 
     @property
@@ -88,21 +96,21 @@ class Vocabulary(NamedTuple):
         return events, rare_words.as_tokens(rare, keys[words.codes.values[places]], events)
 
     def _events(self, words: Words, keys: np.ndarray) -> Events:
-        classes = _classes_of(words.distinct, self.class_names)
         order = np.argsort(keys)
         places = self.keys.searchsorted(keys[order])
         known = places < len(self.keys)
         known[known] = self.keys[places[known]] == keys[order[known]]
-        symbols = classes.astype(np.int64)
-        symbols[order[known]] = N_CLASSES + places[known]
+        symbols, others = np.empty(len(keys), np.int64), order[~known]
+        symbols[order] = N_CLASSES + places
+        symbols[others] = _classes_of(words.distinct.take(others), self.class_names)
+        classes, contexts = self.classes.take(symbols), symbols.copy()
 
-        n_groups, numbers = self.n_groups[classes], keys.view(np.int64)
-        is_grouped = (symbols < N_CLASSES) & (n_groups > 0)
+        grouped = others[self.n_groups[classes[others]] > 0]
         firsts = self.first_group + np.cumsum(self.n_groups) - self.n_groups
-        groups = firsts[classes] + numbers % np.maximum(n_groups, 1)
-        contexts = words.each(np.where(is_grouped, numbers, symbols))
-        events = Events.of(contexts, words.each(classes).values)
-        return events._replace(symbols=words.each(np.where(is_grouped, groups, symbols)).values)
+        contexts[grouped], of_class = keys.view(np.int64)[grouped], classes[grouped]
+        symbols[grouped] = firsts[of_class] + contexts[grouped] % self.n_groups[of_class]
+        events = Events.of(words.each(contexts), words.each(classes).values)
+        return events._replace(symbols=words.each(symbols).values)
 
 
 class LanguageModel(NamedTuple):
@@ -134,12 +142,14 @@ def fit_language_model(
     texts = ids_and_texts(docs)
     model = _untrained(texts, hash_bits, shared_words)
     n_shards = max(1, math.ceil(model.n_tokens / mixing_steps / shard_tokens))
-    drawn = _with_draws(texts)
+    drawn, steps = _with_draws(texts), []
     for step in range(mixing_steps):
         share = drawn.where(F.pmod("turn", F.lit(mixing_steps)) == step).drop("turn")
-        _mixing_step(share, model, n_shards)
+        steps.append(_train_shards(share, model, n_shards))
+        _mix(steps[-1], model.maxent)
     if model.vocabulary.n_groups.any():
-        return model._replace(groups=_fit_groups(texts, model.vocabulary))
+        model = model._replace(groups=_fit_groups(steps, model.vocabulary))
+    release(*steps)
     return model
 
 
@@ -193,24 +203,18 @@ def _with_rare_scores(scored: DataFrame, groups: DataFrame, total: float) -> Dat
     return scored.join(sums, "row", "left").select("doc_id", "n_tokens", *added)
 
 
-def _fit_groups(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def rare_tokens(batch: pa.RecordBatch) -> dict:
-        return {"rare": shared.value.events_and_rare_tokens(_tokens(batch["text"]))[1]}
-
-    tokens = map_texts(texts.select("text"), rare_tokens, f"rare {rare_words.TOKENS}")
+def _fit_groups(steps: list[DataFrame], vocabulary: Vocabulary) -> DataFrame:
+    learned = reduce(DataFrame.unionByName, steps)
+    bundles = learned.where(F.col("block") < 0).select("group", "tokens")
     n_tokens = int(vocabulary.counts[vocabulary.first_group :].sum())
-    tokens = tokens.select(F.inline("rare"))
-    groups = rare_words.fit_groups(tokens, n_tokens, SMOOTHING, WEIGHTS_PER_WORD)
-    shared.destroy()
-    return groups
+    return rare_words.fit_groups(bundles, n_tokens, SMOOTHING, WEIGHTS_PER_WORD)
 
 
 def _untrained(texts: DataFrame, hash_bits: int | None, shared_words: int) -> LanguageModel:
     """The model that knows its symbols and their counts, and nothing of their contexts."""
-    by_batch = map_texts(texts.select("text"), _count_words, "word string, n long")
-    counted = materialize(by_batch.groupBy("word").agg(F.sum("n").alias("n")))
+    by_batch = map_texts(texts.select("text"), _count_words, "word string, n long", _COUNTED_BYTES)
+    # These are sums already, and summing them again before the shuffle costs more than it saves.
+    counted = materialize(by_batch.repartition("word").groupBy("word").agg(F.sum("n").alias("n")))
     names, n_own = _class_names(counted)
 
     def entries(batch: pa.RecordBatch) -> dict:
@@ -235,7 +239,7 @@ def _untrained(texts: DataFrame, hash_bits: int | None, shared_words: int) -> La
     symbols = pa.concat_tables(t.select(["class", "n"]) for t in (frequent.take(order), groups))
     counts = np.append(np.zeros(N_CLASSES, np.int64), symbols["n"].to_numpy())
     classes = np.append(np.arange(N_CLASSES, dtype=np.int16), symbols["class"].to_numpy())
-    vocabulary = Vocabulary(names, keys[order], counts, n_groups)
+    vocabulary = Vocabulary(names, keys[order], counts, classes, n_groups)
     masses = counts + SMOOTHING
     masses[vocabulary.first_group :] += SMOOTHING * groups["n_words"].to_numpy()
     # No unknown word falls into the class of a frequent word, or into one without a name. In a
@@ -327,34 +331,49 @@ def _with_draws(texts: DataFrame) -> DataFrame:
     return texts.join(crowded, is_crowded, "left_anti").select(*by_content).unionByName(by_lot)
 
 
-def _mixing_step(drawn: DataFrame, model: LanguageModel, n_shards: int) -> None:
-    """Train a copy on each shard, and give the model each row's average by number of updates."""
+def _train_shards(drawn: DataFrame, model: LanguageModel, n_shards: int) -> DataFrame:
+    """Train a copy on each shard, and store what was ``_LEARNED``, with each block added up.
+
+    The tokens of grouped words are kept on the way, so that no text is read again for them.
+    """
     shared = drawn.sparkSession.sparkContext.broadcast((model.vocabulary, model.maxent))
 
     def train(shard: pa.Table) -> pa.Table:
         vocabulary, before = shared.value
-        after = before.copy()
+        after, rare = before.copy(), []
         ordered = shard.sort_by("draw")["text"].combine_chunks()
         for part in bounded_slices(ordered):
-            after.learn(vocabulary.events(_tokens(ordered[part])))
+            events, tokens = vocabulary.events_and_rare_tokens(_tokens(ordered[part]))
+            after.learn(events)
+            rare.append(tokens)
         blocks = []
         for (old, n_old), (new, n_new) in zip(_blocks(before), _blocks(after)):
             updates = (n_new - n_old).astype(np.float32)[:, None]
             blocks.append(np.hstack([(new - old) * updates, updates]).tobytes())
         first = shard["shard"][0].as_py() * _WEIGHT_BLOCKS
-        return pa.table({"block": first + np.arange(_WEIGHT_BLOCKS), "sums": blocks})
+        sums = pa.table({"block": first + np.arange(_WEIGHT_BLOCKS), "sums": blocks})
+        bundles = bundled(rare)
+        bundles = bundles.append_column("block", pa.repeat(-1 - first, len(bundles)))
+        return pa.concat_tables([sums, bundles], promote_options="default")
 
     dealt = drawn.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
-    n_tasks, schema = settings.parallelism(drawn.sparkSession), "block long, sums binary"
+    n_tasks, block = settings.parallelism(drawn.sparkSession), F.col("block")
     shards = dealt.repartitionById(min(n_shards, n_tasks), "shard").groupBy("shard")
-    totals, n_left = shards.applyInArrow(train, schema), n_shards
+    learned, n_left = shards.applyInArrow(train, _LEARNED), n_shards
     while n_left > 1:
         n_left = math.ceil(n_left / _FAN_IN)
-        folded = totals.withColumn("block", F.col("block") % (n_left * _WEIGHT_BLOCKS))
-        totals = folded.groupBy("block").applyInArrow(_add_up, schema)
-    blocks = totals.toArrow()
+        folded = F.when(block < 0, block).otherwise(block % (n_left * _WEIGHT_BLOCKS))
+        by_block = learned.withColumn("block", folded).groupBy("block")
+        learned = by_block.applyInArrow(_add_up, _LEARNED)
+    learned = materialize(learned)
     shared.destroy()
-    targets = _blocks(model.maxent)
+    return learned
+
+
+def _mix(learned: DataFrame, maxent: Maxent) -> None:
+    """Give the model each row's average over the shards, by their numbers of updates."""
+    blocks = learned.where(F.col("block") >= 0).select("block", "sums").toArrow()
+    targets = _blocks(maxent)
     for block, sums in zip(blocks["block"].to_pylist(), blocks["sums"]):
         sums = np.frombuffer(sums.as_buffer(), np.float32).reshape(-1, WIDTH + 1)
         weights, updates = targets[block]
@@ -369,6 +388,8 @@ def _blocks(maxent: Maxent) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def _add_up(blocks: pa.Table) -> pa.Table:
+    if blocks["block"][0].as_py() < 0:
+        return blocks
     sums = Ragged.of_bytes(blocks["sums"].combine_chunks()).values.view(np.float32)
     total = sums.reshape(len(blocks), -1).sum(axis=0, dtype=np.float64).astype(np.float32)
-    return pa.table({"block": blocks["block"][:1], "sums": [total.tobytes()]})
+    return blocks[:1].set_column(blocks.column_names.index("sums"), "sums", [[total.tobytes()]])

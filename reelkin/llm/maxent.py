@@ -9,6 +9,7 @@ for training large scale neural network language models", 2011).
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -38,9 +39,9 @@ MAX_MOVE = 2.0
 MAX_EFFECT = 12.0
 
 _ROW_BYTES = 4 * WIDTH
-# As many tokens, and as many rows of weights, as can be worked on within the processor's cache.
+# As many tokens, and as many decisions, as can be worked on within the processor's cache.
 _CACHED_TOKENS = 16_384
-_CACHED_ROWS = 2_048
+_CACHED_DECISIONS = 320
 _MAX_DISTANCE = max(max(distances) for _, distances in CONTEXTS)
 
 
@@ -75,7 +76,7 @@ class Events(NamedTuple):
     def batches(self, size: int = BATCH_TOKENS) -> Iterator["Events"]:
         """These events in stretches of ``size``."""
         for part in stretches(len(self.symbols), size):
-            yield Events(self.symbols[part], self.features[:, part])
+            yield Events(self.symbols[part], self.features[:, part].copy())
 
 
 class Maxent(NamedTuple):
@@ -109,74 +110,50 @@ class Maxent(NamedTuple):
 
     def log10_probabilities(self, events: Events) -> np.ndarray:
         """The probability of each symbol in its context."""
-        parts, scratch = [np.empty(0)], _Scratch(2)
+        parts, softmax = [np.empty(0)], _Softmax(self, 2 * _CACHED_DECISIONS)
+        table = _aligned_empty((softmax.size, WIDTH), np.float32)
+        row_starts = np.arange(0, table.size, WIDTH)
         for batch in events.batches(_CACHED_TOKENS // 2):
-            owners, decisions, rows, outcomes = self._decisions(batch)
-            probabilities = np.empty(len(decisions), np.float32)
-            for part in stretches(len(decisions), _CACHED_ROWS):
-                odds, spare = scratch.tables(part.stop - part.start)
-                self._fill_odds(odds, decisions[part], rows[:, part], spare)
-                probabilities[part] = odds.take(_cells(outcomes[part])) / np.einsum("ij->i", odds)
-            parts.append(np.bincount(owners, np.log10(probabilities)))
+            owners, cells = map(np.concatenate, self._levels(batch.symbols))
+            decisions, rows, outcomes = self._decisions(batch, owners, cells)
+            chosen, totals = np.empty((2, len(cells)), np.float32)
+            for part in stretches(len(cells), softmax.size):
+                odds = table[: part.stop - part.start]
+                softmax.fill(odds, totals[part], decisions[part], rows[:, part])
+                odds.take(row_starts[: len(odds)] + outcomes[part], None, chosen[part], "clip")
+            parts.append(np.bincount(owners, np.log10(chosen / totals)))
         return np.concatenate(parts)
 
     def learn(self, events: Events) -> None:
         """Follow the likelihood's gradient in place, with steps that shrink as a row is updated."""
         order = np.random.default_rng(0).permutation(len(events.symbols))
         shuffled = Events(events.symbols.take(order), events.features.take(order, axis=1))
-        writer, scratch = _RowWriter(self.weights), _Scratch(2 + len(CONTEXTS))
-        for batch in shuffled.batches():
-            _, decisions, rows, outcomes = self._decisions(batch)
-            before = self.updates.take(rows)
-            np.add.at(self.updates, rows.ravel(), 1.0)
-            crowding = (self.updates.take(rows) - before).astype(np.float32) / MAX_MOVE
-            inertia = np.sqrt(before.astype(np.float32) + DAMPING) / LEARNING_RATE + crowding
-            repeats = writer.repeats(rows)
-
-            errors, spare, *current = scratch.tables(len(decisions))
-            # The errors stay multiplied by their totals, by which the steps are divided instead.
-            self._fill_odds(errors, decisions, rows, spare, current)
-            totals = np.einsum("ij->i", errors)
-            errors.ravel()[_cells(outcomes)] -= totals
-            writer.add(rows, repeats, current, -1 / (inertia * totals), errors, spare)
-
-    def _fill_odds(
-        self,
-        odds: np.ndarray,
-        decisions: np.ndarray,
-        rows: np.ndarray,
-        spare: np.ndarray,
-        kept: list[np.ndarray] | None = None,
-    ) -> None:
-        """Write the decisions' ``odds``, and optionally each feature's weights into ``kept``.
-
-        A feature's weights are added as soon as they are fetched, while they are in the cache. No
-        row is out of range: the mode only spares ``take`` a copy of its output.
-        """
-        kept = kept or [odds] + [spare] * (len(rows) - 1)
-        logits = self.weights.take(rows[0], 0, kept[0], "wrap")
-        for wanted, table in zip(rows[1:], kept[1:]):
-            logits = np.add(logits, self.weights.take(wanted, 0, table, "wrap"), out=odds)
-        logits.clip(-MAX_EFFECT, MAX_EFFECT, out=odds)
-        odds += self.biases.take(decisions, 0, spare, "wrap")
-        np.exp(odds, out=odds)
-
-    def _decisions(self, events: Events) -> tuple[np.ndarray, ...]:
-        """For every decision on the way to each symbol: its event, number, rows and outcome."""
-        owners, cells = [np.arange(len(events.symbols))], [self.leaves.take(events.symbols)]
+        learner, (owners, cells) = _Learner(self), self._levels(shuffled.symbols)
+        firsts = np.arange(0, len(order) + BATCH_TOKENS, BATCH_TOKENS)
+        for bounds in zip(*(pairwise(level.searchsorted(firsts).tolist()) for level in owners)):
+            batch = (_joined(levels, bounds) for levels in (owners, cells))
+            learner.step(*self._decisions(shuffled, *batch))
+
+    def _levels(self, symbols: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Level by level from the symbols up: which are still below the root, and their cells."""
+        owners, cells = [np.arange(len(symbols))], [self.leaves.take(symbols)]
         while len(below_root := (cells[-1] >= WIDTH).nonzero()[0]):
             owners.append(owners[-1].take(below_root))
             cells.append(self.parents.take(cells[-1].take(below_root) // WIDTH))
-        owners, cells = np.concatenate(owners), np.concatenate(cells)
+        return owners, cells
+
+    def _decisions(
+        self, events: Events, owners: np.ndarray, cells: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """For each cell on the way to its owner's symbol: the decision, its rows and outcome."""
         decisions, rows = cells // WIDTH, events.features.take(owners, axis=1)
         rows += decisions
         rows &= len(self.weights) - 1
-        return owners, decisions, rows.astype(np.intp), cells - decisions * WIDTH
+        return decisions.astype(np.intp), rows, (cells - decisions * WIDTH).astype(np.intp)
 
 
-def _cells(outcomes: np.ndarray) -> np.ndarray:
-    """Where each decision's outcome lies in a table with a row per decision."""
-    return np.arange(0, len(outcomes) * WIDTH, WIDTH) + outcomes
+def _joined(levels: list[np.ndarray], bounds: tuple[tuple[int, int], ...]) -> np.ndarray:
+    return np.concatenate([level[start:end] for level, (start, end) in zip(levels, bounds)])
 
 
 def _tree(masses: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -226,59 +203,136 @@ def _aligned_model(*arrays: np.ndarray) -> Maxent:
     return Maxent(*map(_aligned, arrays))
 
 
-class _Scratch:
-    """Tables of ``WIDTH`` columns that batch after batch reuses, so that they stay in the cache."""
+class _Softmax:
+    """Gives the odds of up to ``size`` decisions at a time, in memory that stays in the cache."""
 
-    def __init__(self, n_tables: int):
-        self._memory = np.empty((n_tables, 0, WIDTH), np.float32)
+    def __init__(self, model: Maxent, size: int):
+        self.size, self._weights, self._biases = size, model.weights, model.biases
+        self._memory = _aligned_empty(((len(CONTEXTS) + 1) * size, WIDTH), np.float32)
+        self._full = self._tables(size)
+        self._limits = [np.array(limit, np.float32) for limit in (-MAX_EFFECT, MAX_EFFECT)]
 
-    def tables(self, n_rows: int) -> np.ndarray:
-        """The tables, with ``n_rows`` rows of any content."""
-        n_tables, room, _ = self._memory.shape
-        if room < n_rows:
-            self._memory = _aligned_empty((n_tables, n_rows + n_rows // 8, WIDTH), np.float32)
-        return self._memory[:, :n_rows]
+    def fill(
+        self, odds: np.ndarray, totals: np.ndarray, decisions: np.ndarray, rows: np.ndarray
+    ) -> np.ndarray:
+        """Write the ``odds`` and their ``totals``, and lend out the weights of the ``rows``.
 
+        No row is out of range: the mode only spares ``take`` a copy of its output.
+        """
+        tables = self._full if len(odds) == self.size else self._tables(len(odds))
+        weights, logits, *further, biases = tables
+        self._weights.take(rows, 0, weights, "clip")
+        for feature in further:
+            logits = np.add(logits, feature, odds)
+        logits.clip(*self._limits, odds)
+        odds += self._biases.take(decisions, 0, biases, "clip")
+        np.exp(odds, odds)
+        np.einsum("ij->i", odds, out=totals)
+        return weights
+
+    def _tables(self, n_rows: int) -> tuple[np.ndarray, ...]:
+        """Room for the weights of all features, then for each one's, and for the biases."""
+        tables = self._memory[: (len(CONTEXTS) + 1) * n_rows].reshape(-1, n_rows, WIDTH)
+        return tables[:-1], *tables
+
+
+class _Uses(NamedTuple):
+    """All uses of rows by a batch ``in_order``, and the rows that are ``shared`` by several.
+
+    Those with the most ``n_uses`` come first. ``places`` lists their uses in ``turns``, each of
+    which has one use of every row that has any left. ``ranks`` tells which row a place uses.
+    """
 
-class _RowWriter:
-    """Does what ``np.add.at`` does for whole rows of weights, several times faster.
+    in_order: np.ndarray
+    shared: np.ndarray
+    n_uses: np.ndarray
+    places: np.ndarray
+    ranks: np.ndarray
+    turns: np.ndarray
 
-    Copying a row is far cheaper than adding to it cell by cell. The last amount for each row is
-    thus added by a copy, and only the earlier ones of repeated rows by cells, two at a time.
+    @classmethod
+    def of(cls, rows: np.ndarray, n_rows: int) -> "_Uses":
+        """The uses that are listed in ``rows``, of a table of ``n_rows``."""
+        # Sorting numbers that carry their places is many times faster than a stable ``argsort``.
+        bits = rows.size.bit_length()
+        keys = np.left_shift(rows.ravel(), bits, dtype="u4" if n_rows << bits <= 1 << 32 else "u8")
+        keys |= np.arange(len(keys), dtype=keys.dtype)
+        keys.sort()
+        in_order, again = keys >> bits, np.zeros(len(keys) + 1, bool)
+        np.equal(in_order[1:], in_order[:-1], out=again[1:-1])
+        bounds = (again[1:] != again[:-1]).nonzero()[0]
+        busiest = np.sort(bounds[::2] - bounds[1::2] << bits | bounds[::2])
+        firsts, n_uses = busiest & (1 << bits) - 1, 1 - (busiest >> bits)
+
+        n_left = len(n_uses) - np.bincount(n_uses).cumsum()[:-1]
+        turns = np.concatenate([[0], n_left.cumsum()])
+        ranks = np.arange(turns[-1]) - turns[:-1].repeat(n_left)
+        uses = firsts.take(ranks) + np.arange(-1, len(n_left) - 1).repeat(n_left)
+        # The first turn takes each row's last use, and the others follow in their order.
+        uses[: len(n_uses)] += n_uses
+        places = (keys.take(uses) & (1 << bits) - 1).astype(np.intp)
+        in_order = in_order.astype(np.intp)
+        return cls(in_order, in_order.take(firsts), n_uses, places, ranks, turns)
+
+
+class _Learner:
+    """Changes a model batch by batch. All decisions of a batch see the weights from before it.
+
+    Fetching a row from memory costs more than the arithmetic on it. A row that a batch uses once
+    is thus changed while it is still in the cache, and only shared rows wait for the batch's end.
     """
 
-    def __init__(self, weights: np.ndarray):
-        self._rows = weights.view((np.void, _ROW_BYTES))
-        self._pairs = weights.view(np.complex64).ravel()
-        self._last_turns = np.empty(len(weights), np.int32)
-        self._places = np.empty(0, np.intp)
-
-    def repeats(self, rows: np.ndarray) -> np.ndarray:
-        """The flat places of those ``rows`` that come again later."""
-        rows, turns = rows.ravel(), np.arange(rows.size, dtype=np.int32)
-        self._last_turns[rows] = turns
-        return np.flatnonzero(self._last_turns.take(rows) != turns)
-
-    def add(
-        self,
-        rows: np.ndarray,
-        repeats: np.ndarray,
-        current: list[np.ndarray],
-        steps: np.ndarray,
-        errors: np.ndarray,
-        spare: np.ndarray,
-    ) -> None:
-        """Add ``steps[f, n] * errors[n]`` to ``rows[f, n]``, which holds ``current[f][n]``."""
-        for wanted, weights, step in zip(rows, current, steps):
-            spare[...] = step[:, None]
-            spare *= errors
-            spare += weights
-            self._rows.put(wanted, spare.view(self._rows.dtype))
-
-        amounts = errors.take(repeats, axis=0, mode="wrap").ravel()
-        amounts *= steps.take(repeats).repeat(WIDTH)
-        cells = (rows.take(repeats) * (WIDTH // 2)).repeat(WIDTH // 2)
-        if len(self._places) < len(cells):
-            self._places = np.tile(np.arange(WIDTH // 2), 2 * len(repeats))
-        cells += self._places[: len(cells)]
-        np.add.at(self._pairs, cells, amounts.view(np.complex64))
+    def __init__(self, model: Maxent):
+        self._model, self._softmax = model, _Softmax(model, _CACHED_DECISIONS)
+        self._rows = model.weights.view((np.void, _ROW_BYTES))
+        self._errors, self._amounts, self._sums = _Scratch(), _Scratch(), _Scratch()
+
+    def step(self, decisions: np.ndarray, rows: np.ndarray, outcomes: np.ndarray) -> None:
+        """Learn from one batch."""
+        uses, rows = _Uses.of(rows, len(self._rows)), rows.astype(np.intp)
+        np.add.at(self._model.updates, uses.in_order, 1.0)
+        inertia = self._inertia(rows, 1)
+        inertia.ravel()[uses.places] = np.inf
+
+        errors, totals = self._errors.table(len(decisions)), np.empty(len(decisions), np.float32)
+        cells, chosen = errors.ravel(), np.arange(0, errors.size, WIDTH) + outcomes
+        for part in stretches(len(decisions), self._softmax.size):
+            error, total, wanted = errors[part], totals[part], rows[:, part].copy()
+            weights = self._softmax.fill(error, total, decisions[part], wanted)
+            # The errors stay multiplied by their totals, by which the steps are divided instead.
+            cells[chosen[part]] -= total
+            amounts = self._amounts.table(wanted.size).reshape(weights.shape)
+            amounts[...] = (-1 / (inertia[:, part] * total))[:, :, None]
+            amounts *= error
+            weights += amounts
+            self._rows.put(wanted, weights.view(self._rows.dtype))
+        self._change_shared(uses, errors, totals)
+
+    def _change_shared(self, uses: _Uses, errors: np.ndarray, totals: np.ndarray) -> None:
+        decisions = uses.places - uses.places // len(errors) * len(errors)
+        inertia = self._inertia(uses.shared, uses.n_uses).take(uses.ranks)
+        amounts = errors.take(decisions, 0, self._amounts.table(len(decisions)), "clip")
+        amounts *= (-1 / (inertia * totals.take(decisions)))[:, None]
+        sums = self._model.weights.take(uses.shared, 0, self._sums.table(len(uses.shared)), "clip")
+        for start, end in pairwise(uses.turns.tolist()):
+            busy = sums[: end - start]
+            busy += amounts[start:end]
+        self._rows.put(uses.shared, sums.view(self._rows.dtype))
+
+    def _inertia(self, rows: np.ndarray, n_uses: np.ndarray | int) -> np.ndarray:
+        """By how much to divide the errors of ``rows``, whose ``n_uses`` are already counted."""
+        before = (self._model.updates.take(rows) - n_uses).astype(np.float32)
+        return np.sqrt(before + DAMPING) / LEARNING_RATE + np.float32(n_uses) / MAX_MOVE
+
+
+class _Scratch:
+    """A table of ``WIDTH`` columns that batch after batch reuses, so that it stays in the cache."""
+
+    def __init__(self):
+        self._memory = np.empty((0, WIDTH), np.float32)
+
+    def table(self, n_rows: int) -> np.ndarray:
+        """The table, with ``n_rows`` rows of any content."""
+        if len(self._memory) < n_rows:
+            self._memory = _aligned_empty((n_rows + n_rows // 8, WIDTH), np.float32)
+        return self._memory[:n_rows]

@@ -57,18 +57,25 @@ def as_tokens(places: Ragged, keys: np.ndarray, events: Events) -> pa.Array:
     """Per text, the ``TOKENS`` for the events at ``places``, whose words have these ``keys``."""
     tokens = np.empty(len(keys), _TOKEN)
     tokens["key"], tokens["features"] = keys, events.features.take(places.values, axis=1).T
-    packed = Ragged(tokens.view(np.uint8), np.arange(len(keys) + 1) * _TOKEN.itemsize).as_binary()
-    groups = pa.array(events.symbols.take(places.values))
+    groups, packed = pa.array(events.symbols.take(places.values)), _packed(tokens)
     return places.as_lists(pa.StructArray.from_arrays([groups, packed], ["group", "token"]))
 
 
+def bundled(parts: list[pa.Array]) -> pa.Table:
+    """Arrays of ``TOKENS`` as one row per ``group``, with all its ``tokens`` end to end."""
+    groups, tokens = pa.concat_arrays([part.flatten() for part in parts]).sort(by="group").flatten()
+    groups, sizes = np.unique(groups.to_numpy(), return_counts=True)
+    bundles = Ragged.of_lengths(Ragged.of_bytes(tokens).values, sizes * _TOKEN.itemsize)
+    return pa.table({"group": groups, "tokens": bundles.as_binary()})
+
+
 def fit_groups(
-    tokens: DataFrame, n_tokens: int, smoothing: float, weights_per_word: int
+    bundles: DataFrame, n_tokens: int, smoothing: float, weights_per_word: int
 ) -> DataFrame:
-    """The ``model`` of each ``group``, learned from every ``token`` of it once."""
+    """The ``model`` of each ``group``, learned once from each of its ``bundled`` tokens."""
 
     def train(rows: pa.Table) -> pa.Table:
-        ordered = _unpacked(rows.sort_by("token")["token"].combine_chunks())
+        ordered = _unpacked(_packed(_unpacked(rows["tokens"].combine_chunks())).sort())
         keys, counts = np.unique(ordered["key"], return_counts=True)
         counts = np.append(0, counts)
         hash_bits = max(_MIN_HASH_BITS, (len(keys) * weights_per_word // WIDTH).bit_length())
@@ -77,7 +84,7 @@ def fit_groups(
         group.maxent.learn(group.events(ordered))
         return pa.table({"group": rows["group"][:1], "model": [group.as_bytes()]})
 
-    groups = spread(tokens, "group", n_rows=n_tokens).groupBy("group")
+    groups = spread(bundles, "group", n_rows=n_tokens).groupBy("group")
     return materialize(groups.applyInArrow(train, "group long, model binary"))
 
 
@@ -101,9 +108,14 @@ def score_tokens(tokens: DataFrame, n_tokens: int, groups: DataFrame) -> DataFra
                     yield pa.record_batch({"row": rows["row"], "n": counts, "score": scores})
 
     both = spread(tokens.unionByName(groups, allowMissingColumns=True), "group", n_rows=n_tokens)
-    models_first = both.sortWithinPartitions("group", F.isnull("model"))
+    # Spark sorts by one number far faster than by two columns of which the first is mostly tied.
+    models_first = both.sortWithinPartitions(2 * F.col("group") + F.isnull("model").cast("long"))
     return models_first.mapInArrow(score, "row long, n long, score double")
 
 
+def _packed(tokens: np.ndarray) -> pa.Array:
+    return Ragged(tokens.view(np.uint8), np.arange(len(tokens) + 1) * _TOKEN.itemsize).as_binary()
+
+
 def _unpacked(tokens: pa.Array) -> np.ndarray:
     return Ragged.of_bytes(tokens).values.view(_TOKEN)

@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelkin.llm import language_model, maxent
 from reelkin.llm.batches import Ragged, scramble
@@ -63,6 +64,33 @@ def test_scores_and_a_step_match_a_softmax_worked_token_by_token(hash_bits):
     np.testing.assert_array_equal(trained.updates, model.updates + uses)
 
 
+@pytest.mark.parametrize("n_tokens", [0, 1, 2 * maxent.BATCH_TOKENS, 2 * maxent.BATCH_TOKENS + 1])
+def test_many_tokens_are_learned_as_their_batches_are_one_after_another(n_tokens):
+    rng, n_symbols = np.random.default_rng(3), 5_000
+    masses, classes = rng.zipf(2, n_symbols) + 0.5, rng.zipf(1.5, n_symbols) % N_CLASSES
+    tokens = events(rng.zipf(1.2, (1, n_tokens)) % n_symbols)
+    at_once, in_turn = (Maxent.untrained(masses, 14, classes) for _ in range(2))
+    at_once.learn(tokens)
+    order = np.random.default_rng(0).permutation(n_tokens)
+    for batch in np.split(order, [maxent.BATCH_TOKENS, 2 * maxent.BATCH_TOKENS]):
+        in_turn.learn(Events(tokens.symbols[batch], tokens.features[:, batch]))
+    np.testing.assert_allclose(at_once.weights, in_turn.weights, atol=1e-4)
+    np.testing.assert_array_equal(at_once.updates, in_turn.updates)
+
+
+@pytest.mark.parametrize("hash_bits", [3, 22, 23, 32])
+def test_every_use_of_a_shared_row_has_one_turn_in_tables_of_any_size(hash_bits):
+    rng = np.random.default_rng(7)
+    rows = rng.integers(0, 1 << hash_bits, 500, np.uint32)[rng.zipf(1.2, (5, 200)) % 500]
+    uses = maxent._Uses.of(rows, 1 << hash_bits)
+    distinct, counts = np.unique(rows, return_counts=True)
+    shared = dict(zip(distinct[counts > 1], counts[counts > 1]))
+    assert dict(zip(uses.shared, uses.n_uses)) == shared
+    assert sorted(uses.places) == [n for n, row in enumerate(rows.flat) if row in shared]
+    for turn in np.split(uses.places, uses.turns):
+        np.testing.assert_array_equal(rows.take(turn), uses.shared[: len(turn)])
+
+
 def test_one_symbol_repeated_without_end_leaves_all_scores_finite():
     model = Maxent.untrained(np.ones(N_CLASSES), hash_bits=10)
     for symbol in (5, 900, 5):
@@ -162,6 +190,29 @@ def test_words_beyond_the_shared_ones_are_still_counted_and_told_apart(spark, co
     assert score[0] > score[1] + 0.5 and score[2] > score[3] + 0.5
 
 
+def test_a_text_is_read_once_to_count_and_once_to_learn_even_with_grouped_words(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text_of(number):
+        reads.add(1)
+        return " ".join(f"word{number * 10 + n}" for n in range(20))
+
+    docs = spark.range(100).select(F.col("id").alias("doc_id"), text_of("id").alias("text"))
+    assert fit_language_model(docs, 10, shared_words=600).groups.count() > 0
+    assert reads.value == 2 * 100
+
+
+def test_groups_learn_the_same_from_one_shard_as_from_many(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_OWN_CLASSES", 4)
+    monkeypatch.setattr(language_model, "_FAN_IN", 3)
+    texts = [f"we keep {n % 7}ing and {n % 5}ed" for n in range(12)] + ["we keep on"] * 100
+    docs = documents(spark, list(enumerate(texts)))
+    one = fit_language_model(docs, 10, mixing_steps=1, shared_words=4)
+    many = fit_language_model(docs, 10, shard_tokens=25, shared_words=4)
+    assert sorted(one.groups.collect()) == sorted(many.groups.collect()) != []
+
+
 def test_probabilities_sum_to_one_over_shared_and_grouped_words(spark, monkeypatch):
     monkeypatch.setattr(language_model, "GROUP_TOKENS", 1)
     monkeypatch.setattr(language_model, "_OWN_CLASSES", 4)
