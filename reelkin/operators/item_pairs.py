@@ -155,7 +155,8 @@ def changed_distances(pairs: DataFrame, histories: DataFrame) -> DataFrame:
     increments = _pair_increments(histories).where(
         f"added_support > 0 OR abs(added_distance) > {_NEGLIGIBLE}"
     )
-    return probe_join(increments, pairs, PAIR_KEY).selectExpr(
+    # A changed rating alters a pair for each other rating in its history.
+    return probe_join(increments, pairs, PAIR_KEY, n_rows=written_rows(histories)).selectExpr(
         *PAIR_KEY,
         "distance AS old_distance",
         "support AS old_support",

@@ -128,20 +128,25 @@ def matching(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     Parquet sorted by that id, only the files and pages that hold those values are read.
     """
     rows, column = materialize(rows), on[0]
-    ids = rows.select(column).dropna()
-    listed = [str(value) for (value,) in ids.distinct().limit(_MAX_LISTED_IDS + 1).collect()]
+    ids = rows.select(column).dropna().distinct()
+    # The lowest ids and the highest are either all of them or tell their range, in a single scan.
+    ends = ids.orderBy(column).limit(_MAX_LISTED_IDS).union(ids.orderBy(F.desc(column)).limit(1))
+    listed = sorted({value for (value,) in ends.collect()})
     if len(listed) <= _MAX_LISTED_IDS:
-        wanted = f"{column} IN ({', '.join(listed) or 'NULL'})"
+        wanted = f"{column} IN ({', '.join(map(str, listed)) or 'NULL'})"
     else:
-        wanted = F.col(column).between(*ids.agg(F.min(column), F.max(column)).first())
+        wanted = F.col(column).between(listed[0], listed[-1])
     return table.where(wanted).join(rows, list(on), "left_semi").select(*table.columns)
 
 
-def probe_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+def probe_join(rows: DataFrame, table: DataFrame, on: Sequence[str], n_rows: int = 0) -> DataFrame:
     """A left join to a far larger table, both with one row per key.
 
     Spark cannot broadcast the left side of a left join, but it can broadcast its keys as a filter.
-    While they are few, just the table's ``matching`` rows are thus shuffled.
+    While they are few, just the table's ``matching`` rows are thus shuffled. If their expected
+    ``n_rows`` are too many for that, the filter would only repeat the join and is left out.
     """
-    rows = materialize(rows)
-    return rows.join(matching(table, rows, on).hint("merge"), list(on), "left")
+    if fits_broadcast(rows, n_rows):
+        rows = materialize(rows)
+        table = matching(table, rows, on)
+    return rows.join(table.hint("merge"), list(on), "left")

@@ -39,9 +39,10 @@ class RatingStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.ratings = StoredTable(spark, f"{folder}/ratings", _SCHEMA, RATING_KEY)
-        self.distances = StoredTable(spark, f"{folder}/item_distances", PAIR_SCHEMA, PAIR_KEY)
-        by_line = partial(StoredTable, spark, order=["line_id"])
+        table = partial(StoredTable, spark, across_files=False)
+        self.ratings = table(f"{folder}/ratings", _SCHEMA, RATING_KEY)
+        self.distances = table(f"{folder}/item_distances", PAIR_SCHEMA, PAIR_KEY)
+        by_line = partial(table, order=["line_id"])
         self.quarantine = by_line(f"{folder}/quarantine", QUARANTINE_SCHEMA)
         self.lines = by_line(f"{folder}/lines", "line_id long, digest long")
 
@@ -67,8 +68,9 @@ class RatingStore:
     def build(self, log: DataFrame) -> None:
         """Replace the whole content with the ratings of a log."""
         version = self.ratings.next_version()
-        rows = materialize(dated_ratings(log).withColumn("n_lines", F.lit(0)))
+        rows = dated_ratings(log).withColumn("n_lines", F.lit(0))
         if self.distances.next_version():
+            rows = materialize(rows)
             self.distances.replace(item_distances(rows), version)
         if self.lines.next_version():
             self.lines.replace(self._no_lines(), version)
@@ -87,9 +89,10 @@ class RatingStore:
 
     def add_lines(self, accepted: DataFrame) -> DataFrame | None:
         """Upsert what ``accept`` gave; return the ``changed_distances`` if distances are kept."""
-        seen = self.lines.matching(accepted, ["line_id"], before=self.ratings.next_version())
-        digested = accepted.withColumn("digest", F.xxhash64(*RATING_KEY, "rating", "ts"))
-        new = materialize(digested.join(seen, seen.columns, "left_anti"))
+        new = accepted.withColumn("digest", F.xxhash64(*RATING_KEY, "rating", "ts"))
+        if self.lines.next_version():
+            seen = self.lines.matching(accepted, ["line_id"], before=self.ratings.next_version())
+            new = materialize(new.join(seen, seen.columns, "left_anti"))
         return self._upsert(dated_ratings(new).withColumn("n_lines", F.col("n_rows")), new)
 
     def add_log(self, log: DataFrame) -> DataFrame | None:

@@ -43,6 +43,9 @@ class StoredTable:
 
     With a ``key``, added rows replace all earlier rows of the same key; without, they are appended.
     Rows are stored in ``order``, which is that of the key unless it is given.
+
+    Sorting ``across_files`` takes a pass to find their ranges and a shuffle of its own. Without it,
+    each file is sorted by itself, and a lookup reads pages of each until the writes are merged.
     """
 
     spark: SparkSession
@@ -50,6 +53,7 @@ class StoredTable:
     schema: str
     key: Sequence[str] = ()
     order: Sequence[str] = ()
+    across_files: bool = True
 
     def next_version(self) -> int:
         """The version after the last complete one; 0 if nothing has been written."""
@@ -83,7 +87,7 @@ class StoredTable:
             span *= WRITES_PER_MERGE
         if span > 1:
             recent = [w for w in self._current_writes(version + 1) if w.version > version - span]
-            self._write(self._combine(recent), version, recent[0].since)
+            self._write(self._combine(recent), version, recent[0].since, is_merge=True)
         return stored
 
     def obsolete_folders(self) -> list[str]:
@@ -91,15 +95,21 @@ class StoredTable:
         needed = {*self._current_writes(), *self._current_writes(self.next_version() - 1)}
         return [write.path for write in self._complete_writes() if write not in needed]
 
-    def _write(self, rows: DataFrame, version: int, since: int) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, version: int, since: int, is_merge: bool = False
+    ) -> DataFrame:
         prefix = f"v{version:08d}-attempt"
         earlier = (path.rpartition(prefix)[2] for path in self._glob(f"{prefix}*"))
         attempt = max((int(rest.partition("-")[0]) for rest in earlier), default=0) + 1
         folder = f"{self.path}/{prefix}{attempt}-since{since}"
         fields = StructType.fromDDL(self.schema)
         rows, order = rows.select(*fields.names).to(fields), self.order or self.key
-        writer = (rows.orderBy(*order) if order else rows).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        if order and (self.across_files or is_merge):
+            rows = rows.orderBy(*order)
+        elif order:
+            # Spark leaves this shuffle out if the rows were just grouped or joined by the order.
+            rows = rows.repartition(*order).sortWithinPartitions(*order)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         return scan(self.spark, self.schema, folder)
 
     def _glob(self, pattern: str) -> list[str]:
