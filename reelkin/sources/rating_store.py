stream_item_distances: store a batch without grouping it again

Symptom: Streaming 33 MB of ratings wrote 458 MB of shuffle data and read 417 MB.
Evidence: After a batch was reduced to one row per user and item, the upsert shuffled it twice more, 41 MB for a semi join and 78 MB to group it again, even when nothing was stored yet.
Fix: The upsert is one left join of the batch to the stored rows. Spark drops that join for an empty store, so a first batch is written by the tasks that reduce it, without a scratch copy. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1043 -> 669 s, shuffle 4.24 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 0.83 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 4394 -> 4050 s, shuffle 21.93 -> 10.14 GB, spill 6.75 -> 7.96 GB, read 8.62 -> 5.38 GB, longest task 177 -> 232 s, peak JVM execution memory of a task 805 -> 705 MB; with hot keys, at 1 GB of input CPU 734 -> 662 s, shuffle 3.22 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.72 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -102,20 +102,19 @@ class RatingStore:
         return self._upsert(rows, self._no_lines() if is_left_behind else None)
 
     def _upsert(self, rows: DataFrame, lines: DataFrame | None) -> DataFrame | None:
-        version, rows, changed = self.ratings.next_version(), materialize(rows), None
-        stored = materialize(self.ratings.matching(rows, ["user_id"]))
+        version, changed = self.ratings.next_version(), None
+        # Spark drops the joins with an empty table, so the first rows are stored as they come.
+        rows = materialize(rows) if version else rows
+        stored = self.ratings.matching(rows, ["user_id"])
         if self.distances.next_version():
+            stored = materialize(stored)
             sides = (side.select(*RATING_KEY, "rating") for side in (stored, rows))
             histories = materialize(changed_histories(*sides))
             changed = materialize(changed_distances(self.read_distances(), histories))
             self.distances.add(changed, version)
         if lines is not None:
             self.lines.add(lines, version)
-
-        both = stored.join(rows, RATING_KEY, "left_semi").unionByName(rows).groupBy(*RATING_KEY)
-        counts = (F.sum(name).alias(name) for name in ("n_rows", "n_lines"))
-        merged = both.agg(F.max(F.struct("rating", "ts")).alias("best"), *counts)
-        self.ratings.add(merged.select("*", "best.*"), version)
+        self.ratings.add(_merged(rows, stored), version)
         self._refresh_views()
         return changed
 
@@ -126,3 +125,15 @@ class RatingStore:
         for view, path in list(_views.get(self.ratings.spark, {}).items()):
             if path == self.ratings.path:
                 self.show_as(view)
+
+
+def _merged(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each of ``rows`` combined with the ``stored`` row of its user and item, if there is one."""
+    both = rows.alias("new").join(stored.alias("old"), RATING_KEY, "left")
+    merged = both.selectExpr(
+        *RATING_KEY,
+        "greatest(struct(new.rating, new.ts), struct(old.rating, old.ts)) AS best",
+        "new.n_rows + zeroifnull(old.n_rows) AS n_rows",
+        "new.n_lines + zeroifnull(old.n_lines) AS n_lines",
+    )
+    return merged.select(*RATING_KEY, "best.*", "n_rows", "n_lines")

@@ -14,10 +14,11 @@ from reelkin.small_tables import from_rows
 from reelkin.sources import stored_tables
 from reelkin.sources.rating_store import RatingStore
 from reelkin.sources.tables import SCHEMAS
+from reelkin.streaming import jobs, jobs_sql
 from reelkin.workspace import materialize
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.datasets import write_tables
-from tests.test_streaming import rows_read
+from tests.test_streaming import Arrivals, rows_read
 
 LOG = [(n // 4, n % 7, 1.0 + n % 5, n) for n in range(400)]
 
@@ -44,6 +45,14 @@ def rows_read_by(spark, action):
     return sum(n for stage, n in rows_read(spark).items() if stage > last_stage)
 
 
+def rows_shuffled_by(spark, action):
+    last_stage = max(rows_read(spark), default=-1)
+    action()
+    status = spark.sparkContext._jsc.sc().statusStore()
+    stages = (status.lastStageAttempt(stage) for stage in rows_read(spark) if stage > last_stage)
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def keys_by_file(ratings):
     files = (pq.read_table(urlparse(path).path).to_pydict() for path in ratings.inputFiles())
     return sorted(list(zip(file["user_id"], file["item_id"])) for file in files)
@@ -94,3 +103,32 @@ def test_updating_distances_with_missing_ids_and_repeated_lines(spark, tmp_path,
         item_graph.update_item_distances(spark, data_dir, f"{tmp_path}/store"),
         [(2, 1, 20.0, 2, 8.0, 2), (3, 1, None, None, 1.0, 1), (3, 2, None, None, 1.0, 1)],
     )
+
+
+def test_a_first_batch_is_shuffled_once_on_its_way_into_the_store(spark, tmp_path):
+    log = Inputs(spark, write_tables(tmp_path / "in", ratings=LOG)).table("ratings")
+    store = RatingStore(spark, f"{tmp_path}/store")
+    assert rows_shuffled_by(spark, lambda: store.add_log(log)) == len(LOG)
+    assert_same_rows(store.ratings.read(), [(*row, 0, 0) for row in LOG])
+
+
+def test_a_stream_shuffles_ratings_to_reduce_them_and_to_pair_them(spark, tmp_path):
+    data_dir, folder = write_tables(tmp_path / "in", ratings=LOG), f"{tmp_path}/store"
+    shuffled = rows_shuffled_by(spark, lambda: jobs.stream_item_distances(spark, data_dir, folder))
+    assert 2 * len(LOG) < shuffled < 3 * len(LOG)
+    distances = RatingStore(spark, folder).read_distances()
+    assert_matches_sql(distances, jobs_sql.ITEM_DISTANCES, data_dir)
+
+
+def test_later_batches_with_missing_ids_times_and_repeats(spark, tmp_path, both_strategies):
+    arrivals, folder = Arrivals(tmp_path / "in", "ratings", {}), f"{tmp_path}/store"
+    arrivals.deliver([*ODD_LOG, (3, 1, 2.0, 5), (4, 1, 4.0, 1)])
+    jobs.stream_item_distances(spark, arrivals.data_dir, folder)
+    later = [(1, 1, 3.0, None), (1, 2, 5.0, 8), (3, 1, 2.0, None), (4, 1, 1.0, 9)]
+    arrivals.deliver([*later, *later, (None, 1, 1.0, 4)])
+
+    assert_same_rows(jobs.stream_item_distances(spark, arrivals.data_dir, folder), [(2, 1, 8.0, 2)])
+    identified = [(1, 1, 3.0, None), (1, 2, 5.0, 8), (3, 1, 2.0, 5), (4, 1, 4.0, 1)]
+    unmatched = [(None, 1, 1.0, 4), (None, 1, 2.0, 3), (None, 2, 4.0, 3), (2, None, 3.0, 1)]
+    stored = RatingStore(spark, folder).ratings.read()
+    assert_same_rows(stored, [(*row, 0, 0) for row in identified + unmatched])
