merge_rating_delivery: look the delivery up in the store once

Symptom: Merging a delivery read 32.0 million rows for an input of 6.1 million.
Evidence: The report of changes and the upsert each scanned and shuffled all 4.7 million stored ratings for the same delivered pairs, and each wrote its own copy of the delivery and scanned it three times.
Fix: RatingStore.affected_by finds the stored rows once, and the report and the upsert share them. It fetches whole histories only if distances are kept, and probe_join can be told not to filter such rows again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 835 -> 638 s, shuffle 4.84 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 1.92 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 436 -> 386 MB; at 6 GB of input CPU 3452 -> 2378 s, shuffle 29.27 -> 18.52 GB, spill 0.00 -> 0.00 GB, read 21.36 -> 12.04 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 745 -> 628 s, shuffle 4.00 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 1.74 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.correlation import is_defined, moments, pearson
 from reelkin.functions.distance import squared_diff
 from reelkin.functions.hashing import every_bucket, hash_bucket
-from reelkin.operators.joins import probe_join, slice_counts, spread, tiled_join
+from reelkin.operators.joins import fits_broadcast, probe_join, slice_counts, spread, tiled_join
 from reelkin.operators.ratings import RATING_KEY, distinct_users, item_audiences, ratings_of_item
 from reelkin.workspace import materialize, written_rows
 
@@ -156,7 +156,8 @@ def changed_distances(pairs: DataFrame, histories: DataFrame) -> DataFrame:
         f"added_support > 0 OR abs(added_distance) > {_NEGLIGIBLE}"
     )
     # A changed rating alters a pair for each other rating in its history.
-    return probe_join(increments, pairs, PAIR_KEY, n_rows=written_rows(histories)).selectExpr(
+    are_few = fits_broadcast(histories, written_rows(histories))
+    return probe_join(increments, pairs, PAIR_KEY, prefilter=are_few).selectExpr(
         *PAIR_KEY,
         "distance AS old_distance",
         "support AS old_support",

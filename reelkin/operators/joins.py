@@ -139,14 +139,16 @@ def matching(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return table.where(wanted).join(rows, list(on), "left_semi").select(*table.columns)
 
 
-def probe_join(rows: DataFrame, table: DataFrame, on: Sequence[str], n_rows: int = 0) -> DataFrame:
+def probe_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], prefilter: bool = True
+) -> DataFrame:
     """A left join to a far larger table, both with one row per key.
 
     Spark cannot broadcast the left side of a left join, but it can broadcast its keys as a filter.
-    While they are few, just the table's ``matching`` rows are thus shuffled. If their expected
-    ``n_rows`` are too many for that, the filter would only repeat the join and is left out.
+    While they are few, just the table's ``matching`` rows are thus shuffled. Turn this
+    ``prefilter`` off where it would only repeat the join: for many rows, or a filtered table.
     """
-    if fits_broadcast(rows, n_rows):
+    if prefilter:
         rows = materialize(rows)
         table = matching(table, rows, on)
     return rows.join(table.hint("merge"), list(on), "left")

@@ -75,9 +75,13 @@ def observed_ratings(cells: DataFrame) -> DataFrame:
     return cells.where(is_seen(F.col("rating")))
 
 
-def rating_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The delivered ratings that are new or higher than the stored ones, with ``old_rating``."""
-    compared = probe_join(delivered, stored.withColumnRenamed("rating", "old_rating"), RATING_KEY)
+def rating_changes(stored: DataFrame, delivered: DataFrame, prefilter: bool = True) -> DataFrame:
+    """The delivered ratings that are new or higher than the stored ones, with ``old_rating``.
+
+    See ``probe_join`` for ``prefilter``.
+    """
+    old = stored.withColumnRenamed("rating", "old_rating")
+    compared = probe_join(delivered, old, RATING_KEY, prefilter)
     return compared.where("old_rating IS NULL OR rating > old_rating")
 
 

@@ -96,8 +96,11 @@ def merge_rating_delivery(
         store.build(inputs.table("ratings"))
     stored = store.read()
     delivered = store.accept(read_lines(spark, inputs.path("rating_csv_lines")), CSV)
-    changes = materialize(ratings.rating_changes(stored, ratings.counted_ratings(delivered)))
-    store.add_lines(delivered)
+    highest = materialize(ratings.counted_ratings(delivered))
+    affected = store.affected_by(highest)
+    earlier = affected.select(*stored.columns)
+    changes = materialize(ratings.rating_changes(earlier, highest, prefilter=False))
+    store.add_lines(delivered, affected)
     return ratings.merge_ratings(stored, changes)
 
 

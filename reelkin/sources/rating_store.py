@@ -87,13 +87,23 @@ class RatingStore:
         self.quarantine.add_missing(malformed_rating_lines(lines, layout))
         return materialize(usable_rows(parse_rating_lines(lines, layout)))
 
-    def add_lines(self, accepted: DataFrame) -> DataFrame | None:
-        """Upsert what ``accept`` gave; return the ``changed_distances`` if distances are kept."""
+    def affected_by(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that upserting ``rows`` needs; whole histories if distances are kept."""
+        on = ["user_id"] if self.distances.next_version() else RATING_KEY
+        affected = self.ratings.matching(rows, on)
+        return materialize(affected) if self.exists() else affected
+
+    def add_lines(self, accepted: DataFrame, affected: DataFrame | None = None) -> DataFrame | None:
+        """Upsert what ``accept`` gave; return the ``changed_distances`` if distances are kept.
+
+        The rows ``affected_by`` the delivery may be passed if looked up since the last change.
+        """
         new = accepted.withColumn("digest", F.xxhash64(*RATING_KEY, "rating", "ts"))
         if self.lines.next_version():
             seen = self.lines.matching(accepted, ["line_id"], before=self.ratings.next_version())
             new = materialize(new.join(seen, seen.columns, "left_anti"))
-        return self._upsert(dated_ratings(new).withColumn("n_lines", F.col("n_rows")), new)
+        rows = dated_ratings(new).withColumn("n_lines", F.col("n_rows"))
+        return self._upsert(rows, new, affected)
 
     def add_log(self, log: DataFrame) -> DataFrame | None:
         """``add_lines`` for rows of a log. Resent ones look like new ones, so the counts stay."""
@@ -101,13 +111,16 @@ class RatingStore:
         is_left_behind = self.lines.next_version() > self.ratings.next_version()
         return self._upsert(rows, self._no_lines() if is_left_behind else None)
 
-    def _upsert(self, rows: DataFrame, lines: DataFrame | None) -> DataFrame | None:
+    def _upsert(
+        self, rows: DataFrame, lines: DataFrame | None, stored: DataFrame | None = None
+    ) -> DataFrame | None:
         version, changed = self.ratings.next_version(), None
-        # Spark drops the joins with an empty table, so the first rows are stored as they come.
-        rows = materialize(rows) if version else rows
-        stored = self.ratings.matching(rows, ["user_id"])
+        if stored is None:
+            # Spark drops the joins with an empty table, so the first rows are stored as they come.
+            rows = materialize(rows) if version else rows
+            stored = self.affected_by(rows)
         if self.distances.next_version():
-            stored = materialize(stored)
+            rows = materialize(rows)
             sides = (side.select(*RATING_KEY, "rating") for side in (stored, rows))
             histories = materialize(changed_histories(*sides))
             changed = materialize(changed_distances(self.read_distances(), histories))

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelkin import settings
-from reelkin.operators import joins
-from reelkin.plans import item_graph
+from reelkin.operators import item_pairs, joins
+from reelkin.plans import ingest, item_graph
 from reelkin.plans.inputs import Inputs
 from reelkin.small_tables import from_rows
 from reelkin.sources import stored_tables
@@ -92,11 +92,24 @@ def test_a_lookup_finds_its_ids_or_their_range_in_one_scan(spark, monkeypatch, n
 def test_many_probes_are_joined_without_a_filter(spark, executed_plans):
     rows = from_rows(spark, [(1, 1), (2, 2), (None, 3)], "id long, a long")
     table = from_rows(spark, [(1, 4), (3, 5), (None, 6)], "id long, b long")
-    joined = joins.probe_join(rows, table, ["id"], n_rows=settings.BROADCAST_ROWS.get(spark) + 1)
+    joined = joins.probe_join(rows, table, ["id"], prefilter=False)
     assert_same_rows(joined, [(1, 1, 4), (2, 2, None), (None, 3, None)])
     assert "LeftSemi" not in executed_plans() and "InsertInto" not in executed_plans()
 
 
+@pytest.mark.parametrize("limit, is_filtered", [(2, True), (1, False)])
+def test_distances_are_filtered_only_for_few_changes(
+    spark, configure, executed_plans, limit, is_filtered
+):
+    configure({settings.BROADCAST_ROWS.key: str(limit)})
+    schema = "user_id long, item_id long, rating double"
+    sides = (from_rows(spark, [row], schema) for row in [(1, 1, 1.0), (1, 2, 3.0)])
+    histories = materialize(item_pairs.changed_histories(*sides))
+    pairs = from_rows(spark, [(2, 1, 9.0, 1), (3, 1, 0.0, 1)], item_pairs.PAIR_SCHEMA)
+    assert_same_rows(item_pairs.changed_distances(pairs, histories), [(2, 1, 9.0, 1, 13.0, 2)])
+    assert ("LeftSemi" in executed_plans()) == is_filtered
+
+
 def test_updating_distances_with_missing_ids_and_repeated_lines(spark, tmp_path, both_strategies):
     data_dir = write_tables(tmp_path / "in", ratings=ODD_LOG, rating_text_lines=odd_lines("::"))
     assert_same_rows(
@@ -132,3 +145,36 @@ def test_later_batches_with_missing_ids_times_and_repeats(spark, tmp_path, both_
     unmatched = [(None, 1, 1.0, 4), (None, 1, 2.0, 3), (None, 2, 4.0, 3), (2, None, 3.0, 1)]
     stored = RatingStore(spark, folder).ratings.read()
     assert_same_rows(stored, [(*row, 0, 0) for row in identified + unmatched])
+
+
+def test_a_merge_looks_its_delivery_up_once(spark, tmp_path, both_strategies):
+    # Made up for the test: lines for users all over the stored table.
+    lines = [(user, "part", f"{user},1,5,0") for user in range(0, 100, 11)]
+    data_dir = write_tables(tmp_path / "in", ratings=LOG, rating_csv_lines=lines)
+    folder = f"{tmp_path}/store"
+    RatingStore(spark, folder).build(Inputs(spark, data_dir).table("ratings"))
+    n_read = rows_read_by(spark, lambda: ingest.merge_rating_delivery(spark, data_dir, folder))
+    assert n_read < 2 * len(LOG)
+
+
+@pytest.mark.parametrize("keeps_distances", [False, True], ids=["ratings", "distances too"])
+def test_merging_with_missing_ids_and_repeated_lines(
+    spark, tmp_path, both_strategies, keeps_distances
+):
+    data_dir = write_tables(tmp_path / "in", ratings=ODD_LOG, rating_csv_lines=odd_lines(","))
+    folder = f"{tmp_path}/store"
+    store = RatingStore(spark, folder)
+    if keeps_distances:
+        store.build(Inputs(spark, data_dir).table("ratings"))
+        store.keep_distances()
+
+    unmatched = [(None, 1, 2.0, 3), (None, 2, 4.0, 3), (2, None, 3.0, 1)]
+    named = [(1, 1, 3.0, 1.0, "updated"), (1, 2, 5.0, 5.0, "kept"), (1, 3, 4.0, None, "inserted")]
+    assert_same_rows(
+        ingest.merge_rating_delivery(spark, data_dir, folder),
+        named + [(*row[:3], row[2], "kept") for row in unmatched],
+    )
+    merged = [(1, 1, 3.0, 7, 4, 2), (1, 2, 5.0, None, 2, 1), (1, 3, 4.0, None, 1, 1)]
+    assert_same_rows(store.ratings.read(), merged + [(*row, 1, 0) for row in unmatched])
+    distances = [(2, 1, 8.0, 2), (3, 1, 1.0, 1), (3, 2, 1.0, 1)]
+    assert_same_rows(store.read_distances(), distances if keeps_distances else [])
